@@ -1 +1,7 @@
-"""Row-level expressions: geometry, text formats and the road rules."""
+"""Row-level expressions: geometry, text formats, money and the road rules.
+
+The geometry and road functions take and return Spark SQL text. One definition then serves both
+``selectExpr`` and the SQL functions of ``lakeway.functions.registry``, and a long formula reaches the
+JVM in one call. An argument may be evaluated more than once, so pass column names, not costly
+expressions.
+"""

@@ -1 +1,4 @@
-"""Everyday reports on the trade and map tables."""
+"""Everyday reports on the trade and map tables.
+
+Each is preceded by a ``_SQL`` constant that states the same result in DuckDB's SQL, for cross-checking.
+"""

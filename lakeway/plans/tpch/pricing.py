@@ -12,30 +12,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeway.functions.money import exact_sum, mean, ratio, revenue, total_revenue
+from lakeway.functions.money import exact_sum, ratio, total_revenue
 from lakeway.functions.periods import Period, months, years
+from lakeway.operators.pricing import PRICING_CUTOFF, summarise_pricing
 from lakeway.sources.tables import TradeTables
 
-PRICING_CUTOFF = date(1998, 9, 2)
-
-
-def summarise_pricing(lines: DataFrame, shipped_by: date = PRICING_CUTOFF) -> DataFrame:
-    """The unordered pricing summary of ``lines``, which may be a table or a stream."""
-    return (
-        lines.where(F.col("l_shipdate") <= shipped_by)
-        .groupBy("l_returnflag", "l_linestatus")
-        .agg(
-            exact_sum("l_quantity").alias("sum_qty"),
-            exact_sum("l_extendedprice").alias("sum_base_price"),
-            total_revenue().alias("sum_disc_price"),
-            exact_sum(revenue() * F.expr("1 + l_tax"), 6).alias("sum_charge"),
-            mean("l_quantity").alias("avg_qty"),
-            mean("l_extendedprice").alias("avg_price"),
-            mean("l_discount").alias("avg_disc"),
-            F.count("*").alias("count_order"),
-        )
-    )
-
 
 def pricing_summary(
     spark: SparkSession, data_dir: str | None = None, *, shipped_by: date = PRICING_CUTOFF

@@ -7,8 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeway.operators.compare import compare_rows
+from lakeway.operators.profile import stack
 from lakeway.parallel import concurrently
 from lakeway.plans.tpch import customers, markets, pricing, shipping, suppliers
+from lakeway.sources.catalog import side_session
+from lakeway.sources.datasets import load_trade_tables, publish_parquet
+from lakeway.sources.tables import trade_patterns
+from lakeway.workspace import checkpoint, scratch_root, unique_name
 
 # The queries under their numbers in the TPC-H specification.
 SUITE = {
@@ -35,3 +40,31 @@ SUITE = {
     "tpch_q21": shipping.sole_late_suppliers,
     "tpch_q22": customers.idle_wealthy_customers,
 }
+
+
+def run_suite(spark: SparkSession, namespace: str) -> dict[str, DataFrame]:
+    """Compute every query in full on the tables of ``namespace``, and return the saved results by name."""
+    session = side_session(spark, namespace)
+
+    def run(query) -> DataFrame:
+        return checkpoint(query(session)).frame
+
+    return dict(zip(SUITE, concurrently(session, [partial(run, query) for query in SUITE.values()])))
+
+
+def compare_namespaces(spark: SparkSession, left: str, right: str) -> DataFrame:
+    """Per ``query_name``: ``left_rows``, ``right_rows`` and ``same_rows`` on two copies of the tables.
+
+    The comparison is exact, since every double in a result is derived from exact sums.
+    """
+    left_results, right_results = run_suite(spark, left), run_suite(spark, right)
+    return stack({name: compare_rows(left_results[name], right_results[name]) for name in SUITE}, "query_name")
+
+
+def compare_lake_with_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the suite on the files in place and on a loaded copy, to show that loading changed no answer."""
+    patterns, parent_folder = trade_patterns(data_dir), scratch_root(spark)
+    lake, loaded = unique_name("lake"), unique_name("loaded")
+    publish_parquet(spark, lake, patterns, parent_folder)
+    load_trade_tables(spark, loaded, patterns, parent_folder)
+    return compare_namespaces(spark, lake, loaded).toDF("query_name", "lake_rows", "loaded_rows", "same_rows")

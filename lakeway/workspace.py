@@ -36,9 +36,14 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:16]}"
 
 
+def scratch_root(spark: SparkSession) -> str:
+    """This library's part of the shared folder."""
+    return f"{shared_folder(spark)}/lakeway"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that does not exist yet."""
-    return f"{shared_folder(spark)}/lakeway/{unique_name(label)}"
+    return f"{scratch_root(spark)}/{unique_name(label)}"
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,8 @@ from pathlib import Path
 
 import duckdb
 
+CITY_BOX = (-123.45466, -123.28350, 48.39195, 48.52226)
+GLOBE_BOX = (-180, 180, -90, 90)
 DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -18,10 +20,10 @@ def duckdb_over(data_dir):
     return connection
 
 
-def close(left, right):
+def close(left, right, tolerance):
     if isinstance(left, float) and isinstance(right, (int, float)):
         both_nan = math.isnan(left) and math.isnan(right)
-        return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-11)
+        return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=tolerance)
     return left == right
 
 
@@ -30,7 +32,7 @@ def _sort_key(row):
     return exact, [value for value in row if isinstance(value, float)]
 
 
-def assert_rows(actual, expected, ordered=False):
+def assert_rows(actual, expected, ordered=False, tolerance=1e-11):
     """``actual`` is a DataFrame or a list of rows; floats may differ in their last digits."""
     actual = [tuple(row) for row in (actual.collect() if hasattr(actual, "collect") else actual)]
     expected = [tuple(row) for row in expected]
@@ -39,7 +41,8 @@ def assert_rows(actual, expected, ordered=False):
         expected.sort(key=_sort_key)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(close, got, wanted)), f"{got} instead of {wanted}"
+        same = all(close(*pair, tolerance) for pair in zip(got, wanted, strict=True))
+        assert same, f"{got} instead of {wanted}"
 
 
 def assert_matches_sql(frame, sql, data_dir, ordered=False):
@@ -52,3 +55,8 @@ def assert_matches_sql(frame, sql, data_dir, ordered=False):
 
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def wkt_points(text):
+    pairs = text.removeprefix("LINESTRING(").removesuffix(")").split(",")
+    return [tuple(map(float, pair.split())) for pair in pairs]
