@@ -41,7 +41,7 @@ def _short_distance(lon_gap: str, lat_gap: str, mid_latitude: str) -> str:
         + ({lat2} * (1D + 10D * {eta2} - 9D * {_SECOND_E2}) - m.lon * m.lon * (1D - m.cos2)) / 24D)"""
     along = f"""m.lat / (1D + {eta2}) * cos(m.lon / 2D) * (1D
         + m.lon * m.lon * m.cos2 * (1D - 2D * {eta2}) / 24D
-        + {lat2} * (2D * {eta2} - {_SECOND_E2}) / 8D)"""
+        + {lat2} * ({eta2} * (2D + 4D * {_SECOND_E2} - 3D * {eta2}) - {_SECOND_E2}) / 8D)"""
     return bind("m", terms, f"{_A} / sqrt(1D - {_E2} * (1D - m.cos2)) * hypot({across}, {along})")
 
 

@@ -85,7 +85,7 @@ class _Chunk:
         arc = np.arange(len(start)) + np.repeat(cell.first_arc[vertex] - np.cumsum(degree) + degree, degree)
         end, cost = start + cell.head[arc] - cell.tail[arc], self.cost[start] + cell.cost[arc]
         better = cost < self.cost[end]
-        if cell.x is not None:
+        if "xmin" in self.rows:
             owner, x, y = start // cell.size, cell.x[arc], cell.y[arc]
             better &= (x >= self._setting("xmin")[owner]) & (x <= self._setting("xmax")[owner])
             better &= (y >= self._setting("ymin")[owner]) & (y <= self._setting("ymax")[owner])

@@ -38,8 +38,8 @@ def sweep(graph: CellGraph, work: DataFrame, slack: float = 0.0, trace: bool = F
 
     A row of ``work`` has a ``cell``, a ``search`` and a ``vertex``. With a null ``cost`` it is a target of
     the search. Otherwise it is a seed and also has an ``origin`` to pass on, the search's exclusive cost
-    ``limit`` and its ``target_count`` over all cells. If the graph is annotated with ``x`` and ``y``, a
-    search stays within the ``xmin``, ``xmax``, ``ymin`` and ``ymax`` of its seeds.
+    ``limit`` and its ``target_count`` over all cells. On a graph annotated with ``x`` and ``y``, seeds
+    may also have ``xmin``, ``xmax``, ``ymin`` and ``ymax``, a box that their search stays in.
 
     Returns labels for ``shared`` vertices and ``wanted`` ones, which are the targets and those so
     annotated. Each names the seed vertex it came from as ``entry`` and, with ``trace``, the ``steps``.

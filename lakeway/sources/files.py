@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os.path
 import re
 import uuid
+from collections.abc import Sequence
 from itertools import takewhile
 
 from pyspark.errors import AnalysisException
@@ -21,6 +23,16 @@ def escape_wildcards(path: str) -> str:
     return _WILDCARD.sub(r"\\\g<0>", path).replace(",", r"\,")
 
 
+def pattern_for(paths: Sequence[str]) -> str:
+    """One pattern that matches exactly ``paths``, which must lie on the same file system."""
+    folder = os.path.commonprefix(paths).rpartition("/")[0]
+    names = ",".join(escape_wildcards(path[len(folder) + 1 :]) for path in paths)
+    if "/" in names:
+        # Hadoop expands such braces before it matches, which uses up one level of escapes.
+        names = names.replace("\\", "\\\\\\")
+    return f"{escape_wildcards(folder)}/{{{names}}}"
+
+
 def list_files(spark: SparkSession, pattern: str) -> DataFrame:
     """``path`` and ``size_bytes`` of each data file that matches ``pattern``; no file is opened.
 
@@ -75,17 +87,18 @@ def register_json(
 
 
 def register_csv(
-    spark: SparkSession, table: str, pattern: str, schema: StructType | str | None = None
+    spark: SparkSession, table: str, pattern: str, schema: StructType | str | None = None, line_end: str = "\n"
 ) -> DataFrame:
-    """Publish RFC 4180 files with header lines as a table. A malformed record fails the query.
+    """Publish CSV files with header lines and doubled quotes as a table. A malformed record fails the query.
 
     An empty field is null, while ``""`` is the empty string. Quoted text keeps its line breaks, which
-    makes a file unsplittable, so a large table should come as many files.
+    makes a file unsplittable, so a large table should come as many files. ``line_end`` is what ends a
+    record; within quoted text it is read as a line feed.
     """
     return register(
         spark, table, pattern, "csv", schema,
         header="true", enforceSchema="false", inferSchema=str(schema is None).lower(),
-        multiLine="true", escape='"', lineSep="\n",
+        multiLine="true", escape='"', lineSep=line_end,
         # Spark reads any field that equals this as null, even a quoted one, so it must match no real text.
         nullValue=uuid.uuid4().hex,
         mode="FAILFAST", unescapedQuoteHandling="RAISE_ERROR", columnPruning="false",

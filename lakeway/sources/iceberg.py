@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import gzip
 import json
-import os.path
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -66,11 +65,9 @@ def register_iceberg(spark: SparkSession, table: str, state: TableState) -> None
         create_table(spark, table, state.schema)
         return
     # A catalog table has one location, so the files are spelled out as the alternatives of a pattern.
-    folder = os.path.commonprefix(state.data_files).rpartition("/")[0]
-    names = ",".join(files.escape_wildcards(path[len(folder) + 1 :]) for path in state.data_files)
-    published = files.register(spark, table, f"{files.escape_wildcards(folder)}/{{{names}}}", "parquet", state.schema)
+    published = files.register(spark, table, files.pattern_for(state.data_files), "parquet", state.schema)
     if absent := len(state.data_files) - len(published.inputFiles()):
-        raise FileNotFoundError(f"{absent} data files of {table} are missing under {folder}.")
+        raise FileNotFoundError(f"{absent} data files of {table} are missing.")
 
 
 def _current_schema(metadata: dict) -> dict:
