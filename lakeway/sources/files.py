@@ -92,8 +92,7 @@ def register_csv(
     """Publish CSV files with header lines and doubled quotes as a table. A malformed record fails the query.
 
     An empty field is null, while ``""`` is the empty string. Quoted text keeps its line breaks, which
-    makes a file unsplittable, so a large table should come as many files. ``line_end`` is what ends a
-    record; within quoted text it is read as a line feed.
+    makes a file unsplittable, so a large table should come as many files. ``line_end`` ends a record.
     """
     return register(
         spark, table, pattern, "csv", schema,

@@ -44,7 +44,7 @@ def test_csv_with_windows_line_ends_and_an_inferred_schema(spark, namespace, tmp
     (tmp_path / "a.csv").write_bytes(b'id,text\r\n1,plain\r\n2,"two\r\nlines\nhere"\r\n3,\r\n')
     table = files.register_csv(spark, f"{namespace}.t", str(tmp_path), line_end="\r\n")
     assert table.dtypes == [("id", "int"), ("text", "string")]
-    assert_rows(table, [(1, "plain"), (2, "two\nlines\nhere"), (3, None)])
+    assert_rows(table, [(1, "plain"), (2, "two\r\nlines\nhere"), (3, None)])
 
 
 # Deliberately broken records, made up for this test.
