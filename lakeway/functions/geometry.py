@@ -67,26 +67,36 @@ def locate(points: str, fractions: str) -> str:
     whether it is exactly that point. Fractions 0 and 1 give exactly the line's ends.
     """
 
+    def spot(x: str, y: str, passed: str, on_point: str) -> str:
+        return f"named_struct('x', {x}, 'y', {y}, 'passed', {passed}, 'on_point', {on_point})"
+
+    def at_point(index: str) -> str:
+        return spot(f"{points}[{index}].x", f"{points}[{index}].y", index, "true")
+
     def coordinate(axis: str) -> str:
         start, end = f"{points}[walk.passed].{axis}", f"{points}[walk.passed + 1].{axis}"
-        share = "(walk.goal - walk.covered) / legs[walk.passed]"
-        return f"if(walk.covered = walk.goal, {start}, {start} + ({end} - {start}) * ({share}))"
+        share = f"({goal} - walk.covered) / legs[walk.passed]"
+        return f"if(walk.covered = {goal}, {start}, {start} + ({end} - {start}) * ({share}))"
 
-    spot = f"""aggregate(
+    goal = "fraction * whole"
+    walked_to = f"""aggregate(
         legs,
-        named_struct('goal', fraction * whole, 'covered', 0D, 'passed', 0, 'arrived', false),
+        named_struct('covered', 0D, 'passed', 0, 'arrived', false),
         (walk, leg) -> CASE
             WHEN walk.arrived THEN walk
-            WHEN walk.covered + leg > walk.goal THEN named_struct(
-                'goal', walk.goal, 'covered', walk.covered, 'passed', walk.passed, 'arrived', true)
-            ELSE named_struct(
-                'goal', walk.goal, 'covered', walk.covered + leg, 'passed', walk.passed + 1, 'arrived', false)
+            WHEN walk.covered + leg > {goal}
+                THEN named_struct('covered', walk.covered, 'passed', walk.passed, 'arrived', true)
+            ELSE named_struct('covered', walk.covered + leg, 'passed', walk.passed + 1, 'arrived', false)
         END,
-        walk -> named_struct(
-            'x', {coordinate("x")}, 'y', {coordinate("y")},
-            'passed', walk.passed, 'on_point', walk.covered = walk.goal))"""
-    spots = f"transform({fractions}, fraction -> if(fraction >= 0D AND fraction <= 1D, {spot}, NULL))"
-    return bind("legs", leg_lengths(points), bind("whole", total("legs"), spots))
+        walk -> {spot(coordinate("x"), coordinate("y"), "walk.passed", f"walk.covered = {goal}")})"""
+    spots = f"""transform({fractions}, fraction -> CASE
+        WHEN fraction = 0D THEN {at_point("0")}
+        WHEN fraction = 1D THEN {at_point(f"size({points}) - 1")}
+        WHEN fraction > 0D AND fraction < 1D THEN {walked_to}
+    END)"""
+    # Most lines are asked only for their ends, and then need not be measured.
+    measured = f"exists({fractions}, fraction -> fraction > 0D AND fraction < 1D)"
+    return bind("legs", f"if({measured}, {leg_lengths(points)}, NULL)", bind("whole", total("legs"), spots))
 
 
 def stretch(points: str, start: str, end: str) -> str:

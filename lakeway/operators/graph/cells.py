@@ -9,31 +9,42 @@ in several cells is shared by them. Even a vertex that touches most edges theref
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeway.operators.graph.components import connected_components
 from lakeway.operators.numbering import number_rows
+from lakeway.parallel import concurrently
 from lakeway.workspace import Saved, checkpoint
 
-CELL_EDGES = 50_000
+CELL_EDGES = 100_000
+# A cell also holds copies of nearby edges, up to this share of its size.
+FRINGE_SHARE = 0.25
+_PATCHES_PER_CELL = 1000
 
 
 @dataclass(frozen=True)
 class CellGraph:
     """The tables of a divided graph.
 
-    * ``arcs``: ``cell``, ``edge``, ``tail``, ``head``, ``cost``, and whether the head is ``shared``.
+    * ``arcs``: ``cell``, ``edge``, ``tail``, ``head``, ``cost``, and whether the cell has ``shared`` the head.
     * ``vertices``: ``vertex``, ``component``, and whether that component is ``whole``, in which case it
       is also the name of its only cell.
-    * ``members``: ``vertex``, ``cell`` and ``shared`` for each cell that a vertex lies in.
+    * ``members``: ``vertex`` and ``cell`` for each cell that a vertex lies in.
+    * ``borders``: the members of the shared vertices, or None if no component is cut.
     """
 
     arcs: DataFrame
     vertices: DataFrame
     members: DataFrame
-    has_cuts: bool
+    borders: DataFrame | None = None
+
+    @property
+    def has_cuts(self) -> bool:
+        """Whether any search can need more than one pass."""
+        return self.borders is not None
 
     def annotated(self, properties: DataFrame) -> CellGraph:
         """The graph with the columns of ``properties``, one row per ``vertex``, on the arcs into it."""
@@ -66,8 +77,7 @@ def _whole_cells(edges: DataFrame, labels: DataFrame) -> CellGraph:
     return CellGraph(
         arcs=_arcs(edges.withColumnRenamed("component", "cell")).withColumn("shared", F.lit(False)),
         vertices=labels.withColumn("whole", F.lit(True)),
-        members=labels.selectExpr("vertex", "component AS cell", "false AS shared"),
-        has_cuts=False,
+        members=labels.selectExpr("vertex", "component AS cell"),
     )
 
 
@@ -75,32 +85,72 @@ def _with_cuts(edges: DataFrame, labels: Saved, large: DataFrame, cell_edges: in
     whole = _whole_cells(
         edges.join(large, "component", "left_anti"), labels.frame.join(large, "component", "left_anti")
     )
-    runs = _cut_into_runs(checkpoint(edges.join(large, "component", "left_semi")).frame, cell_edges)
-    members = checkpoint(runs.selectExpr("explode(array(source, target)) AS vertex", "cell").distinct()).frame
-    shared = checkpoint(members.groupBy("vertex").count().where("count > 1").selectExpr("vertex", "true AS shared"))
-
-    arcs = _arcs(runs).join(shared.lookup.toDF("head", "shared"), "head", "left").fillna({"shared": False})
-    members = members.join(shared.lookup, "vertex", "left").fillna({"shared": False})
-    vertices = labels.frame.join(large.withColumn("whole", F.lit(False)), "component", "left")
-    return CellGraph(
+    runs = _cut_into_runs(edges.join(large, "component", "left_semi"), cell_edges)
+    members = checkpoint(_ends(runs).select("vertex", "cell").distinct()).frame
+    shared = checkpoint(members.groupBy("vertex").agg(F.count("*").alias("cells")).where("cells > 1")).lookup
+    borders = checkpoint(members.join(shared, "vertex")).lookup
+
+    arcs = (
+        _arcs(runs.unionByName(_fringes(runs, borders, cell_edges)))
+        .join(borders.withColumnRenamed("vertex", "head"), ["head", "cell"], "left")
+        .withColumn("shared", F.col("cells").isNotNull())
+        .drop("cells")
+    )
+    tables = (
         # Scattered, so that copying a busy cell for its many batches of searches is not one task's job.
-        arcs=checkpoint(arcs.unionByName(whole.arcs).repartition("edge")).frame,
-        vertices=checkpoint(vertices.fillna({"whole": True}).select("vertex", "component", "whole")).lookup,
-        members=checkpoint(members.unionByName(whole.members)).lookup,
-        has_cuts=True,
+        arcs.unionByName(whole.arcs).repartition("edge"),
+        labels.frame.join(large.withColumn("whole", F.lit(False)), "component", "left").fillna(True),
+        members.unionByName(whole.members),
     )
+    arcs, vertices, members = concurrently(edges.sparkSession, [partial(checkpoint, table) for table in tables])
+    return CellGraph(arcs.frame, vertices.lookup, members.lookup, borders.drop("cells"))
 
 
 def _cut_into_runs(edges: DataFrame, cell_edges: int) -> DataFrame:
-    """Give each edge the cell of its less busy end, so that the spokes of a hub stay where they lead."""
-    degrees = checkpoint(edges.selectExpr("explode(array(source, target)) AS vertex").groupBy("vertex").count())
+    """Give each edge a ``cell`` and, within it, a small ``patch``.
+
+    An edge goes with its less busy end, so that the spokes of a hub stay where they lead.
+    """
+    degrees = checkpoint(_ends(edges).groupBy("vertex").count())
     anchored = (
         edges.join(degrees.lookup.toDF("source", "source_degree"), "source")
         .join(degrees.lookup.toDF("target", "target_degree"), "target")
         .selectExpr(*edges.columns, "if(target_degree < source_degree, target, source) AS anchor")
     )
     numbered = number_rows(anchored, ["component", "anchor", "edge"], "position", first=0).frame
-    return numbered.withColumn("cell", F.expr(f"xxhash64(component, position DIV {cell_edges})"))
+    return numbered.selectExpr(
+        *edges.columns,
+        f"xxhash64(component, position DIV {cell_edges}) AS cell",
+        f"position DIV {_patch_edges(cell_edges)} AS patch",
+    )
+
+
+def _fringes(runs: DataFrame, borders: DataFrame, cell_edges: int) -> DataFrame:
+    """For each cell, copies of the neighbouring patches that touch it most.
+
+    A road along a border may weave across it many times, and each crossing would cost a pass. With a
+    fringe, a cell takes such detours itself. Fringes only save passes; no result depends on them.
+    """
+    contacts = (
+        _ends(runs)
+        .selectExpr("vertex", "component", "patch", "cell AS home")
+        .join(borders.where("cells = 2"), "vertex")
+        .where("cell <> home")
+        .groupBy("cell", "component", "patch")
+        .count()
+    )
+    rank = F.row_number().over(Window.partitionBy("cell").orderBy(F.desc("count"), "patch"))
+    most = FRINGE_SHARE * cell_edges / _patch_edges(cell_edges)
+    chosen = contacts.withColumn("rank", rank).where(F.col("rank") <= most).drop("count", "rank")
+    return runs.drop("cell").join(checkpoint(chosen).lookup, ["component", "patch"])
+
+
+def _patch_edges(cell_edges: int) -> int:
+    return max(1, cell_edges // _PATCHES_PER_CELL)
+
+
+def _ends(edges: DataFrame) -> DataFrame:
+    return edges.withColumn("vertex", F.expr("explode(array(source, target))"))
 
 
 def _arcs(edges: DataFrame) -> DataFrame:

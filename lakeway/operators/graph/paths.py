@@ -13,8 +13,6 @@ from lakeway.workspace import checkpoint, write_scratch
 
 BOX_COLUMNS = ("xmin", "xmax", "ymin", "ymax")
 
-_ARRIVAL_STEP = "named_struct('vertex', target, 'edge', bigint(NULL), 'cost', 0D, 'agg_cost', cost)"
-
 
 def path_costs(
     graph: CellGraph, pairs: DataFrame, slack: float = 0.0, max_passes: int = MAX_PASSES
@@ -22,17 +20,15 @@ def path_costs(
     """``source``, ``target`` and least ``cost`` of each distinct pair of different, connected vertices.
 
     With ``slack`` the search stops early, and a cost is that of a real path at most ``1 + slack`` times
-    the least. If the graph is annotated with ``x`` and ``y``, each pair needs one box in ``BOX_COLUMNS``,
+    the least. On a graph annotated with ``x`` and ``y``, each pair may have one box in ``BOX_COLUMNS``,
     which its path does not leave.
     """
     if slack < 0:
         raise ValueError("The slack must not be negative.")
-    pairs = _plausible(graph, pairs)
-    costs = _within_cells(graph, _in_whole_cells(pairs), slack=slack).drop("cell")
-    if graph.has_cuts:
-        far = pairs.where("NOT whole")
-        if passes := _across_cells(graph, far, slack, max_passes):
-            costs = costs.unionByName(_arrivals(far, passes).select(*costs.columns))
+    near, far = _by_kind_of_component(graph, pairs)
+    costs = _within_cells(graph, near, slack=slack).select("source", "target", "cost")
+    if graph.has_cuts and (passes := _across_cells(graph, far, slack, max_passes)):
+        costs = costs.unionByName(_arrivals(passes).drop("pass_no"))
     return costs
 
 
@@ -42,23 +38,29 @@ def shortest_paths(graph: CellGraph, pairs: DataFrame, max_passes: int = MAX_PAS
     A step has its ``vertex``, the ``edge`` taken next, that edge's ``cost`` and ``agg_cost``, the cost so
     far. The last step is the target, with a null edge.
     """
-    pairs = _plausible(graph, pairs.select("source", "target"))
-    paths = _within_cells(graph, _in_whole_cells(pairs), trace=True).drop("cell")
-    if graph.has_cuts:
-        far = pairs.where("NOT whole")
-        if passes := _across_cells(graph, far, 0.0, max_passes):
-            paths = paths.unionByName(_join_legs(graph, _trace_legs(_arrivals(far, passes), passes)))
-    return paths.withColumn("steps", F.expr(f"array_append(steps, {_ARRIVAL_STEP})"))
+    near, far = _by_kind_of_component(graph, pairs.select("source", "target"))
+    paths = _within_cells(graph, near, trace=True).selectExpr("source", "target", "cost", _arriving("steps"))
+    if graph.has_cuts and (passes := _across_cells(graph, far, 0.0, max_passes)):
+        paths = paths.unionByName(_join_legs(graph, _trace_legs(passes)))
+    return paths
+
+
+def _arriving(steps: str) -> str:
+    arrival = "named_struct('vertex', target, 'edge', bigint(NULL), 'cost', 0D, 'agg_cost', cost)"
+    return f"array_append({steps}, {arrival}) AS steps"
 
 
 def _box(pairs: DataFrame) -> list[str]:
     return [name for name in BOX_COLUMNS if name in pairs.columns]
 
 
-def _plausible(graph: CellGraph, pairs: DataFrame) -> DataFrame:
-    """The distinct pairs within one component. Those from one source share a search unless boxed."""
+def _by_kind_of_component(graph: CellGraph, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct pairs within a whole component, with their ``cell``, and those within a cut one.
+
+    Pairs from one source share a ``search``, unless each has its own box.
+    """
     box = _box(pairs)
-    return checkpoint(
+    connected = checkpoint(
         pairs.select("source", "target", *box)
         .where("source <> target")
         .distinct()
@@ -66,72 +68,49 @@ def _plausible(graph: CellGraph, pairs: DataFrame) -> DataFrame:
         .join(graph.vertices.withColumnRenamed("vertex", "target"), ["target", "component"], "left_semi")
         .withColumn("search", F.monotonically_increasing_id() if box else F.col("source"))
     ).frame
+    return connected.where("whole").withColumnRenamed("component", "cell"), connected.where("NOT whole")
 
 
-def _in_whole_cells(pairs: DataFrame) -> DataFrame:
-    return pairs.where("whole").withColumnRenamed("component", "cell")
-
-
-def _within_cells(graph: CellGraph, legs: DataFrame, slack: float = 0.0, trace: bool = False) -> DataFrame:
+def _within_cells(graph: CellGraph, pairs: DataFrame, slack: float = 0.0, trace: bool = False) -> DataFrame:
     """Solve, in one pass, pairs whose path is known to stay in their ``cell``."""
-    ends = "array(struct(source AS vertex, 0D AS cost), struct(target AS vertex, double(NULL) AS cost))"
-    work = legs.selectExpr(
-        "cell", "search", f"inline({ends})", "source AS origin", "double('inf') AS limit", "0 AS target_count",
-        *_box(legs),
-    )
-    found = sweep(graph, work, slack, trace).where("wanted")
-    return found.selectExpr("cell", "entry AS source", "vertex AS target", "cost", *(["steps"] if trace else []))
+    seeds = pairs.selectExpr("cell", "search", "source AS vertex", "0D AS cost", "source AS origin", *_box(pairs))
+    found = sweep(graph, seeds, pairs.withColumnRenamed("target", "vertex"), slack, trace)
+    return found.where("wanted").withColumnsRenamed({"entry": "source", "vertex": "target"})
 
 
 def _across_cells(graph: CellGraph, pairs: DataFrame, slack: float, max_passes: int) -> list[DataFrame]:
-    """Flood from the sources, as long as a label is cheaper than its search's dearest target."""
-    box = _box(pairs)
-    pairs = checkpoint(pairs.join(_enterable(graph, pairs), "target", "left")).frame
-    targets = checkpoint(
-        pairs.selectExpr("search", "target AS vertex", "source AS origin").join(graph.members, "vertex")
-    ).frame.drop("shared")
-
-    def plan_work(arrivals: DataFrame, known: DataFrame, pass_no: int) -> DataFrame:
-        unreached = f"if(enterable OR {pass_no} = 1, double('inf'), 0D)"
-        bounds = (
-            pairs.join(known.where("wanted").selectExpr("search", "vertex AS target", "cost"), ["search", "target"], "left")
-            .groupBy("search", *box)
-            .agg(F.expr(f"max(coalesce(cost, {unreached})) AS limit"), F.count("*").alias("target_count"))
-        )
-        seeds = arrivals.join(bounds, "search").where(F.col("cost") < F.col("limit") / (1 + slack))
-        nearby = targets.join(seeds.select("search", "cell").distinct(), ["search", "cell"], "left_semi")
-        return seeds.unionByName(nearby, allowMissingColumns=True)
-
+    ends = pairs.selectExpr("search", "target AS vertex")
+    targets = checkpoint(ends.join(_homes(graph, ends.select("vertex")), "vertex")).frame
     seeds = pairs.selectExpr("search", "source AS vertex", "0D AS cost", "source AS origin").distinct()
-    return flood(graph, seeds, plan_work, "shared OR wanted", slack, max_passes)
+    boxes = pairs.select("search", *_box(pairs)) if _box(pairs) else None
+    return flood(graph, seeds, targets, boxes=boxes, slack=slack, max_passes=max_passes)
 
 
-def _enterable(graph: CellGraph, pairs: DataFrame) -> DataFrame:
-    """The targets that can be reached from the border of their cell.
+def _homes(graph: CellGraph, vertices: DataFrame) -> DataFrame:
+    """Each ``cell`` of each ``vertex``, and whether the vertex is ``enterable`` from that cell's border.
 
-    Any other, such as the start of a one-way street, is found in the first pass or never. Knowing that
-    keeps its search from flooding the whole component in vain.
+    One that is not, such as the start of a one-way street, is found in the first pass or never. Knowing
+    that keeps a search for it from flooding the whole component in vain.
     """
-    targets = checkpoint(pairs.selectExpr("target AS vertex", "true AS wanted").distinct()).lookup
-    homes = graph.members.join(targets, "vertex", "left_semi")
-    border = graph.members.where("shared").join(homes.select("cell").distinct(), "cell", "left_semi")
-    work = border.selectExpr(
-        "cell", "vertex", "0L AS search", "0D AS cost", "0L AS origin", "double('inf') AS limit", "0 AS target_count"
-    )
-    reached = sweep(graph.annotated(targets), checkpoint(work).frame).where("wanted").select("vertex")
-    return reached.union(homes.where("shared").select("vertex")).distinct().selectExpr("vertex AS target", "true AS enterable")
+    wanted = checkpoint(vertices.distinct().withColumn("wanted", F.lit(True))).lookup
+    homes = checkpoint(graph.members.join(wanted, "vertex", "left_semi")).frame
+    borders = graph.borders.join(homes.select("cell").distinct(), "cell", "left_semi")
+    seeds = borders.selectExpr("cell", "vertex", "0L AS search", "0D AS cost", "0L AS origin")
+    reached = sweep(graph.annotated(wanted), seeds).select("vertex").union(borders.select("vertex"))
+    flags = reached.distinct().withColumn("enterable", F.lit(True))
+    return homes.join(flags, "vertex", "left").fillna({"enterable": False})
 
 
-def _arrivals(pairs: DataFrame, passes: list[DataFrame]) -> DataFrame:
+def _arrivals(passes: list[DataFrame]) -> DataFrame:
     return settled(passes).selectExpr("origin AS source", "vertex AS target", "cost", "pass_no")
 
 
-def _trace_legs(arrivals: DataFrame, passes: list[DataFrame]) -> DataFrame:
+def _trace_legs(passes: list[DataFrame]) -> DataFrame:
     """Follow each arrival back through the passes. Every pass adds the path's stretch through one cell."""
-    arrivals = checkpoint(arrivals).frame.withColumn("vertex", F.col("target"))
+    arrivals = checkpoint(_arrivals(passes).withColumn("vertex", F.col("target")), last=F.max("pass_no"))
     legs = []
-    for pass_no in range(len(passes), 0, -1):
-        walkers = arrivals.where(F.col("pass_no") == pass_no).drop("pass_no")
+    for pass_no in range(arrivals.metrics["last"] or 1, 0, -1):
+        walkers = arrivals.frame.where(F.col("pass_no") == pass_no).drop("pass_no")
         if legs:
             walkers = walkers.unionByName(legs[-1].selectExpr("source", "target", "cost", "entry AS vertex"))
         labels = passes[pass_no - 1].selectExpr(
@@ -144,16 +123,20 @@ def _trace_legs(arrivals: DataFrame, passes: list[DataFrame]) -> DataFrame:
 def _join_legs(graph: CellGraph, legs: DataFrame) -> DataFrame:
     """Find the steps of every distinct leg, and put each path's legs end to end."""
     distinct = legs.selectExpr("cell", "entry AS search", "entry AS source", "vertex AS target").distinct()
-    solved = _within_cells(graph, checkpoint(distinct).frame, trace=True)
+    solved = _within_cells(graph, checkpoint(distinct).frame, trace=True).selectExpr(
+        "cell", "source AS entry", "target AS vertex", "cost AS leg_cost", "steps"
+    )
     shifted = """transform(steps, step -> named_struct(
         'vertex', step.vertex, 'edge', step.edge, 'cost', step.cost,
         'agg_cost', exit_cost - leg_cost + step.agg_cost))"""
     # Two legs can meet twice only through edges that cost nothing, so cutting the loop out is free.
-    without_loops = """aggregate(steps, slice(steps, 1, 0), (kept, step) -> array_append(
-        slice(kept, 1, coalesce(int(nullif(array_position(kept.vertex, step.vertex), 0)) - 1, size(kept))), step))"""
+    before_repeat = "coalesce(int(nullif(array_position(kept.vertex, step.vertex), 0)) - 1, size(kept))"
+    simple = f"""CASE WHEN size(array_distinct(steps.vertex)) = size(steps) THEN steps ELSE aggregate(
+        steps, slice(steps, 1, 0), (kept, step) -> array_append(slice(kept, 1, {before_repeat}), step)) END"""
     return (
-        legs.join(solved.toDF("cell", "entry", "vertex", "leg_cost", "steps"), ["cell", "entry", "vertex"])
+        legs.join(solved, ["cell", "entry", "vertex"])
         .groupBy("source", "target", "cost")
-        .agg(F.expr(f"flatten(sort_array(collect_list(struct(pass_no, {shifted} AS steps))).steps) AS steps"))
-        .withColumn("steps", F.expr(f"if(size(array_distinct(steps.vertex)) < size(steps), {without_loops}, steps)"))
+        .agg(F.expr(f"sort_array(collect_list(struct(pass_no, {shifted} AS steps))) AS legs"))
+        .selectExpr("source", "target", "cost", _arriving("flatten(legs.steps)"))
+        .withColumn("steps", F.expr(simple))
     )

@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-# Searches are taken in chunks, so that a task holds at most this many (search, vertex) costs at a time.
-MAX_LABELS = 1 << 21
+# Searches are taken in chunks whose number times the cell's arcs stays below this, which bounds memory.
+CHUNK_ARCS = 1 << 23
 
 
 def _columns(table: pa.Table) -> dict[str, np.ndarray]:
     return {name: table[name].to_numpy() for name in table.column_names}
 
 
+def _ascending(table: pa.Table, *names: str) -> pa.Table:
+    return table.sort_by([(name, "ascending") for name in names])
+
+
 class _Cell:
-    """Adjacency arrays over local vertex numbers. Arcs are sorted, so a retried task breaks ties alike."""
+    """Adjacency arrays over local vertex numbers, with only the cheapest of parallel arcs.
+
+    Arcs are sorted, so that a retried task breaks ties the same way.
+    """
 
     def __init__(self, table: pa.Table):
-        table = table.sort_by([("tail", "ascending"), ("edge", "ascending")])
-        arcs = _columns(table)
+        arcs = _columns(_ascending(table, "tail", "head", "cost", "edge"))
+        cheapest = np.append(True, (np.diff(arcs["tail"]) != 0) | (np.diff(arcs["head"]) != 0))
+        arcs = {name: values[cheapest] for name, values in arcs.items()}
         self.vertices, ends = np.unique(np.concatenate([arcs["tail"], arcs["head"]]), return_inverse=True)
         self.size = len(self.vertices)
         self.tail, self.head = np.split(ends, 2)
@@ -40,37 +51,34 @@ class _Chunk:
 
     def __init__(self, cell: _Cell, work: pa.Table, slack: float):
         self.cell, self.rows, self.stretch = cell, _columns(work), 1 + slack
-        self.searches, search = np.unique(self.rows["search"], return_inverse=True)
+        _, first_rows, search = np.unique(self.rows["search"], return_index=True, return_inverse=True)
         slot = search * cell.size + np.searchsorted(cell.vertices, self.rows["vertex"])
         is_target = np.isnan(self.rows["cost"])
         self.targets = np.unique(slot[is_target])
         self.seeds, cheapest = np.unique(slot[~is_target], return_index=True)
         seed_rows = np.flatnonzero(~is_target)[cheapest]
-        self.settings_row = np.zeros(len(self.searches), int)
-        self.settings_row[search[seed_rows]] = seed_rows
+        self.settings = {name: values[first_rows] for name, values in self.rows.items()}
+        # A search can stop at its targets only if all of them lie here.
+        here = np.bincount(self.targets // cell.size, minlength=len(first_rows))
+        self.open_ended = np.where(here < np.maximum(1, self.settings.get("target_count", 1)), np.inf, 0)
 
-        self.cost = np.full(len(self.searches) * cell.size, np.inf)
+        self.cost = np.full(len(first_rows) * cell.size, np.inf)
         self.via_arc = np.full(len(self.cost), -1, np.int32)
         self.seed_row = np.empty(len(self.cost), np.int32)
         self.cost[self.seeds], self.seed_row[self.seeds] = self.rows["cost"][seed_rows], seed_rows
 
-    def _setting(self, name: str) -> np.ndarray:
-        return self.rows[name][self.settings_row]
-
     def _bounds(self) -> np.ndarray:
-        """Per search, the cost from which labels are useless. Targets count once all of them lie here."""
-        owner = self.targets // self.cell.size
-        here = np.bincount(owner, minlength=len(self.searches))
-        dearest = np.where((here > 0) & (here >= self._setting("target_count")), -np.inf, np.inf)
-        np.maximum.at(dearest, owner, self.cost[self.targets])
-        return np.minimum(dearest, self._setting("limit")) / self.stretch
+        """Per search, the cost from which labels are useless."""
+        dearest = self.open_ended.copy()
+        np.maximum.at(dearest, self.targets // self.cell.size, self.cost[self.targets])
+        return np.minimum(dearest, self.settings.get("limit", np.inf)) / self.stretch
 
     def relax(self) -> None:
         """Settle all labels. Taking each search's cheapest first, as in delta-stepping, avoids rework."""
         cell, pending = self.cell, self.seeds
         while len(pending := pending[self.cost[pending] < self._bounds()[pending // cell.size]]):
             owner, cost = pending // cell.size, self.cost[pending]
-            cheapest = np.full(len(self.searches), np.inf)
+            cheapest = np.full_like(self.open_ended, np.inf)
             np.minimum.at(cheapest, owner, cost)
             due = ~(cost > cheapest[owner] + cell.stride)
             improved = self._expand(pending[due])
@@ -87,8 +95,8 @@ class _Chunk:
         better = cost < self.cost[end]
         if "xmin" in self.rows:
             owner, x, y = start // cell.size, cell.x[arc], cell.y[arc]
-            better &= (x >= self._setting("xmin")[owner]) & (x <= self._setting("xmax")[owner])
-            better &= (y >= self._setting("ymin")[owner]) & (y <= self._setting("ymax")[owner])
+            better &= (x >= self.settings["xmin"][owner]) & (x <= self.settings["xmax"][owner])
+            better &= (y >= self.settings["ymin"][owner]) & (y <= self.settings["ymax"][owner])
         better = np.flatnonzero(better)
         np.minimum.at(self.cost, end[better], cost[better])
         best = better[self.cost[end[better]] == cost[better]]
@@ -142,12 +150,16 @@ class _Chunk:
 
 def relax_cell(work: pa.Table, arcs: pa.Table, slack: float, trace: bool) -> pa.Table:
     """Carry the searches in ``work`` through the cell made of ``arcs``; see ``search.sweep``."""
-    cell = _Cell(arcs)
-    work = work.sort_by([(name, "ascending") for name in ("search", "cost", "origin", "vertex")])
-    _, firsts = np.unique(work["search"].to_numpy(), return_index=True)
-    cuts = [*firsts[:: max(1, MAX_LABELS // cell.size)], work.num_rows]
-    results = []
-    for begin, end in zip(cuts, cuts[1:]):
+    seeded = work["search"].filter(work["cost"].is_valid()).unique()
+    if not len(seeded):
+        return pa.table({})
+    # Targets have a null cost, which sorts last, so every search starts with its cheapest seed.
+    work = _ascending(work.filter(pc.is_in(work["search"], seeded)), "search", "cost", "origin", "vertex")
+
+    cell, results = _Cell(arcs), []
+    _, first_rows = np.unique(work["search"].to_numpy(), return_index=True)
+    searches_per_chunk = max(1, CHUNK_ARCS // len(cell.cost))
+    for begin, end in pairwise([*first_rows[::searches_per_chunk], work.num_rows]):
         chunk = _Chunk(cell, work[begin:end], slack)
         chunk.relax()
         results.append(chunk.labels(trace))

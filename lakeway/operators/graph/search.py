@@ -8,8 +8,9 @@ and shared vertex, and hands those that improved to the neighbouring cells, unti
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from dataclasses import replace
 from functools import reduce
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,11 +18,15 @@ from pyspark.sql import functions as F
 
 from lakeway.operators.graph.cells import CellGraph
 from lakeway.operators.graph.relaxation import relax_cell
+from lakeway.parallel import task_count
 from lakeway.workspace import checkpoint, write_scratch
 
-MAX_PASSES = 2_000
+MAX_PASSES = 5_000
 SEARCHES_PER_BATCH = 256
-BATCHES_PER_TASK = 16
+BATCHES_PER_TASK = (1, 32)
+
+# Paths of equal cost differ by rounding. A smaller relative gain than this does not earn another pass.
+_ROUNDING = 1e-13
 
 _LABEL_COLUMNS = """
     search bigint, vertex bigint, cost double, origin bigint, cell bigint, entry bigint,
@@ -33,91 +38,114 @@ class UnfinishedSearchError(RuntimeError):
     """Labels were still improving when the allowed number of passes ran out."""
 
 
-def sweep(graph: CellGraph, work: DataFrame, slack: float = 0.0, trace: bool = False) -> DataFrame:
-    """One pass: search within each cell that ``work`` names. ``work`` is read twice, so save it first.
+def sweep(
+    graph: CellGraph, seeds: DataFrame, targets: DataFrame | None = None, slack: float = 0.0, trace: bool = False
+) -> DataFrame:
+    """One pass: carry each seed through its cell. ``seeds`` is read twice, so it should be cheap.
+
+    Seeds and targets have a ``cell``, a ``search`` and a ``vertex``. Seeds also have a ``cost`` and an
+    ``origin`` to pass on, and may give their search these settings:
 
-    A row of ``work`` has a ``cell``, a ``search`` and a ``vertex``. With a null ``cost`` it is a target of
-    the search. Otherwise it is a seed and also has an ``origin`` to pass on, the search's exclusive cost
-    ``limit`` and its ``target_count`` over all cells. On a graph annotated with ``x`` and ``y``, seeds
-    may also have ``xmin``, ``xmax``, ``ymin`` and ``ymax``, a box that their search stays in.
+    * ``limit``: the cost from which labels are of no use.
+    * ``target_count``: its targets in all cells. Without it, they are taken to lie in this one.
+    * ``xmin``, ``xmax``, ``ymin``, ``ymax``: a box to stay in, on a graph annotated with ``x`` and ``y``.
 
     Returns labels for ``shared`` vertices and ``wanted`` ones, which are the targets and those so
     annotated. Each names the seed vertex it came from as ``entry`` and, with ``trace``, the ``steps``.
     A busy cell is copied for each batch of its searches, so no group outgrows a task.
     """
-    batches = checkpoint(
-        work.groupBy("cell").agg(F.expr(f"int(ceil(count(DISTINCT search) / {SEARCHES_PER_BATCH})) AS batches")),
-        total=F.sum("batches"),
-    )
-    batched_work = work.join(batches.lookup, "cell").withColumn("batch", F.expr("pmod(hash(search), batches)"))
-    batched_arcs = graph.arcs.join(batches.lookup, "cell").withColumn(
-        "batch", F.expr("explode(sequence(0, batches - 1))")
-    )
-
-    # The groups are small in bytes but not in work, so their partitions must not be coalesced by size.
-    total = batches.metrics["total"] or 1
-    tasks = max(min(total, work.sparkSession.sparkContext.defaultParallelism), total // BATCHES_PER_TASK)
+    per_cell = F.expr(f"1 + int(approx_count_distinct(search, 0.1) DIV {SEARCHES_PER_BATCH}) AS batches")
+    batches = checkpoint(seeds.groupBy("cell").agg(per_cell), total=F.sum("batches"))
+    work = seeds
+    if targets is not None:
+        goals = targets.selectExpr("cell", "search", "vertex", "vertex AS origin")
+        work = seeds.unionByName(goals, allowMissingColumns=True)
+    work = work.join(batches.lookup, "cell").withColumn("batch", F.expr("pmod(hash(search), batches)"))
+    arcs = graph.arcs.join(batches.lookup, "cell").withColumn("batch", F.expr("explode(sequence(0, batches - 1))"))
+
+    # The groups are small in bytes but not in work, so they are dealt out in turn, not coalesced by size.
+    tasks = task_count(seeds.sparkSession, batches.metrics["total"] or 0, *BATCHES_PER_TASK)
 
     def grouped(rows: DataFrame):
         # Fresh aliases tell the two sides apart when both derive from the same table.
-        renamed = rows.selectExpr(*(f"`{name}` AS `{name}`" for name in rows.columns if name != "batches"))
-        return renamed.repartition(tasks, "cell", "batch").groupBy("cell", "batch")
+        columns = [f"`{name}` AS `{name}`" for name in rows.columns if name != "batches"]
+        dealt = rows.selectExpr(*columns, f"(pmod(hash(cell), {tasks}) + batch) % {tasks} AS task")
+        return dealt.repartitionById(tasks, "task").groupBy("task", "cell", "batch")
 
     def relax(work_rows: pa.Table, arc_rows: pa.Table) -> pa.Table:
         return relax_cell(work_rows, arc_rows, slack, trace)
 
     columns = f"{_LABEL_COLUMNS}, {_STEPS_COLUMN}" if trace else _LABEL_COLUMNS
-    return grouped(batched_work).cogroup(grouped(batched_arcs)).applyInArrow(relax, columns)
+    return grouped(work).cogroup(grouped(arcs)).applyInArrow(relax, columns)
 
 
 def flood(
     graph: CellGraph,
     seeds: DataFrame,
-    plan_work: Callable[[DataFrame, DataFrame, int], DataFrame],
-    remember: str = "shared",
+    targets: DataFrame | None = None,
+    *,
+    boxes: DataFrame | None = None,
+    limit: float = math.inf,
     slack: float = 0.0,
     max_passes: int = MAX_PASSES,
 ) -> list[DataFrame]:
     """Sweep until no label improves, and return for each pass the labels that it improved.
 
-    ``seeds`` has ``search``, ``vertex``, ``cost`` and ``origin``. ``plan_work(arrivals, known, pass_no)``
-    turns the labels that are about to enter a ``cell`` into work for ``sweep``. ``known`` has the best
-    labels of the unfinished searches, as far as they meet the condition ``remember``.
+    ``seeds`` has ``search``, ``vertex``, ``cost`` and ``origin``, and ``boxes`` a box per ``search``. Without
+    ``targets``, a search goes on up to ``limit``. With them, it goes on while it has a new label that is
+    cheaper than its dearest target; a target that is not ``enterable`` is given up after the first pass.
     """
+    unswept = ("bigint(NULL) AS cell", "bigint(NULL) AS entry")
     known = seeds.selectExpr(
-        "search", "vertex", "cost", "origin", "bigint(NULL) AS cell", "bigint(NULL) AS entry",
-        "true AS shared", "false AS wanted", "0 AS pass_no",
+        "search", "vertex", "cost", "origin", *unswept, "true AS shared", "false AS wanted", "0 AS pass_no"
     )
-    improved = known
+    bound, worth_keeping = F.lit(limit), "shared"
+    if targets is not None:
+        unreached = targets.selectExpr(
+            "search", "vertex", "double('inf') AS cost", "vertex AS origin", *unswept,
+            "false AS shared", "true AS wanted", "if(enterable, 0, -1) AS pass_no",
+        )
+        known = known.unionByName(unreached.distinct())
+        bound, worth_keeping = F.expr("max(cost) FILTER (WHERE wanted)"), "pass_no >= 0"
+
     passes = []
-    while True:
-        pass_no = len(passes) + 1
-        arrivals = (
-            improved.where("shared")
-            .selectExpr("search", "vertex", "cost", "origin", "cell AS came_from")
-            .join(graph.members.select("vertex", "cell"), "vertex")
-            .where("NOT (cell <=> came_from)")
-            .drop("came_from")
+    for pass_no in count(1):
+        fresh = f"shared AND pass_no = {pass_no - 1}"
+        searches = known.groupBy("search").agg(
+            bound.alias("limit"),
+            F.count_if("wanted").alias("target_count"),
+            F.expr(f"min(cost) FILTER (WHERE {fresh}) AS cost"),
         )
-        work = checkpoint(plan_work(arrivals, known, pass_no))
-        if work.rows == 0:
+        promising = F.col("cost") < F.col("limit") / (1 + slack)
+        searches = searches.where(promising).drop("cost")
+        searches = checkpoint(searches if boxes is None else searches.join(boxes, "search"))
+        if not searches.rows:
             return passes
         if pass_no > max_passes:
-            raise UnfinishedSearchError(f"The search had not settled after {max_passes} passes.")
+            raise UnfinishedSearchError(f"{searches.rows} searches had not settled after {max_passes} passes.")
 
-        found = sweep(graph, work.frame, slack).withColumn("pass_no", F.lit(pass_no))
-        earlier = known.where(remember).join(work.frame.select("search").distinct(), "search", "left_semi")
-        known = write_scratch(_cheapest(found.unionByName(earlier))).frame
-        improved = known.where(F.col("pass_no") == pass_no)
-        passes.append(improved)
+        known = known.join(searches.lookup, "search")
+        arrivals = (
+            known.where(F.expr(fresh) & promising)
+            .selectExpr(*searches.frame.columns, "vertex", "cost", "origin", "cell AS came_from")
+            .join(graph.borders if passes else graph.members, "vertex")
+            .where("NOT (cell <=> came_from)")
+            .drop("came_from")
+        )
+        goals = None if targets is None else targets.join(searches.lookup, "search", "left_semi")
+        found = sweep(graph, arrivals, goals, slack).withColumn("pass_no", F.lit(pass_no))
+        known = write_scratch(_cheapest(found.union(known.where(worth_keeping).select(*found.columns)))).frame
+        passes.append(known.where(F.col("pass_no") == pass_no))
 
 
 def _cheapest(labels: DataFrame) -> DataFrame:
     """One label per search and vertex. On a tie the earlier pass wins, which ends zero-cost cycles."""
+    rank = f"cost * (1 + pass_no * {_ROUNDING}D) AS rank"
     return (
         labels.groupBy("search", "vertex")
-        .agg(F.expr("min(struct(cost, pass_no, origin, cell, entry, shared, wanted)) AS best"))
+        .agg(F.expr(f"min(struct({rank}, pass_no, cost, origin, cell, entry, shared, wanted)) AS best"))
         .select("search", "vertex", "best.*")
+        .drop("rank")
     )
 
 
@@ -139,25 +167,22 @@ def least_costs(
     and vertex. The result has the same columns, with the origin of the seed that gave the least cost.
     ``wanted`` restricts it to the values of its ``vertex`` column.
     """
-    seeds = checkpoint(seeds.select("search", "vertex", "cost", "origin")).frame
+    seeds = starts = checkpoint(seeds.select("search", "vertex", "cost", "origin")).frame
     if wanted is None:
-        graph = CellGraph(graph.arcs.withColumn("wanted", F.lit(True)), graph.vertices, graph.members, graph.has_cuts)
-        starts = seeds
+        graph = replace(graph, arcs=graph.arcs.withColumn("wanted", F.lit(True)))
     else:
         flags = checkpoint(wanted.select("vertex").distinct().withColumn("wanted", F.lit(True))).lookup
-        graph = graph.annotated(flags)
-        starts = seeds.join(flags, "vertex", "left_semi")
-
-    def plan_work(arrivals: DataFrame, *_) -> DataFrame:
-        return arrivals.withColumns({"limit": F.lit(math.nextafter(max_cost, math.inf)), "target_count": F.lit(0)})
+        graph, starts = graph.annotated(flags), seeds.join(flags, "vertex", "left_semi")
 
+    limit = math.nextafter(max_cost, math.inf)
     if graph.has_cuts:
-        passes = flood(graph, seeds, plan_work, max_passes=max_passes)
+        passes = flood(graph, seeds, limit=limit, max_passes=max_passes)
     else:
-        passes = [sweep(graph, plan_work(seeds.join(graph.members.drop("shared"), "vertex")))]
+        passes = [sweep(graph, seeds.join(graph.members, "vertex").withColumn("limit", F.lit(limit)))]
     found = [labels.where("wanted").select(*seeds.columns) for labels in passes]
     return (
-        reduce(DataFrame.unionByName, found, starts.where(F.col("cost") <= max_cost))
+        reduce(DataFrame.unionByName, found, starts.where(F.col("cost") < limit))
         .groupBy("search", "vertex")
-        .agg(F.min("cost").alias("cost"), F.min_by("origin", F.struct("cost", "origin")).alias("origin"))
+        .agg(F.expr("min(struct(cost, origin)) AS best"))
+        .select("search", "vertex", "best.*")
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lakeway.operators.graph.cells import CELL_EDGES, CellGraph, divide
 from lakeway.operators.graph.components import connected_components
 from lakeway.operators.graph.search import least_costs
+from lakeway.operators.numbering import number_rows
 from lakeway.workspace import checkpoint, write_scratch
 
 
@@ -38,7 +39,7 @@ def strong_components(edges: DataFrame, cell_edges: int = CELL_EDGES) -> DataFra
         .selectExpr("coalesce(tail_block, tail) AS source", "coalesce(head_block, head) AS target")
         .distinct()
     )
-    merged = checkpoint(_cycles(between_blocks, cell_edges))
+    merged = checkpoint(_cycles(checkpoint(between_blocks).frame, cell_edges))
     return (
         blocks.frame.join(merged.lookup.toDF("component", "merged"), "component", "left")
         .where("vertex <> component")
@@ -59,10 +60,10 @@ def _cycles(arcs: DataFrame, cell_edges: int) -> DataFrame:
             return reduce(DataFrame.unionByName, found)
 
         vertices = graph.vertices.where("NOT whole").select("vertex")
-        arcs = graph.arcs.selectExpr("tail AS source", "head AS target").join(vertices.toDF("source"), "source")
+        arcs = arcs.join(vertices.toDF("source"), "source")
         mirrored = _free_graph(arcs.selectExpr("target AS source", "source AS target"), cell_edges)
-        priority = f"double(shiftrightunsigned(xxhash64(vertex, {len(found)}), 11))"
-        seeds = vertices.selectExpr("0L AS search", "vertex", f"{priority} AS cost", "vertex AS origin")
+        ranked = number_rows(vertices, [F.xxhash64("vertex", F.lit(len(found))), "vertex"], "priority").frame
+        seeds = ranked.selectExpr("0L AS search", "vertex", "double(priority) AS cost", "vertex AS origin")
         downstream, upstream = (
             least_costs(side, seeds).select("vertex", F.struct("cost", "origin").alias(name))
             for side, name in ((graph, "reached_by"), (mirrored, "reaches"))

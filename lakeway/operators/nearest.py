@@ -2,7 +2,7 @@
 
 The sites are packed into a tree of bounding boxes, one table per level (a packed Hilbert R-tree,
 Kamel and Faloutsos, 1993). Points descend it by equi-joins and keep only the boxes that could hold
-something nearer than the best site seen. Every node has a fixed number of entries, so a dense city
+something nearer than the best site seen. Every node has a bounded number of children, so a dense city
 and an empty ocean cost a point about the same.
 """
 
@@ -13,40 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeway.functions.geometry import bind
+from lakeway.parallel import task_count
 from lakeway.workspace import checkpoint
 
-FANOUT = 32
+# A node has up to 2^5 children.
+FANOUT_BITS = 5
+POINTS_PER_TASK = (500, 200_000)
 
-
-def _squared_distance(entry: str) -> str:
-    return f"({entry}.x - _x) * ({entry}.x - _x) + ({entry}.y - _y) * ({entry}.y - _y)"
-
-
-def _pack(children: DataFrame, parent: str) -> DataFrame:
-    """Group boxes into nodes. A node is a box again, and ``x``, ``y`` is one real site within it.
-
-    Of children that are all the same single point, only the one with the least label can ever win.
-    """
-    entry = "struct(struct(xmin, xmax, ymin, ymax) AS box, label, x, y, node)"
-    contenders = """filter(sorted, (entry, entry_no) -> entry_no = 0
-        OR entry.box.xmin < entry.box.xmax OR entry.box.ymin < entry.box.ymax
-        OR entry.box <> get(sorted, entry_no - 1).box)"""
-    return (
-        children.groupBy(F.expr(f"{parent} AS parent"))
-        .agg(F.expr(f"sort_array(collect_list({entry})) AS members"))
-        .selectExpr("parent AS node", f"{bind('sorted', 'members', contenders)} AS entries")
-        .selectExpr(
-            "*",
-            "array_min(entries.box.xmin) AS xmin",
-            "array_max(entries.box.xmax) AS xmax",
-            "array_min(entries.box.ymin) AS ymin",
-            "array_max(entries.box.ymax) AS ymax",
-            "array_min(entries.label) AS label",
-            "entries[size(entries) DIV 2].x AS x",
-            "entries[size(entries) DIV 2].y AS y",
-        )
-    )
+_SQUARED_DISTANCE = "pow(x - _x, 2) + pow(y - _y, 2)"
+_SQUARED_GAP = "pow(greatest(xmin - _x, _x - xmax, 0D), 2) + pow(greatest(ymin - _y, _y - ymax, 0D), 2)"
 
 
 class SiteIndex:
@@ -56,16 +31,31 @@ class SiteIndex:
     bigint ``number``. Any numbering gives right answers; one from ``number_along_curve`` gives them fast.
     """
 
-    def __init__(self, sites: DataFrame, number: str, label: str, fanout: int = FANOUT):
+    def __init__(self, sites: DataFrame, number: str, label: str, fanout_bits: int = FANOUT_BITS):
         self._number, self._label = number, label
-        boxes = sites.selectExpr(f"`{number}` AS node", f"`{label}` AS label", "geometry.x", "geometry.y")
-        boxes = boxes.selectExpr("*", "x AS xmin", "x AS xmax", "y AS ymin", "y AS ymax")
-        self._levels = [checkpoint(_pack(boxes, f"node DIV {fanout}"))]
-        while self._levels[0].rows > fanout:
-            self._levels.insert(0, checkpoint(_pack(self._levels[0].frame, f"node DIV {fanout}")))
-        # The top level has at most ``fanout`` rows, so the root is a single small value.
-        self._root = self._levels[0].frame.selectExpr(
-            "collect_list(struct(struct(xmin, xmax, ymin, ymax) AS box, x, y, node))"
+        self._parent = f"shiftright(node, {fanout_bits})"
+        # Of the sites on one spot only the first can ever win, and no box could tell them apart.
+        distinct = (
+            sites.groupBy("geometry.x", "geometry.y")
+            .agg(F.expr(f"min(struct(`{label}` AS label, `{number}` AS node)) AS first"))
+            .select("x", "y", "first.*")
+        )
+        self._levels = [checkpoint(distinct)]
+        boxes = self._levels[0].frame.selectExpr("*", "x AS xmin", "x AS xmax", "y AS ymin", "y AS ymax")
+        while self._levels[0].rows > 2**fanout_bits:
+            self._levels.insert(0, checkpoint(self._parents(boxes, 2**fanout_bits)))
+            boxes = self._levels[0].frame
+
+    def _parents(self, boxes: DataFrame, fanout: int) -> DataFrame:
+        """The next level up. A node's ``x`` and ``y`` are those of one real site near its middle."""
+        middle_first = f"(node ^ {fanout // 2}) & {fanout - 1}"
+        return (
+            boxes.groupBy(F.expr(f"{self._parent} AS parent"))
+            .agg(
+                *(F.expr(f"min_by({axis}, {middle_first}) AS {axis}") for axis in "xy"),
+                *(F.expr(f"{pick}({axis}{pick}) AS {axis}{pick}") for axis in "xy" for pick in ("min", "max")),
+            )
+            .withColumnRenamed("parent", "node")
         )
 
     def nearest(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -73,32 +63,34 @@ class SiteIndex:
 
         ``keys`` must identify a row. The other columns are null without a ``geometry`` or without sites.
         """
-        same_point = Window.partitionBy(*keys)
-        dx = "greatest(entry.box.xmin - _x, _x - entry.box.xmax, 0D)"
-        dy = "greatest(entry.box.ymin - _y, _y - entry.box.ymax, 0D)"
-        in_reach = f"_reach IS NULL OR {dx} * {dx} + {dy} * {dy} <= _reach"
-        reach = f"least(_reach, array_min(transform(entries, entry -> {_squared_distance('entry')})))"
-
-        walkers = points.selectExpr(*keys, "geometry.x AS _x", "geometry.y AS _y", "double(NULL) AS _reach")
-        walkers = walkers.withColumn("entries", F.when(F.col("_x").isNotNull(), self._root.scalar()))
-        for level in self._levels:
+        saved = checkpoint(points.selectExpr(*keys, "geometry.x AS _x", "geometry.y AS _y"))
+        # The top level has no more rows than a node has children, so it can travel as one value.
+        top = self._levels[0].frame.selectExpr("collect_list(struct(*))").scalar()
+        walkers = (
+            saved.frame.repartition(task_count(points.sparkSession, saved.rows, *POINTS_PER_TASK), *keys)
+            .withColumn("_top", F.when(F.col("_x").isNotNull(), top))
+            .selectExpr(*keys, "_x", "_y", "double('inf') AS _reach", "inline_outer(_top)")
+        )
+        in_reach = "node IS NULL OR _gap <= _reach"
+        reach = F.expr(f"min(least(_reach, {_SQUARED_DISTANCE}))").over(Window.partitionBy(*keys))
+        for level in self._levels[1:]:
             walkers = (
-                walkers.selectExpr(*keys, "_x", "_y", "entries", f"{reach} AS _reach")
-                .selectExpr(*keys, "_x", "_y", "_reach", "explode_outer(entries) AS entry")
+                walkers.withColumn("_gap", F.expr(_SQUARED_GAP))
                 .where(in_reach)
-                .withColumn("_reach", F.min("_reach").over(same_point))
+                .withColumn("_reach", reach)
                 .where(in_reach)
-                .selectExpr(*keys, "_x", "_y", "_reach", "entry.node")
-                .join(level.lookup.select("node", "entries"), "node", "left")
+                .selectExpr(*keys, "_x", "_y", "_reach", "node AS _parent")
+                .join(level.lookup, F.expr(f"_parent = {self._parent}"), "left")
             )
-        candidate = f"struct({_squared_distance('site')} AS squared, site.label AS label, site.node AS node)"
         return (
-            walkers.groupBy(*keys)
-            .agg(F.expr(f"min(array_min(transform(entries, site -> {candidate}))) AS best"))
+            walkers.withColumn("_gap", F.expr(_SQUARED_DISTANCE))
+            .where(in_reach)
+            .groupBy(*keys)
+            .agg(F.expr("min(struct(_gap, label, node)) AS best"))
             .selectExpr(
                 *keys,
                 f"best.node AS `{self._number}`",
                 f"best.label AS `{self._label}`",
-                "sqrt(best.squared) AS distance",
+                "sqrt(best._gap) AS distance",
             )
         )

@@ -15,7 +15,7 @@ from lakeway.operators.graph.paths import path_costs, shortest_paths
 from lakeway.operators.graph.search import MAX_PASSES, least_costs
 from lakeway.operators.nearest import SiteIndex
 from lakeway.operators.roads.network import RoadNetwork
-from lakeway.parallel import concurrently, spread
+from lakeway.parallel import concurrently
 from lakeway.workspace import Saved, checkpoint
 
 TRIP_COLUMNS = ("trip_id", "origin_lon", "origin_lat", "dest_lon", "dest_lat")
@@ -32,7 +32,7 @@ def trip_ends(trips: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         struct('origin' AS trip_end, {make_point("origin_lon", "origin_lat")} AS geometry),
         struct('destination' AS trip_end, {make_point("dest_lon", "dest_lat")} AS geometry))"""
     distinct = trips.select(*dict.fromkeys([*TRIP_COLUMNS, *carry])).dropDuplicates(["trip_id"])
-    return spread(distinct, "trip_id").selectExpr("trip_id", *carry, f"inline({ends})")
+    return distinct.selectExpr("trip_id", *carry, f"inline({ends})")
 
 
 class Router:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -21,6 +22,11 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
         return [future.result() for future in futures]
 
 
+def task_count(spark: SparkSession, units: int, fewest: int, most: int) -> int:
+    """Tasks for work that is heavy for its bytes: all cores if each gets ``fewest`` units, but ``most`` at most."""
+    return max(1, min(units // fewest, spark.sparkContext.defaultParallelism), math.ceil(units / most))
+
+
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Share a scan of fewer files than cores among all cores, ahead of heavy work per row.
 

@@ -161,7 +161,7 @@ def test_nearest_site_is_exact_with_piles_ties_and_far_points(spark):
     points = {f"near {number}": (rng.uniform(-2, 22), rng.uniform(-2, 22)) for number in range(100)}
     points |= {"tie": (4.5, 4.5), "far": (-179, -89), "on pile": (20, 20), "in crowd": (3, 3 + 1e-8), "none": None}
     numbered = number_along_curve(point_table(spark, sites).withColumnRenamed("id", "site"), ["site"], "number")
-    found = SiteIndex(numbered.frame, "number", "site", fanout=4).nearest(point_table(spark, points), ["id"])
+    found = SiteIndex(numbered.frame, "number", "site", fanout_bits=2).nearest(point_table(spark, points), ["id"])
     expected = [
         (name, *(min((math.dist(point, at), site) for site, at in sites.items()) if point else (None, None)))
         for name, point in points.items()

@@ -5,7 +5,7 @@ from itertools import pairwise, product
 
 import pytest
 
-from lakeway.operators.graph import relaxation, search
+from lakeway.operators.graph import cells, relaxation, search
 from lakeway.operators.graph.cells import divide
 from lakeway.operators.graph.components import connected_components
 from lakeway.operators.graph.paths import path_costs, shortest_paths
@@ -58,7 +58,7 @@ def town(request, spark):
 def test_no_cell_is_overfull(town):
     _, graph, _, cell_edges = town
     sizes = graph.arcs.select("cell", "edge").distinct().groupBy("cell").count().collect()
-    assert max(row["count"] for row in sizes) <= cell_edges
+    assert max(row["count"] for row in sizes) <= cell_edges * (1 + cells.FRINGE_SHARE)
     assert graph.has_cuts == (cell_edges < 100)
 
 
@@ -117,7 +117,7 @@ def test_costs_to_wanted_vertices(spark, town):
 
 def test_a_busy_cell_is_searched_in_batches_and_chunks(spark, monkeypatch):
     monkeypatch.setattr(search, "SEARCHES_PER_BATCH", 7)
-    monkeypatch.setattr(relaxation, "MAX_LABELS", 250)
+    monkeypatch.setattr(relaxation, "CHUNK_ARCS", 1000)
     links = awkward_town(4)
     pairs = list(product(vertices_of(links), [0, 40, 77]))
     costs = path_costs(divide(edge_table(spark, links)), pair_table(spark, pairs))
