@@ -59,9 +59,10 @@ def divide(edges: DataFrame, cell_edges: int = CELL_EDGES) -> CellGraph:
     vertices have nearby numbers.
     """
     useful = checkpoint(
-        edges.selectExpr(
-            "bigint(edge)", "bigint(source)", "bigint(target)", "double(cost)", "double(reverse_cost)"
-        ).where("source <> target AND (cost >= 0 OR reverse_cost >= 0)")
+        edges.selectExpr("bigint(edge)", "bigint(source)", "bigint(target)", "double(cost)", "double(reverse_cost)")
+        .where("source <> target AND (cost >= 0 OR reverse_cost >= 0)")
+        .groupBy("source", "target", "cost", "reverse_cost")
+        .agg(F.min("edge").alias("edge"))
     )
     labels = connected_components(useful)
     labelled = useful.frame.join(labels.lookup.toDF("source", "component"), "source")

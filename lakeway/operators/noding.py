@@ -2,6 +2,7 @@
 
 Coordinates are put on a grid of 10^-9 degrees, the precision of the GeoJSON output. All tests for
 touching, crossing and overlap are then exact in integers, and only crossing points are rounded.
+Throughout, a leg is the straight stretch from a point ``a`` to a point ``b``.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeway.functions.geometry import make_line, map_legs
-from lakeway.workspace import checkpoint, write_scratch
+from lakeway.workspace import Saved, checkpoint, write_scratch
 
 UNITS_PER_DEGREE = 10**9
 LEGS_PER_TILE = 64
-_MAX_SPLIT = 64
+# A crowded tile is divided into at most this many parts along each axis at a time.
+_MAX_SPLIT = 256
 
 
 def node_lines(lines: DataFrame, keys: Sequence[str], legs_per_tile: int = LEGS_PER_TILE) -> DataFrame:
@@ -27,105 +29,125 @@ def node_lines(lines: DataFrame, keys: Sequence[str], legs_per_tile: int = LEGS_
     shared stretch goes to the least id. Result lines meet only at their ends, and lines of no length
     vanish. No step holds a whole group.
     """
-    on_grid = f"named_struct('x', bigint(rint(p.x * {UNITS_PER_DEGREE})), 'y', bigint(rint(p.y * {UNITS_PER_DEGREE})))"
-    ends = map_legs("points", "struct(leg_start AS a, leg_end AS b)")
-    legs = (
-        lines.select(F.struct(*keys).alias("grp"), "id", F.expr(f"transform(geometry.points, p -> {on_grid}) AS points"))
-        .selectExpr("grp", "id", f"posexplode({ends}) AS (leg_no, leg)")
-        .selectExpr("grp", "id", "leg_no", "0 AS piece_no", "leg.a", "leg.b")
-    )
-    legs = checkpoint(_once_each(legs).withColumn("leg", F.monotonically_increasing_id())).frame
+    legs = checkpoint(_once_each(_legs(lines, keys)).withColumn("leg", F.monotonically_increasing_id())).frame
     cuts = _cuts(_nearby_pairs(_tiles(legs, legs_per_tile)))
     pieces = checkpoint(_once_each(_cut_legs(legs, cuts))).frame
-    return _join_pieces(pieces).select("grp.*", "id", "part_no", "geometry")
+    return _join_pieces(pieces).select("keys.*", "id", "part_no", "geometry")
+
+
+def _consecutive(points: str) -> str:
+    return map_legs(points, "struct(leg_start AS a, leg_end AS b)")
+
+
+def _legs(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    on_grid = ", ".join(f"bigint(rint(p.{axis} * {UNITS_PER_DEGREE})) AS {axis}" for axis in "xy")
+    points = F.expr(f"transform(geometry.points, p -> struct({on_grid})) AS points")
+    return (
+        lines.select(F.struct(*keys).alias("keys"), "id", points)
+        .selectExpr("keys", "id", f"posexplode({_consecutive('points')}) AS (leg_no, ends)")
+        .selectExpr("keys", "id", "leg_no", "0 AS piece_no", "ends.*")
+    )
 
 
 def _once_each(legs: DataFrame) -> DataFrame:
     """One of each set of legs with the same two ends, and none without length."""
     return (
         legs.where("a <> b")
-        .groupBy("grp", F.least("a", "b"), F.greatest("a", "b"))
+        .groupBy("keys", F.least("a", "b"), F.greatest("a", "b"))
         .agg(F.expr("min(struct(id, leg_no, piece_no, a, b)) AS first"))
-        .select("grp", "first.*")
+        .select("keys", "first.*")
     )
 
 
 def _tiles(legs: DataFrame, legs_per_tile: int) -> DataFrame:
     """Put the legs into tiles, so that any two that meet share one. A group starts as a single tile.
 
-    A crowded tile is divided again, but not below the size of its legs, which would only copy them.
-    ``blocks`` says how many times over its capacity a final tile is.
+    Each row has the leg's box within its tile, and the ``blocks`` of legs that the tile ends up holding.
     """
-    boxes = [f"{pick}(a.{axis}, b.{axis}) AS {axis}{side}" for axis in "xy" for pick, side in (("least", "min"), ("greatest", "max"))]
-    waiting = legs.selectExpr("leg", "a", "b", "grp", "xxhash64(grp) AS tile", *boxes)
+    waiting = legs.selectExpr(
+        "leg", "a", "b", "keys", "xxhash64(keys) AS tile",
+        "least(a.x, b.x) AS xmin", "greatest(a.x, b.x) AS xmax",
+        "least(a.y, b.y) AS ymin", "greatest(a.y, b.y) AS ymax",
+    )
     finished = []
     while True:
-        span = "greatest(max(xmax) - min(xmin), max(ymax) - min(ymin))"
-        step = f"""1 + bigint(greatest(
-            avg(greatest(xmax - xmin, ymax - ymin)), {span} / least(sqrt(count(*)), {_MAX_SPLIT})))"""
-        plans = checkpoint(
-            waiting.groupBy("tile").agg(
-                F.min("xmin").alias("x0"),
-                F.min("ymin").alias("y0"),
-                F.expr(f"{step} AS step"),
-                F.expr(f"count(*) > {legs_per_tile} AND {span} >= 2 * ({step}) AS divide"),
-                F.expr(f"int(ceil(count(*) / {legs_per_tile})) AS blocks"),
-            ),
-            crowded=F.count_if("divide"),
-        )
+        plans = _plan_tiles(waiting, legs_per_tile)
         planned = waiting.join(plans.lookup, "tile")
-        finished.append(planned.where("NOT divide").select(*waiting.columns, "blocks"))
-        if not plans.metrics["crowded"]:
+        finished.append(planned.where("NOT crowded").select(*waiting.columns, "blocks"))
+        if not plans.metrics["crowded_tiles"]:
             return reduce(DataFrame.unionByName, finished)
-        waiting = write_scratch(
-            planned.where("divide")
-            .withColumn("i", F.expr("explode(sequence((xmin - x0) DIV step, (xmax - x0) DIV step))"))
-            .withColumn("j", F.expr("explode(sequence((ymin - y0) DIV step, (ymax - y0) DIV step))"))
-            .selectExpr(
-                "leg", "a", "b", "grp", "xxhash64(tile, i, j) AS tile",
-                "greatest(xmin, x0 + i * step) AS xmin", "least(xmax, x0 + (i + 1) * step) AS xmax",
-                "greatest(ymin, y0 + j * step) AS ymin", "least(ymax, y0 + (j + 1) * step) AS ymax",
-            )
-        ).frame
+        waiting = write_scratch(_divide_tiles(planned.where("crowded"))).frame
+
+
+def _plan_tiles(legs: DataFrame, legs_per_tile: int) -> Saved:
+    """Decide which tiles to divide, and at what ``step``. Steps shorter than the legs would only copy them."""
+    span = "greatest(max(xmax) - min(xmin), max(ymax) - min(ymin))"
+    leg_size = "avg(greatest(xmax - xmin, ymax - ymin))"
+    step = f"1 + bigint(greatest({leg_size}, {span} / least(count(*), {_MAX_SPLIT})))"
+    plans = legs.groupBy("tile").agg(
+        F.min("xmin").alias("x0"),
+        F.min("ymin").alias("y0"),
+        F.expr(f"{step} AS step"),
+        F.expr(f"count(*) > {legs_per_tile} AND {span} >= 2 * ({step}) AS crowded"),
+        F.expr(f"int(ceil(count(*) / {legs_per_tile})) AS blocks"),
+    )
+    return checkpoint(plans, crowded_tiles=F.count_if("crowded"))
+
+
+def _divide_tiles(legs: DataFrame) -> DataFrame:
+    return (
+        legs.withColumn("i", F.expr("explode(sequence((xmin - x0) DIV step, (xmax - x0) DIV step))"))
+        .withColumn("j", F.expr("explode(sequence((ymin - y0) DIV step, (ymax - y0) DIV step))"))
+        .selectExpr(
+            "leg", "a", "b", "keys", "xxhash64(tile, i, j) AS tile",
+            "greatest(xmin, x0 + i * step) AS xmin", "least(xmax, x0 + (i + 1) * step) AS xmax",
+            "greatest(ymin, y0 + j * step) AS ymin", "least(ymax, y0 + (j + 1) * step) AS ymax",
+        )
+    )
 
 
 def _nearby_pairs(tiles: DataFrame) -> DataFrame:
-    """Legs ``a``-``b`` and ``c``-``d`` whose boxes overlap. An overfull tile is joined block by block."""
+    """Legs ``a``-``b`` and ``c``-``d`` whose boxes overlap.
+
+    Where many legs really lie on top of each other, their tile is joined block by block across tasks.
+    """
     own, every = F.expr("pmod(hash(leg), blocks)"), F.expr("explode(sequence(0, blocks - 1))")
     left = tiles.withColumn("left_block", own).withColumn("right_block", every).alias("l")
     right = tiles.withColumn("right_block", own).withColumn("left_block", every).alias("r")
     return (
         left.join(right.hint("merge"), ["tile", "left_block", "right_block"])
-        .where("l.leg < r.leg AND l.grp = r.grp")
+        .where("l.leg < r.leg AND l.keys = r.keys")
         .where("l.xmin <= r.xmax AND r.xmin <= l.xmax AND l.ymin <= r.ymax AND r.ymin <= l.ymax")
         .selectExpr("l.leg AS first", "l.a", "l.b", "r.leg AS second", "r.a AS c", "r.b AS d")
     )
 
 
-def _cuts(pairs: DataFrame) -> DataFrame:
-    """Each ``leg`` and ``point`` where another leg crosses it or ends on it."""
+def _side(point: str, start: str, end: str) -> str:
+    """The cross product whose sign says on which side of a leg a point lies. Its zero is exact."""
 
-    def side(start: str, end: str, point: str) -> str:
-        def gap(to: str, axis: str) -> str:
-            return f"CAST({to}.{axis} - {start}.{axis} AS decimal(12,0))"
+    def offset(to: str, axis: str) -> str:
+        return f"CAST({to}.{axis} - {start}.{axis} AS decimal(12,0))"
 
-        return f"double({gap(end, 'x')} * {gap(point, 'y')} - {gap(end, 'y')} * {gap(point, 'x')}) AS {point}_side"
+    product = f"{offset(end, 'x')} * {offset(point, 'y')} - {offset(end, 'y')} * {offset(point, 'x')}"
+    return f"double({product}) AS {point}_side"
 
-    def touch(leg: str, start: str, end: str, point: str) -> str:
-        within = f"{point}_side = 0 AND {point} > least({start}, {end}) AND {point} < greatest({start}, {end})"
-        return f"struct({leg} AS leg, if({within}, {point}, NULL) AS point)"
+
+def _cuts(pairs: DataFrame) -> DataFrame:
+    """Each ``leg`` and ``point`` where another leg crosses it or ends on it."""
+    sides, candidates = [], []
+    for leg, (start, end), other_ends in (("first", "ab", "cd"), ("second", "cd", "ab")):
+        candidates.append(f"struct({leg} AS leg, crossing AS point)")
+        for point in other_ends:
+            sides.append(_side(point, start, end))
+            touches = f"{point}_side = 0 AND {point} > least({start}, {end}) AND {point} < greatest({start}, {end})"
+            candidates.append(f"struct({leg} AS leg, if({touches}, {point}, NULL) AS point)")
 
     crossing = ", ".join(
-        f"'{axis}', a.{axis} + floor((b.{axis} - a.{axis}) * a_side / (a_side - b_side) + 0.5D)" for axis in "xy"
+        f"a.{axis} + floor((b.{axis} - a.{axis}) * a_side / (a_side - b_side) + 0.5D) AS {axis}" for axis in "xy"
     )
-    candidates = [
-        touch("first", "a", "b", "c"), touch("first", "a", "b", "d"),
-        touch("second", "c", "d", "a"), touch("second", "c", "d", "b"),
-        "struct(first AS leg, crossing AS point)", "struct(second AS leg, crossing AS point)",
-    ]
     return (
-        pairs.selectExpr("*", side("c", "d", "a"), side("c", "d", "b"), side("a", "b", "c"), side("a", "b", "d"))
-        .withColumn("crossing", F.expr(f"if(a_side * b_side < 0 AND c_side * d_side < 0, named_struct({crossing}), NULL)"))
+        pairs.selectExpr("*", *sides)
+        .withColumn("crossing", F.expr(f"if(a_side * b_side < 0 AND c_side * d_side < 0, struct({crossing}), NULL)"))
         .selectExpr(f"inline(array({', '.join(candidates)}))")
         .where("point IS NOT NULL")
     )
@@ -136,24 +158,23 @@ def _cut_legs(legs: DataFrame, cuts: DataFrame) -> DataFrame:
     return (
         legs.join(cuts.groupBy("leg").agg(F.collect_set("point").alias("cuts")), "leg", "left")
         .withColumn("stops", F.expr(f"concat(array(a), sort_array({ranked}).point, array(b))"))
-        .selectExpr("grp", "id", "leg_no", f"posexplode({map_legs('stops', 'struct(leg_start AS a, leg_end AS b)')}) AS (piece_no, piece)")
-        .select("grp", "id", "leg_no", "piece_no", "piece.*")
+        .selectExpr("keys", "id", "leg_no", f"posexplode({_consecutive('stops')}) AS (piece_no, ends)")
+        .select("keys", "id", "leg_no", "piece_no", "ends.*")
     )
 
 
 def _join_pieces(pieces: DataFrame) -> DataFrame:
     """Chain the pieces of each line, breaking at gaps and wherever more than two pieces meet."""
-    junctions = checkpoint(
-        pieces.selectExpr("grp", "explode(array(a, b)) AS a").groupBy("grp", "a").count().where("count > 2")
-    )
+    degrees = pieces.selectExpr("keys", "explode(array(a, b)) AS a").groupBy("keys", "a").count()
+    junctions = checkpoint(degrees.where("count > 2"))
     along_line = Window.partitionBy("id").orderBy("leg_no", "piece_no")
-    breaks = F.col("count").isNotNull() | ~F.col("a").eqNullSafe(F.lag("b").over(along_line))
-    in_degrees = f"named_struct('x', p.x / {UNITS_PER_DEGREE}, 'y', p.y / {UNITS_PER_DEGREE})"
+    after_gap = ~F.col("a").eqNullSafe(F.lag("b").over(along_line))
+    in_degrees = f"struct(p.x / {UNITS_PER_DEGREE} AS x, p.y / {UNITS_PER_DEGREE} AS y)"
     return (
-        pieces.join(junctions.lookup, ["grp", "a"], "left")
-        .withColumn("breaks", breaks)
+        pieces.join(junctions.lookup, ["keys", "a"], "left")
+        .withColumn("breaks", F.col("count").isNotNull() | after_gap)
         .withColumn("part_no", F.count_if("breaks").over(along_line).cast("int"))
-        .groupBy("id", "part_no", "grp")
+        .groupBy("id", "part_no", "keys")
         .agg(F.expr("sort_array(collect_list(struct(leg_no, piece_no, a, b))) AS chain"))
         .withColumn("geometry", F.expr(make_line(f"transform(array_prepend(chain.b, chain[0].a), p -> {in_degrees})")))
     )

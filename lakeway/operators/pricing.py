@@ -1,4 +1,8 @@
-"""The pricing summary of order lines, shared by the batch query and the streaming job."""
+"""The pricing summary of order lines, in two steps that the batch query and the streaming job share.
+
+Lines are first totalled per rate of discount and tax. The wide decimal products, which would dominate
+the scan, are then formed once per rate instead of once per line, with exactly the same result.
+"""
 
 from __future__ import annotations
 
@@ -7,24 +11,36 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeway.functions.money import exact_sum, mean, revenue, total_revenue
+from lakeway.functions.money import exact_sum, ratio
 
 PRICING_CUTOFF = date(1998, 9, 2)
 
 
-def summarise_pricing(lines: DataFrame, shipped_by: date = PRICING_CUTOFF) -> DataFrame:
-    """The unordered pricing summary of ``lines``, which may be a table or a stream."""
+def totals_per_rate(lines: DataFrame, shipped_by: date = PRICING_CUTOFF) -> DataFrame:
+    """Sums and counts of the shipped ``lines``, a table or a stream, per flag, status, discount and tax."""
     return (
         lines.where(F.col("l_shipdate") <= shipped_by)
-        .groupBy("l_returnflag", "l_linestatus")
+        .groupBy("l_returnflag", "l_linestatus", "l_discount", "l_tax")
         .agg(
-            exact_sum("l_quantity").alias("sum_qty"),
-            exact_sum("l_extendedprice").alias("sum_base_price"),
-            total_revenue().alias("sum_disc_price"),
-            exact_sum(revenue() * F.expr("1 + l_tax"), 6).alias("sum_charge"),
-            mean("l_quantity").alias("avg_qty"),
-            mean("l_extendedprice").alias("avg_price"),
-            mean("l_discount").alias("avg_disc"),
-            F.count("*").alias("count_order"),
+            F.sum("l_quantity").alias("quantity"),
+            F.sum("l_extendedprice").alias("price"),
+            F.count("l_quantity").alias("with_quantity"),
+            F.count("l_extendedprice").alias("with_price"),
+            F.count("*").alias("lines"),
         )
     )
+
+
+def summarise_pricing(totals: DataFrame) -> DataFrame:
+    """The unordered summary from ``totals_per_rate``."""
+    with_discount = F.expr("sum(lines) FILTER (WHERE l_discount IS NOT NULL)")
+    return totals.groupBy("l_returnflag", "l_linestatus").agg(
+        exact_sum("quantity").alias("sum_qty"),
+        exact_sum("price").alias("sum_base_price"),
+        exact_sum(F.expr("price * (1 - l_discount)"), 4).alias("sum_disc_price"),
+        exact_sum(F.expr("price * (1 - l_discount) * (1 + l_tax)"), 6).alias("sum_charge"),
+        ratio(F.sum("quantity"), F.sum("with_quantity")).alias("avg_qty"),
+        ratio(F.sum("price"), F.sum("with_price")).alias("avg_price"),
+        ratio(F.expr("sum(l_discount * lines)"), with_discount).alias("avg_disc"),
+        F.sum("lines").alias("count_order"),
+    )

@@ -17,11 +17,11 @@ _SPEED_GROUPINGS = (
     f"class, {tile('x', 'y', 4)}",
 )
 
-_ORIGIN, _DESTINATION = ("origin_lon", "origin_lat"), ("dest_lon", "dest_lat")
 _PACE_GROUPINGS = (
-    "floor(log2(metres))",
-    tile(*_ORIGIN, 4),
-    f"{tile(*_ORIGIN, 8)}, {tile(*_DESTINATION, 8)}",
+    "floor(log(8, metres))",
+    "floor(log(2, metres))",
+    tile("origin.x", "origin.y", 4),
+    f"{tile('origin.x', 'origin.y', 8)}, {tile('destination.x', 'destination.y', 8)}",
 )
 # Added to every straight-line distance, since even neighbouring points are a turn or two apart.
 _ACCESS_METRES = 100
@@ -48,21 +48,20 @@ def predict_speeds(roads: DataFrame, held_out: Column) -> DataFrame:
 
 
 def _with_distance(trips: DataFrame) -> DataFrame:
-    ends = {
-        "_from": F.expr("struct(origin_lon AS x, origin_lat AS y)"),
-        "_to": F.expr("struct(dest_lon AS x, dest_lat AS y)"),
-    }
-    metres = F.expr(f"{distance_metres('_from', '_to')} + {_ACCESS_METRES}")
-    return trips.withColumns(ends).withColumn("metres", metres).drop(*ends)
+    return trips.withColumn("metres", F.expr(f"{distance_metres('origin', 'destination')} + {_ACCESS_METRES}"))
 
 
-def fit_travel_times(routed_trips: DataFrame) -> FactorModel:
-    """Learn the seconds per straight-line metre, by distance and place, from trips with ``seconds``."""
-    paces = _with_distance(routed_trips).withColumn("pace", F.expr(f"greatest(seconds, {_SHORTEST_SECONDS}) / metres"))
-    return FactorModel.fit(paces, "pace", _PACE_GROUPINGS)
+def fit_travel_times(trips: DataFrame) -> FactorModel:
+    """Learn the seconds per straight-line metre, by distance and place.
+
+    ``trips`` have ``seconds`` and the points ``origin`` and ``destination``. Snapped points serve best: a
+    point far from any road says nothing about the length of the drive.
+    """
+    pace = F.expr(f"greatest(seconds, {_SHORTEST_SECONDS}) / metres")
+    return FactorModel.fit(_with_distance(trips).withColumn("pace", pace), "pace", _PACE_GROUPINGS)
 
 
 def predict_travel_times(model: FactorModel, trips: DataFrame) -> DataFrame:
-    """Add ``predicted_seconds`` to trips from their two ends alone, without a network or a search."""
+    """Add ``predicted_seconds`` to trips from their ``origin`` and ``destination`` alone, without a search."""
     paced = model.predict(_with_distance(trips), "pace")
     return paced.withColumn("predicted_seconds", F.expr("pace * metres")).drop("pace", "metres")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +15,11 @@ from lakeway.operators.graph.paths import path_costs, shortest_paths
 from lakeway.operators.graph.search import MAX_PASSES, least_costs
 from lakeway.operators.nearest import SiteIndex
 from lakeway.operators.roads.network import RoadNetwork
-from lakeway.parallel import concurrently
+from lakeway.parallel import concurrently, task_count
 from lakeway.workspace import Saved, checkpoint
 
 TRIP_COLUMNS = ("trip_id", "origin_lon", "origin_lat", "dest_lon", "dest_lat")
+ORIGINS_PER_TASK = (16, 1_000)
 
 
 def vertex_index(vertices: DataFrame) -> SiteIndex:
@@ -78,18 +79,24 @@ class Router:
 
         return concurrently(self._spark, [snap, lambda: self._graph])[0]
 
-    def _snap_places(self, places: DataFrame) -> Saved:
-        return checkpoint(self._index.nearest(places, ["id"]).selectExpr("id", "vertex_id AS vertex").dropna())
+    def _snap_places(self, *tables: DataFrame) -> list[Saved]:
+        """For each table of places, their ``id`` and ``vertex``."""
+        index = self._index
 
-    def travel_times(self, trips: DataFrame, slack: float = 0.0, carry: Sequence[str] = ()) -> DataFrame:
-        """Per trip: its ``carry`` columns, both connectors, and ``seconds``, null without a route.
+        def snap(places: DataFrame) -> Saved:
+            return checkpoint(index.nearest(places, ["id"]).selectExpr("id", "vertex_id AS vertex").dropna())
+
+        return concurrently(self._spark, [partial(snap, places) for places in tables])
+
+    def travel_times(self, trips: DataFrame, slack: float = 0.0) -> DataFrame:
+        """Per trip: the connectors that its ends snap to, and ``seconds``, null without a route.
 
         ``slack`` allows times up to ``1 + slack`` times the least, in return for a smaller search.
         """
-        snapped = self._snap_trips(trips, carry)
+        snapped = self._snap_trips(trips)
         costs = path_costs(self._graph, snapped.select("source", "target"), slack, self._max_passes)
         return snapped.join(costs, ["source", "target"], "left").selectExpr(
-            "trip_id", *carry, "source_connector", "target_connector", "cost AS seconds"
+            "trip_id", "source_connector", "target_connector", "cost AS seconds"
         )
 
     def boxed_travel_times(self, trips: DataFrame, margin_degrees: float) -> DataFrame:
@@ -125,7 +132,8 @@ class Router:
         """One row per routed trip and vertex on its path, with the edge taken next and the running cost."""
         snapped = self._snap_trips(trips)
         edges = self.network.edges.selectExpr(
-            "edge_id AS edge", "id AS segment_id", "piece_no", "source_vertex_id", "connector_source", "connector_target"
+            "edge_id AS edge", "id AS segment_id", "piece_no",
+            "source_vertex_id", "connector_source", "connector_target",
         )
         connector = """CASE WHEN edge IS NULL THEN target_connector
             WHEN vertex = source_vertex_id THEN connector_source ELSE connector_target END"""
@@ -140,7 +148,7 @@ class Router:
         )
 
     def routes(self, trips: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-        """Like ``travel_times``, with the route as ``geojson``, whose members are its edges in order."""
+        """Like ``travel_times``, with the ``carry`` columns and ``geojson``, the route's edges in order."""
         snapped = self._snap_trips(trips, carry)
         steps = checkpoint(self._steps(snapped).select("source", "target", "route_cost", "path_seq", "edge")).frame
         # Each edge in use is rendered once, however many routes take it.
@@ -151,11 +159,9 @@ class Router:
         )
         routes = (
             steps.join(checkpoint(shapes).lookup, "edge")
-            .groupBy("source", "target")
-            .agg(
-                F.max("route_cost").alias("seconds"),
-                F.expr("sort_array(collect_list(struct(path_seq, member))).member AS members"),
-            )
+            # With a third key, the join below gets a shuffle of its own, in which a popular pair can be split.
+            .groupBy("source", "target", F.col("route_cost").alias("seconds"))
+            .agg(F.expr("sort_array(collect_list(struct(path_seq, member))).member AS members"))
             .withColumn("geojson", F.expr(geojson.lines_json("members")))
         )
         return snapped.join(routes, ["source", "target"], "left").select(
@@ -194,18 +200,20 @@ class Router:
         Pairs come out of one search per origin vertex, so those without a path are never formed.
         """
         (starts, ends), graph = concurrently(
-            self._spark, [lambda: (self._snap_places(origins), self._snap_places(destinations)), lambda: self._graph]
+            self._spark, [lambda: self._snap_places(origins, destinations), lambda: self._graph]
         )
         return (
             least_costs(graph, _one_search_each(starts.frame), ends.frame, max_passes=self._max_passes)
             .join(starts.lookup.toDF("origin_id", "search"), "search")
+            # Many origins and many destinations may share two vertices; their pairs must not form in one task.
+            .repartition(task_count(self._spark, starts.rows, *ORIGINS_PER_TASK), "origin_id")
             .join(ends.lookup.toDF("destination_id", "vertex"), "vertex")
             .selectExpr("origin_id", "destination_id", "cost AS seconds")
         )
 
     def service_areas(self, places: DataFrame, max_seconds: float) -> DataFrame:
         """``place_id``, ``connector_id`` and ``seconds`` for each vertex within a drive from each place."""
-        starts, graph = concurrently(self._spark, [lambda: self._snap_places(places), lambda: self._graph])
+        (starts,), graph = concurrently(self._spark, [lambda: self._snap_places(places), lambda: self._graph])
         return (
             least_costs(graph, _one_search_each(starts.frame), max_cost=max_seconds, max_passes=self._max_passes)
             .join(self.network.vertices.selectExpr("vertex_id AS vertex", "connector_id"), "vertex")
@@ -218,7 +226,7 @@ class Router:
 
         This is a single search against the direction of travel, starting from all places at once.
         """
-        ends, graph = concurrently(self._spark, [lambda: self._snap_places(places), lambda: self._mirrored_graph])
+        (ends,), graph = concurrently(self._spark, [lambda: self._snap_places(places), lambda: self._mirrored_graph])
         facilities = checkpoint(ends.frame.groupBy("vertex").agg(F.min("id")))
         seeds = facilities.frame.selectExpr("0L AS search", "vertex", "0D AS cost", "vertex AS origin")
         reached = least_costs(graph, seeds, max_passes=self._max_passes).join(

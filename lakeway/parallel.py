@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
+FEW_FILES = 4
+TASKS_PER_FILE = 16
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
@@ -23,14 +25,15 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
 
 
 def task_count(spark: SparkSession, units: int, fewest: int, most: int) -> int:
-    """Tasks for work that is heavy for its bytes: all cores if each gets ``fewest`` units, but ``most`` at most."""
+    """How many tasks share work that is heavy for its bytes, given the fewest and most units for one."""
     return max(1, min(units // fewest, spark.sparkContext.defaultParallelism), math.ceil(units / most))
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Share a scan of fewer files than cores among all cores, ahead of heavy work per row.
+    """Share the scan of a few files among idle cores, ahead of heavy work per row.
 
-    A table of many files already scans in parallel and is not shuffled. ``key`` should be unique.
+    A table of more files scans in parallel by itself and is not shuffled. ``key`` should be unique.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if 0 < len(frame.inputFiles()) < cores else frame
+    files = len(frame.inputFiles())
+    tasks = min(frame.sparkSession.sparkContext.defaultParallelism, files * TASKS_PER_FILE)
+    return frame.repartition(tasks, key) if files <= FEW_FILES and files < tasks else frame

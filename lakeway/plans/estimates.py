@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeway.operators.roads import learning
 from lakeway.operators.roads.network import cost_pieces, derive_network, usable_roads
-from lakeway.operators.roads.router import TRIP_COLUMNS, Router
+from lakeway.operators.roads.router import Router
 from lakeway.operators.roads.segments import split
 from lakeway.sources.tables import TradeTables, read_table
 from lakeway.workspace import checkpoint
@@ -56,8 +56,15 @@ def learned_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each routed trip's true and estimated time. Trips whose id divides by 5 are held out, to measure the error."""
-    router = Router(derive_network(read_table(spark, data_dir, "map_segments")))
-    times = router.travel_times(read_table(spark, data_dir, "trip_requests"), carry=TRIP_COLUMNS[1:])
-    routed = checkpoint(times.where("seconds IS NOT NULL").withColumn("held_out", F.expr("trip_id % 5 = 0"))).frame
+    network = derive_network(read_table(spark, data_dir, "map_segments"))
+    points = network.vertices.select("connector_id", "geometry")
+    routed = checkpoint(
+        Router(network)
+        .travel_times(read_table(spark, data_dir, "trip_requests"))
+        .where("seconds IS NOT NULL")
+        .join(points.toDF("source_connector", "origin"), "source_connector")
+        .join(points.toDF("target_connector", "destination"), "target_connector")
+        .selectExpr("trip_id", "trip_id % 5 = 0 AS held_out", "seconds", "origin", "destination")
+    ).frame
     model = learning.fit_travel_times(routed.where("NOT held_out"))
-    return learning.predict_travel_times(model, routed).select("trip_id", "held_out", "seconds", "predicted_seconds")
+    return learning.predict_travel_times(model, routed).drop("origin", "destination")

@@ -83,9 +83,7 @@ def preview_map_tables(spark: SparkSession, data_dir: str, limit: int = 1, offse
     datasets.publish_parquet(spark, namespace, patterns, scratch_root(spark))
 
     def page(table: DataFrame) -> DataFrame:
-        # The ids are chosen first, so that the wide nested rows are never sorted.
-        ids = table.select("id").orderBy("id").offset(offset).limit(limit)
-        rows = table.join(ids, "id", "left_semi").select(*table.columns)
+        rows = table.orderBy("id").offset(offset).limit(limit)
         return rows.select("id", row_json(pretty=True).alias("row_json"))
 
     return stack({name: page(spark.table(f"{namespace}.{name}")) for name in MAP_TABLES}, "table_name")

@@ -26,9 +26,10 @@ LIST_LENGTH_PROFILE_SQL = " UNION ALL ".join(
 
 def list_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the segments' lists are, which shows how much taking only the first value ignores."""
-    lengths = read_table(spark, data_dir, "map_segments").select(*(list_length(name).alias(name) for name in SEGMENT_LISTS))
     return (
-        lengths.unpivot([], list(SEGMENT_LISTS), "list_name", "list_length")
+        read_table(spark, data_dir, "map_segments")
+        .select(*(list_length(name).alias(name) for name in SEGMENT_LISTS))
+        .unpivot([], list(SEGMENT_LISTS), "list_name", "list_length")
         .groupBy("list_name", "list_length")
         .agg(F.count("*").alias("segments"))
     )

@@ -149,7 +149,8 @@ def order_size_classes(spark: SparkSession, data_dir: str, medium: int = 50_000,
     """Each order as small, medium or large by its price."""
     price = F.col("o_totalprice")
     size_class = F.when(price.isNull(), "unpriced").when(price < medium, "small").when(price < large, "medium")
-    return TradeTables(spark, data_dir)["orders"].select("o_orderkey", size_class.otherwise("large").alias("size_class"))
+    orders = TradeTables(spark, data_dir)["orders"]
+    return orders.select("o_orderkey", size_class.otherwise("large").alias("size_class"))
 
 
 CUSTOMERS_PER_CLERK_SQL = """
@@ -170,7 +171,7 @@ ORDERS_WITH_RETURNS_SQL = """
 def orders_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders of which at least one line was returned."""
     tables = TradeTables(spark, data_dir)
-    returned = tables["lineitem"].where("l_returnflag = 'R'").groupBy("l_orderkey").count().where("count > 0")
+    returned = tables["lineitem"].where("l_returnflag = 'R'").select("l_orderkey").distinct()
     with_returns = tables["orders"].join(returned, F.expr("o_orderkey = l_orderkey"), "left_semi")
     return with_returns.select("o_orderkey", "o_custkey", "o_orderdate")
 
@@ -184,7 +185,9 @@ UNUSUALLY_LARGE_ORDERS_SQL = """
 def unusually_large_orders(spark: SparkSession, data_dir: str, times_mean: int = 2) -> DataFrame:
     """The orders priced above a multiple of their own customer's mean."""
     orders = TradeTables(spark, data_dir)["orders"]
-    habits = orders.groupBy("o_custkey").agg(F.count("o_totalprice").alias("priced"), F.sum("o_totalprice").alias("spent"))
+    habits = orders.groupBy("o_custkey").agg(
+        F.count("o_totalprice").alias("priced"), F.sum("o_totalprice").alias("spent")
+    )
     return (
         orders.join(checkpoint(habits).lookup, "o_custkey")
         .where(F.expr("o_totalprice * priced") > F.col("spent") * times_mean)

@@ -86,7 +86,9 @@ def network_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.derive_network(_raw(spark, data_dir)).edges.drop("geometry")
 
 
-def build_city_network(spark: SparkSession, data_dir: str, extent: str = CITY, namespace: str | None = None) -> DataFrame:
+def build_city_network(
+    spark: SparkSession, data_dir: str, extent: str = CITY, namespace: str | None = None
+) -> DataFrame:
     """Build and store the network of an extent, and return the stored edges."""
     namespace = namespace or scratch_namespace(spark, "roads")
     build_network(_raw(spark, data_dir), extent, namespace)
@@ -111,7 +113,9 @@ def rebuild_after_interruption(spark: SparkSession, data_dir: str) -> DataFrame:
             break
     build_network(raw, GLOBE, namespace)
     counts = {
-        table: spark.table(f"{namespace}.{table}").selectExpr(f"{first_rows[table]}L AS first_rows", "count(*) AS final_rows")
+        table: spark.table(f"{namespace}.{table}").selectExpr(
+            f"{first_rows[table]}L AS first_rows", "count(*) AS final_rows"
+        )
         for table in STAGES
     }
     return stack(counts, "stage")

@@ -9,12 +9,12 @@ from datetime import date
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeway.functions.money import exact_sum, ratio, total_revenue
 from lakeway.functions.periods import Period, months, years
-from lakeway.operators.pricing import PRICING_CUTOFF, summarise_pricing
+from lakeway.operators.pricing import PRICING_CUTOFF, summarise_pricing, totals_per_rate
 from lakeway.sources.tables import TradeTables
 
 
@@ -22,7 +22,7 @@ def pricing_summary(
     spark: SparkSession, data_dir: str | None = None, *, shipped_by: date = PRICING_CUTOFF
 ) -> DataFrame:
     """Quantities, prices, discounts and charges of shipped lines, per return flag and line status."""
-    summary = summarise_pricing(TradeTables(spark, data_dir)["lineitem"], shipped_by)
+    summary = summarise_pricing(totals_per_rate(TradeTables(spark, data_dir)["lineitem"], shipped_by))
     return summary.orderBy(F.asc_nulls_last("l_returnflag"), F.asc_nulls_last("l_linestatus"))
 
 
@@ -75,19 +75,17 @@ def small_quantity_revenue(
     """Average yearly revenue from lines whose quantity is far below their part's mean."""
     tables = TradeTables(spark, data_dir)
     parts = tables["part"].where((F.col("p_brand") == brand) & (F.col("p_container") == container))
-    # Catalyst moves the semi join below the aggregate when the parts are few enough to broadcast.
-    per_quantity = (
+    # The window sees one row per different quantity of a part, however many lines the part has.
+    same_part = Window.partitionBy("l_partkey")
+    return (
         tables["lineitem"]
         .where("l_quantity IS NOT NULL")
         .groupBy("l_partkey", "l_quantity")
         .agg(F.count("*").alias("lines"), F.sum("l_extendedprice").alias("price"))
+        # Catalyst moves the semi join below the aggregate when the parts are few enough to broadcast.
         .join(parts, F.expr("l_partkey = p_partkey"), "left_semi")
-    )
-    per_part = per_quantity.groupBy("l_partkey").agg(
-        F.sum("lines").alias("part_lines"), F.expr("sum(l_quantity * lines) AS part_quantity")
-    )
-    return (
-        per_quantity.join(per_part, "l_partkey")
+        .withColumn("part_lines", F.sum("lines").over(same_part))
+        .withColumn("part_quantity", F.expr("sum(l_quantity * lines)").over(same_part))
         .where(F.expr("l_quantity * part_lines") < F.col("part_quantity") * share_of_mean)
         .agg((F.sum("price").cast("double") / years_covered).alias("avg_yearly"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeway.functions.money import exact_sum, total_revenue
@@ -26,15 +26,14 @@ def cheapest_suppliers(
     """Each matching part's cheapest suppliers within a region, ties included, richest first."""
     tables = TradeTables(spark, data_dir)
     parts = tables["part"].where((F.col("p_size") == size) & F.col("p_type").endswith(material))
-    offers = (
+    return (
         tables["partsupp"]
         .where("ps_supplycost IS NOT NULL")
         .join(parts, F.expr("ps_partkey = p_partkey"))
         .join(suppliers_in(tables, nations_of_region(tables, region)), F.expr("ps_suppkey = s_suppkey"))
-    )
-    best_prices = offers.groupBy("p_partkey").agg(F.min("ps_supplycost").alias("ps_supplycost"))
-    return (
-        offers.join(best_prices, ["p_partkey", "ps_supplycost"], "left_semi")
+        # Spark applies the rank limit within each task too, so only its cheapest offers are shuffled.
+        .withColumn("rank", F.rank().over(Window.partitionBy("p_partkey").orderBy("ps_supplycost")))
+        .where("rank = 1")
         .orderBy(
             F.desc_nulls_first("s_acctbal"), "n_name", F.asc_nulls_last("s_name"), "p_partkey", "s_suppkey"
         )
@@ -78,6 +77,7 @@ def top_suppliers(
     )
     return (
         revenues.where(F.col("total_revenue") == revenues.agg(F.max("total_revenue")).scalar())
+        # A plain equality would push a null filter into one use of the aggregate and stop its reuse.
         .join(tables["supplier"], F.expr("l_suppkey <=> s_suppkey"))
         .select("s_suppkey", "s_name", "s_address", "s_phone", "total_revenue")
         .orderBy("s_suppkey")

@@ -6,8 +6,10 @@ that were registered in place are never touched.
 
 from __future__ import annotations
 
+import os.path
 from collections.abc import Iterable
 from functools import partial
+from urllib.parse import urlsplit
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,13 +31,18 @@ def quote_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def absolute(path: str) -> str:
+    """Anchor a relative path at the working folder. The catalog would anchor it at the namespace's."""
+    return path if urlsplit(path).scheme else os.path.abspath(path)
+
+
 def create_namespace(spark: SparkSession, namespace: str, parent_folder: str | None = None) -> None:
     """Create ``namespace`` unless it exists, in a new folder under ``parent_folder`` or the warehouse.
 
     The folder is always new, so dropping the namespace can never take anyone else's files with it.
     """
     parent = str(parent_folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
-    location = quote_text(f"{parent}/{unique_name(namespace)}.db")
+    location = quote_text(absolute(f"{parent}/{unique_name(namespace)}.db"))
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(namespace)} LOCATION {location}")
 
 
@@ -107,6 +114,7 @@ def cache_on_disk(spark: SparkSession, tables: Iterable[str]) -> None:
     """
 
     def cache(table: str) -> None:
+        spark.catalog.uncacheTable(table)
         spark.catalog.cacheTable(table, StorageLevel.DISK_ONLY)
         spark.table(table).count()
 

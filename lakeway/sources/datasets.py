@@ -66,10 +66,8 @@ def load_trade_tables(
     spark: SparkSession, namespace: str, patterns: Mapping[str, str], parent_folder: str | None = None
 ) -> dict[str, int]:
     """Load the eight trade tables, laid out for their usual joins and date filters."""
-    line_buckets, offer_buckets = (
-        portions_for(size)
-        for size in concurrently(spark, [partial(total_bytes, spark, patterns[name]) for name in ("lineitem", "partsupp")])
-    )
+    line_buckets = portions_for(total_bytes(spark, patterns["lineitem"]))
+    offer_buckets = portions_for(total_bytes(spark, patterns["partsupp"]))
     layouts = {
         "lineitem": by_key("l_orderkey", buckets=line_buckets),
         "orders": by_range("o_orderdate", "o_orderkey"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeway.sources.catalog import drop_table
+from lakeway.sources.catalog import absolute, drop_table
 
 _WILDCARD = re.compile(r"[*?\[\]{}\\]")
 
@@ -71,7 +71,7 @@ def register(
     """Publish files under a table name without copying them. Without a ``schema``, it is inferred."""
     drop_table(spark, table)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.catalog.createTable(table, pattern, file_format, schema, **options)
+    return spark.catalog.createTable(table, absolute(pattern), file_format, schema, **options)
 
 
 def register_parquet(spark: SparkSession, table: str, pattern: str) -> DataFrame:

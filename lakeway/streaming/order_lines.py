@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeway.operators.pricing import summarise_pricing
+from lakeway.operators.pricing import summarise_pricing, totals_per_rate
 from lakeway.sources.catalog import append
 from lakeway.sources.layout import by_key
 from lakeway.streaming.runtime import Store
+from lakeway.workspace import checkpoint
 
 LINE_KEY = ["l_orderkey", "l_linenumber"]
 
@@ -33,10 +34,11 @@ def load_lines(lines: DataFrame, store: Store) -> StreamingQuery:
 
 def maintain_pricing_summary(lines: DataFrame, store: Store) -> StreamingQuery:
     """Keep the store's table ``pricing_summary`` current. The exact running sums live in Spark's state store."""
-    summary = summarise_pricing(lines)
-    table = store.open_table(lines.sparkSession, "pricing_summary", summary.schema)
+    totals = totals_per_rate(lines)
+    table = store.open_table(lines.sparkSession, "pricing_summary", summarise_pricing(totals).schema)
 
-    def publish(current: DataFrame, _batch_id: int) -> None:
-        current.hint("rebalance").write.insertInto(table, overwrite=True)
+    def publish(current_totals: DataFrame, _batch_id: int) -> None:
+        # Computed first, so that the old summary stays readable until the new one is ready to write.
+        checkpoint(summarise_pricing(current_totals)).frame.write.insertInto(table, overwrite=True)
 
-    return store.start(summary, publish, "complete")
+    return store.start(totals, publish, "complete")

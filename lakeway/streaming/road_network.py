@@ -58,7 +58,8 @@ def grow_network(segments: DataFrame, store: Store) -> StreamingQuery:
 
     def add(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        roads = network.usable_roads(batch)
+        # A batch is often a single file, which one core would otherwise cut and measure alone.
+        roads = network.usable_roads(batch.repartition(session.sparkContext.defaultParallelism, "id"))
         vertices, pieces, first_edge, _ = concurrently(
             session,
             [

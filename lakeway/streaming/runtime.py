@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lakeway.sources.catalog import create_namespace, quote_name, quote_text
+from lakeway.sources.catalog import absolute, create_namespace, quote_name, quote_text
 from lakeway.workspace import new_folder, unique_name
 
 DEFAULT_BUCKETS = 8
@@ -58,7 +58,7 @@ class Store:
         """Register the table in its subfolder, with whatever an earlier application stored there."""
         create_namespace(spark, self.namespace, f"{self.folder}/namespaces")
         columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-        table, location = self.table(name), quote_text(f"{self.folder}/{name}")
+        table, location = self.table(name), quote_text(absolute(f"{self.folder}/{name}"))
         if not spark.catalog.tableExists(table):
             spark.sql(f"CREATE TABLE {quote_name(table)} ({columns}) USING parquet {clause} LOCATION {location}")
             # Appending no rows creates the folder, without which the table cannot be read.
@@ -67,7 +67,9 @@ class Store:
                 spark.catalog.recoverPartitions(table)
         return table
 
-    def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> StreamingQuery:
         """Call ``handle(batch, batch_id)`` for each batch, from where the last run on this store stopped."""
         spark = stream.sparkSession
 

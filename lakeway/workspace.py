@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 BROADCAST_LIMIT_BYTES = 16 << 20
-_WORD_BYTES = 8
+_WORD_BYTES = "8L"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -106,8 +106,10 @@ def _size_sql(value: str, kind: DataType) -> str:
         return " + ".join(_size_sql(f"{value}.`{field.name}`", field.dataType) for field in kind)
     if isinstance(kind, ArrayType):
         item = _size_sql("item", kind.elementType)
-        return f"{_WORD_BYTES} + coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)"
+        varies = "item" in item
+        items = f"aggregate({value}, 0L, (sum, item) -> sum + {item})" if varies else f"array_size({value}) * ({item})"
+        return f"{_WORD_BYTES} + coalesce({items}, 0)"
     if isinstance(kind, MapType):
         keys = _size_sql(f"map_keys({value})", ArrayType(kind.keyType))
         return f"{keys} + {_size_sql(f'map_values({value})', ArrayType(kind.valueType))}"
-    return str(_WORD_BYTES)
+    return _WORD_BYTES

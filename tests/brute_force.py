@@ -211,7 +211,8 @@ class Map:
             if piece["class"] in DRIVABLE and None not in (piece["connector_source"], piece["connector_target"]):
                 length = metres(piece["points"])
                 cost = length * 3.6 / piece["speed_kmph"]
-                edges.append({**piece, "length": length, "cost": cost, "reverse_cost": -1.0 if piece["one_way"] else cost})
+                reverse_cost = -1.0 if piece["one_way"] else cost
+                edges.append({**piece, "length": length, "cost": cost, "reverse_cost": reverse_cost})
         return edges
 
     def links(self, factor=lambda edge: 1.0):
@@ -234,7 +235,7 @@ class Map:
 
     def snap_trips(self, trips):
         return {
-            trip["trip_id"]: (self.snap(trip["origin_lon"], trip["origin_lat"]), self.snap(trip["dest_lon"], trip["dest_lat"]))
+            trip["trip_id"]: tuple(self.snap(trip[f"{end}_lon"], trip[f"{end}_lat"]) for end in ("origin", "dest"))
             for trip in trips
         }
 

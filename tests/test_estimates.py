@@ -38,10 +38,12 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
 def test_learned_speeds_beat_the_defaults_on_held_out_roads(spark, data_dir):
     roads = {road["id"]: road for road in brute.whole_map(data_dir).roads}
     rows = estimates.learned_speeds(spark, data_dir).collect()
-    assert_rows([row[:3] for row in rows], [(name, name[-1] in "012", brute.posted_speed(road)) for name, road in roads.items()])
+    posted = [(name, name[-1] in "012", brute.posted_speed(road)) for name, road in roads.items()]
+    assert_rows([row[:3] for row in rows], posted)
     assert all(0 < row.predicted_kmph < math.inf for row in rows)
     tested = [row for row in rows if row.held_out and row.posted_kmph]
-    default_error = mean(abs(row.posted_kmph - (30 if roads[row.id]["class"] == "residential" else 40)) for row in tested)
+    defaults = {name: 30 if road["class"] == "residential" else 40 for name, road in roads.items()}
+    default_error = mean(abs(row.posted_kmph - defaults[row.id]) for row in tested)
     error = mean(abs(row.posted_kmph - row.predicted_kmph) for row in tested)
     assert error <= 0.6 * default_error
 
@@ -49,7 +51,7 @@ def test_learned_speeds_beat_the_defaults_on_held_out_roads(spark, data_dir):
 def test_held_out_limits_influence_no_prediction(spark):
     def predictions(held_out_speed, held_out="id >= 's7'"):
         speeds = [50] * 7 + [held_out_speed] * 3
-        roads = [segment(f"s{number}", [(0, 0), (1, 1)], None, speed=(speed, None)) for number, speed in enumerate(speeds)]
+        roads = [segment(f"s{n}", [(0, 0), (1, 1)], None, speed=(speed, None)) for n, speed in enumerate(speeds)]
         predicted = predict_speeds(usable_roads(segment_table(spark, roads)), F.expr(held_out))
         return [row.predicted_kmph for row in predicted.collect()]
 
@@ -61,7 +63,8 @@ def test_learned_times_beat_the_median_on_held_out_trips(spark, data_dir):
     roads = brute.whole_map(data_dir)
     seconds = brute.trip_costs(roads.snap_trips(brute.table(data_dir, "trip_requests")), roads.links())
     rows = estimates.learned_trip_times(spark, data_dir).collect()
-    assert_rows([row[:3] for row in rows], [(trip, trip % 5 == 0, cost) for trip, cost in seconds.items() if cost is not None])
+    routed = [(trip, trip % 5 == 0, cost) for trip, cost in seconds.items() if cost is not None]
+    assert_rows([row[:3] for row in rows], routed)
     assert all(0 <= row.predicted_seconds < math.inf for row in rows)
     typical, tested = median(row.seconds for row in rows if not row.held_out), [row for row in rows if row.held_out]
     error = mean(abs(row.seconds - row.predicted_seconds) for row in tested)

@@ -170,7 +170,8 @@ def test_nearest_site_is_exact_with_piles_ties_and_far_points(spark):
 
 
 def test_nearest_is_by_degrees_and_null_without_sites(spark):
-    sites = point_table(spark, {"east": (1.5, 60), "north": (0, 61)}).selectExpr("id AS site", "geometry", "xxhash64(id) AS n")
+    sites = point_table(spark, {"east": (1.5, 60), "north": (0, 61)})
+    sites = sites.selectExpr("id AS site", "geometry", "xxhash64(id) AS n")
     point = point_table(spark, {"p": (0, 60)})
     assert SiteIndex(sites, "n", "site").nearest(point, ["id"]).first().site == "north"
     assert_rows(SiteIndex(sites.where("n = 0"), "n", "site").nearest(point, ["id"]), [("p", None, None, None)])
@@ -178,7 +179,8 @@ def test_nearest_is_by_degrees_and_null_without_sites(spark):
 
 def test_union_holds_each_line_once(spark):
     lines = line_table(spark, {"a1": CORNER, "a2": CORNER[::-1], "b1": CORNER, "b2": [(5, 5), (6, 6)], "b3": CORNER})
-    rows = {row.street: row for row in union_lines(lines.selectExpr("left(id, 1) AS street", "*"), ["street"]).collect()}
+    streets = union_lines(lines.selectExpr("left(id, 1) AS street", "*"), ["street"])
+    rows = {row.street: row for row in streets.collect()}
     assert rows["a"][1:] == (2, 0, 2, 0, 2, '{"type":"LineString","coordinates":[[0,0],[2,0],[2,2]]}')
     assert json.loads(rows["b"].geojson) == {
         "type": "MultiLineString",
@@ -210,7 +212,8 @@ def test_noding_covers_the_same_ground_whatever_the_tiling(spark):
     rng = random.Random(4)
     lines = {}
     for number in range(250):
-        x, y, (dx, dy), steps = rng.randrange(25), rng.randrange(25), rng.choice([(1, 0), (0, 1), (1, 1), (1, -1)]), rng.randint(1, 3)
+        x, y = rng.randrange(25), rng.randrange(25)
+        (dx, dy), steps = rng.choice([(1, 0), (0, 1), (1, 1), (1, -1)]), rng.randint(1, 3)
         lines[f"a{number:03}"] = [(x, y), (x + steps * dx, y + steps * dy)]
 
     def half_steps(points):

@@ -43,7 +43,8 @@ class Table:
         entries = [(status, 7, (content, path, file_format, 1)) for path, status in statuses.items()]
         data_file = "struct<content: int, file_path: string, file_format: string, record_count: bigint>"
         manifest = self.avro(entries, f"status int, snapshot_id bigint, data_file {data_file}")
-        return {"snapshot-id": 7, "manifest-list": self.avro([(manifest, content)], "manifest_path string, content int")}
+        manifest_list = self.avro([(manifest, content)], "manifest_path string, content int")
+        return {"snapshot-id": 7, "manifest-list": manifest_list}
 
     def metadata(self, snapshot, schemas=(KEY_ONLY,), **fields):
         path = self.folder / f"{unique_name('v')}.metadata.json"
@@ -67,7 +68,8 @@ def published(spark, table, **metadata_paths):
 
 
 def test_each_metadata_file_names_its_own_state(spark, table):
-    old, kept, new = table.data("old.parquet", 1), table.data("day=1/a,[b].parquet", 2), table.data("day=2/c d%20.parquet", 3)
+    old = table.data("old.parquet", 1)
+    kept, new = table.data("day=1/a,[b].parquet", 2), table.data("day=2/c d%20.parquet", 3)
     table.data("stray.parquet", 99)
     first = table.metadata(table.snapshot({old: ADDED, kept: ADDED}))
     second = table.metadata(table.snapshot({old: DELETED, kept: EXISTING, new: ADDED}))
@@ -78,7 +80,8 @@ def test_each_metadata_file_names_its_own_state(spark, table):
 
 
 def test_a_table_without_snapshots_is_empty(spark, table):
-    nested = {"type": "list", "element-id": 3, "element": schema(0, (4, "at", "timestamp"), (5, "price", "decimal(9, 2)"))}
+    event = schema(0, (4, "at", "timestamp"), (5, "price", "decimal(9, 2)"))
+    nested = {"type": "list", "element-id": 3, "element": event}
     path = table.metadata(None, [schema(0, (1, "key", "long"), (2, "events", nested))])
     for rows in (read_iceberg(spark, path), published(spark, table, t=path).table("t")):
         assert rows.dtypes == [("key", "bigint"), ("events", "array<struct<at:timestamp_ntz,price:decimal(9,2)>>")]
@@ -117,7 +120,8 @@ def test_what_a_plain_scan_would_get_wrong_is_refused(spark, table):
 
 
 def test_a_missing_data_file_is_an_error(spark, table):
-    path = table.metadata(table.snapshot({table.data("a.parquet", 1): ADDED, f"{table.folder}/data/lost.parquet": ADDED}))
+    files = {table.data("a.parquet", 1): ADDED, f"{table.folder}/data/lost.parquet": ADDED}
+    path = table.metadata(table.snapshot(files))
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         read_iceberg(spark, path)
     with pytest.raises(FileNotFoundError):

@@ -37,7 +37,8 @@ def test_one_unknown_member_leaves_nothing_certain(spark):
 
 
 def test_first_row_per_key_puts_nulls_last(spark):
-    rows = spark.createDataFrame([(1, None, "a"), (1, 5, "b"), (1, 7, "c"), (None, None, "d")], "k int, at int, v string")
+    values = [(1, None, "a"), (1, 5, "b"), (1, 7, "c"), (None, None, "d")]
+    rows = spark.createDataFrame(values, "k int, at int, v string")
     assert_rows(first_per_key(rows, ["k"], ["at"]), [(1, 5, "b"), (None, None, "d")])
 
 

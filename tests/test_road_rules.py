@@ -44,7 +44,7 @@ def test_only_a_backward_denial_makes_a_one_way_street(spark):
         "later": [rule("allowed", None), None, rule("denied", "backward")],
         "forward": [rule("denied", "forward")], "always": [rule("denied", None)], "empty": [], "null": None,
     }
-    table = segment_table(spark, [segment(name, LINE, ENDS, access_restrictions=rules) for name, rules in cases.items()])
+    table = segment_table(spark, [segment(name, LINE, ENDS, access_restrictions=cases[name]) for name in cases])
     assert_rows(segments.flatten(table).select("id", "one_way"), [(name, name == "later") for name in cases])
 
 
@@ -81,7 +81,7 @@ SPLITS = {
 
 def test_splitting_by_hand_as_a_job_and_in_sql(spark):
     table = segment_table(spark, [segment(name, LINE, connectors) for name, (connectors, _) in SPLITS.items()])
-    expected = [(name, number, *piece) for name, (_, pieces) in SPLITS.items() for number, piece in enumerate(pieces, 1)]
+    expected = [(name, number, *piece) for name in SPLITS for number, piece in enumerate(SPLITS[name][1], 1)]
     columns = ["id", "piece_no", "connector_source", "connector_target", "geometry.points[0].x", "geometry.points[1].x"]
     assert_rows(segments.split(segments.usable(table)).selectExpr(*columns), expected)
 
@@ -115,7 +115,8 @@ def test_an_empty_extent_gives_empty_tables_and_no_route(spark):
 
 
 def test_single_routes(spark):
-    router = Router(derive_network(segment_table(spark, [segment("s", [(0, 0), (1, 0)], ENDS, speed=(36, None), one_way=True)])))
+    street = segment("s", [(0, 0), (1, 0)], ENDS, speed=(36, None), one_way=True)
+    router = Router(derive_network(segment_table(spark, [street])))
     shape = '{"type":"LineString","coordinates":[[0,0],[1,0]]}'
     assert_rows(router.route((-5, 1), (7, 1)), [("a", "b", 11131.949079327, shape)])
     assert_rows(router.route((7, 1), (0.5, 0)), [("b", "a", None, None)])

@@ -31,12 +31,14 @@ def expected_fingerprints(data_dir):
 
 
 def test_csv_keeps_awkward_text(spark, namespace, tmp_path):
-    texts = [None, "", "NULL", "\\N", " padded ", 'say "hi"', '"', '""', "a,b", "back\\", "\t", "a\nb", "a\r\nb", "a\rb", "é漢", "#x"]
+    texts = [None, "", "NULL", "\\N", " padded ", 'say "hi"', '"', '""', "a,b", "back\\"]
+    texts += ["\t", "a\nb", "a\r\nb", "a\rb", "é漢", "#x"]
     fields = ["" if text is None else '"' + text.replace('"', '""') + '"' for text in texts]
     records = [f"{number},{field},1.50,2020-02-29\n" for number, field in enumerate(fields)]
     for part in (0, 1):
         (tmp_path / f"{part}.csv").write_bytes("".join(["id,text,price,day\n", *records[part::2]]).encode())
-    table = files.register_csv(spark, f"{namespace}.t", f"{tmp_path}/*.csv", "id int, text string, price decimal(5,2), day date")
+    schema = "id int, text string, price decimal(5,2), day date"
+    table = files.register_csv(spark, f"{namespace}.t", f"{tmp_path}/*.csv", schema)
     assert_rows(table, [(number, text, Decimal("1.50"), date(2020, 2, 29)) for number, text in enumerate(texts)])
 
 
@@ -122,7 +124,8 @@ def test_bucketed_tables_join_without_a_shuffle(spark, namespace):
 
 
 def test_ranges_do_not_overlap_and_a_hot_value_is_split(spark, namespace):
-    rows = spark.range(0, 9000, numPartitions=8).selectExpr("CASE id % 9 WHEN 0 THEN NULL WHEN 1 THEN id ELSE 4000 END AS v")
+    mostly_one_value = "CASE id % 9 WHEN 0 THEN NULL WHEN 1 THEN id ELSE 4000 END AS v"
+    rows = spark.range(0, 9000, numPartitions=8).selectExpr(mostly_one_value)
     catalog.replace_table(rows, f"{namespace}.t", by_range("v", files=6))
     stored = [
         [float("inf") if row.v is None else row.v for row in spark.read.parquet(path).collect()]
@@ -165,8 +168,9 @@ def test_caching_serves_later_reads_from_disk(spark, data_dir):
 
 
 def test_the_suite_agrees_on_both_copies(spark, data_dir):
-    counts = {name: len(duckdb_over(data_dir).sql(portable_sql(query.__name__)).fetchall()) for name, query in SUITE.items()}
-    assert_rows(compare_lake_with_loaded(spark, data_dir), [(name, count, count, True) for name, count in counts.items()])
+    results = {name: duckdb_over(data_dir).sql(portable_sql(SUITE[name].__name__)).fetchall() for name in SUITE}
+    expected = [(name, len(rows), len(rows), True) for name, rows in results.items()]
+    assert_rows(compare_lake_with_loaded(spark, data_dir), expected)
 
 
 def test_foreign_key_audit(spark, data_dir):
@@ -175,7 +179,8 @@ def test_foreign_key_audit(spark, data_dir):
         known = {tuple(row[key] for key in keys) for row in brute.table(data_dir, f"lake_{parent}")}
         used = [tuple(row[column] for column in columns) for row in brute.table(data_dir, f"lake_{child}")]
         orphans = [key for key in used if None not in key and key not in known]
-        expected.append((",".join(columns), len(used), sum(None in key for key in used), len(orphans), len(set(orphans))))
+        nulls = sum(None in key for key in used)
+        expected.append((",".join(columns), len(used), nulls, len(orphans), len(set(orphans))))
     assert_rows(lake.audit_foreign_keys(spark, data_dir), expected)
 
 
@@ -191,7 +196,8 @@ def test_appending_two_extracts(spark, data_dir):
 
 def test_cells_of_the_spatial_copy_rarely_span_files(spark, data_dir):
     sql = """
-        SELECT if(placed, floor(4 * bbox.xmin), NULL)::INT, if(placed, floor(4 * bbox.ymin), NULL)::INT, count(*), min(id)
+        SELECT if(placed, floor(4 * bbox.xmin), NULL)::INT, if(placed, floor(4 * bbox.ymin), NULL)::INT,
+               count(*), min(id)
         FROM (SELECT *, abs(bbox.xmin) <= 180 AND abs(bbox.ymin) <= 90 AS placed FROM map_segments)
         GROUP BY ALL"""
     cells = lake.cells_from_spatial_copy(spark, data_dir)
