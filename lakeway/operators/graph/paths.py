@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -21,27 +23,28 @@ def path_costs(
 
     With ``slack`` the search stops early, and a cost is that of a real path at most ``1 + slack`` times
     the least. On a graph annotated with ``x`` and ``y``, each pair may have one box in ``BOX_COLUMNS``,
-    which its path does not leave.
+    which its path does not leave. A pair may also have a ``guess``, a cost that it probably stays below,
+    which saves work in a large component and never changes a result.
     """
     if slack < 0:
         raise ValueError("The slack must not be negative.")
     near, far = _by_kind_of_component(graph, pairs)
     costs = _within_cells(graph, near, slack=slack).select("source", "target", "cost")
-    if graph.has_cuts and (passes := _across_cells(graph, far, slack, max_passes)):
-        costs = costs.unionByName(_arrivals(passes).drop("pass_no"))
+    for arrivals, _ in _across_cells(graph, far, slack, max_passes):
+        costs = costs.unionByName(arrivals.drop("pass_no"))
     return costs
 
 
 def shortest_paths(graph: CellGraph, pairs: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
-    """Like ``path_costs``, with the ``steps`` of one least-cost path that visits no vertex twice.
+    """Like ``path_costs`` without boxes, with the ``steps`` of one least-cost path that visits no vertex twice.
 
     A step has its ``vertex``, the ``edge`` taken next, that edge's ``cost`` and ``agg_cost``, the cost so
     far. The last step is the target, with a null edge.
     """
-    near, far = _by_kind_of_component(graph, pairs.select("source", "target"))
+    near, far = _by_kind_of_component(graph, pairs.drop(*BOX_COLUMNS))
     paths = _within_cells(graph, near, trace=True).selectExpr("source", "target", "cost", _arriving("steps"))
-    if graph.has_cuts and (passes := _across_cells(graph, far, 0.0, max_passes)):
-        paths = paths.unionByName(_join_legs(graph, _trace_legs(passes)))
+    if legs := [leg for found in _across_cells(graph, far, 0.0, max_passes) for leg in _trace_legs(*found)]:
+        paths = paths.unionByName(_join_legs(graph, reduce(DataFrame.unionByName, legs)))
     return paths
 
 
@@ -61,9 +64,9 @@ def _by_kind_of_component(graph: CellGraph, pairs: DataFrame) -> tuple[DataFrame
     """
     box = _box(pairs)
     connected = checkpoint(
-        pairs.select("source", "target", *box)
-        .where("source <> target")
-        .distinct()
+        pairs.where("source <> target")
+        .groupBy("source", "target", *box)
+        .agg(F.coalesce(F.max("guess" if "guess" in pairs.columns else F.lit(None)), F.lit(math.inf)).alias("guess"))
         .join(graph.vertices.withColumnRenamed("vertex", "source"), "source")
         .join(graph.vertices.withColumnRenamed("vertex", "target"), ["target", "component"], "left_semi")
         .withColumn("search", F.monotonically_increasing_id() if box else F.col("source"))
@@ -78,12 +81,31 @@ def _within_cells(graph: CellGraph, pairs: DataFrame, slack: float = 0.0, trace:
     return found.where("wanted").withColumnsRenamed({"entry": "source", "vertex": "target"})
 
 
-def _across_cells(graph: CellGraph, pairs: DataFrame, slack: float, max_passes: int) -> list[DataFrame]:
-    ends = pairs.selectExpr("search", "target AS vertex")
-    targets = checkpoint(ends.join(_homes(graph, ends.select("vertex")), "vertex")).frame
-    seeds = pairs.selectExpr("search", "source AS vertex", "0D AS cost", "source AS origin").distinct()
-    boxes = pairs.select("search", *_box(pairs)) if _box(pairs) else None
-    return flood(graph, seeds, targets, boxes=boxes, slack=slack, max_passes=max_passes)
+def _across_cells(
+    graph: CellGraph, pairs: DataFrame, slack: float, max_passes: int
+) -> Iterator[tuple[DataFrame, list[DataFrame]]]:
+    """Search up to the guessed costs, then without a limit for the pairs that this did not settle.
+
+    Yields, per attempt, the pairs that arrived with their ``cost`` and ``pass_no``, and the passes.
+    """
+    if not graph.has_cuts:
+        return
+    homes = checkpoint(_homes(graph, pairs.selectExpr("target AS vertex"))).lookup
+    while not pairs.isEmpty():
+        seeds = pairs.selectExpr("search", "source AS vertex", "0D AS cost", "source AS origin").distinct()
+        settings = checkpoint(pairs.groupBy("search", *_box(pairs)).agg(F.max("guess").alias("limit")))
+        targets = pairs.selectExpr("search", "target AS vertex").join(homes, "vertex")
+        if passes := flood(graph, seeds, settings.lookup, targets, slack=slack, max_passes=max_passes):
+            arrivals = checkpoint(
+                settled(passes)
+                .selectExpr("origin AS source", "vertex AS target", "cost", "pass_no")
+                .join(pairs.select("source", "target", "guess"), ["source", "target"])
+                .where("cost < guess")
+                .drop("guess")
+            ).frame
+            yield arrivals, passes
+            pairs = pairs.join(arrivals, ["source", "target"], "left_anti")
+        pairs = checkpoint(pairs.where(F.col("guess") < math.inf).withColumn("guess", F.lit(math.inf))).frame
 
 
 def _homes(graph: CellGraph, vertices: DataFrame) -> DataFrame:
@@ -101,23 +123,18 @@ def _homes(graph: CellGraph, vertices: DataFrame) -> DataFrame:
     return homes.join(flags, "vertex", "left").fillna({"enterable": False})
 
 
-def _arrivals(passes: list[DataFrame]) -> DataFrame:
-    return settled(passes).selectExpr("origin AS source", "vertex AS target", "cost", "pass_no")
-
-
-def _trace_legs(passes: list[DataFrame]) -> DataFrame:
+def _trace_legs(arrivals: DataFrame, passes: list[DataFrame]) -> list[DataFrame]:
     """Follow each arrival back through the passes. Every pass adds the path's stretch through one cell."""
-    arrivals = checkpoint(_arrivals(passes).withColumn("vertex", F.col("target")), last=F.max("pass_no"))
     legs = []
-    for pass_no in range(arrivals.metrics["last"] or 1, 0, -1):
-        walkers = arrivals.frame.where(F.col("pass_no") == pass_no).drop("pass_no")
+    for pass_no in range(len(passes), 0, -1):
+        walkers = arrivals.where(F.col("pass_no") == pass_no).selectExpr("source", "target", "cost", "target AS vertex")
         if legs:
             walkers = walkers.unionByName(legs[-1].selectExpr("source", "target", "cost", "entry AS vertex"))
         labels = passes[pass_no - 1].selectExpr(
             "origin AS source", "vertex", "pass_no", "cell", "entry", "cost AS exit_cost"
         )
         legs.append(write_scratch(walkers.join(labels, ["source", "vertex"])).frame)
-    return reduce(DataFrame.unionByName, legs)
+    return legs
 
 
 def _join_legs(graph: CellGraph, legs: DataFrame) -> DataFrame:

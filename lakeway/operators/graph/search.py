@@ -82,24 +82,23 @@ def sweep(
 def flood(
     graph: CellGraph,
     seeds: DataFrame,
+    settings: DataFrame,
     targets: DataFrame | None = None,
     *,
-    boxes: DataFrame | None = None,
-    limit: float = math.inf,
     slack: float = 0.0,
     max_passes: int = MAX_PASSES,
 ) -> list[DataFrame]:
     """Sweep until no label improves, and return for each pass the labels that it improved.
 
-    ``seeds`` has ``search``, ``vertex``, ``cost`` and ``origin``, and ``boxes`` a box per ``search``. Without
-    ``targets``, a search goes on up to ``limit``. With them, it goes on while it has a new label that is
-    cheaper than its dearest target; a target that is not ``enterable`` is given up after the first pass.
+    ``seeds`` has ``search``, ``vertex``, ``cost`` and ``origin``. ``settings`` has each ``search``'s ``limit`` and
+    possibly its box. With ``targets``, a search also ends when none of its new labels is cheaper than its
+    dearest target; a target that is not ``enterable`` is given up after the first pass.
     """
     unswept = ("bigint(NULL) AS cell", "bigint(NULL) AS entry")
     known = seeds.selectExpr(
         "search", "vertex", "cost", "origin", *unswept, "true AS shared", "false AS wanted", "0 AS pass_no"
     )
-    bound, worth_keeping = F.lit(limit), "shared"
+    bound, worth_keeping = F.lit(math.inf), "shared"
     if targets is not None:
         unreached = targets.selectExpr(
             "search", "vertex", "double('inf') AS cost", "vertex AS origin", *unswept,
@@ -108,17 +107,23 @@ def flood(
         known = known.unionByName(unreached.distinct())
         bound, worth_keeping = F.expr("max(cost) FILTER (WHERE wanted)"), "pass_no >= 0"
 
+    promising = F.col("cost") < F.col("limit") / (1 + slack)
     passes = []
     for pass_no in count(1):
         fresh = f"shared AND pass_no = {pass_no - 1}"
-        searches = known.groupBy("search").agg(
-            bound.alias("limit"),
-            F.count_if("wanted").alias("target_count"),
-            F.expr(f"min(cost) FILTER (WHERE {fresh}) AS cost"),
+        searches = checkpoint(
+            known.groupBy("search")
+            .agg(
+                bound.alias("bound"),
+                F.count_if("wanted").alias("target_count"),
+                F.expr(f"min(cost) FILTER (WHERE {fresh}) AS cost"),
+            )
+            .where("bound IS NOT NULL")
+            .join(settings, "search")
+            .withColumn("limit", F.least("limit", "bound"))
+            .where(promising)
+            .drop("bound", "cost")
         )
-        promising = F.col("cost") < F.col("limit") / (1 + slack)
-        searches = searches.where(promising).drop("cost")
-        searches = checkpoint(searches if boxes is None else searches.join(boxes, "search"))
         if not searches.rows:
             return passes
         if pass_no > max_passes:
@@ -174,11 +179,12 @@ def least_costs(
         flags = checkpoint(wanted.select("vertex").distinct().withColumn("wanted", F.lit(True))).lookup
         graph, starts = graph.annotated(flags), seeds.join(flags, "vertex", "left_semi")
 
-    limit = math.nextafter(max_cost, math.inf)
+    limit = F.lit(math.nextafter(max_cost, math.inf))
     if graph.has_cuts:
-        passes = flood(graph, seeds, limit=limit, max_passes=max_passes)
+        settings = seeds.select("search", limit.alias("limit")).distinct()
+        passes = flood(graph, seeds, settings, max_passes=max_passes)
     else:
-        passes = [sweep(graph, seeds.join(graph.members, "vertex").withColumn("limit", F.lit(limit)))]
+        passes = [sweep(graph, seeds.join(graph.members, "vertex").withColumn("limit", limit))]
     found = [labels.where("wanted").select(*seeds.columns) for labels in passes]
     return (
         reduce(DataFrame.unionByName, found, starts.where(F.col("cost") < limit))

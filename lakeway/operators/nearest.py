@@ -59,7 +59,7 @@ class SiteIndex:
         )
 
     def nearest(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """For each row of ``points``: its ``keys``, the nearest site's number and label, and ``distance``.
+        """Per row of ``points``: its ``keys``, the nearest site's number, label and ``point``, and ``distance``.
 
         ``keys`` must identify a row. The other columns are null without a ``geometry`` or without sites.
         """
@@ -86,11 +86,12 @@ class SiteIndex:
             walkers.withColumn("_gap", F.expr(_SQUARED_DISTANCE))
             .where(in_reach)
             .groupBy(*keys)
-            .agg(F.expr("min(struct(_gap, label, node)) AS best"))
+            .agg(F.expr("min(struct(_gap, label, node, if(node IS NULL, NULL, struct(x, y)) AS point)) AS best"))
             .selectExpr(
                 *keys,
                 f"best.node AS `{self._number}`",
                 f"best.label AS `{self._label}`",
+                "best.point",
                 "sqrt(best._gap) AS distance",
             )
         )

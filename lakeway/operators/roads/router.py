@@ -21,6 +21,10 @@ from lakeway.workspace import Saved, checkpoint
 TRIP_COLUMNS = ("trip_id", "origin_lon", "origin_lat", "dest_lon", "dest_lat")
 ORIGINS_PER_TASK = (16, 1_000)
 
+# A time that few drives exceed: five minutes, plus the straight line at 20 km/h, or 20,000 s per degree.
+_GENEROUS_SECONDS = """300 + 20000 * hypot(
+    (source_point.x - target_point.x) * cos(radians(source_point.y)), source_point.y - target_point.y)"""
+
 
 def vertex_index(vertices: DataFrame) -> SiteIndex:
     """An index that snaps points to ``vertex_id`` and ``connector_id``; ties go to the least connector."""
@@ -32,7 +36,7 @@ def trip_ends(trips: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     ends = f"""array(
         struct('origin' AS trip_end, {make_point("origin_lon", "origin_lat")} AS geometry),
         struct('destination' AS trip_end, {make_point("dest_lon", "dest_lat")} AS geometry))"""
-    distinct = trips.select(*dict.fromkeys([*TRIP_COLUMNS, *carry])).dropDuplicates(["trip_id"])
+    distinct = trips.select(*TRIP_COLUMNS, *carry).dropDuplicates(["trip_id"])
     return distinct.selectExpr("trip_id", *carry, f"inline({ends})")
 
 
@@ -65,17 +69,17 @@ class Router:
         return divide(mirrored, self._cell_edges)
 
     def _snap_trips(self, trips: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-        """Each trip's ``source`` and ``target`` vertex and their connectors. Prepares the graph meanwhile."""
+        """Each trip's ``source`` and ``target`` vertex, with its connector and point. Prepares the graph meanwhile."""
 
         def snap() -> DataFrame:
             ends = self._index.nearest(trip_ends(trips, carry), ["trip_id", *carry, "trip_end"])
-            by_trip = ends.groupBy("trip_id", *carry).agg(
-                F.expr("max(vertex_id) FILTER (WHERE trip_end = 'origin') AS source"),
-                F.expr("max(vertex_id) FILTER (WHERE trip_end = 'destination') AS target"),
-                F.expr("max(connector_id) FILTER (WHERE trip_end = 'origin') AS source_connector"),
-                F.expr("max(connector_id) FILTER (WHERE trip_end = 'destination') AS target_connector"),
-            )
-            return checkpoint(by_trip).frame
+            columns = [
+                F.expr(f"max({column}) FILTER (WHERE trip_end = '{end}') AS {role}{suffix}")
+                for end, role in (("origin", "source"), ("destination", "target"))
+                for column, suffix in (("vertex_id", ""), ("connector_id", "_connector"), ("point", "_point"))
+            ]
+            by_trip = ends.groupBy("trip_id", *carry).agg(*columns)
+            return checkpoint(by_trip.withColumn("guess", F.expr(_GENEROUS_SECONDS))).frame
 
         return concurrently(self._spark, [snap, lambda: self._graph])[0]
 
@@ -89,14 +93,14 @@ class Router:
         return concurrently(self._spark, [partial(snap, places) for places in tables])
 
     def travel_times(self, trips: DataFrame, slack: float = 0.0) -> DataFrame:
-        """Per trip: the connectors that its ends snap to, and ``seconds``, null without a route.
+        """Per trip: the connectors and points that its ends snap to, and ``seconds``, null without a route.
 
         ``slack`` allows times up to ``1 + slack`` times the least, in return for a smaller search.
         """
         snapped = self._snap_trips(trips)
-        costs = path_costs(self._graph, snapped.select("source", "target"), slack, self._max_passes)
+        costs = path_costs(self._graph, snapped, slack, self._max_passes)
         return snapped.join(costs, ["source", "target"], "left").selectExpr(
-            "trip_id", "source_connector", "target_connector", "cost AS seconds"
+            "trip_id", "source_connector", "target_connector", "source_point", "target_point", "cost AS seconds"
         )
 
     def boxed_travel_times(self, trips: DataFrame, margin_degrees: float) -> DataFrame:
@@ -105,18 +109,11 @@ class Router:
             raise ValueError("The margin must not be negative.")
         snapped = self._snap_trips(trips)
         positions = checkpoint(self.network.vertices.selectExpr("vertex_id AS vertex", "geometry.x", "geometry.y"))
-        boxed = (
-            snapped.join(positions.lookup.toDF("source", "source_x", "source_y"), "source")
-            .join(positions.lookup.toDF("target", "target_x", "target_y"), "target")
-            .withColumns(
-                {
-                    "xmin": F.least("source_x", "target_x") - margin_degrees,
-                    "xmax": F.greatest("source_x", "target_x") + margin_degrees,
-                    "ymin": F.least("source_y", "target_y") - margin_degrees,
-                    "ymax": F.greatest("source_y", "target_y") + margin_degrees,
-                }
-            )
-        )
+        boxed = snapped.drop("guess")
+        for axis in "xy":
+            ends = f"source_point.{axis}", f"target_point.{axis}"
+            sides = {f"{axis}min": F.least(*ends) - margin_degrees, f"{axis}max": F.greatest(*ends) + margin_degrees}
+            boxed = boxed.withColumns(sides)
         costs = path_costs(self._graph.annotated(positions.lookup), boxed, max_passes=self._max_passes)
         return snapped.join(costs, ["source", "target"], "left").selectExpr("trip_id", "cost AS seconds")
 
@@ -148,7 +145,7 @@ class Router:
         )
 
     def routes(self, trips: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-        """Like ``travel_times``, with the ``carry`` columns and ``geojson``, the route's edges in order."""
+        """Per trip: its ``carry`` columns, both connectors, ``seconds`` and ``geojson``, the edges in order."""
         snapped = self._snap_trips(trips, carry)
         steps = checkpoint(self._steps(snapped).select("source", "target", "route_cost", "path_seq", "edge")).frame
         # Each edge in use is rendered once, however many routes take it.

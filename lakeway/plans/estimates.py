@@ -56,15 +56,13 @@ def learned_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each routed trip's true and estimated time. Trips whose id divides by 5 are held out, to measure the error."""
-    network = derive_network(read_table(spark, data_dir, "map_segments"))
-    points = network.vertices.select("connector_id", "geometry")
     routed = checkpoint(
-        Router(network)
+        Router(derive_network(read_table(spark, data_dir, "map_segments")))
         .travel_times(read_table(spark, data_dir, "trip_requests"))
         .where("seconds IS NOT NULL")
-        .join(points.toDF("source_connector", "origin"), "source_connector")
-        .join(points.toDF("target_connector", "destination"), "target_connector")
-        .selectExpr("trip_id", "trip_id % 5 = 0 AS held_out", "seconds", "origin", "destination")
+        .selectExpr(
+            "trip_id", "trip_id % 5 = 0 AS held_out", "seconds", "source_point AS origin", "target_point AS destination"
+        )
     ).frame
     model = learning.fit_travel_times(routed.where("NOT held_out"))
     return learning.predict_travel_times(model, routed).drop("origin", "destination")

@@ -73,7 +73,7 @@ def publish_trade_namespace(spark: SparkSession, data_dir: str, namespace: str |
     """Publish the trade files in place under a fresh namespace, and measure each by its unqualified name."""
     patterns, namespace = trade_patterns(data_dir), namespace or unique_name("lake")
     datasets.publish_parquet(spark, namespace, patterns, scratch_root(spark))
-    return fingerprint_tables(catalog.side_session(spark, namespace), patterns)
+    return catalog.adopt(spark, fingerprint_tables(catalog.side_session(spark, namespace), patterns))
 
 
 def preview_map_tables(spark: SparkSession, data_dir: str, limit: int = 1, offset: int = 100) -> DataFrame:

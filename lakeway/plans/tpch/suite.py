@@ -10,7 +10,7 @@ from lakeway.operators.compare import compare_rows
 from lakeway.operators.profile import stack
 from lakeway.parallel import concurrently
 from lakeway.plans.tpch import customers, markets, pricing, shipping, suppliers
-from lakeway.sources.catalog import side_session
+from lakeway.sources.catalog import adopt, side_session
 from lakeway.sources.datasets import load_trade_tables, publish_parquet
 from lakeway.sources.tables import trade_patterns
 from lakeway.workspace import checkpoint, scratch_root, unique_name
@@ -58,7 +58,8 @@ def compare_namespaces(spark: SparkSession, left: str, right: str) -> DataFrame:
     The comparison is exact, since every double in a result is derived from exact sums.
     """
     left_results, right_results = run_suite(spark, left), run_suite(spark, right)
-    return stack({name: compare_rows(left_results[name], right_results[name]) for name in SUITE}, "query_name")
+    comparisons = {name: compare_rows(left_results[name], right_results[name]) for name in SUITE}
+    return adopt(spark, stack(comparisons, "query_name"))
 
 
 def compare_lake_with_loaded(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,11 @@ def side_session(spark: SparkSession, namespace: str | None = None) -> SparkSess
     return session
 
 
+def adopt(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """A query of a ``side_session`` as a DataFrame of ``spark``, so that views made from it show there."""
+    return spark.createDataFrame([], frame.schema).limit(0).union(frame)
+
+
 def drop_table(spark: SparkSession, table: str) -> None:
     """Drop ``table`` if it exists."""
     spark.sql(f"DROP TABLE IF EXISTS {quote_name(table)}")

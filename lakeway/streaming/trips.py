@@ -61,7 +61,7 @@ def count_demand(requests: DataFrame, vertices: DataFrame, store: Store) -> Stre
             return
         touched = F.col("day").isin(*trips.metrics["days"])
         unseen = trips.frame.join(session.table(starts).where(touched), "trip_id", "left_anti")
-        snapped = index.nearest(unseen, ["trip_id", "hour_start", "day"]).drop("vertex_id", "distance")
+        snapped = index.nearest(unseen, ["trip_id", "hour_start", "day"]).drop("vertex_id", "point", "distance")
         append(snapped.dropna().hint("rebalance", "day"), starts)
 
         counts = session.table(starts).where(touched).groupBy("hour_start", "connector_id", "day").count()

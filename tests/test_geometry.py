@@ -174,7 +174,7 @@ def test_nearest_is_by_degrees_and_null_without_sites(spark):
     sites = sites.selectExpr("id AS site", "geometry", "xxhash64(id) AS n")
     point = point_table(spark, {"p": (0, 60)})
     assert SiteIndex(sites, "n", "site").nearest(point, ["id"]).first().site == "north"
-    assert_rows(SiteIndex(sites.where("n = 0"), "n", "site").nearest(point, ["id"]), [("p", None, None, None)])
+    assert_rows(SiteIndex(sites.where("n = 0"), "n", "site").nearest(point, ["id"]), [("p", None, None, None, None)])
 
 
 def test_union_holds_each_line_once(spark):

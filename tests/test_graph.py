@@ -4,6 +4,7 @@ import random
 from itertools import pairwise, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeway.operators.graph import cells, relaxation, search
 from lakeway.operators.graph.cells import divide
@@ -70,7 +71,9 @@ def test_costs_equal_dijkstra(spark, town):
 
 def test_paths_are_real_simple_and_cheapest(spark, town):
     links, graph, pairs, _ = town
-    paths = shortest_paths(graph, pair_table(spark, pairs)).collect()
+    # Most of these guesses are too low, and none may change a result.
+    guessed = pair_table(spark, pairs).selectExpr("*", "nullif(pmod(hash(source, target), 7), 6) AS guess")
+    paths = shortest_paths(graph, guessed.withColumn("guess", F.expr("if(source % 8 = 3, 2, guess)"))).collect()
     assert {path[:2]: path.cost for path in paths} == true_costs(links, pairs)
     assert len(paths) == len(true_costs(links, pairs))
     for path in paths:
