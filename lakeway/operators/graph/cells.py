@@ -29,7 +29,8 @@ _PATCHES_PER_CELL = 1000
 class CellGraph:
     """The tables of a divided graph.
 
-    * ``arcs``: ``cell``, ``edge``, ``tail``, ``head``, ``cost``, and whether the cell has ``shared`` the head.
+    * ``arcs``: ``cell``, ``edge``, ``tail``, ``head``, ``cost``, and whether the head is ``shared`` by
+      the cell or ``foreign`` to it, lying only in its fringe.
     * ``vertices``: ``vertex``, ``component``, and whether that component is ``whole``, in which case it
       is also the name of its only cell.
     * ``members``: ``vertex`` and ``cell`` for each cell that a vertex lies in.
@@ -75,8 +76,9 @@ def divide(edges: DataFrame, cell_edges: int = CELL_EDGES) -> CellGraph:
 
 
 def _whole_cells(edges: DataFrame, labels: DataFrame) -> CellGraph:
+    arcs = _arcs(edges.withColumnRenamed("component", "cell"))
     return CellGraph(
-        arcs=_arcs(edges.withColumnRenamed("component", "cell")).withColumn("shared", F.lit(False)),
+        arcs=arcs.selectExpr("*", "false AS shared", "false AS foreign"),
         vertices=labels.withColumn("whole", F.lit(True)),
         members=labels.selectExpr("vertex", "component AS cell"),
     )
@@ -92,10 +94,12 @@ def _with_cuts(edges: DataFrame, labels: Saved, large: DataFrame, cell_edges: in
     borders = checkpoint(members.join(shared, "vertex")).lookup
 
     arcs = (
-        _arcs(runs.unionByName(_fringes(runs, borders, cell_edges)))
+        _arcs(runs)
+        .withColumn("copied", F.lit(False))
+        .union(_arcs(_fringes(runs, borders, cell_edges)).withColumn("copied", F.lit(True)))
         .join(borders.withColumnRenamed("vertex", "head"), ["head", "cell"], "left")
-        .withColumn("shared", F.col("cells").isNotNull())
-        .drop("cells")
+        .selectExpr("*", "cells IS NOT NULL AS shared", "copied AND cells IS NULL AS foreign")
+        .drop("copied", "cells")
     )
     tables = (
         # Scattered, so that copying a busy cell for its many batches of searches is not one task's job.

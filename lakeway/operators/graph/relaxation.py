@@ -37,13 +37,12 @@ class _Cell:
         self.degree = np.bincount(self.tail, minlength=self.size)
         self.first_arc = np.cumsum(self.degree) - self.degree
         self.stride = 2 * np.median(self.cost)
-        self.shared, self.wanted = (self._by_vertex(arcs.get(name, False), bool) for name in ("shared", "wanted"))
         self.x, self.y = arcs.get("x"), arcs.get("y")
-
-    def _by_vertex(self, arc_values, dtype) -> np.ndarray:
-        values = np.zeros(self.size, dtype)
-        values[self.head] = arc_values
-        return values
+        self.shared, self.wanted = np.zeros((2, self.size), bool)
+        self.shared[self.head] = arcs["shared"]
+        self.wanted[self.head] = arcs.get("wanted", False)
+        # Only a vertex's own cells report it, since only they know whether its label must be passed on.
+        self.wanted[self.head[arcs["foreign"]]] = False
 
 
 class _Chunk:

@@ -118,6 +118,20 @@ def test_costs_to_wanted_vertices(spark, town):
     assert_rows(found, expected)
 
 
+def test_fringes_hide_no_label_from_the_neighbouring_cells(spark):
+    links = [
+        (source + 1000 * seed, target + 1000 * seed, *costs)
+        for seed in range(30)
+        for source, target, *costs in awkward_town(seed, side=6)
+    ]
+    arcs, starts = brute.adjacency(links), vertices_of(links)[::5]
+    seeds = pair_table(spark, [(start, start) for start in starts]).selectExpr(
+        "source AS search", "target AS vertex", "0D AS cost", "target AS origin"
+    )
+    expected = [(start, *reached, start) for start in starts for reached in brute.dijkstra(arcs, start).items()]
+    assert_rows(least_costs(divide(edge_table(spark, links), cell_edges=17), seeds), expected)
+
+
 def test_a_busy_cell_is_searched_in_batches_and_chunks(spark, monkeypatch):
     monkeypatch.setattr(search, "SEARCHES_PER_BATCH", 7)
     monkeypatch.setattr(relaxation, "CHUNK_ARCS", 1000)
