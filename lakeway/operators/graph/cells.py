@@ -55,12 +55,13 @@ class CellGraph:
 def divide(edges: DataFrame, cell_edges: int = CELL_EDGES) -> CellGraph:
     """Divide a table of ``edge``, ``source``, ``target``, ``cost`` and ``reverse_cost`` into cells.
 
-    An edge runs forward at ``cost`` and backward at ``reverse_cost``; a negative or null value closes
-    that direction. Any bigint vertex numbers work. Cells are compact, and searches fast, when nearby
-    vertices have nearby numbers.
+    An edge runs forward at ``cost`` and backward at ``reverse_cost``; a negative, null or NaN value
+    closes that direction. Any bigint vertex numbers work. Cells are compact, and searches fast, when
+    nearby vertices have nearby numbers.
     """
     useful = checkpoint(
         edges.selectExpr("bigint(edge)", "bigint(source)", "bigint(target)", "double(cost)", "double(reverse_cost)")
+        .fillna(-1.0, ["cost", "reverse_cost"])
         .where("source <> target AND (cost >= 0 OR reverse_cost >= 0)")
         .groupBy("source", "target", "cost", "reverse_cost")
         .agg(F.min("edge").alias("edge"))

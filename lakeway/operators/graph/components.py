@@ -27,7 +27,7 @@ def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     if not batches:
         return
     source, target, source_priority, target_priority = map(np.asarray, pa.Table.from_batches(batches))
-    vertices, first, ends = np.unique(np.concatenate([source, target]), True, True)
+    vertices, first, ends = np.unique(np.concatenate([source, target]), return_index=True, return_inverse=True)
     by_priority = np.argsort(np.concatenate([source_priority, target_priority])[first], kind="stable")
     left, right = np.split(np.argsort(by_priority)[ends], 2)
 

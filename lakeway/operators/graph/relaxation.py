@@ -46,29 +46,32 @@ class _Cell:
 
 
 class _Chunk:
-    """The labels of some searches in a cell. Slot ``search * cell.size + vertex`` holds one label."""
+    """The labels of some searches in a cell. Slot ``search * cell.size + vertex`` holds one label.
+
+    A label is a ``cost``, the ``via_arc`` that it arrived by and the ``seed_row`` that it started from.
+    """
 
     def __init__(self, cell: _Cell, work: pa.Table, slack: float):
         self.cell, self.rows, self.stretch = cell, _columns(work), 1 + slack
         _, first_rows, search = np.unique(self.rows["search"], return_index=True, return_inverse=True)
+        self.settings = {name: values[first_rows] for name, values in self.rows.items()}
         slot = search * cell.size + np.searchsorted(cell.vertices, self.rows["vertex"])
+
         is_target = np.isnan(self.rows["cost"])
         self.targets = np.unique(slot[is_target])
+        targets_here = np.bincount(self.targets // cell.size, minlength=len(first_rows))
+        self.ends_here = targets_here >= np.maximum(1, self.settings.get("target_count", 1))
+
         self.seeds, cheapest = np.unique(slot[~is_target], return_index=True)
         seed_rows = np.flatnonzero(~is_target)[cheapest]
-        self.settings = {name: values[first_rows] for name, values in self.rows.items()}
-        # A search can stop at its targets only if all of them lie here.
-        here = np.bincount(self.targets // cell.size, minlength=len(first_rows))
-        self.open_ended = np.where(here < np.maximum(1, self.settings.get("target_count", 1)), np.inf, 0)
-
         self.cost = np.full(len(first_rows) * cell.size, np.inf)
         self.via_arc = np.full(len(self.cost), -1, np.int32)
         self.seed_row = np.empty(len(self.cost), np.int32)
         self.cost[self.seeds], self.seed_row[self.seeds] = self.rows["cost"][seed_rows], seed_rows
 
     def _bounds(self) -> np.ndarray:
-        """Per search, the cost from which labels are useless."""
-        dearest = self.open_ended.copy()
+        """Per search, the cost from which labels are useless: its limit, or its dearest target if all are here."""
+        dearest = np.where(self.ends_here, 0, np.inf)
         np.maximum.at(dearest, self.targets // self.cell.size, self.cost[self.targets])
         return np.minimum(dearest, self.settings.get("limit", np.inf)) / self.stretch
 
@@ -76,15 +79,16 @@ class _Chunk:
         """Settle all labels. Taking each search's cheapest first, as in delta-stepping, avoids rework."""
         cell, pending = self.cell, self.seeds
         while len(pending := pending[self.cost[pending] < self._bounds()[pending // cell.size]]):
-            owner, cost = pending // cell.size, self.cost[pending]
-            cheapest = np.full_like(self.open_ended, np.inf)
-            np.minimum.at(cheapest, owner, cost)
-            due = ~(cost > cheapest[owner] + cell.stride)
+            search, cost = pending // cell.size, self.cost[pending]
+            cheapest = np.full(len(self.ends_here), np.inf)
+            np.minimum.at(cheapest, search, cost)
+            due = cost <= cheapest[search] + cell.stride
             improved = self._expand(pending[due])
-            waiting = pending[~due]
-            pending = np.concatenate([waiting[self.cost[waiting] == cost[~due]], improved])
+            still_waiting = ~due & (self.cost[pending] == cost)
+            pending = np.concatenate([pending[still_waiting], improved])
 
     def _expand(self, slots: np.ndarray) -> np.ndarray:
+        """Try every arc out of ``slots``, and return each slot that improved once."""
         cell = self.cell
         vertex = slots % cell.size
         degree = cell.degree[vertex]
@@ -92,10 +96,12 @@ class _Chunk:
         arc = np.arange(len(start)) + np.repeat(cell.first_arc[vertex] - np.cumsum(degree) + degree, degree)
         end, cost = start + cell.head[arc] - cell.tail[arc], self.cost[start] + cell.cost[arc]
         better = cost < self.cost[end]
-        if "xmin" in self.rows:
-            owner, x, y = start // cell.size, cell.x[arc], cell.y[arc]
-            better &= (x >= self.settings["xmin"][owner]) & (x <= self.settings["xmax"][owner])
-            better &= (y >= self.settings["ymin"][owner]) & (y <= self.settings["ymax"][owner])
+        if "xmin" in self.settings:
+            search, x, y = start // cell.size, cell.x[arc], cell.y[arc]
+            better &= (x >= self.settings["xmin"][search]) & (x <= self.settings["xmax"][search])
+            better &= (y >= self.settings["ymin"][search]) & (y <= self.settings["ymax"][search])
+
+        # Several arcs may reach one slot. The cheapest wins, and of equals the one whose write lasts.
         better = np.flatnonzero(better)
         np.minimum.at(self.cost, end[better], cost[better])
         best = better[self.cost[end[better]] == cost[better]]

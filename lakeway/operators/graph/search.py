@@ -23,6 +23,9 @@ from lakeway.workspace import checkpoint, write_scratch
 
 MAX_PASSES = 5_000
 SEARCHES_PER_BATCH = 256
+# Batches are smaller where each search may report on every vertex of its cell.
+WIDE_SEARCHES_PER_BATCH = 64
+# The fewest and the most.
 BATCHES_PER_TASK = (1, 32)
 
 # Paths of equal cost differ by rounding. A smaller relative gain than this does not earn another pass.
@@ -54,7 +57,8 @@ def sweep(
     annotated. Each names the seed vertex it came from as ``entry`` and, with ``trace``, the ``steps``.
     A busy cell is copied for each batch of its searches, so no group outgrows a task.
     """
-    per_cell = F.expr(f"1 + int(approx_count_distinct(search, 0.1) DIV {SEARCHES_PER_BATCH}) AS batches")
+    batch_size = WIDE_SEARCHES_PER_BATCH if "wanted" in graph.arcs.columns else SEARCHES_PER_BATCH
+    per_cell = F.expr(f"1 + int(approx_count_distinct(search, 0.1) DIV {batch_size}) AS batches")
     batches = checkpoint(seeds.groupBy("cell").agg(per_cell), total=F.sum("batches"))
     work = seeds
     if targets is not None:

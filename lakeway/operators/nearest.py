@@ -18,6 +18,7 @@ from lakeway.workspace import checkpoint
 
 # A node has up to 2^5 children.
 FANOUT_BITS = 5
+# The fewest and the most.
 POINTS_PER_TASK = (500, 200_000)
 
 _SQUARED_DISTANCE = "pow(x - _x, 2) + pow(y - _y, 2)"

@@ -19,6 +19,7 @@ from lakeway.parallel import concurrently, task_count
 from lakeway.workspace import Saved, checkpoint
 
 TRIP_COLUMNS = ("trip_id", "origin_lon", "origin_lat", "dest_lon", "dest_lat")
+# The fewest and the most rows of a cost matrix's origins that one task expands.
 ORIGINS_PER_TASK = (16, 1_000)
 
 # A time that few drives exceed: five minutes, plus the straight line at 20 km/h, or 20,000 s per degree.

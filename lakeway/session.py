@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Split a hot join key even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task may chain many small sorts, each of which would otherwise claim a page of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
     # One routing job generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording a Python call site takes several JVM calls for every Column operator.

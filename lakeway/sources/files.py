@@ -68,7 +68,7 @@ def read_parquet(spark: SparkSession, pattern: str) -> DataFrame:
 def register(
     spark: SparkSession, table: str, pattern: str, file_format: str, schema: StructType | str | None, **options: str
 ) -> DataFrame:
-    """Publish files under a table name without copying them. Without a ``schema``, it is inferred."""
+    """Publish files, uncopied, in place of any table of that name. Without a ``schema``, it is inferred."""
     drop_table(spark, table)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.catalog.createTable(table, absolute(pattern), file_format, schema, **options)
