@@ -65,7 +65,8 @@ def checkpoint(frame: DataFrame, **metrics: Column) -> Saved:
     """Compute ``frame`` once and cut its lineage. ``metrics`` are aggregates taken on the way."""
     shared_folder(frame.sparkSession)
     observed, observation = _observe(frame, metrics)
-    return _saved(observed.checkpoint(), observation)
+    # Without new column identities, Spark can fail to join a checkpoint to the table it came from.
+    return _saved(observed.toDF(*frame.columns).checkpoint(), observation)
 
 
 def write_scratch(frame: DataFrame, **metrics: Column) -> Saved:
