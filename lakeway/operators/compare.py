@@ -1,25 +1,38 @@
-"""Comparing two query results without bringing either into one place."""
+"""Comparing two sets of query results without bringing any of them into one place."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeway.functions.nested import row_json
+from lakeway.operators.profile import stack
+
 
-def compare_rows(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One row: ``left_rows``, ``right_rows`` and ``same_rows``.
+def compare_results(left: Mapping[str, DataFrame], right: Mapping[str, DataFrame]) -> DataFrame:
+    """Per result ``name``: ``left_rows``, ``right_rows`` and ``same_rows``.
 
     ``same_rows`` says whether both hold exactly the same rows equally often, with null equal to null.
+    Rows are compared as JSON, so that results of all shapes share one shuffle.
     """
-    tagged = left.selectExpr("struct(*) AS row", "1 AS in_left", "0 AS in_right").union(
-        right.select(*left.columns).selectExpr("struct(*) AS row", "0 AS in_left", "1 AS in_right")
-    )
+
+    def tally(results: Mapping[str, DataFrame], side: str) -> DataFrame:
+        rows = {name: result.select(row_json().alias("row")) for name, result in results.items()}
+        return stack(rows, "name").withColumn(side, F.lit(1))
+
+    tallies = tally(left, "in_left").unionByName(tally(right, "in_right"), allowMissingColumns=True)
+    # One row of no weight per name keeps a result that is empty on both sides in the report.
+    names = tallies.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit([*left, *right])).alias("name"))
     return (
-        tagged.groupBy("row")
-        .agg(F.sum("in_left").alias("in_left"), F.sum("in_right").alias("in_right"))
-        .selectExpr(
-            "coalesce(sum(in_left), 0) AS left_rows",
-            "coalesce(sum(in_right), 0) AS right_rows",
-            "count_if(in_left <> in_right) = 0 AS same_rows",
+        tallies.unionByName(names, allowMissingColumns=True)
+        .groupBy("name", "row")
+        .agg(F.count("in_left").alias("in_left"), F.count("in_right").alias("in_right"))
+        .groupBy("name")
+        .agg(
+            F.sum("in_left").alias("left_rows"),
+            F.sum("in_right").alias("right_rows"),
+            F.expr("every(in_left = in_right) AS same_rows"),
         )
     )

@@ -19,7 +19,7 @@ from lakeway.plans.geo import CITY, GLOBE
 from lakeway.sources import catalog, datasets
 from lakeway.sources.files import list_files, total_bytes
 from lakeway.sources.layout import by_key, by_location, by_range, portions_for
-from lakeway.sources.tables import MAP_TABLES, TradeTables, read_table, table_pattern, trade_patterns
+from lakeway.sources.tables import MAP_TABLES, TradeTables, read_table, table_path, table_pattern, trade_patterns
 from lakeway.workspace import scratch_root, unique_name
 
 log = logging.getLogger(__name__)
@@ -46,7 +46,7 @@ def fingerprint_tables(spark: SparkSession, names: Iterable[str], namespace: str
 
 
 def _portions(spark: SparkSession, data_dir: str, table: str) -> int:
-    return portions_for(total_bytes(spark, table_pattern(data_dir, table)))
+    return portions_for(total_bytes(spark, table_path(data_dir, table)))
 
 
 def cache_trade_tables(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:

@@ -6,8 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeway.operators.compare import compare_rows
-from lakeway.operators.profile import stack
+from lakeway.operators.compare import compare_results
 from lakeway.parallel import concurrently
 from lakeway.plans.tpch import customers, markets, pricing, shipping, suppliers
 from lakeway.sources.catalog import adopt, side_session
@@ -53,13 +52,11 @@ def run_suite(spark: SparkSession, namespace: str) -> dict[str, DataFrame]:
 
 
 def compare_namespaces(spark: SparkSession, left: str, right: str) -> DataFrame:
-    """Per ``query_name``: ``left_rows``, ``right_rows`` and ``same_rows`` on two copies of the tables.
+    """Per query ``name``: ``left_rows``, ``right_rows`` and ``same_rows`` on two copies of the tables.
 
     The comparison is exact, since every double in a result is derived from exact sums.
     """
-    left_results, right_results = run_suite(spark, left), run_suite(spark, right)
-    comparisons = {name: compare_rows(left_results[name], right_results[name]) for name in SUITE}
-    return adopt(spark, stack(comparisons, "query_name"))
+    return adopt(spark, compare_results(run_suite(spark, left), run_suite(spark, right)))
 
 
 def compare_lake_with_loaded(spark: SparkSession, data_dir: str) -> DataFrame:

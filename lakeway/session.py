@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Results never depend on these; they only affect speed.
+# Results never depend on these; they only affect speed and disk use.
 RECOMMENDED_SETTINGS = {
     # Split a hot join key even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording a Python call site takes several JVM calls for every Column operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Remove a checkpoint's files once no DataFrame needs them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -13,6 +13,7 @@ from lakeway.streaming.runtime import Store
 from lakeway.workspace import checkpoint
 
 LINE_KEY = ["l_orderkey", "l_linenumber"]
+STATE_PARTITIONS = 8
 
 
 def load_lines(lines: DataFrame, store: Store) -> StreamingQuery:
@@ -41,4 +42,12 @@ def maintain_pricing_summary(lines: DataFrame, store: Store) -> StreamingQuery:
         # Computed first, so that the old summary stays readable until the new one is ready to write.
         checkpoint(summarise_pricing(current_totals)).frame.write.insertInto(table, overwrite=True)
 
-    return store.start(totals, publish, "complete")
+    # A stream copies this setting when it starts. The state is a few hundred rows whatever the input,
+    # and every partition of it costs a file in every batch.
+    conf = lines.sparkSession.conf
+    usual_partitions = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+    try:
+        return store.start(totals, publish, "complete")
+    finally:
+        conf.set("spark.sql.shuffle.partitions", usual_partitions)

@@ -58,11 +58,13 @@ class Store:
         """Register the table in its subfolder, with whatever an earlier application stored there."""
         create_namespace(spark, self.namespace, f"{self.folder}/namespaces")
         columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-        table, location = self.table(name), quote_text(absolute(f"{self.folder}/{name}"))
+        table, folder = self.table(name), absolute(f"{self.folder}/{name}")
         if not spark.catalog.tableExists(table):
-            spark.sql(f"CREATE TABLE {quote_name(table)} ({columns}) USING parquet {clause} LOCATION {location}")
-            # Appending no rows creates the folder, without which the table cannot be read.
-            spark.read.schema(columns).parquet().write.insertInto(table)
+            # A partitioned write of no rows creates the folder, if it is missing, and no data file.
+            spark.range(0).selectExpr("id", "id AS part").write.parquet(folder, "ignore", partitionBy="part")
+            spark.sql(f"""
+                CREATE TABLE {quote_name(table)} ({columns}) USING parquet {clause}
+                LOCATION {quote_text(folder)}""")
             if "PARTITIONED BY" in clause:
                 spark.catalog.recoverPartitions(table)
         return table

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeway import workspace
-from lakeway.operators.compare import compare_rows
+from lakeway.operators.compare import compare_results
 from lakeway.operators.numbering import number_rows
 from lakeway.operators.profile import audit_key, fingerprint
 from lakeway.operators.relational import first_per_key, not_in_per_group
@@ -46,9 +46,10 @@ def test_comparison_counts_copies_and_equates_nulls(spark):
     def table(*values):
         return spark.createDataFrame([(value,) for value in values], "value double")
 
-    assert_rows(compare_rows(table(1.0, None), table(None, 1.0)), [(2, 2, True)])
-    assert_rows(compare_rows(table(1.0, 1.0, 2.0), table(1.0, 2.0, 2.0)), [(3, 3, False)])
-    assert_rows(compare_rows(table(), table()), [(0, 0, True)])
+    left = {"nulls": table(1.0, None), "copies": table(1.0, 1.0, 2.0), "empty": table(), "lost": table(None)}
+    right = {"nulls": table(None, 1.0), "copies": table(1.0, 2.0, 2.0), "empty": table(), "lost": table()}
+    expected = [("nulls", 2, 2, True), ("copies", 3, 3, False), ("empty", 0, 0, True), ("lost", 1, 0, False)]
+    assert_rows(compare_results(left, right), expected)
 
 
 def test_fingerprint_and_key_audit(spark):

@@ -83,6 +83,7 @@ def test_listing(spark, tmp_path):
     for folder, count in (("a b+c/data", 3), ("d/data", 0), ("d/metadata", 9), ("d/data/deeper", 9)):
         spark.range(count).coalesce(1).write.mode("append").parquet(str(tmp_path / folder))
     sizes = {path.parts[-3]: path.stat().st_size for path in tmp_path.glob("*/data/*.parquet")}
+    (tmp_path / "d/data/empty.parquet").touch()
     totals = scans.folder_totals(spark, str(tmp_path), "*/data/*.parquet")
     assert_rows(totals, [("a b+c", 1, sizes["a b+c"], 3), ("d", 1, sizes["d"], 0)])
     nothing = files.list_files(spark, f"{tmp_path}/*/none/*")
