@@ -51,6 +51,10 @@ class CellGraph:
         """The graph with the columns of ``properties``, one row per ``vertex``, on the arcs into it."""
         return replace(self, arcs=self.arcs.join(properties.withColumnRenamed("vertex", "head"), "head", "left"))
 
+    def saved(self) -> CellGraph:
+        """The graph with its annotations computed once, if a search may read them in many passes."""
+        return replace(self, arcs=checkpoint(self.arcs).frame) if self.has_cuts else self
+
 
 def divide(edges: DataFrame, cell_edges: int = CELL_EDGES) -> CellGraph:
     """Divide a table of ``edge``, ``source``, ``target``, ``cost`` and ``reverse_cost`` into cells.

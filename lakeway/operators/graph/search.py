@@ -13,7 +13,7 @@ from functools import reduce
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeway.operators.graph.cells import CellGraph
@@ -30,6 +30,8 @@ BATCHES_PER_TASK = (1, 32)
 
 # Paths of equal cost differ by rounding. A smaller relative gain than this does not earn another pass.
 _ROUNDING = 1e-13
+# The pass number that marks a target to be given up after the first pass.
+_FIRST_PASS_ONLY = -1
 
 _LABEL_COLUMNS = """
     search bigint, vertex bigint, cost double, origin bigint, cell bigint, entry bigint,
@@ -98,36 +100,14 @@ def flood(
     possibly its box. With ``targets``, a search also ends when none of its new labels is cheaper than its
     dearest target; a target that is not ``enterable`` is given up after the first pass.
     """
-    unswept = ("bigint(NULL) AS cell", "bigint(NULL) AS entry")
-    known = seeds.selectExpr(
-        "search", "vertex", "cost", "origin", *unswept, "true AS shared", "false AS wanted", "0 AS pass_no"
-    )
-    bound, worth_keeping = F.lit(math.inf), "shared"
-    if targets is not None:
-        unreached = targets.selectExpr(
-            "search", "vertex", "double('inf') AS cost", "vertex AS origin", *unswept,
-            "false AS shared", "true AS wanted", "if(enterable, 0, -1) AS pass_no",
-        )
-        known = known.unionByName(unreached.distinct())
-        bound, worth_keeping = F.expr("max(cost) FILTER (WHERE wanted)"), "pass_no >= 0"
-
+    known = _starting_labels(seeds, targets)
     promising = F.col("cost") < F.col("limit") / (1 + slack)
+    # Labels that merely report on a vertex stay in their pass's table; later passes have no use for them.
+    worth_keeping = "shared" if targets is None else f"pass_no <> {_FIRST_PASS_ONLY}"
     passes = []
     for pass_no in count(1):
-        fresh = f"shared AND pass_no = {pass_no - 1}"
-        searches = checkpoint(
-            known.groupBy("search")
-            .agg(
-                bound.alias("bound"),
-                F.count_if("wanted").alias("target_count"),
-                F.expr(f"min(cost) FILTER (WHERE {fresh}) AS cost"),
-            )
-            .where("bound IS NOT NULL")
-            .join(settings, "search")
-            .withColumn("limit", F.least("limit", "bound"))
-            .where(promising)
-            .drop("bound", "cost")
-        )
+        fresh = F.col("shared") & (F.col("pass_no") == pass_no - 1)
+        searches = checkpoint(_progress(known, fresh, settings, targets is not None).where(promising).drop("cost"))
         if not searches.rows:
             return passes
         if pass_no > max_passes:
@@ -135,7 +115,7 @@ def flood(
 
         known = known.join(searches.lookup, "search")
         arrivals = (
-            known.where(F.expr(fresh) & promising)
+            known.where(fresh & promising)
             .selectExpr(*searches.frame.columns, "vertex", "cost", "origin", "cell AS came_from")
             .join(graph.borders if passes else graph.members, "vertex")
             .where("NOT (cell <=> came_from)")
@@ -147,6 +127,37 @@ def flood(
         passes.append(known.where(F.col("pass_no") == pass_no))
 
 
+def _starting_labels(seeds: DataFrame, targets: DataFrame | None) -> DataFrame:
+    """A label for each seed, and one of infinite cost for each target."""
+    unswept = ("bigint(NULL) AS cell", "bigint(NULL) AS entry")
+    labels = seeds.selectExpr(
+        "search", "vertex", "cost", "origin", *unswept, "true AS shared", "false AS wanted", "0 AS pass_no"
+    )
+    if targets is None:
+        return labels
+    unreached = targets.selectExpr(
+        "search", "vertex", "double('inf') AS cost", "vertex AS origin", *unswept,
+        "false AS shared", "true AS wanted", f"if(enterable, 0, {_FIRST_PASS_ONLY}) AS pass_no",
+    )
+    return labels.unionByName(unreached.distinct())
+
+
+def _progress(known: DataFrame, fresh: Column, settings: DataFrame, stop_at_targets: bool) -> DataFrame:
+    """Per search: its settings with the current ``limit``, its ``target_count`` and its least fresh ``cost``."""
+    progress = (
+        known.groupBy("search")
+        .agg(
+            F.expr("max(cost) FILTER (WHERE wanted) AS dearest_target"),
+            F.count_if("wanted").alias("target_count"),
+            F.min(F.when(fresh, F.col("cost"))).alias("cost"),
+        )
+        .join(settings, "search")
+    )
+    if stop_at_targets:
+        progress = progress.where("target_count > 0").withColumn("limit", F.least("limit", "dearest_target"))
+    return progress.drop("dearest_target")
+
+
 def _cheapest(labels: DataFrame) -> DataFrame:
     """One label per search and vertex. On a tie the earlier pass wins, which ends zero-cost cycles."""
     rank = f"cost * (1 + pass_no * {_ROUNDING}D) AS rank"
@@ -181,7 +192,7 @@ def least_costs(
         graph = replace(graph, arcs=graph.arcs.withColumn("wanted", F.lit(True)))
     else:
         flags = checkpoint(wanted.select("vertex").distinct().withColumn("wanted", F.lit(True))).lookup
-        graph, starts = graph.annotated(flags), seeds.join(flags, "vertex", "left_semi")
+        graph, starts = graph.annotated(flags).saved(), seeds.join(flags, "vertex", "left_semi")
 
     limit = F.lit(math.nextafter(max_cost, math.inf))
     if graph.has_cuts:

@@ -115,7 +115,7 @@ class Router:
             ends = f"source_point.{axis}", f"target_point.{axis}"
             sides = {f"{axis}min": F.least(*ends) - margin_degrees, f"{axis}max": F.greatest(*ends) + margin_degrees}
             boxed = boxed.withColumns(sides)
-        costs = path_costs(self._graph.annotated(positions.lookup), boxed, max_passes=self._max_passes)
+        costs = path_costs(self._graph.annotated(positions.lookup).saved(), boxed, max_passes=self._max_passes)
         return snapped.join(costs, ["source", "target"], "left").selectExpr("trip_id", "cost AS seconds")
 
     def _steps(self, snapped: DataFrame) -> DataFrame:

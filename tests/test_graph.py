@@ -38,6 +38,11 @@ def pair_table(spark, pairs):
     return spark.createDataFrame(pairs, "source bigint, target bigint")
 
 
+def seed_table(spark, starts):
+    seeds = spark.createDataFrame(starts, "search bigint, vertex bigint")
+    return seeds.selectExpr("*", "0D AS cost", "vertex AS origin")
+
+
 def vertices_of(links):
     return sorted({vertex for link in links for vertex in link[:2]})
 
@@ -97,9 +102,7 @@ def test_slack_bounds_the_excess(spark, town):
 def test_one_search_from_many_seeds_within_a_limit(spark, town):
     links, graph, _, _ = town
     arcs, starts = brute.adjacency(links), [0, 80, 2**62, 999]
-    seeds = pair_table(spark, [(0, start) for start in starts]).selectExpr(
-        "source AS search", "target AS vertex", "0D AS cost", "target AS origin"
-    )
+    seeds = seed_table(spark, [(0, start) for start in starts])
     rows = least_costs(graph, seeds, max_cost=4).collect()
     within = [(vertex, cost) for vertex, cost in brute.dijkstra(arcs, *starts).items() if cost <= 4]
     assert_rows([(row.vertex, row.cost) for row in rows], within)
@@ -109,9 +112,7 @@ def test_one_search_from_many_seeds_within_a_limit(spark, town):
 def test_costs_to_wanted_vertices(spark, town):
     links, graph, _, _ = town
     arcs, starts, wanted = brute.adjacency(links), [0, 44, 500, 999], [0, 17, 80, 501, 999]
-    seeds = pair_table(spark, [(start, start) for start in starts]).selectExpr(
-        "source AS search", "target AS vertex", "0D AS cost", "target AS origin"
-    )
+    seeds = seed_table(spark, [(start, start) for start in starts])
     found = least_costs(graph, seeds, spark.createDataFrame([(vertex,) for vertex in wanted], "vertex bigint"))
     reached = {start: brute.dijkstra(arcs, start) for start in starts}
     expected = [(start, end, reached[start][end], start) for start in starts for end in wanted if end in reached[start]]
@@ -125,9 +126,7 @@ def test_fringes_hide_no_label_from_the_neighbouring_cells(spark):
         for source, target, *costs in awkward_town(seed, side=6)
     ]
     arcs, starts = brute.adjacency(links), vertices_of(links)[::5]
-    seeds = pair_table(spark, [(start, start) for start in starts]).selectExpr(
-        "source AS search", "target AS vertex", "0D AS cost", "target AS origin"
-    )
+    seeds = seed_table(spark, [(start, start) for start in starts])
     expected = [(start, *reached, start) for start in starts for reached in brute.dijkstra(arcs, start).items()]
     assert_rows(least_costs(divide(edge_table(spark, links), cell_edges=17), seeds), expected)
 

@@ -1,5 +1,7 @@
 """The general table operators on made-up rows."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,3 +77,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     saved = workspace.write_scratch(spark.range(4), total=F.sum("id"))
     assert (saved.rows, saved.metrics) == (4, {"total": 6})
     assert all(workspace.shared_folder(spark).removeprefix("file:") in path for path in saved.frame.inputFiles())
+
+
+def test_only_a_local_session_may_do_without_a_shared_folder():
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(session)
+    session.sparkContext.master = "local[2]"
+    folder = workspace.shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
