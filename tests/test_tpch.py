@@ -1,11 +1,14 @@
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
 from lakeway.functions.periods import Period, months, quarter, years
-from lakeway.plans.tpch import portable_sql, pricing, shipping
+from lakeway.plans.tpch import customers, portable_sql, pricing, shipping, suppliers
 from lakeway.plans.tpch.suite import SUITE
-from tests.helpers import assert_matches_sql, plan_of
+from lakeway.sources import schemas
+from lakeway.sources.catalog import side_session
+from tests.helpers import assert_matches_sql, assert_rows, plan_of
 
 
 @pytest.mark.parametrize("query", SUITE.values(), ids=lambda query: query.__name__)
@@ -38,3 +41,83 @@ def test_periods_are_half_open():
     assert months(1995, 12) == Period(date(1995, 12, 1), date(1996, 1, 1))
     assert quarter(1993, 4) == Period(date(1993, 10, 1), date(1994, 1, 1))
     assert years(1995, 1996) == Period(date(1995, 1, 1), date(1997, 1, 1))
+
+
+def session_with(spark, **tables):
+    """A session whose trade tables hold the given made-up rows, each as column names and then values."""
+    session = side_session(spark)
+    for name, schema in schemas.TRADE.items():
+        columns, *rows = tables.get(name, [""])
+        records = [dict(zip(columns.split(), row)) for row in rows]
+        session.createDataFrame(records, schema).createOrReplaceTempView(name)
+    return session
+
+
+def test_each_sum_and_mean_skips_only_its_own_nulls(spark):
+    day, half = date(1998, 9, 2), Decimal("0.5")
+    lines = [
+        "l_shipdate l_quantity l_extendedprice l_discount l_tax",
+        (day, Decimal(1), Decimal("0.01"), half, half),
+        (day, None, Decimal(10), half, None),
+        (day, Decimal(2), Decimal(100), None, half),
+        (None, Decimal(9), Decimal(9), half, half),
+    ]
+    sums = (3, Decimal("110.01"), Decimal("5.005"), Decimal("0.0075"))
+    summary = pricing.pricing_summary(session_with(spark, lineitem=lines))
+    assert_rows(summary, [(None, None, *sums, 1.5, 36.67, 0.5, 3)])
+
+
+@pytest.mark.parametrize("unknown_revenue, winners", [(4, [1, 2]), (5, [1, 2]), (6, [])])
+def test_top_suppliers_keep_ties_and_compete_with_the_unknown_supplier(spark, unknown_revenue, winners):
+    sales = [(1, 5), (2, 2), (2, 3), (3, 1), (None, unknown_revenue)]
+    lines = [(supplier, Decimal(price), Decimal(0), date(1996, 3, 31)) for supplier, price in sales]
+    session = session_with(
+        spark,
+        lineitem=["l_suppkey l_extendedprice l_discount l_shipdate", *lines],
+        supplier=["s_suppkey", (1,), (2,), (3,)],
+    )
+    assert [row.s_suppkey for row in suppliers.top_suppliers(session).collect()] == winners
+
+
+def test_a_null_supplier_is_never_another_supplier(spark):
+    due, late = date(1995, 1, 1), date(1995, 1, 2)
+    deliveries = {
+        "counts twice": [(1, late), (1, late), (99, due), (None, late)],
+        "no other supplier": [(1, late), (None, due)],
+        "another one late": [(1, late), (99, late)],
+        "counts, as a null date is not late": [(1, late), (1, due), (99, None)],
+    }
+    lines = [(order, *line, due) for order, group in enumerate(deliveries.values()) for line in group]
+    session = session_with(
+        spark,
+        lineitem=["l_orderkey l_suppkey l_receiptdate l_commitdate", *lines],
+        orders=["o_orderkey o_orderstatus", *((order, "F") for order in range(4))],
+        supplier=["s_suppkey s_name s_nationkey", (1, "slow", 7)],
+        nation=["n_nationkey n_name", (7, "SAUDI ARABIA")],
+    )
+    assert_rows(shipping.sole_late_suppliers(session), [("slow", 3)])
+
+
+def test_a_quantity_exactly_on_the_threshold_is_not_small(spark):
+    quantities = [(1, "0.7"), (1, "6.3"), (2, "0.7"), (2, "6.31"), (2, None)]
+    lines = [(part, quantity and Decimal(quantity), Decimal(70)) for part, quantity in quantities]
+    session = session_with(
+        spark,
+        lineitem=["l_partkey l_quantity l_extendedprice", *lines],
+        part=["p_partkey p_brand p_container", (1, "Brand#23", "MED BOX"), (2, "Brand#23", "MED BOX")],
+    )
+    assert_rows(pricing.small_quantity_revenue(session), [(10.0,)])
+
+
+def test_an_anonymous_order_excludes_no_customer(spark):
+    balances = [(key, "13-555", Decimal(balance)) for key, balance in enumerate([-50, 1, 1, 2, 3, 3])]
+    session = session_with(
+        spark, customer=["c_custkey c_phone c_acctbal", *balances], orders=["o_custkey", (None,), (5,)]
+    )
+    assert_rows(customers.idle_wealthy_customers(session), [("13", 1, 3)])
+
+
+def test_empty_tables_give_no_rows_or_one_null(spark):
+    session, single_values = session_with(spark), ("tpch_q06", "tpch_q14", "tpch_q17", "tpch_q19")
+    for name, query in SUITE.items():
+        assert_rows(query(session), [(None,)] if name in single_values else [])
