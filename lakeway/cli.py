@@ -65,7 +65,10 @@ def _parser(query_names: Sequence[str]) -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the ready-made queries")
     run = commands.add_parser("run", help="run a ready-made query")
     run.add_argument("query", choices=query_names, metavar="query")
-    run.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a parameter")
+    run.add_argument(
+        "--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE",
+        help="a parameter of the query, as a Python literal or as text",
+    )
     sql = commands.add_parser("sql", help="run one Spark SQL statement from a file")
     sql.add_argument("file", type=Path)
     for command in (run, sql):

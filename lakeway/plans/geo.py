@@ -18,7 +18,7 @@ from lakeway.operators.roads.router import trip_ends, vertex_index
 from lakeway.operators.roads.segments import locate_connectors
 from lakeway.operators.union import union_lines
 from lakeway.parallel import concurrently, spread
-from lakeway.sources.catalog import replace_table, scratch_namespace
+from lakeway.sources.catalog import create_namespace, replace_table, scratch_namespace
 from lakeway.sources.layout import by_range
 from lakeway.sources.tables import MAP_TABLES, read_table
 
@@ -39,6 +39,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_map(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Store the valid features of the map tables with decoded geometry, and report on every feature."""
     namespace = namespace or scratch_namespace(spark, "ingested")
+    create_namespace(spark, namespace)
 
     def ingest(name: str) -> DataFrame:
         is_lines = name == "map_segments"
@@ -84,6 +85,7 @@ def extract_extent(spark: SparkSession, data_dir: str, extent: str = CITY, names
     """Store the map features wholly inside ``extent``, sorted for lookup by id, and list their boxes."""
     box = Extent.from_wkt(extent)
     namespace = namespace or scratch_namespace(spark, "extract")
+    create_namespace(spark, namespace)
 
     def extract(name: str) -> DataFrame:
         replace_table(features.inside(read_table(spark, data_dir, name), box), f"{namespace}.{name}", by_range("id"))

@@ -45,14 +45,20 @@ def fingerprint_tables(spark: SparkSession, names: Iterable[str], namespace: str
     return stack({name: fingerprint(spark.table(prefix + name)) for name in names}, "table_name")
 
 
+def _destination(spark: SparkSession, namespace: str | None, label: str) -> tuple[str, str | None]:
+    """A given namespace is meant to last and goes to the warehouse; otherwise a new one goes to scratch."""
+    return (namespace, None) if namespace else (unique_name(label), scratch_root(spark))
+
+
 def _portions(spark: SparkSession, data_dir: str, table: str) -> int:
     return portions_for(total_bytes(spark, table_path(data_dir, table)))
 
 
 def cache_trade_tables(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Publish the trade tables in place and bring them onto the executors' disks before a run of queries."""
-    patterns, namespace = trade_patterns(data_dir), namespace or unique_name("cached")
-    datasets.publish_parquet(spark, namespace, patterns, scratch_root(spark))
+    patterns = trade_patterns(data_dir)
+    namespace, parent_folder = _destination(spark, namespace, "cached")
+    datasets.publish_parquet(spark, namespace, patterns, parent_folder)
     catalog.cache_on_disk(spark, [f"{namespace}.{name}" for name in patterns])
     listing = stack({name: list_files(spark, pattern) for name, pattern in patterns.items()}, "table_name")
     return (
@@ -64,15 +70,17 @@ def cache_trade_tables(spark: SparkSession, data_dir: str, namespace: str | None
 
 def load_trade_copy(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Load the trade tables into a fresh namespace, and measure each by reading it back."""
-    patterns, namespace = trade_patterns(data_dir), namespace or unique_name("loaded")
-    datasets.load_trade_tables(spark, namespace, patterns, scratch_root(spark))
+    patterns = trade_patterns(data_dir)
+    namespace, parent_folder = _destination(spark, namespace, "loaded")
+    datasets.load_trade_tables(spark, namespace, patterns, parent_folder)
     return fingerprint_tables(spark, patterns, namespace)
 
 
 def publish_trade_namespace(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Publish the trade files in place under a fresh namespace, and measure each by its unqualified name."""
-    patterns, namespace = trade_patterns(data_dir), namespace or unique_name("lake")
-    datasets.publish_parquet(spark, namespace, patterns, scratch_root(spark))
+    patterns = trade_patterns(data_dir)
+    namespace, parent_folder = _destination(spark, namespace, "lake")
+    datasets.publish_parquet(spark, namespace, patterns, parent_folder)
     return catalog.adopt(spark, fingerprint_tables(catalog.side_session(spark, namespace), patterns))
 
 

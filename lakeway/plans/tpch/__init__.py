@@ -4,9 +4,9 @@ Every query reads the trade tables in ``data_dir`` or, without one, those of the
 namespace. Its keyword arguments default to the benchmark's validation parameters. Null sorts as the
 largest value, and top-k reports break ties by key, so that they are repeatable.
 
-Order lines are aggregated before they are joined wherever the question allows, which reduces a hot
-part, supplier, customer or order to one row per task before any shuffle. There are no broadcast
-hints: Spark broadcasts the sides that it finds small and splits skewed partitions of the rest.
+Where a join and a grouping share their key, rows are aggregated first, which reduces a hot part,
+supplier, customer or order to one row per task before any shuffle. The other joins carry no hints:
+Spark broadcasts the sides that it finds small and splits the skewed partitions of the rest.
 
 Beside the code, ``<query name>.sql`` states each result in portable SQL, for cross-checking.
 """

@@ -6,11 +6,14 @@ from lakeway.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "lakeway-tests",
-        {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"},
-    )
+def spark(tmp_path_factory):
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
+    session = build_session("lakeway-tests", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
