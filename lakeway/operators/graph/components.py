@@ -9,24 +9,25 @@ geometrically (Łącki et al., 2018), so the number of levels does not depend on
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeway.parallel import task_count
 from lakeway.workspace import Saved, checkpoint, write_scratch
 
 LINKS_PER_TASK = 200_000
+_FEWEST_LINKS_PER_TASK = 2_000
+# Links between the same two runs of this many vertex numbers go to one task.
+_RUN_LENGTH = 512
 
 
-def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_locally(links: pa.Table) -> pa.Table:
     """Map each vertex of these links to the vertex of least priority that they connect it to."""
-    batches = list(batches)
-    if not batches:
-        return
-    source, target, source_priority, target_priority = map(np.asarray, pa.Table.from_batches(batches))
+    source, target, source_priority, target_priority = map(np.asarray, links.drop_columns("share"))
     vertices, first, ends = np.unique(np.concatenate([source, target]), return_index=True, return_inverse=True)
     by_priority = np.argsort(np.concatenate([source_priority, target_priority])[first], kind="stable")
     left, right = np.split(np.argsort(by_priority)[ends], 2)
@@ -38,42 +39,50 @@ def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         while not np.array_equal(root, jumped := root[root]):
             root = jumped
     vertices = vertices[by_priority]
-    yield pa.record_batch({"vertex": vertices, "component": vertices[root]})
+    return pa.table({"vertex": vertices, "component": vertices[root]})
 
 
 def connected_components(links: Saved, links_per_task: int = LINKS_PER_TASK) -> Saved:
     """``vertex`` and ``component`` for both ends of all links, ignoring direction.
 
     ``links`` has the bigint columns ``source`` and ``target``. A component is named by one of its
-    vertices. Contraction is fastest when linked vertices have nearby numbers.
+    vertices. Contraction is fastest when linked vertices have nearby numbers. ``links_per_task``
+    bounds a task's memory and changes no result.
     """
     levels = []
-    while links.rows > links_per_task:
-        shares = math.ceil(links.rows / links_per_task)
-        distinct = links.frame.select("source", "target").distinct()
-        groups = checkpoint(_local_groups(distinct.repartitionByRange(shares, "source", "target"), len(levels)))
-        chosen = checkpoint(groups.frame.groupBy("vertex").agg(F.min("component").alias("component")))
-        levels.append(chosen)
-        links = write_scratch(
-            groups.frame.withColumnRenamed("component", "source")
-            .join(chosen.lookup.withColumnRenamed("component", "target"), "vertex")
-            .where("source <> target")
-            .select("source", "target")
-            .distinct()
+    while True:
+        groups = _local_groups(links, len(levels), links_per_task)
+        # A vertex has at most one group per task.
+        level = checkpoint(
+            groups.groupBy("vertex").agg(F.min("component").alias("component"), F.collect_set("component").alias("met")),
+            widest=F.max(F.array_size("met")),
         )
-
-    labels = checkpoint(_local_groups(links.frame.select("source", "target").repartition(1), len(levels)))
+        levels.append(level)
+        if (level.metrics["widest"] or 1) == 1:
+            break
+        between_groups = level.frame.selectExpr("explode(met) AS source", "component AS target")
+        links = write_scratch(between_groups.where("source <> target").distinct())
+
+    top = levels.pop()
+    labels = replace(top, frame=top.frame.drop("met"))
     for level in reversed(levels):
         merged = level.frame.join(labels.lookup.toDF("component", "merged"), "component", "left")
         labels = checkpoint(merged.selectExpr("vertex", "coalesce(merged, component) AS component"))
     return labels
 
 
-def _local_groups(links: DataFrame, level: int) -> DataFrame:
-    prioritised = links.selectExpr(
-        "*", f"xxhash64(source, {level}) AS source_priority", f"xxhash64(target, {level}) AS target_priority"
+def _local_groups(links: Saved, level: int, links_per_task: int) -> DataFrame:
+    """Deal the links to tasks by both of their ends, which also splits the links of a hub, and merge them there."""
+    shares = task_count(links.frame.sparkSession, links.rows, _FEWEST_LINKS_PER_TASK, links_per_task)
+    run = min(_RUN_LENGTH, math.isqrt(links_per_task))
+    dealt = links.frame.selectExpr(
+        "source",
+        "target",
+        f"xxhash64(source, {level}) AS source_priority",
+        f"xxhash64(target, {level}) AS target_priority",
+        f"pmod(xxhash64(source div {run}, target div {run}, {level}), {shares}) AS share",
     )
-    return prioritised.mapInArrow(_merge_locally, "vertex bigint, component bigint")
+    return dealt.groupBy("share").applyInArrow(_merge_locally, "vertex bigint, component bigint")
 
 
 def name_components(vertices: DataFrame, labels: DataFrame, number: str, name: str) -> DataFrame:

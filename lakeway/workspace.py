@@ -6,7 +6,9 @@ Everything here lives in the shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 BROADCAST_LIMIT_BYTES = 16 << 20
+OBSERVATION_WAIT_SECONDS = 60.0
 _WORD_BYTES = "8L"
 
 
@@ -46,6 +49,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{unique_name(label)}"
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds ``path``, and the path with its scheme and authority."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    system = located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return system, system.makeQualified(located)
+
+
 @dataclass(frozen=True)
 class Saved:
     """A computed result, with what was measured while it was written."""
@@ -61,42 +71,65 @@ class Saved:
         return F.broadcast(self.frame) if self.size_bytes <= BROADCAST_LIMIT_BYTES else self.frame
 
 
+@dataclass(frozen=True)
+class Scratch(Saved):
+    """A result in a folder that ``write_scratch`` made for it alone."""
+
+    _folder: str
+
+    def release(self) -> None:
+        """Remove the files. Nothing that is still to be computed may read them."""
+        system, path = hadoop_path(self.frame.sparkSession, self._folder)
+        system.delete(path, True)
+
+
 def checkpoint(frame: DataFrame, **metrics: Column) -> Saved:
     """Compute ``frame`` once and cut its lineage. ``metrics`` are aggregates taken on the way."""
     shared_folder(frame.sparkSession)
-    observed, observation = _observe(frame, metrics)
+    observation, measures = Observation(), _measures(frame, metrics)
     # Without new column identities, Spark can fail to join a checkpoint to the table it came from.
-    return _saved(observed.toDF(*frame.columns).checkpoint(), observation)
+    saved = frame.observe(observation, *measures).toDF(*frame.columns).checkpoint()
+    values = observed_values(observation, saved, measures)
+    return Saved(saved, values.pop("rows"), values.pop("size_bytes") or 0, values)
 
 
-def write_scratch(frame: DataFrame, **metrics: Column) -> Saved:
-    """Like ``checkpoint``, but as Parquet, for the state that a loop hands from pass to pass.
+def write_scratch(frame: DataFrame, **metrics: Column) -> Scratch:
+    """Like ``checkpoint``, but as Parquet, for large results and the state that a loop hands on.
 
     A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so in a loop
     their digits grow exponentially until planning stalls. Files have a real size.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
-    observed, observation = _observe(frame, metrics)
-    observed.write.parquet(folder)
-    return _saved(spark.read.schema(frame.schema).parquet(folder), observation)
+    observation, measures = Observation(), _measures(frame, metrics)
+    frame.observe(observation, *measures).write.parquet(folder)
+    saved = spark.read.schema(frame.schema).parquet(folder)
+    values = observed_values(observation, saved, measures)
+    return Scratch(saved, values.pop("rows"), values.pop("size_bytes") or 0, values, folder)
 
 
-def _observe(frame: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:
+def observed_values(observation: Observation, written: DataFrame, measures: Sequence[Column]) -> dict[str, Any]:
+    """What ``observation`` measured during a finished write.
+
+    Spark reports it by an event that a busy listener queue may drop. If none arrives in time,
+    ``measures`` are taken again from the ``written`` rows.
+    """
+    deadline = time.monotonic() + OBSERVATION_WAIT_SECONDS
+    report = observation._jo.future()
+    while not report.isCompleted():
+        if time.monotonic() >= deadline:
+            return written.agg(*measures).first().asDict()
+        time.sleep(0.002)
+    return dict(observation.get)
+
+
+def _measures(frame: DataFrame, metrics: dict[str, Column]) -> list[Column]:
     row_bytes = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
-    observation = Observation()
-    observed = frame.observe(
-        observation,
+    return [
         F.expr("count(1) AS rows"),
         F.expr(f"sum({row_bytes}) AS size_bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
-    )
-    return observed, observation
-
-
-def _saved(frame: DataFrame, observation: Observation) -> Saved:
-    metrics = dict(observation.get)
-    return Saved(frame, metrics.pop("rows"), metrics.pop("size_bytes") or 0, metrics)
+    ]
 
 
 def _size_sql(value: str, kind: DataType) -> str:
