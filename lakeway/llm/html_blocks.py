@@ -38,6 +38,8 @@ _FURNITURE_WORDS = frozenset(
 _STATE_WORDS = frozenset("category has is no tag with without".split())
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# No character has such a number, and Python refuses to convert one of thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _FEED_CHARS = 1 << 16
 
 
@@ -108,6 +110,10 @@ class _LineReader(HTMLParser):
             self._parts.append(data)
             self._link_chars += len(data.strip()) if self._in_link else 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as browsers do. The base class fails on any keyword that SGML does not have."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         self._end_line()
@@ -150,7 +156,7 @@ def read_lines(html: str) -> tuple[list[Line], list[Element]]:
 
     Character references are decoded and white space is collapsed. Missing and stray end tags are tolerated.
     """
-    reader = _LineReader()
+    reader, html = _LineReader(), _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
     for start in range(0, len(html), _FEED_CHARS):
         reader.feed(html[start : start + _FEED_CHARS])
     reader.close()

@@ -108,8 +108,8 @@ def _furniture(elements: list[Element]) -> list[bool]:
 def _region(lines: list[Line], elements: list[Element], content_chars: np.ndarray) -> list[bool]:
     """Whether each line lies in the region with the most content.
 
-    A region is an article, or else all containers with the same parent, tag and classes. One that has no headline
-    takes the last headline before it.
+    A region is an article, or else all containers with the same parent, tag and classes. Containers without classes
+    belong together only if each has content. A region that has no headline takes the last headline before it.
     """
     holder = [0]
     for number, element in enumerate(elements[1:], 1):
@@ -122,12 +122,14 @@ def _region(lines: list[Line], elements: list[Element], content_chars: np.ndarra
     strength: Counter[tuple[int, str, str]] = Counter()
     for line, chars in zip(lines, content_chars.tolist()):
         strength[kind(holder[line.element])] += chars
+    with_content = {holder[line.element] for line, chars in zip(lines, content_chars) if chars}
     # Markup that declares an article with content is believed, even if something else on the page is longer.
     best = max(strength, key=lambda region: (region[1] == "article" and strength[region] > 0, strength[region]))
 
     chosen: list[bool] = []
     for number, element in enumerate(elements):
-        chosen.append(kind(number) == best or number > 0 and chosen[element.parent])
+        belongs = kind(number) == best and (number in with_content or bool(element.classes))
+        chosen.append(belongs or number > 0 and chosen[element.parent])
     inside = [chosen[line.element] for line in lines]
     headlines = [place for place, line in enumerate(lines) if elements[line.element].tag == "h1"]
     start = inside.index(True)

@@ -1,8 +1,8 @@
 """A quality score from logistic regression on hashed word n-grams, trained by FTRL-Proximal (McMahan et al., 2013).
 
-N-grams are taken of the words themselves and of their shapes. Shapes let the model carry what it learns about
-shouting, symbols and echoes over to words that it has never seen. All labelled rows are used: each task learns
-from a shard of bounded size, and the shards' weights are averaged (Mann et al., 2009).
+N-grams are taken of the words themselves and of their shapes, and repeated words are marked. That lets the model
+carry what it learns about shouting, symbols and echoes over to words that it has never seen. All labelled rows are
+used: each task learns from a shard of bounded size, and the shards' weights are averaged (Mann et al., 2009).
 """
 
 from __future__ import annotations
@@ -57,9 +57,10 @@ class FeatureSpace:
         hashes, every_text = words.hashes(), np.arange(len(texts) + 1)
         families = [
             ngrams(units, words.bounds, n)
-            for units in (hashes, _shapes(words, hashes))
+            for units in (hashes, _shapes(words))
             for n in range(1, self.longest_ngram + 1)
         ]
+        families.append((_echoes(words, hashes), words.bounds))
         cells, counts = counted(np.concatenate([self._cells(*family) for family in families]))
         shares = counts / words.counts[cells >> self.bits]
 
@@ -74,12 +75,19 @@ class FeatureSpace:
         return rows_of(bounds) << self.bits | (hashes >> np.uint64(64 - self.bits)).astype(np.int64)
 
 
-def _shapes(words: Words, hashes: np.ndarray) -> np.ndarray:
-    """A code for the kinds of byte in each word, its rough length, and whether it starts a repeated phrase."""
+def _shapes(words: Words) -> np.ndarray:
+    """A code for the kinds of byte in each word and its rough length."""
     kinds = np.bitwise_or.reduceat(_KIND_BITS.take(words.data), words.starts).astype(np.int64)
-    echo = np.zeros(len(hashes), np.int64)
-    echo[repeated_ngram_starts(hashes, words.bounds, _ECHO_WORDS)] = 1
-    return scramble(kinds | echo << 8 | np.minimum((words.ends - words.starts) // 4, 5) << 9)
+    return scramble(kinds | np.minimum((words.ends - words.starts) // 4, 5) << 8)
+
+
+def _echoes(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """A code for whether each word starts a phrase that its text repeats, and whether it doubles the word before."""
+    codes = np.zeros(len(hashes) + 1, np.int64)
+    codes[1:-1] = hashes[1:] == hashes[:-1]
+    codes[words.bounds] = 0
+    codes[repeated_ngram_starts(hashes, words.bounds, _ECHO_WORDS)] |= 2
+    return scramble((codes[:-1] + 1) << 16)
 
 
 @dataclass(frozen=True)
