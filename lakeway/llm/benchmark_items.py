@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lakeway.llm.arrays import bounds_of, ranges, rows_of
+from lakeway.llm.arrays import bounds_of, counted, ranges, rows_of
 from lakeway.llm.latent import TERM_TYPE, Sparse, term_counts
 from lakeway.llm.words import WHITE_SPACE, Words
 
@@ -40,8 +40,8 @@ class Evidence(NamedTuple):
 class Items:
     """Items and their answers as flat arrays of terms, which number the ``vocabulary`` of word hashes from 1.
 
-    Each item is cut into passages of about equal length. ``passage_bounds`` divides ``terms`` among them, and
-    ``owners`` has the item of each.
+    Each item is covered by passages that overlap by at least half, so that any quotation from it fills a good part of
+    one. ``passages`` has where each starts and ends in ``terms``, and ``owners`` has its item.
     """
 
     ids: list
@@ -50,7 +50,7 @@ class Items:
     bounds: np.ndarray
     answer_terms: np.ndarray
     answer_bounds: np.ndarray
-    passage_bounds: np.ndarray
+    passages: np.ndarray
     owners: np.ndarray
 
     @classmethod
@@ -61,15 +61,19 @@ class Items:
         vocabulary, numbers = np.unique(np.append(texts.hashes(), answers.hashes()), return_inverse=True)
         terms, answer_terms = np.split((numbers + 1).astype(TERM_TYPE), [texts.bounds[-1]])
 
-        passages = -(-texts.counts // passage_words)
-        owners = rows_of(bounds_of(passages))
-        starts = texts.bounds[owners] + ranges(0, passages) * texts.counts[owners] // passages[owners]
-        ids, passage_bounds = table["item_id"].to_pylist(), np.append(starts, len(terms))
-        return cls(ids, vocabulary, terms, texts.bounds, answer_terms, answers.bounds, passage_bounds, owners)
+        sizes = np.minimum(texts.counts, passage_words)
+        spare = texts.counts - sizes
+        moves = -(-spare // (passage_words // 2))
+        owners = rows_of(bounds_of(moves + 1))
+        starts = texts.bounds[owners] + ranges(0, moves + 1) * spare[owners] // np.maximum(moves, 1)[owners]
+        ids, passages = table["item_id"].to_pylist(), np.stack([starts, starts + sizes[owners]], axis=1)
+        return cls(ids, vocabulary, terms, texts.bounds, answer_terms, answers.bounds, passages, owners)
 
     def passage_counts(self) -> Sparse:
         """The term counts of each passage."""
-        return term_counts(self.terms, self.passage_bounds, int(np.diff(self.passage_bounds).max()))[0]
+        starts, ends = self.passages.T
+        sizes = ends - starts
+        return term_counts(self.terms[ranges(starts, sizes)], bounds_of(sizes), int(sizes.max()))[0]
 
     def number(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The terms of other texts and their bounds. Case and punctuation are ignored, and unknown words are 0."""
@@ -78,17 +82,17 @@ class Items:
         places = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
         return np.where(self.vocabulary[places] == hashes, places + 1, 0).astype(TERM_TYPE), words.bounds
 
-    def evidence(
-        self, passage: int, text: np.ndarray, start: int, end: int, idf: np.ndarray, min_word_share: float
-    ) -> Evidence | None:
-        """Check the item of a passage that was found in ``text[start:end]`` against the words around that place.
-
-        None means that the place has less than ``min_word_share`` of the passage itself.
-        """
-        item, (first, last) = self.owners[passage], self.passage_bounds[passage : passage + 2]
-        own = self.terms[first:last]
-        if idf[own] @ (own[:, None] == text[start:end]).any(axis=1) < min_word_share * idf[own].sum():
-            return None
+    def passage_shares(self, passages: np.ndarray, windows: np.ndarray, idf: np.ndarray) -> np.ndarray:
+        """How much of each of ``passages``, by IDF, is among the terms in the same row of ``windows``."""
+        starts, ends = self.passages[passages].T
+        places = starts[:, None] + np.arange((ends - starts).max(initial=0))
+        own = self.terms.take(places, mode="clip")
+        weights = idf[own] * (places < ends[:, None])
+        return (weights * (own[:, :, None] == windows[:, None, :]).any(axis=2)).sum(axis=1) / weights.sum(axis=1)
+
+    def evidence(self, passage: int, text: np.ndarray, start: int, end: int, idf: np.ndarray) -> Evidence:
+        """Check the item of a passage that was found in ``text[start:end]`` against the words around that place."""
+        item, (first, last) = self.owners[passage], self.passages[passage]
         before, after = min(first - self.bounds[item], _CONTEXT_WORDS), min(self.bounds[item + 1] - last, _CONTEXT_WORDS)
         excerpt = self.terms[first - before : last + after]
         answer = self.answer_terms[self.answer_bounds[item] : self.answer_bounds[item + 1]]
@@ -120,11 +124,10 @@ def heaviest_common_subsequence(equal: np.ndarray, weights: np.ndarray) -> float
 
 def longest_common_run(equal: np.ndarray) -> int:
     """The most consecutive words that two texts share."""
-    length = 0
-    while equal.any():
-        equal = equal[:-1, :-1] & equal[1:, 1:]
-        length += 1
-    return length
+    rows, columns = np.nonzero(equal)
+    # Matches are numbered diagonal by diagonal, so that those of one run get consecutive numbers.
+    numbers = np.sort((columns - rows) * (len(equal) + 1) + rows)
+    return int(counted(numbers - np.arange(len(numbers)))[1].max(initial=0))
 
 
 def _contains(text: np.ndarray, phrase: np.ndarray) -> bool:

@@ -29,9 +29,9 @@ from lakeway.workspace import write_scratch
 
 BLOCK_BYTES = 4 << 20
 
-# A window of four strides, moved by one, has a position in which it holds any given passage whole.
+# A window of three strides, moved by one, has a position in which it holds any given passage whole.
 _STRIDE_WORDS = 8
-_WINDOW_STRIDES = 4
+_WINDOW_STRIDES = 3
 _WINDOW_WORDS = _STRIDE_WORDS * _WINDOW_STRIDES
 _PASSAGE_WORDS = _WINDOW_WORDS - _STRIDE_WORDS
 _SCORES_AT_ONCE = 1 << 19
@@ -46,11 +46,11 @@ class LeakRules:
     """
 
     rank: int = 128
-    min_cosine: float = 0.5
-    min_coverage: float = 0.45
+    min_cosine: float = 0.4
+    min_coverage: float = 0.4
     min_item_words: int = 5
-    min_lcs_share: float = 0.55
-    min_run_words: int = 13
+    min_lcs_share: float = 0.5
+    min_run_words: int = 10
     min_word_share: float = 0.8
     min_word_share_with_answer: float = 0.5
 
@@ -155,21 +155,32 @@ class _Searcher:
     def leaks(self, terms: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, dict]]:
         """The number of each text that leaks an item, with the item's id, the cosine and the evidence."""
         best: dict[tuple[int, int], tuple[float, Evidence, float]] = {}
-        for (row, passage, start), cosine in self._candidates(terms, bounds).items():
-            text, end = terms[bounds[row] : bounds[row + 1]], start + 2 * _WINDOW_WORDS - _STRIDE_WORDS
-            evidence = self._items.evidence(passage, text, start, end, self._space.idf, self._rules.min_coverage)
-            if evidence and self._rules.is_leak(evidence):
-                pair, found = (row, self._items.owners[passage]), (evidence.lcs_share, evidence, cosine)
+        for row, passage, start, cosine in self._candidates(terms, bounds):
+            pair, text = (row, self._items.owners[passage]), terms[bounds[row] : bounds[row + 1]]
+            if pair in best and best[pair][0] == 1:
+                continue
+            evidence = self._items.evidence(passage, text, start, start + _WINDOW_WORDS, self._space.idf)
+            if self._rules.is_leak(evidence):
+                found = evidence.lcs_share, evidence, cosine
                 best[pair] = max(best.get(pair, found), found)
         for (row, item), (_, evidence, cosine) in best.items():
             yield row, {"item_id": self._items.ids[item], "cosine": round(cosine, 4), **evidence._asdict()}
 
-    def _candidates(self, terms: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int, int], float]:
-        """The best cosine for each text, passage and first word of a stretch of neighbouring windows."""
+    def _candidates(self, terms: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """The text, passage, first word and cosine of each window that is close to a passage and has its words."""
         counts, stride_bounds = term_counts(terms, bounds, _STRIDE_WORDS, gap=_WINDOW_STRIDES - 1)
-        strides = self._space.project(counts)
+        for window, passage, cosine in self._close_windows(self._space.project(counts)):
+            row = np.searchsorted(stride_bounds, window, "right") - 1
+            # A window that begins in the gap before a text holds the start of that text.
+            row += window >= stride_bounds[row + 1] - (_WINDOW_STRIDES - 1)
+            start = np.maximum(window - stride_bounds[row], 0) * _STRIDE_WORDS
+            words = terms.take((bounds[row] + start)[:, None] + np.arange(_WINDOW_WORDS), mode="clip")
+            real = self._items.passage_shares(passage, words, self._space.idf) >= self._rules.min_coverage
+            yield from zip(*(values[real].tolist() for values in (row, passage, start, cosine)))
+
+    def _close_windows(self, strides: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Windows by their first stride, the passages that they are close to, and the cosines, some at a time."""
         step = max(_SCORES_AT_ONCE // len(self._least_reach), 64)
-        candidates: dict[tuple[int, int, int], float] = {}
         for first in range(0, len(strides) - _WINDOW_STRIDES + 1, step):
             count = min(step, len(strides) - _WINDOW_STRIDES + 1 - first)
             windows = sum(strides[first + shift : first + shift + count] for shift in range(_WINDOW_STRIDES))
@@ -177,11 +188,4 @@ class _Searcher:
             window, passage = np.divmod(np.flatnonzero(reach >= self._least_reach), reach.shape[1])
             cosine = reach[window, passage] / np.sqrt(np.einsum("ij,ij->i", windows, windows))[window]
             close = cosine >= self._rules.min_cosine
-            window = window[close] + first
-            row = np.searchsorted(stride_bounds, window, "right") - 1
-            # A window that begins in the gap before a text holds the start of that text.
-            row += window >= stride_bounds[row + 1] - (_WINDOW_STRIDES - 1)
-            start = np.maximum(window - stride_bounds[row], 0) // _WINDOW_STRIDES * _WINDOW_WORDS
-            for key, value in zip(zip(row.tolist(), passage[close].tolist(), start.tolist()), cosine[close].tolist()):
-                candidates[key] = max(candidates.get(key, 0.0), value)
-        return candidates
+            yield window[close] + first, passage[close], cosine[close]
