@@ -1,15 +1,14 @@
 """A weighted directed graph, divided into cells that each fit one task.
 
 Searching a whole cell between two shuffles makes the number of shuffles follow the cells that a path
-crosses, not its edges (Tian et al., 2013). A connected component that fits a cell is never divided,
-so searches in it need just one. Larger components are cut into runs of edges, and a vertex with edges
-in several cells is shared by them. Even a vertex that touches most edges therefore overfills no cell.
+crosses, not its edges (Tian et al., 2013). Every connected component is cut into runs of edges, and a
+vertex with edges in several cells is shared by them. Even a vertex that touches most edges therefore
+overfills no cell. The size of the cells bounds a task's memory and has no bearing on any least cost.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,41 +18,44 @@ from lakeway.operators.numbering import number_rows
 from lakeway.parallel import concurrently
 from lakeway.workspace import Saved, checkpoint
 
-CELL_EDGES = 100_000
+CELL_EDGES = 50_000
 # A cell also holds copies of nearby edges, up to this share of its size.
 FRINGE_SHARE = 0.25
 _PATCHES_PER_CELL = 1000
+_EDGE_COLUMNS = ("edge", "source", "target", "cost", "reverse_cost")
 
 
 @dataclass(frozen=True)
 class CellGraph:
-    """The tables of a divided graph.
-
-    * ``arcs``: ``cell``, ``edge``, ``tail``, ``head``, ``cost``, and whether the head is ``shared`` by
-      the cell or ``foreign`` to it, lying only in its fringe.
-    * ``vertices``: ``vertex``, ``component``, and whether that component is ``whole``, in which case it
-      is also the name of its only cell.
-    * ``members``: ``vertex`` and ``cell`` for each cell that a vertex lies in.
-    * ``borders``: the members of the shared vertices, or None if no component is cut.
+    """The tables of a divided graph. The last two only save work, and ``guidance.guide`` adds them.
+
+    * ``arcs``: ``cell``, ``edge``, ``tail``, ``head``, ``cost``, whether the arc is ``copied`` into the cell's
+      fringe, and whether the cell has its head ``shared`` and its ``tail_shared`` with another cell.
+    * ``members``: ``vertex``, ``component``, ``shared`` and ``cell``, for each cell that a vertex lies in.
+    * ``overlay``: the arcs that suffice to cross each cell, under the bitwise complement of its number.
+    * ``marks``: each ``vertex`` with ``marks``, numbers that no arc raises by more than its cost.
     """
 
     arcs: DataFrame
-    vertices: DataFrame
     members: DataFrame
-    borders: DataFrame | None = None
-
-    @property
-    def has_cuts(self) -> bool:
-        """Whether any search can need more than one pass."""
-        return self.borders is not None
+    overlay: DataFrame | None = None
+    marks: DataFrame | None = None
 
     def annotated(self, properties: DataFrame) -> CellGraph:
-        """The graph with the columns of ``properties``, one row per ``vertex``, on the arcs into it."""
-        return replace(self, arcs=self.arcs.join(properties.withColumnRenamed("vertex", "head"), "head", "left"))
+        """The graph with the columns of ``properties``, one row per ``vertex``, on the arcs into it.
+
+        Such columns matter all over a cell, so the result has no overlay.
+        """
+        arcs = self.arcs.join(properties.withColumnRenamed("vertex", "head"), "head", "left")
+        return replace(self, arcs=checkpoint(arcs).frame, overlay=None)
 
-    def saved(self) -> CellGraph:
-        """The graph with its annotations computed once, if a search may read them in many passes."""
-        return replace(self, arcs=checkpoint(self.arcs).frame) if self.has_cuts else self
+    def mirrored(self) -> CellGraph:
+        """The same cells with every arc turned around."""
+        turned = self.arcs.selectExpr(
+            "cell", "edge", "head AS tail", "tail AS head", "cost", "copied",
+            "tail_shared AS shared", "shared AS tail_shared",
+        )
+        return CellGraph(turned, self.members)
 
 
 def divide(edges: DataFrame, cell_edges: int = CELL_EDGES) -> CellGraph:
@@ -70,68 +72,42 @@ def divide(edges: DataFrame, cell_edges: int = CELL_EDGES) -> CellGraph:
         .groupBy("source", "target", "cost", "reverse_cost")
         .agg(F.min("edge").alias("edge"))
     )
-    labels = connected_components(useful)
-    labelled = useful.frame.join(labels.lookup.toDF("source", "component"), "source")
-    if useful.rows > cell_edges:
-        sizes = labelled.groupBy("component").count()
-        large = checkpoint(sizes.where(F.col("count") > cell_edges).select("component"))
-        if large.rows:
-            return _with_cuts(labelled, labels, large.lookup, cell_edges)
-    return _whole_cells(labelled, labels.lookup)
-
-
-def _whole_cells(edges: DataFrame, labels: DataFrame) -> CellGraph:
-    arcs = _arcs(edges.withColumnRenamed("component", "cell"))
-    return CellGraph(
-        arcs=arcs.selectExpr("*", "false AS shared", "false AS foreign"),
-        vertices=labels.withColumn("whole", F.lit(True)),
-        members=labels.selectExpr("vertex", "component AS cell"),
-    )
-
+    runs = _cut_into_runs(useful, cell_edges)
+    homes = _ends(runs).groupBy("vertex", "component").agg(F.collect_set("cell").alias("cells"))
+    members = checkpoint(homes.selectExpr("vertex", "component", "size(cells) AS homes", "explode(cells) AS cell"))
+    borders = members.lookup.where("homes > 1").drop("component")
 
-def _with_cuts(edges: DataFrame, labels: Saved, large: DataFrame, cell_edges: int) -> CellGraph:
-    whole = _whole_cells(
-        edges.join(large, "component", "left_anti"), labels.frame.join(large, "component", "left_anti")
-    )
-    runs = _cut_into_runs(edges.join(large, "component", "left_semi"), cell_edges)
-    members = checkpoint(_ends(runs).select("vertex", "cell").distinct()).frame
-    shared = checkpoint(members.groupBy("vertex").agg(F.count("*").alias("cells")).where("cells > 1")).lookup
-    borders = checkpoint(members.join(shared, "vertex")).lookup
-
-    arcs = (
-        _arcs(runs)
-        .withColumn("copied", F.lit(False))
-        .union(_arcs(_fringes(runs, borders, cell_edges)).withColumn("copied", F.lit(True)))
-        .join(borders.withColumnRenamed("vertex", "head"), ["head", "cell"], "left")
-        .selectExpr("*", "cells IS NOT NULL AS shared", "copied AND cells IS NULL AS foreign")
-        .drop("copied", "cells")
-    )
-    tables = (
-        # Scattered, so that copying a busy cell for its many batches of searches is not one task's job.
-        arcs.unionByName(whole.arcs).repartition("edge"),
-        labels.frame.join(large.withColumn("whole", F.lit(False)), "component", "left").fillna(True),
-        members.unionByName(whole.members),
-    )
-    arcs, vertices, members = concurrently(edges.sparkSession, [partial(checkpoint, table) for table in tables])
-    return CellGraph(arcs.frame, vertices.lookup, members.lookup, borders.drop("cells"))
+    own, fringes = runs.withColumn("copied", F.lit(False)), _fringes(runs, borders, cell_edges)
+    placed = own.unionByName(fringes.withColumn("copied", F.lit(True)))
+    for end in ("source", "target"):
+        placed = placed.join(borders.toDF(end, f"{end}_homes", "cell"), [end, "cell"], "left")
+    # Scattered, so that copying a busy cell for its many batches of searches is not one task's job.
+    arcs = checkpoint(_arcs(placed).repartition("edge"))
+    return CellGraph(arcs.frame, members.lookup.selectExpr("vertex", "component", "homes > 1 AS shared", "cell"))
 
 
-def _cut_into_runs(edges: DataFrame, cell_edges: int) -> DataFrame:
-    """Give each edge a ``cell`` and, within it, a small ``patch``.
+def _cut_into_runs(edges: Saved, cell_edges: int) -> DataFrame:
+    """Give each edge its ``component``, a ``cell`` and, within that, a small ``patch``.
 
     An edge goes with its less busy end, so that the spokes of a hub stay where they lead.
     """
-    degrees = checkpoint(_ends(edges).groupBy("vertex").count())
+    labels, degrees = concurrently(
+        edges.frame.sparkSession,
+        [lambda: connected_components(edges), lambda: checkpoint(_ends(edges.frame).groupBy("vertex").count())],
+    )
     anchored = (
-        edges.join(degrees.lookup.toDF("source", "source_degree"), "source")
+        edges.frame.join(labels.lookup.toDF("source", "component"), "source")
+        .join(degrees.lookup.toDF("source", "source_degree"), "source")
         .join(degrees.lookup.toDF("target", "target_degree"), "target")
-        .selectExpr(*edges.columns, "if(target_degree < source_degree, target, source) AS anchor")
+        .selectExpr(*_EDGE_COLUMNS, "component", "if(target_degree < source_degree, target, source) AS anchor")
     )
-    numbered = number_rows(anchored, ["component", "anchor", "edge"], "position", first=0).frame
-    return numbered.selectExpr(
-        *edges.columns,
-        f"xxhash64(component, position DIV {cell_edges}) AS cell",
-        f"position DIV {_patch_edges(cell_edges)} AS patch",
+    numbered = number_rows(anchored, ["component", "anchor", "edge"], "position").frame
+    starts = checkpoint(numbered.groupBy("component").agg(F.min("position").alias("start")))
+    return numbered.join(starts.lookup, "component").selectExpr(
+        *_EDGE_COLUMNS,
+        "component",
+        f"position - (position - start) % {cell_edges} AS cell",
+        f"position - (position - start) % {cell_edges} % {_patch_edges(cell_edges)} AS patch",
     )
 
 
@@ -143,16 +119,16 @@ def _fringes(runs: DataFrame, borders: DataFrame, cell_edges: int) -> DataFrame:
     """
     contacts = (
         _ends(runs)
-        .selectExpr("vertex", "component", "patch", "cell AS home")
-        .join(borders.where("cells = 2"), "vertex")
+        .selectExpr("vertex", "patch", "cell AS home")
+        .join(borders.where("homes = 2"), "vertex")
         .where("cell <> home")
-        .groupBy("cell", "component", "patch")
+        .groupBy("cell", "patch")
         .count()
     )
     rank = F.row_number().over(Window.partitionBy("cell").orderBy(F.desc("count"), "patch"))
     most = FRINGE_SHARE * cell_edges / _patch_edges(cell_edges)
     chosen = contacts.withColumn("rank", rank).where(F.col("rank") <= most).drop("count", "rank")
-    return runs.drop("cell").join(checkpoint(chosen).lookup, ["component", "patch"])
+    return runs.drop("cell").join(chosen, "patch")
 
 
 def _patch_edges(cell_edges: int) -> int:
@@ -164,7 +140,9 @@ def _ends(edges: DataFrame) -> DataFrame:
 
 
 def _arcs(edges: DataFrame) -> DataFrame:
-    directions = """array(
-        struct(source AS tail, target AS head, cost AS cost),
-        struct(target AS tail, source AS head, reverse_cost AS cost))"""
-    return edges.selectExpr("cell", "edge", f"inline({directions})").where("cost >= 0")
+    directions = (
+        f"""struct({tail} AS tail, {head} AS head, {cost} AS cost, copied AS copied,
+            {head}_homes IS NOT NULL AS shared, {tail}_homes IS NOT NULL AS tail_shared)"""
+        for tail, head, cost in (("source", "target", "cost"), ("target", "source", "reverse_cost"))
+    )
+    return edges.selectExpr("cell", "edge", f"inline(array({', '.join(directions)}))").where("cost >= 0")

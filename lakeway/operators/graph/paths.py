@@ -3,36 +3,29 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeway.operators.graph.cells import CellGraph
-from lakeway.operators.graph.search import MAX_PASSES, flood, settled, sweep
-from lakeway.workspace import checkpoint, write_scratch
+from lakeway.operators.graph.guidance import MARKS
+from lakeway.operators.graph.relaxation import widening
+from lakeway.operators.graph.search import MAX_PASSES, SearchOptions, flood
+from lakeway.operators.graph.sweeps import LEGS_TYPE, sweep
+from lakeway.workspace import Saved, checkpoint
 
 BOX_COLUMNS = ("xmin", "xmax", "ymin", "ymax")
 
 
-def path_costs(
-    graph: CellGraph, pairs: DataFrame, slack: float = 0.0, max_passes: int = MAX_PASSES
-) -> DataFrame:
+def path_costs(graph: CellGraph, pairs: DataFrame, options: SearchOptions = SearchOptions()) -> DataFrame:
     """``source``, ``target`` and least ``cost`` of each distinct pair of different, connected vertices.
 
-    With ``slack`` the search stops early, and a cost is that of a real path at most ``1 + slack`` times
+    With slack the search stops early, and a cost is that of a real path at most ``1 + slack`` times
     the least. On a graph annotated with ``x`` and ``y``, each pair may have one box in ``BOX_COLUMNS``,
-    which its path does not leave. A pair may also have a ``guess``, a cost that it probably stays below,
-    which saves work in a large component and never changes a result.
+    which its path does not leave. A pair may also have a ``guess``, a cost that it probably stays below.
+    That saves work on a graph without marks, and never changes a least cost.
     """
-    if slack < 0:
-        raise ValueError("The slack must not be negative.")
-    near, far = _by_kind_of_component(graph, pairs)
-    costs = _within_cells(graph, near, slack=slack).select("source", "target", "cost")
-    for arrivals, _ in _across_cells(graph, far, slack, max_passes):
-        costs = costs.unionByName(arrivals.drop("pass_no"))
-    return costs
+    return _arrivals(graph, pairs, options).frame.selectExpr("origin AS source", "vertex AS target", "cost")
 
 
 def shortest_paths(graph: CellGraph, pairs: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
@@ -41,119 +34,64 @@ def shortest_paths(graph: CellGraph, pairs: DataFrame, max_passes: int = MAX_PAS
     A step has its ``vertex``, the ``edge`` taken next, that edge's ``cost`` and ``agg_cost``, the cost so
     far. The last step is the target, with a null edge.
     """
-    near, far = _by_kind_of_component(graph, pairs.drop(*BOX_COLUMNS))
-    paths = _within_cells(graph, near, trace=True).selectExpr("source", "target", "cost", _arriving("steps"))
-    if legs := [leg for found in _across_cells(graph, far, 0.0, max_passes) for leg in _trace_legs(*found)]:
-        paths = paths.unionByName(_join_legs(graph, reduce(DataFrame.unionByName, legs)))
-    return paths
-
-
-def _arriving(steps: str) -> str:
-    arrival = "named_struct('vertex', target, 'edge', bigint(NULL), 'cost', 0D, 'agg_cost', cost)"
-    return f"array_append({steps}, {arrival}) AS steps"
-
-
-def _box(pairs: DataFrame) -> list[str]:
-    return [name for name in BOX_COLUMNS if name in pairs.columns]
-
+    no_legs = f"CAST(array() AS {LEGS_TYPE}) AS legs"
+    arrivals = _arrivals(graph, pairs.drop(*BOX_COLUMNS), SearchOptions(max_passes=max_passes), no_legs)
+    last_step = "named_struct('vertex', vertex, 'edge', bigint(NULL), 'cost', 0D, 'agg_cost', cost)"
+    paths = arrivals.frame.selectExpr(
+        "origin AS source", "vertex AS target", "cost", f"array_append(steps, {last_step}) AS steps", "legs"
+    )
+    return _with_earlier_legs(graph, paths) if arrivals.metrics["crossed"] else paths.drop("legs")
 
-def _by_kind_of_component(graph: CellGraph, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct pairs within a whole component, with their ``cell``, and those within a cut one.
 
-    Pairs from one source share a ``search``, unless each has its own box.
-    """
-    box = _box(pairs)
-    connected = checkpoint(
+def _arrivals(graph: CellGraph, pairs: DataFrame, options: SearchOptions, *carried: str) -> Saved:
+    """The final label of each pair's target. Pairs from one source share a search, unless each has its own box."""
+    box = [name for name in BOX_COLUMNS if name in pairs.columns]
+    guess = F.col("guess") if "guess" in pairs.columns else F.lit(None)
+    distinct = (
         pairs.where("source <> target")
         .groupBy("source", "target", *box)
-        .agg(F.coalesce(F.max("guess" if "guess" in pairs.columns else F.lit(None)), F.lit(math.inf)).alias("guess"))
-        .join(graph.vertices.withColumnRenamed("vertex", "source"), "source")
-        .join(graph.vertices.withColumnRenamed("vertex", "target"), ["target", "component"], "left_semi")
+        .agg(F.coalesce(F.max(guess), F.lit(math.inf)).alias("guess"))
         .withColumn("search", F.monotonically_increasing_id() if box else F.col("source"))
-    ).frame
-    return connected.where("whole").withColumnRenamed("component", "cell"), connected.where("NOT whole")
-
-
-def _within_cells(graph: CellGraph, pairs: DataFrame, slack: float = 0.0, trace: bool = False) -> DataFrame:
-    """Solve, in one pass, pairs whose path is known to stay in their ``cell``."""
-    seeds = pairs.selectExpr("cell", "search", "source AS vertex", "0D AS cost", "source AS origin", *_box(pairs))
-    found = sweep(graph, seeds, pairs.withColumnRenamed("target", "vertex"), slack, trace)
-    return found.where("wanted").withColumnsRenamed({"entry": "source", "vertex": "target"})
-
-
-def _across_cells(
-    graph: CellGraph, pairs: DataFrame, slack: float, max_passes: int
-) -> Iterator[tuple[DataFrame, list[DataFrame]]]:
-    """Search up to the guessed costs, then without a limit for the pairs that this did not settle.
-
-    Yields, per attempt, the pairs that arrived with their ``cost`` and ``pass_no``, and the passes.
-    """
-    if not graph.has_cuts:
-        return
-    homes = checkpoint(_homes(graph, pairs.selectExpr("target AS vertex"))).lookup
-    while not pairs.isEmpty():
-        seeds = pairs.selectExpr("search", "source AS vertex", "0D AS cost", "source AS origin").distinct()
-        settings = checkpoint(pairs.groupBy("search", *_box(pairs)).agg(F.max("guess").alias("limit")))
-        targets = pairs.selectExpr("search", "target AS vertex").join(homes, "vertex")
-        if passes := flood(graph, seeds, settings.lookup, targets, slack=slack, max_passes=max_passes):
-            arrivals = checkpoint(
-                settled(passes)
-                .selectExpr("origin AS source", "vertex AS target", "cost", "pass_no")
-                .join(pairs.select("source", "target", "guess"), ["source", "target"])
-                .where("cost < guess")
-                .drop("guess")
-            ).frame
-            yield arrivals, passes
-            pairs = pairs.join(arrivals, ["source", "target"], "left_anti")
-        pairs = checkpoint(pairs.where(F.col("guess") < math.inf).withColumn("guess", F.lit(math.inf))).frame
-
-
-def _homes(graph: CellGraph, vertices: DataFrame) -> DataFrame:
-    """Each ``cell`` of each ``vertex``, and whether the vertex is ``enterable`` from that cell's border.
-
-    One that is not, such as the start of a one-way street, is found in the first pass or never. Knowing
-    that keeps a search for it from flooding the whole component in vain.
-    """
-    wanted = checkpoint(vertices.distinct().withColumn("wanted", F.lit(True))).lookup
-    homes = checkpoint(graph.members.join(wanted, "vertex", "left_semi")).frame
-    borders = graph.borders.join(homes.select("cell").distinct(), "cell", "left_semi")
-    seeds = borders.selectExpr("cell", "vertex", "0L AS search", "0D AS cost", "0L AS origin")
-    reached = sweep(graph.annotated(wanted), seeds).select("vertex").union(borders.select("vertex"))
-    flags = reached.distinct().withColumn("enterable", F.lit(True))
-    return homes.join(flags, "vertex", "left").fillna({"enterable": False})
-
-
-def _trace_legs(arrivals: DataFrame, passes: list[DataFrame]) -> list[DataFrame]:
-    """Follow each arrival back through the passes. Every pass adds the path's stretch through one cell."""
-    legs = []
-    for pass_no in range(len(passes), 0, -1):
-        walkers = arrivals.where(F.col("pass_no") == pass_no).selectExpr("source", "target", "cost", "target AS vertex")
-        if legs:
-            walkers = walkers.unionByName(legs[-1].selectExpr("source", "target", "cost", "entry AS vertex"))
-        labels = passes[pass_no - 1].selectExpr(
-            "origin AS source", "vertex", "pass_no", "cell", "entry", "cost AS exit_cost"
-        )
-        legs.append(write_scratch(walkers.join(labels, ["source", "vertex"])).frame)
-    return legs
-
-
-def _join_legs(graph: CellGraph, legs: DataFrame) -> DataFrame:
-    """Find the steps of every distinct leg, and put each path's legs end to end."""
-    distinct = legs.selectExpr("cell", "entry AS search", "entry AS source", "vertex AS target").distinct()
-    solved = _within_cells(graph, checkpoint(distinct).frame, trace=True).selectExpr(
-        "cell", "source AS entry", "target AS vertex", "cost AS leg_cost", "steps"
     )
+    homes = distinct.join(graph.members.selectExpr("vertex AS target", "component", "cell"), "target").join(
+        graph.members.selectExpr("vertex AS source", "component"), ["source", "component"], "left_semi"
+    )
+    targets = checkpoint(homes.withColumnRenamed("target", "vertex")).frame
+
+    settings = [F.count_distinct("vertex").alias("target_count"), F.lit(math.inf).alias("limit")]
+    if graph.marks is None:
+        described, steering = targets, [F.max("guess").alias("horizon")]
+    else:
+        goal = F.array(*(F.min(F.col("marks")[index]) for index in range(MARKS)))
+        at_least = F.expr("array_max(zip_with(marks, source_marks, (there, here) -> nanvl(there - here, 0D)))")
+        horizon = F.coalesce(F.max(F.when(at_least < math.inf, at_least)), F.lit(0.0)) * widening(options.slack)
+        described = targets.join(graph.marks, "vertex").join(graph.marks.toDF("source", "source_marks"), "source")
+        steering = [horizon.alias("horizon"), goal.alias("goal")]
+    searches = checkpoint(described.groupBy("search", "source", *box).agg(*settings, *steering))
+    seeds = searches.frame.selectExpr("search", "source AS vertex", "0D AS cost", "source AS origin", *carried)
+    return flood(graph, seeds, searches.lookup.drop("source"), targets.select("cell", "search", "vertex"), options)
+
+
+def _with_earlier_legs(graph: CellGraph, paths: DataFrame) -> DataFrame:
+    """Find the steps of every distinct leg through an earlier cell, and put each path's legs end to end."""
+    legs = paths.selectExpr("source", "target", "cost", "posexplode(legs) AS (leg_no, leg)").select("*", "leg.*")
+    targets = checkpoint(legs.selectExpr("cell", "entry AS search", "exit AS vertex").distinct()).frame
+    seeds = targets.selectExpr("cell", "search", "search AS vertex", "0D AS cost", "search AS origin")
+    solved = sweep(graph, seeds.withColumn("legs", F.array().cast(LEGS_TYPE)), targets).where("wanted")
     shifted = """transform(steps, step -> named_struct(
         'vertex', step.vertex, 'edge', step.edge, 'cost', step.cost,
         'agg_cost', exit_cost - leg_cost + step.agg_cost))"""
+    earlier = legs.join(
+        solved.selectExpr("cell", "entry", "vertex AS exit", "cost AS leg_cost", "steps"), ["cell", "entry", "exit"]
+    )
     # Two legs can meet twice only through edges that cost nothing, so cutting the loop out is free.
     before_repeat = "coalesce(int(nullif(array_position(kept.vertex, step.vertex), 0)) - 1, size(kept))"
     simple = f"""CASE WHEN size(array_distinct(steps.vertex)) = size(steps) THEN steps ELSE aggregate(
         steps, slice(steps, 1, 0), (kept, step) -> array_append(slice(kept, 1, {before_repeat}), step)) END"""
     return (
-        legs.join(solved, ["cell", "entry", "vertex"])
+        earlier.selectExpr("source", "target", "cost", "leg_no", f"{shifted} AS steps")
+        .union(paths.selectExpr("source", "target", "cost", "size(legs)", "steps"))
         .groupBy("source", "target", "cost")
-        .agg(F.expr(f"sort_array(collect_list(struct(pass_no, {shifted} AS steps))) AS legs"))
-        .selectExpr("source", "target", "cost", _arriving("flatten(legs.steps)"))
+        .agg(F.expr("flatten(sort_array(collect_list(struct(leg_no, steps))).steps) AS steps"))
         .withColumn("steps", F.expr(simple))
     )

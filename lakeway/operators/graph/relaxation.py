@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -12,8 +13,17 @@ import pyarrow.compute as pc
 CHUNK_ARCS = 1 << 23
 
 
+def widening(slack: float) -> float:
+    """How many times as far as its most promising label a search looks. With slack it can afford to be greedier."""
+    return max(1.05, 1.3 / (1 + slack) ** 2)
+
+
 def _columns(table: pa.Table) -> dict[str, np.ndarray]:
-    return {name: table[name].to_numpy() for name in table.column_names}
+    return {field.name: table[field.name].to_numpy() for field in table.schema if not pa.types.is_nested(field.type)}
+
+
+def _matrix(lists: pa.ChunkedArray, rows: np.ndarray) -> np.ndarray:
+    return pc.list_flatten(lists.take(rows)).to_numpy().reshape(len(rows), -1)
 
 
 def _ascending(table: pa.Table, *names: str) -> pa.Table:
@@ -27,9 +37,9 @@ class _Cell:
     """
 
     def __init__(self, table: pa.Table):
-        arcs = _columns(_ascending(table, "tail", "head", "cost", "edge"))
-        cheapest = np.append(True, (np.diff(arcs["tail"]) != 0) | (np.diff(arcs["head"]) != 0))
-        arcs = {name: values[cheapest] for name, values in arcs.items()}
+        table = _ascending(table, "tail", "head", "cost", "edge")
+        table = table.filter(np.append(True, (np.diff(table["tail"]) != 0) | (np.diff(table["head"]) != 0)))
+        arcs = _columns(table)
         self.vertices, ends = np.unique(np.concatenate([arcs["tail"], arcs["head"]]), return_inverse=True)
         self.size = len(self.vertices)
         self.tail, self.head = np.split(ends, 2)
@@ -38,29 +48,36 @@ class _Cell:
         self.first_arc = np.cumsum(self.degree) - self.degree
         self.stride = 2 * np.median(self.cost)
         self.x, self.y = arcs.get("x"), arcs.get("y")
-        self.shared, self.wanted = np.zeros((2, self.size), bool)
+        self.marks = _matrix(table["marks"], np.arange(len(table))) if "marks" in table.column_names else None
+        self.shared, self.wanted, self.inner = np.zeros((3, self.size), bool)
+        self.inner[self.head] = ~(arcs["shared"] | arcs["copied"])
         self.shared[self.head] = arcs["shared"]
         self.wanted[self.head] = arcs.get("wanted", False)
         # Only a vertex's own cells report it, since only they know whether its label must be passed on.
-        self.wanted[self.head[arcs["foreign"]]] = False
+        self.wanted[self.head[arcs["copied"] & ~arcs["shared"]]] = False
 
 
-class _Chunk:
+class Chunk:
     """The labels of some searches in a cell. Slot ``search * cell.size + vertex`` holds one label.
 
     A label is a ``cost``, the ``via_arc`` that it arrived by and the ``seed_row`` that it started from.
     """
 
     def __init__(self, cell: _Cell, work: pa.Table, slack: float):
-        self.cell, self.rows, self.stretch = cell, _columns(work), 1 + slack
+        self.cell, self.work, self.rows, self.stretch = cell, work, _columns(work), 1 + slack
         _, first_rows, search = np.unique(self.rows["search"], return_index=True, return_inverse=True)
         self.settings = {name: values[first_rows] for name, values in self.rows.items()}
+        self.goals = _matrix(work["goal"], first_rows) if "goal" in work.column_names else None
         slot = search * cell.size + np.searchsorted(cell.vertices, self.rows["vertex"])
 
         is_target = np.isnan(self.rows["cost"])
         self.targets = np.unique(slot[is_target])
         targets_here = np.bincount(self.targets // cell.size, minlength=len(first_rows))
         self.ends_here = targets_here >= np.maximum(1, self.settings.get("target_count", 1))
+        # Beside its targets a search runs to its end, which saves the passes of a slowly widening horizon.
+        self.horizon = np.where(targets_here > 0, np.inf, self.settings.get("horizon", np.inf))
+        self.best_exit = np.full(len(first_rows), np.inf)
+        self.postponed = np.empty(0, int)
 
         self.seeds, cheapest = np.unique(slot[~is_target], return_index=True)
         seed_rows = np.flatnonzero(~is_target)[cheapest]
@@ -68,6 +85,7 @@ class _Chunk:
         self.via_arc = np.full(len(self.cost), -1, np.int32)
         self.seed_row = np.empty(len(self.cost), np.int32)
         self.cost[self.seeds], self.seed_row[self.seeds] = self.rows["cost"][seed_rows], seed_rows
+        self.expanded = 0
 
     def _bounds(self) -> np.ndarray:
         """Per search, the cost from which labels are useless: its limit, or its dearest target if all are here."""
@@ -75,21 +93,45 @@ class _Chunk:
         np.maximum.at(dearest, self.targets // self.cell.size, self.cost[self.targets])
         return np.minimum(dearest, self.settings.get("limit", np.inf)) / self.stretch
 
+    def _still_to_go(self, slots: np.ndarray) -> np.ndarray:
+        """For labels that arrived by an arc, a lower bound on the cost from there to any target of their search."""
+        if self.goals is None:
+            return np.zeros(len(slots))
+        with np.errstate(invalid="ignore"):
+            gaps = self.goals[slots // self.cell.size] - self.cell.marks[self.via_arc[slots]]
+        return np.fmax.reduce(gaps, axis=1, initial=0.0)
+
     def relax(self) -> None:
-        """Settle all labels. Taking each search's cheapest first, as in delta-stepping, avoids rework."""
-        cell, pending = self.cell, self.seeds
-        while len(pending := pending[self.cost[pending] < self._bounds()[pending // cell.size]]):
-            search, cost = pending // cell.size, self.cost[pending]
-            cheapest = np.full(len(self.ends_here), np.inf)
-            np.minimum.at(cheapest, search, cost)
-            due = cost <= cheapest[search] + cell.stride
+        """Settle the labels. Taking each search's most promising first, as in delta-stepping, avoids rework.
+
+        Labels at inner vertices are ``postponed`` if they lie beyond both the horizon and the best way out of the cell.
+        """
+        cell, pending = self.cell, self._expand(self.seeds)
+        to_go, postponed = self._still_to_go(pending), [self.postponed]
+        while len(pending):
+            search, vertex = np.divmod(pending, cell.size)
+            cost = self.cost[pending]
+            estimate, leaving = cost + to_go, cell.shared[vertex]
+            np.minimum.at(self.best_exit, search[leaving], estimate[leaving])
+            horizon = np.maximum(self.horizon, widening(self.stretch - 1) * self.best_exit)
+            useful, too_far = estimate < self._bounds()[search], cell.inner[vertex] & (estimate > horizon[search])
+            postponed.append(pending[useful & too_far])
+
+            current = useful & ~too_far
+            promise = np.where(current, cost + self.stretch * to_go, np.inf)
+            best = np.full(len(self.ends_here), np.inf)
+            np.minimum.at(best, search, promise)
+            due = current & (promise <= best[search] + cell.stride)
             improved = self._expand(pending[due])
-            still_waiting = ~due & (self.cost[pending] == cost)
-            pending = np.concatenate([pending[still_waiting], improved])
+            waiting = current & ~due & (self.cost[pending] == cost)
+            pending = np.concatenate([pending[waiting], improved])
+            to_go = np.concatenate([to_go[waiting], self._still_to_go(improved)])
+        self.postponed = np.unique(np.concatenate(postponed))
 
     def _expand(self, slots: np.ndarray) -> np.ndarray:
         """Try every arc out of ``slots``, and return each slot that improved once."""
         cell = self.cell
+        self.expanded += len(slots)
         vertex = slots % cell.size
         degree = cell.degree[vertex]
         start = np.repeat(slots, degree)
@@ -110,33 +152,36 @@ class _Chunk:
         self.seed_row[end[best]] = self.seed_row[start[best]]
         return end[best]
 
-    def labels(self, trace: bool) -> pa.Table:
-        """The new labels of targets, and those of shared and wanted vertices that are within bounds."""
-        cell = self.cell
+    def labels(self) -> pa.Table:
+        """The new labels of targets, and the shared, wanted and postponed ones that are within bounds."""
+        cell, bounds = self.cell, self._bounds()
         notable = np.flatnonzero(cell.shared | cell.wanted)
-        search, column = np.nonzero(self.cost.reshape(-1, cell.size)[:, notable] < self._bounds()[:, None])
-        reached = self.targets[np.isfinite(self.cost[self.targets])]
-        others = np.setdiff1d(search * cell.size + notable[column], reached, assume_unique=True)
-        reached, others = reached[self.via_arc[reached] >= 0], others[self.via_arc[others] >= 0]
-        slots = np.concatenate([reached, others])
+        search, column = np.nonzero(self.via_arc.reshape(-1, cell.size)[:, notable] >= 0)
+        reached = self.targets[self.via_arc[self.targets] >= 0]
+        others = np.setdiff1d(np.append(search * cell.size + notable[column], self.postponed), reached)
+        within_bounds = self.cost[others] + self._still_to_go(others) < bounds[others // cell.size]
+        slots = np.concatenate([reached, others[within_bounds]])
         vertex, seed = slots % cell.size, self.seed_row[slots]
         labels = {
             "search": self.rows["search"][seed],
             "vertex": cell.vertices[vertex],
             "cost": self.cost[slots],
+            "estimate": self.cost[slots] + self._still_to_go(slots),
             "origin": self.rows["origin"][seed],
             "cell": self.rows["cell"][seed],
             "entry": self.rows["vertex"][seed],
-            "shared": cell.shared[vertex],
+            "open": cell.shared[vertex] | np.isin(slots, self.postponed),
             "wanted": cell.wanted[vertex] | (np.arange(len(slots)) < len(reached)),
         }
-        return pa.table({**labels, "steps": self._steps(slots)} if trace else labels)
+        if "legs" in self.work.column_names:
+            labels |= {"legs": self.work["legs"].take(seed), "steps": self._steps(reached, len(slots))}
+        return pa.table(labels)
 
-    def _steps(self, slots: np.ndarray) -> pa.ListArray:
-        """The path to each slot, found by walking all of them back to their seeds in step."""
+    def _steps(self, slots: np.ndarray, rows: int) -> pa.ListArray:
+        """The path to each slot, found by walking all of them back in step, and empty lists up to ``rows``."""
         cell = self.cell
         path, walked = np.arange(len(slots)), [np.empty((3, 0), int)]
-        offsets = np.zeros(len(slots) + 1, np.int32)
+        offsets = np.zeros(rows + 1, np.int32)
         while len(path):
             arc = self.via_arc[slots]
             slots = slots + cell.tail[arc] - cell.head[arc]
@@ -152,20 +197,34 @@ class _Chunk:
         )
         return pa.ListArray.from_arrays(np.cumsum(offsets, dtype=np.int32), steps)
 
-
-def relax_cell(work: pa.Table, arcs: pa.Table, slack: float, trace: bool) -> pa.Table:
-    """Carry the searches in ``work`` through the cell made of ``arcs``; see ``search.sweep``."""
+    def arcs_to_borders(self) -> pa.Table:
+        """The ``cell``, ``edge`` and ``tail`` of each arc on the path of any search to a shared vertex."""
+        cell = self.cell
+        seen = np.tile(cell.shared, len(self.ends_here)) & (self.via_arc >= 0)
+        slots = np.flatnonzero(seen)
+        while len(slots):
+            arc = self.via_arc[slots]
+            slots = np.unique(slots + cell.tail[arc] - cell.head[arc])
+            slots = slots[~seen[slots] & (self.via_arc[slots] >= 0)]
+            seen[slots] = True
+        used = np.unique(self.via_arc[seen])
+        number = np.full(len(used), self.rows["cell"][0])
+        return pa.table({"cell": number, "edge": cell.edge[used], "tail": cell.vertices[cell.tail[used]]})
+
+
+def relax_cell(work: pa.Table, arcs: pa.Table, slack: float) -> Iterator[Chunk]:
+    """Carry the searches in ``work`` through the cell made of ``arcs``, some at a time; see ``sweeps.sweep``."""
+    if not len(arcs):
+        return
+    cell = _Cell(arcs)
+    work = work.filter(pc.is_in(work["vertex"], pa.array(cell.vertices)))
     seeded = work["search"].filter(work["cost"].is_valid()).unique()
-    if not len(seeded):
-        return pa.table({})
     # Targets have a null cost, which sorts last, so every search starts with its cheapest seed.
     work = _ascending(work.filter(pc.is_in(work["search"], seeded)), "search", "cost", "origin", "vertex")
 
-    cell, results = _Cell(arcs), []
     _, first_rows = np.unique(work["search"].to_numpy(), return_index=True)
     searches_per_chunk = max(1, CHUNK_ARCS // len(cell.cost))
     for begin, end in pairwise([*first_rows[::searches_per_chunk], work.num_rows]):
-        chunk = _Chunk(cell, work[begin:end], slack)
+        chunk = Chunk(cell, work[begin:end], slack)
         chunk.relax()
-        results.append(chunk.labels(trace))
-    return pa.concat_tables(results)
+        yield chunk

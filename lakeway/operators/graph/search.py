@@ -1,177 +1,203 @@
 """Many least-cost searches at once, passing labels between the cells of a graph.
 
 A label says that a search can reach a vertex at some cost. In each pass, every cell carries the labels
-that newly arrived at its vertices as far as they go. Spark then keeps the cheapest label per search
-and shared vertex, and hands those that improved to the neighbouring cells, until none does.
+that newly arrived at its vertices as far as they go. Those that improve on what was known are logged, and
+the ones at shared vertices are handed to the neighbouring cells, until none is left that could matter.
+
+A search hands on only the labels within its *horizon*, which widens as it runs out of them. The others wait
+in the log, and most are never needed, because the targets are reached at a lower cost first.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import count
 
-import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeway.operators.graph.cells import CellGraph
-from lakeway.operators.graph.relaxation import relax_cell
-from lakeway.parallel import task_count
-from lakeway.workspace import checkpoint, write_scratch
+from lakeway.operators.graph.relaxation import widening
+from lakeway.operators.graph.sweeps import sweep
+from lakeway.workspace import Saved, Scratch, checkpoint, read_together, write_scratch
 
 MAX_PASSES = 5_000
-SEARCHES_PER_BATCH = 256
-# Batches are smaller where each search may report on every vertex of its cell.
-WIDE_SEARCHES_PER_BATCH = 64
-# The fewest and the most.
-BATCHES_PER_TASK = (1, 32)
+# The log of labels is compacted when it has this many parts.
+LOG_PARTS = 8
 
 # Paths of equal cost differ by rounding. A smaller relative gain than this does not earn another pass.
 _ROUNDING = 1e-13
-# The pass number that marks a target to be given up after the first pass.
-_FIRST_PASS_ONLY = -1
-
-_LABEL_COLUMNS = """
-    search bigint, vertex bigint, cost double, origin bigint, cell bigint, entry bigint,
-    shared boolean, wanted boolean"""
-_STEPS_COLUMN = "steps array<struct<vertex: bigint, edge: bigint, cost: double, agg_cost: double>>"
 
 
 class UnfinishedSearchError(RuntimeError):
     """Labels were still improving when the allowed number of passes ran out."""
 
 
-def sweep(
-    graph: CellGraph, seeds: DataFrame, targets: DataFrame | None = None, slack: float = 0.0, trace: bool = False
-) -> DataFrame:
-    """One pass: carry each seed through its cell. ``seeds`` is read twice, so it should be cheap.
+@dataclass(frozen=True)
+class SearchOptions:
+    """``slack`` allows costs of up to ``1 + slack`` times the least. ``effort`` counts the labels expanded."""
 
-    Seeds and targets have a ``cell``, a ``search`` and a ``vertex``. Seeds also have a ``cost`` and an
-    ``origin`` to pass on, and may give their search these settings:
+    slack: float = 0.0
+    max_passes: int = MAX_PASSES
+    effort: Accumulator | None = None
 
-    * ``limit``: the cost from which labels are of no use.
-    * ``target_count``: its targets in all cells. Without it, they are taken to lie in this one.
-    * ``xmin``, ``xmax``, ``ymin``, ``ymax``: a box to stay in, on a graph annotated with ``x`` and ``y``.
+    def __post_init__(self) -> None:
+        if self.slack < 0:
+            raise ValueError("The slack must not be negative.")
 
-    Returns labels for ``shared`` vertices and ``wanted`` ones, which are the targets and those so
-    annotated. Each names the seed vertex it came from as ``entry`` and, with ``trace``, the ``steps``.
-    A busy cell is copied for each batch of its searches, so no group outgrows a task.
-    """
-    batch_size = WIDE_SEARCHES_PER_BATCH if "wanted" in graph.arcs.columns else SEARCHES_PER_BATCH
-    per_cell = F.expr(f"1 + int(approx_count_distinct(search, 0.1) DIV {batch_size}) AS batches")
-    batches = checkpoint(seeds.groupBy("cell").agg(per_cell), total=F.sum("batches"))
-    work = seeds
-    if targets is not None:
-        goals = targets.selectExpr("cell", "search", "vertex", "vertex AS origin")
-        work = seeds.unionByName(goals, allowMissingColumns=True)
-    work = work.join(batches.lookup, "cell").withColumn("batch", F.expr("pmod(hash(search), batches)"))
-    arcs = graph.arcs.join(batches.lookup, "cell").withColumn("batch", F.expr("explode(sequence(0, batches - 1))"))
 
-    # The groups are small in bytes but not in work, so they are dealt out in turn, not coalesced by size.
-    tasks = task_count(seeds.sparkSession, batches.metrics["total"] or 0, *BATCHES_PER_TASK)
+class _State:
+    """The searches that still run, and a log of labels to which each pass appends only what it improved."""
+
+    def __init__(self, searches: DataFrame):
+        self.searches = searches
+        self._log: list[Scratch] = []
+        self._stored_searches: list[Scratch] = []
+
+    @property
+    def labels(self) -> DataFrame:
+        """All logged labels, of which later ones may have outdone earlier ones."""
+        return read_together(self._log)
+
+    @property
+    def has_open_labels(self) -> bool:
+        """Whether any label could be handed on to another pass."""
+        return any(part.metrics["open"] for part in self._log)
+
+    def log(self, found: DataFrame, pass_no: int) -> None:
+        """Append the labels that are cheaper than all before them."""
+        contest = found.withColumn("pass_no", F.lit(pass_no))
+        if self._log:
+            rivals = self.labels.drop("legs", "steps").join(self.searches, "search", "left_semi")
+            contest = contest.unionByName(rivals, allowMissingColumns=True)
+        self._log.append(_write_labels(_cheapest(contest).where(F.col("pass_no") == pass_no)))
+
+    def continue_with(self, searches: DataFrame) -> bool:
+        """End all other searches, and say whether any is left. A long log is cut down to what is still needed."""
+        running = write_scratch(searches)
+        _release(self._stored_searches)
+        self.searches, self._stored_searches = running.lookup, [running]
+        if running.rows and len(self._log) >= LOG_PARTS:
+            unfinished = self.labels.where("NOT wanted").join(self.searches, "search", "left_semi")
+            compacted = _write_labels(_cheapest(unfinished.unionByName(self.labels.where("wanted"))))
+            _release(self._log)
+            self._log = [compacted]
+        return running.rows > 0
 
-    def grouped(rows: DataFrame):
-        # Fresh aliases tell the two sides apart when both derive from the same table.
-        columns = [f"`{name}` AS `{name}`" for name in rows.columns if name != "batches"]
-        dealt = rows.selectExpr(*columns, f"(pmod(hash(cell), {tasks}) + batch) % {tasks} AS task")
-        return dealt.repartitionById(tasks, "task").groupBy("task", "cell", "batch")
+    def close(self) -> Saved:
+        """The final labels of the wanted vertices, with how many have ``crossed`` a border. All else is released."""
+        results = checkpoint(_cheapest(self.labels.where("wanted")), crossed=F.expr("count_if(pass_no > 1)"))
+        _release(self._log + self._stored_searches)
+        return results
 
-    def relax(work_rows: pa.Table, arc_rows: pa.Table) -> pa.Table:
-        return relax_cell(work_rows, arc_rows, slack, trace)
 
-    columns = f"{_LABEL_COLUMNS}, {_STEPS_COLUMN}" if trace else _LABEL_COLUMNS
-    return grouped(work).cogroup(grouped(arcs)).applyInArrow(relax, columns)
+def _write_labels(labels: DataFrame) -> Scratch:
+    return write_scratch(labels, open=F.count_if("open"))
+
+
+def _release(tables: list[Scratch]) -> None:
+    for table in tables:
+        table.release()
+
+
+def _cheapest(labels: DataFrame) -> DataFrame:
+    """One label per search and vertex. On a tie the earlier pass wins, which ends zero-cost cycles."""
+    rank = f"cost * (1 + pass_no * {_ROUNDING}D) AS rank"
+    rest = ", ".join(name for name in labels.columns if name not in ("search", "vertex", "pass_no"))
+    best = F.expr(f"min(struct({rank}, pass_no, {rest})) AS best")
+    return labels.groupBy("search", "vertex").agg(best).select("search", "vertex", "best.*").drop("rank")
 
 
 def flood(
     graph: CellGraph,
     seeds: DataFrame,
-    settings: DataFrame,
+    searches: DataFrame,
     targets: DataFrame | None = None,
-    *,
-    slack: float = 0.0,
-    max_passes: int = MAX_PASSES,
-) -> list[DataFrame]:
-    """Sweep until no label improves, and return for each pass the labels that it improved.
+    options: SearchOptions = SearchOptions(),
+) -> Saved:
+    """Sweep until no label can matter, and return the final labels of the wanted vertices.
 
-    ``seeds`` has ``search``, ``vertex``, ``cost`` and ``origin``. ``settings`` has each ``search``'s ``limit`` and
-    possibly its box. With ``targets``, a search also ends when none of its new labels is cheaper than its
-    dearest target; a target that is not ``enterable`` is given up after the first pass.
+    ``seeds`` has ``search``, ``vertex``, ``cost`` and ``origin``, and empty ``legs`` if paths are to be traced.
+    ``searches`` has one row per ``search`` with its ``limit``, its first ``horizon`` and any other settings of a
+    ``sweep``. With ``targets``, a search's limit falls to the cost of its dearest one.
     """
-    known = _starting_labels(seeds, targets)
-    promising = F.col("cost") < F.col("limit") / (1 + slack)
-    # Labels that merely report on a vertex stay in their pass's table; later passes have no use for them.
-    worth_keeping = "shared" if targets is None else f"pass_no <> {_FIRST_PASS_ONLY}"
-    passes = []
-    for pass_no in count(1):
-        fresh = F.col("shared") & (F.col("pass_no") == pass_no - 1)
-        searches = checkpoint(_progress(known, fresh, settings, targets is not None).where(promising).drop("cost"))
-        if not searches.rows:
-            return passes
-        if pass_no > max_passes:
-            raise UnfinishedSearchError(f"{searches.rows} searches had not settled after {max_passes} passes.")
-
-        known = known.join(searches.lookup, "search")
-        arrivals = (
-            known.where(fresh & promising)
-            .selectExpr(*searches.frame.columns, "vertex", "cost", "origin", "cell AS came_from")
-            .join(graph.borders if passes else graph.members, "vertex")
-            .where("NOT (cell <=> came_from)")
-            .drop("came_from")
-        )
-        goals = None if targets is None else targets.join(searches.lookup, "search", "left_semi")
-        found = sweep(graph, arrivals, goals, slack).withColumn("pass_no", F.lit(pass_no))
-        known = write_scratch(_cheapest(found.union(known.where(worth_keeping).select(*found.columns)))).frame
-        passes.append(known.where(F.col("pass_no") == pass_no))
-
-
-def _starting_labels(seeds: DataFrame, targets: DataFrame | None) -> DataFrame:
-    """A label for each seed, and one of infinite cost for each target."""
-    unswept = ("bigint(NULL) AS cell", "bigint(NULL) AS entry")
-    labels = seeds.selectExpr(
-        "search", "vertex", "cost", "origin", *unswept, "true AS shared", "false AS wanted", "0 AS pass_no"
+    state = _State(searches)
+    arrivals = seeds.join(graph.members.select("vertex", "cell"), "vertex").join(searches, "search")
+    for pass_no in range(1, options.max_passes + 1):
+        goals = targets if targets is None or pass_no == 1 else targets.join(state.searches, "search", "left_semi")
+        state.log(sweep(graph, arrivals, goals, options.slack, options.effort), pass_no)
+        if not state.has_open_labels:
+            return state.close()
+        if targets is not None and pass_no == 1:
+            targets = checkpoint(_enterable(graph, targets)).frame
+
+        # Labels of earlier passes have been handed on up to the horizon that was last ``served``.
+        waits = F.expr(f"open AND (pass_no = {pass_no} OR estimate > served)")
+        matters = F.col("estimate") < F.col("limit") / (1 + options.slack)
+        # Once all targets are reached, the limit holds the search in, and widening step by step would only add passes.
+        widened = F.greatest("horizon", F.col("estimate") * widening(options.slack), F.nullif("limit", F.lit(math.inf)))
+        progress = _progress(state.searches.withColumn("served", F.col("horizon")), state.labels, waits, targets)
+        if not state.continue_with(progress.where(matters).withColumn("horizon", widened).drop("estimate")):
+            return state.close()
+        due = state.labels.join(state.searches, "search").where(waits & matters & F.expr("estimate <= horizon"))
+        arrivals = checkpoint(_handed_on(graph, due, targets)).frame
+    raise UnfinishedSearchError(f"Some searches had not settled after {options.max_passes} passes.")
+
+
+def _progress(searches: DataFrame, labels: DataFrame, waits: Column, targets: DataFrame | None) -> DataFrame:
+    """Each search with the least ``estimate`` of its labels that wait to be handed on.
+
+    With ``targets``, also their ``target_count``, and the cost of the dearest as the ``limit``, null without any.
+    """
+    facts = labels.join(searches.select("search", "served"), "search").select(
+        "search", F.when(waits, F.col("estimate")).alias("estimate"), F.expr("if(wanted, vertex, NULL) AS vertex"), "cost"
     )
+    nearest = F.min("estimate").alias("estimate")
     if targets is None:
-        return labels
-    unreached = targets.selectExpr(
-        "search", "vertex", "double('inf') AS cost", "vertex AS origin", *unswept,
-        "false AS shared", "true AS wanted", f"if(enterable, 0, {_FIRST_PASS_ONLY}) AS pass_no",
-    )
-    return labels.unionByName(unreached.distinct())
-
-
-def _progress(known: DataFrame, fresh: Column, settings: DataFrame, stop_at_targets: bool) -> DataFrame:
-    """Per search: its settings with the current ``limit``, its ``target_count`` and its least fresh ``cost``."""
-    progress = (
-        known.groupBy("search")
-        .agg(
-            F.expr("max(cost) FILTER (WHERE wanted) AS dearest_target"),
-            F.count_if("wanted").alias("target_count"),
-            F.min(F.when(fresh, F.col("cost"))).alias("cost"),
-        )
-        .join(settings, "search")
+        return facts.groupBy("search").agg(nearest).join(searches, "search")
+    unreached = targets.selectExpr("search", "vertex", "double('inf') AS cost", "true AS is_target")
+    return (
+        facts.unionByName(unreached, allowMissingColumns=True)
+        .groupBy("search", "vertex")
+        .agg(nearest, F.min("cost").alias("cost"), F.bool_or("is_target").alias("is_target"))
+        .groupBy("search")
+        .agg(nearest, F.expr("max(cost) FILTER (WHERE is_target) AS `limit`"), F.count("is_target").alias("target_count"))
+        .join(searches.drop("limit", "target_count"), "search")
     )
-    if stop_at_targets:
-        progress = progress.where("target_count > 0").withColumn("limit", F.least("limit", "dearest_target"))
-    return progress.drop("dearest_target")
 
 
-def _cheapest(labels: DataFrame) -> DataFrame:
-    """One label per search and vertex. On a tie the earlier pass wins, which ends zero-cost cycles."""
-    rank = f"cost * (1 + pass_no * {_ROUNDING}D) AS rank"
-    return (
-        labels.groupBy("search", "vertex")
-        .agg(F.expr(f"min(struct({rank}, pass_no, cost, origin, cell, entry, shared, wanted)) AS best"))
-        .select("search", "vertex", "best.*")
-        .drop("rank")
-    )
+def _enterable(graph: CellGraph, targets: DataFrame) -> DataFrame:
+    """The targets that can be reached from the border of one of their cells.
+
+    Any other, such as the start of a one-way street, is found in the first pass or never. Giving it up keeps
+    its search from flooding the whole component in vain.
+    """
+    borders = graph.members.where("shared").join(targets, "cell", "left_semi")
+    seeds = borders.selectExpr("cell", "0L AS search", "vertex", "0D AS cost", "0L AS origin")
+    reached = sweep(graph, seeds, targets.selectExpr("cell", "0L AS search", "vertex").distinct())
+    return targets.join(reached.select("vertex").union(borders.select("vertex")), "vertex", "left_semi")
 
 
-def settled(passes: list[DataFrame]) -> DataFrame:
-    """The final labels of the wanted vertices, from the passes of a ``flood``."""
-    return _cheapest(reduce(DataFrame.unionByName, passes).where("wanted"))
+def _handed_on(graph: CellGraph, labels: DataFrame, targets: DataFrame | None) -> DataFrame:
+    """Labels as seeds: of the other cells at a shared vertex, and of the same cell at any other vertex.
+
+    A search that enters a cell without any of its targets only crosses it, and takes the overlay if there is one.
+    """
+    if "legs" in labels.columns:
+        leg = "struct(cell AS cell, entry AS entry, vertex AS exit, cost AS exit_cost)"
+        labels = labels.withColumn("legs", F.expr(f"array_append(legs, {leg})"))
+    seeds = (
+        labels.withColumnRenamed("cell", "came_from")
+        .join(graph.members.where("shared").select("vertex", "cell"), "vertex", "left")
+        .where("cell IS NULL OR came_from NOT IN (cell, ~cell)")
+    )
+    if graph.overlay is not None and targets is not None:
+        stops = targets.selectExpr("search", "cell", "true AS stops").distinct()
+        seeds = seeds.join(stops, ["search", "cell"], "left").withColumn("cell", F.expr("if(stops, cell, ~cell)"))
+    spent = ("came_from", "stops", "pass_no", "estimate", "entry", "open", "wanted", "steps", "served")
+    return seeds.withColumn("cell", F.coalesce("cell", "came_from")).drop(*spent)
 
 
 def least_costs(
@@ -189,20 +215,17 @@ def least_costs(
     """
     seeds = starts = checkpoint(seeds.select("search", "vertex", "cost", "origin")).frame
     if wanted is None:
-        graph = replace(graph, arcs=graph.arcs.withColumn("wanted", F.lit(True)))
+        graph = replace(graph, arcs=graph.arcs.withColumn("wanted", F.lit(True)), overlay=None)
     else:
         flags = checkpoint(wanted.select("vertex").distinct().withColumn("wanted", F.lit(True))).lookup
-        graph, starts = graph.annotated(flags).saved(), seeds.join(flags, "vertex", "left_semi")
+        graph, starts = graph.annotated(flags), seeds.join(flags, "vertex", "left_semi")
 
     limit = F.lit(math.nextafter(max_cost, math.inf))
-    if graph.has_cuts:
-        settings = seeds.select("search", limit.alias("limit")).distinct()
-        passes = flood(graph, seeds, settings, max_passes=max_passes)
-    else:
-        passes = [sweep(graph, seeds.join(graph.members, "vertex").withColumn("limit", limit))]
-    found = [labels.where("wanted").select(*seeds.columns) for labels in passes]
+    searches = seeds.select("search", limit.alias("limit"), limit.alias("horizon")).distinct()
+    found = flood(graph, seeds, searches, options=SearchOptions(max_passes=max_passes)).frame
     return (
-        reduce(DataFrame.unionByName, found, starts.where(F.col("cost") < limit))
+        found.select(*seeds.columns)
+        .unionByName(starts.where(F.col("cost") < limit))
         .groupBy("search", "vertex")
         .agg(F.expr("min(struct(cost, origin)) AS best"))
         .select("search", "vertex", "best.*")

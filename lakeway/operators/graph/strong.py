@@ -1,15 +1,17 @@
 """Strongly connected components: groups of vertices that can all reach each other.
 
-Vertices joined by two-way edges are merged first, which leaves little of a road network. What is left
-is solved directly wherever it fits one cell. A larger part is split by the least random priority that
-reaches each vertex and the least that it reaches (Orzan, 2004): the two are equal exactly in that
-priority's own component, and no component spans two different pairs of them.
+Vertices joined by two-way edges are merged first, which leaves little of a road network. Then two steps
+alternate until nothing is left. Each cell settles the vertices that no cycle through its border can
+contain. The others are split by the least random priority that reaches each vertex and the least that it
+reaches (Orzan, 2004): the two are equal exactly in that priority's own component, and no component spans
+two different pairs of them.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import reduce
+from functools import partial, reduce
+from itertools import permutations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +21,10 @@ from lakeway.operators.graph.cells import CELL_EDGES, CellGraph, divide
 from lakeway.operators.graph.components import connected_components
 from lakeway.operators.graph.search import least_costs
 from lakeway.operators.numbering import number_rows
-from lakeway.workspace import checkpoint, write_scratch
+from lakeway.parallel import concurrently
+from lakeway.workspace import Saved, checkpoint, write_scratch
+
+_OUTSIDE = "outside"
 
 
 def strong_components(edges: DataFrame, cell_edges: int = CELL_EDGES) -> DataFrame:
@@ -39,7 +44,7 @@ def strong_components(edges: DataFrame, cell_edges: int = CELL_EDGES) -> DataFra
         .selectExpr("coalesce(tail_block, tail) AS source", "coalesce(head_block, head) AS target")
         .distinct()
     )
-    merged = checkpoint(_cycles(checkpoint(between_blocks).frame, cell_edges))
+    merged = checkpoint(_cycles(checkpoint(between_blocks), cell_edges))
     return (
         blocks.frame.join(merged.lookup.toDF("component", "merged"), "component", "left")
         .where("vertex <> component")
@@ -48,45 +53,52 @@ def strong_components(edges: DataFrame, cell_edges: int = CELL_EDGES) -> DataFra
     )
 
 
-def _cycles(arcs: DataFrame, cell_edges: int) -> DataFrame:
+def _cycles(arcs: Saved, cell_edges: int) -> DataFrame:
     """The strong components of a table of arcs from ``source`` to ``target``."""
     found = []
     while True:
-        graph = _free_graph(arcs, cell_edges)
-        whole = graph.arcs.join(graph.vertices.where("whole").selectExpr("vertex AS tail"), "tail", "left_semi")
-        cells = whole.select("cell", "tail", "head").groupBy("cell")
-        found.append(cells.applyInArrow(_solve_cell, "vertex bigint, component bigint"))
-        if not graph.has_cuts:
+        free = arcs.frame.selectExpr("*", "xxhash64(source, target) AS edge", "0D AS cost", "-1D AS reverse_cost")
+        graph = divide(free, cell_edges)
+        cells = graph.arcs.where("NOT copied").groupBy("cell")
+        local = checkpoint(
+            cells.applyInArrow(_settle_cell, "vertex bigint, component bigint"), unsettled=F.count_if(F.isnull("component"))
+        )
+        found.append(local.frame.dropna())
+        if not local.metrics["unsettled"]:
             return reduce(DataFrame.unionByName, found)
 
-        vertices = graph.vertices.where("NOT whole").select("vertex")
-        arcs = arcs.join(vertices.toDF("source"), "source")
-        mirrored = _free_graph(arcs.selectExpr("target AS source", "source AS target"), cell_edges)
-        ranked = number_rows(vertices, [F.xxhash64("vertex", F.lit(len(found))), "vertex"], "priority").frame
-        seeds = ranked.selectExpr("0L AS search", "vertex", "double(priority) AS cost", "vertex AS origin")
-        downstream, upstream = (
-            least_costs(side, seeds).select("vertex", F.struct("cost", "origin").alias(name))
-            for side, name in ((graph, "reached_by"), (mirrored, "reaches"))
-        )
-        colours = checkpoint(downstream.join(upstream, "vertex")).frame
-        found.append(colours.where("reached_by = reaches").selectExpr("vertex", "reaches.origin AS component"))
-        rest = colours.where("reached_by <> reaches").select("vertex", "reached_by.cost", "reaches.cost")
+        colours = _colours(graph, local.frame.where("component IS NULL").select("vertex").distinct(), len(found))
+        found.append(colours.where("reached_by = reaches").selectExpr("vertex", "reaches AS component"))
+        rest = colours.where("reached_by <> reaches")
         arcs = write_scratch(
-            arcs.join(rest.toDF("source", "inward", "outward"), "source")
-            .join(rest.toDF("target", "inward", "outward"), ["target", "inward", "outward"])
+            arcs.frame.join(rest.withColumnRenamed("vertex", "source"), "source")
+            .join(rest.withColumnRenamed("vertex", "target"), ["target", "reached_by", "reaches"])
             .select("source", "target")
-        ).frame
+        )
 
 
-def _free_graph(arcs: DataFrame, cell_edges: int) -> CellGraph:
-    edges = arcs.selectExpr("*", "xxhash64(source, target) AS edge", "0D AS cost", "-1D AS reverse_cost")
-    return divide(edges, cell_edges)
+def _colours(graph: CellGraph, vertices: DataFrame, seed: int) -> DataFrame:
+    """For each of ``vertices``, the first of them in a random order that it is ``reached_by`` and that it ``reaches``."""
+    ranked = number_rows(vertices, [F.xxhash64("vertex", F.lit(seed)), "vertex"], "priority").frame
+    seeds = ranked.selectExpr("0L AS search", "vertex", "double(priority) AS cost", "vertex AS origin")
+    downstream, upstream = concurrently(
+        vertices.sparkSession, [partial(least_costs, side, seeds, ranked) for side in (graph, graph.mirrored())]
+    )
+    reached_by = downstream.selectExpr("vertex", "origin AS reached_by")
+    return checkpoint(reached_by.join(upstream.selectExpr("vertex", "origin AS reaches"), "vertex")).frame
+
 
+def _settle_cell(arcs: pa.Table) -> pa.Table:
+    """The ``component`` of each ``vertex`` of one cell, or null if it may reach beyond the cell.
 
-def _solve_cell(arcs: pa.Table) -> pa.Table:
-    """Kosaraju's two depth-first passes over the arcs of one cell."""
+    The rest of the graph stands in as one vertex that is linked both ways with all shared ones. Components
+    then follow from Kosaraju's two depth-first passes.
+    """
     successors, predecessors = defaultdict(list), defaultdict(list)
-    for tail, head in sorted(zip(arcs["tail"].to_pylist(), arcs["head"].to_pylist())):
+    rows = sorted(zip(*(arcs[name].to_pylist() for name in ("tail", "head", "tail_shared", "shared"))))
+    borders = {row[end] for row in rows for end in (0, 1) if row[end + 2]}
+    links = [row[:2] for row in rows] + [pair for vertex in borders for pair in permutations((vertex, _OUTSIDE))]
+    for tail, head in links:
         successors[tail].append(head)
         predecessors[head].append(tail)
 
@@ -107,4 +119,6 @@ def _solve_cell(arcs: pa.Table) -> pa.Table:
             if (vertex := waiting.pop()) not in component:
                 component[vertex] = root
                 waiting += predecessors[vertex]
-    return pa.table({"vertex": list(component), "component": list(component.values())})
+    unsettled = component.pop(_OUTSIDE, None)
+    roots = [None if root == unsettled else root for root in component.values()]
+    return pa.table({"vertex": list(component), "component": pa.array(roots, pa.int64())})

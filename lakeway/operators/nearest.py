@@ -1,98 +1,121 @@
 """An exact nearest-neighbour join of points to sites, by planar distance and without a search radius.
 
-The sites are packed into a tree of bounding boxes, one table per level (a packed Hilbert R-tree,
-Kamel and Faloutsos, 1993). Points descend it by equi-joins and keep only the boxes that could hold
-something nearer than the best site seen. Every node has a bounded number of children, so a dense city
-and an empty ocean cost a point about the same.
+The sites are packed into a tree of bounding boxes (a packed Hilbert R-tree, Kamel and Faloutsos, 1993),
+with one row per node that lists its children. Points descend it by one equi-join per level, and enter only
+the children that could hold something nearer than a site they have seen. Every node has a bounded number of
+children, so a dense city and an empty ocean cost a point about the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeway.parallel import task_count
-from lakeway.workspace import checkpoint
+from lakeway.workspace import Saved, checkpoint
 
 # A node has up to 2^5 children.
 FANOUT_BITS = 5
 # The fewest and the most.
 POINTS_PER_TASK = (500, 200_000)
 
-_SQUARED_DISTANCE = "pow(x - _x, 2) + pow(y - _y, 2)"
-_SQUARED_GAP = "pow(greatest(xmin - _x, _x - xmax, 0D), 2) + pow(greatest(ymin - _y, _y - ymax, 0D), 2)"
+_SQUARED_DISTANCE = "pow(child.x - _x, 2) + pow(child.y - _y, 2)"
+_SQUARED_GAP = """pow(greatest(child.xmin - _x, _x - child.xmax, 0D), 2)
+    + pow(greatest(child.ymin - _y, _y - child.ymax, 0D), 2)"""
 
 
+@dataclass(frozen=True)
 class SiteIndex:
     """Sites prepared for any number of nearest-site joins.
 
-    ``sites`` needs a point ``geometry``, a unique ``label`` by which ties are broken, and a unique
-    bigint ``number``. Any numbering gives right answers; one from ``number_along_curve`` gives them fast.
+    ``leaves`` lists the sites of each ``node``. ``branches`` lists the children of each ``node`` at each
+    ``height`` from 1 to ``depth``, where the root is. ``number`` and ``label`` name the columns of a result.
     """
 
-    def __init__(self, sites: DataFrame, number: str, label: str, fanout_bits: int = FANOUT_BITS):
-        self._number, self._label = number, label
-        self._parent = f"shiftright(node, {fanout_bits})"
+    leaves: Saved
+    branches: Saved
+    depth: int
+    number: str
+    label: str
+
+    @classmethod
+    def build(cls, sites: DataFrame, number: str, label: str, fanout_bits: int = FANOUT_BITS) -> SiteIndex:
+        """Index ``sites``, which need a point ``geometry``, a unique ``label`` that breaks ties and a unique ``number``.
+
+        Any bigint numbering gives right answers; one from ``number_along_curve`` gives them fast.
+        """
         # Of the sites on one spot only the first can ever win, and no box could tell them apart.
         distinct = (
             sites.groupBy("geometry.x", "geometry.y")
-            .agg(F.expr(f"min(struct(`{label}` AS label, `{number}` AS node)) AS first"))
+            .agg(F.expr(f"min(struct(`{label}` AS label, bigint(`{number}`) AS number)) AS first"))
             .select("x", "y", "first.*")
         )
-        self._levels = [checkpoint(distinct)]
-        boxes = self._levels[0].frame.selectExpr("*", "x AS xmin", "x AS xmax", "y AS ymin", "y AS ymax")
-        while self._levels[0].rows > 2**fanout_bits:
-            self._levels.insert(0, checkpoint(self._parents(boxes, 2**fanout_bits)))
-            boxes = self._levels[0].frame
-
-    def _parents(self, boxes: DataFrame, fanout: int) -> DataFrame:
-        """The next level up. A node's ``x`` and ``y`` are those of one real site near its middle."""
-        middle_first = f"(node ^ {fanout // 2}) & {fanout - 1}"
-        return (
-            boxes.groupBy(F.expr(f"{self._parent} AS parent"))
-            .agg(
-                *(F.expr(f"min_by({axis}, {middle_first}) AS {axis}") for axis in "xy"),
-                *(F.expr(f"{pick}({axis}{pick}) AS {axis}{pick}") for axis in "xy" for pick in ("min", "max")),
-            )
-            .withColumnRenamed("parent", "node")
+        by_leaf = distinct.groupBy(F.shiftrightunsigned("number", fanout_bits).alias("node"))
+        leaves = checkpoint(
+            by_leaf.agg(F.expr("sort_array(collect_list(struct(number, label, x, y))) AS children")),
+            differing_bits=F.expr("min(node) ^ max(node)"),
         )
+        depth = max(1, -(-(leaves.metrics["differing_bits"] or 0).bit_length() // fanout_bits))
+        return cls(leaves, checkpoint(_branches(leaves.frame, depth, fanout_bits)), depth, number, label)
 
     def nearest(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Per row of ``points``: its ``keys``, the nearest site's number, label and ``point``, and ``distance``.
 
-        ``keys`` must identify a row. The other columns are null without a ``geometry`` or without sites.
+        The other columns are null without a ``geometry`` or without sites. Equal points are looked up once.
         """
         saved = checkpoint(points.selectExpr(*keys, "geometry.x AS _x", "geometry.y AS _y"))
-        # The top level has no more rows than a node has children, so it can travel as one value.
-        top = self._levels[0].frame.selectExpr("collect_list(struct(*))").scalar()
-        walkers = (
-            saved.frame.repartition(task_count(points.sparkSession, saved.rows, *POINTS_PER_TASK), *keys)
-            .withColumn("_top", F.when(F.col("_x").isNotNull(), top))
-            .selectExpr(*keys, "_x", "_y", "double('inf') AS _reach", "inline_outer(_top)")
+        located, nowhere = saved.frame.where("_x IS NOT NULL"), saved.frame.where("_x IS NULL")
+        tasks = task_count(points.sparkSession, saved.rows, *POINTS_PER_TASK)
+        best = self._descend(located.select("_x", "_y").distinct().repartition(tasks, "_x", "_y"))
+        # Saved first, so that the join is a broadcast or a plain shuffle in which a popular point can be split.
+        found = located.join(checkpoint(best).lookup, ["_x", "_y"], "left")
+        return found.unionByName(nowhere, allowMissingColumns=True).selectExpr(
+            *keys,
+            f"best.number AS `{self.number}`",
+            f"best.label AS `{self.label}`",
+            "if(best IS NULL, NULL, struct(best.x, best.y)) AS point",
+            "sqrt(best.gap) AS distance",
         )
-        in_reach = "node IS NULL OR _gap <= _reach"
-        reach = F.expr(f"min(least(_reach, {_SQUARED_DISTANCE}))").over(Window.partitionBy(*keys))
-        for level in self._levels[1:]:
+
+    def _descend(self, points: DataFrame) -> DataFrame:
+        """The ``best`` site for each of the distinct ``points``."""
+        # The root has no more children than any other node, so it can travel as one value.
+        root = self.branches.frame.where(F.col("height") == self.depth).select("children").scalar()
+        walkers = points.withColumns({"_reach": F.lit(float("inf")), "children": root})
+        for height in reversed(range(self.depth)):
+            nodes = self.branches.lookup.where(F.col("height") == height) if height else self.leaves.lookup
+            # Catalyst does not inline a generator, so the reach is computed once and not for each child.
+            reach = f"explode(array(least(_reach, array_min(transform(children, child -> {_SQUARED_DISTANCE})))))"
+            entered = f"explode(filter(children, child -> {_SQUARED_GAP} <= _reach).node)"
             walkers = (
-                walkers.withColumn("_gap", F.expr(_SQUARED_GAP))
-                .where(in_reach)
-                .withColumn("_reach", reach)
-                .where(in_reach)
-                .selectExpr(*keys, "_x", "_y", "_reach", "node AS _parent")
-                .join(level.lookup, F.expr(f"_parent = {self._parent}"), "left")
-            )
-        return (
-            walkers.withColumn("_gap", F.expr(_SQUARED_DISTANCE))
-            .where(in_reach)
-            .groupBy(*keys)
-            .agg(F.expr("min(struct(_gap, label, node, if(node IS NULL, NULL, struct(x, y)) AS point)) AS best"))
-            .selectExpr(
-                *keys,
-                f"best.node AS `{self._number}`",
-                f"best.label AS `{self._label}`",
-                "best.point",
-                "sqrt(best._gap) AS distance",
+                walkers.selectExpr("_x", "_y", "children", f"{reach} AS _reach")
+                .selectExpr("_x", "_y", "_reach", f"{entered} AS node")
+                .join(nodes, "node")
             )
+        ranked = f"struct({_SQUARED_DISTANCE} AS gap, child.label, child.number, child.x, child.y)"
+        return walkers.groupBy("_x", "_y").agg(F.expr(f"min(array_min(transform(children, child -> {ranked}))) AS best"))
+
+
+def _branches(leaves: DataFrame, depth: int, fanout_bits: int) -> DataFrame:
+    """All nodes above the leaves, in one job. A child has its box, and in ``x`` and ``y`` a site near its middle."""
+    sides = [(axis, pick) for axis in "xy" for pick in ("min", "max")]
+    boxes = leaves.selectExpr(
+        "node AS leaf",
+        "children[size(children) DIV 2] AS site",
+        *(f"array_{pick}(children.{axis}) AS {axis}{pick}" for axis, pick in sides),
+        f"explode(sequence(0, {(depth - 1) * fanout_bits}, {fanout_bits})) AS shift",
+    )
+    middle = "min_by(site, leaf ^ shiftright(shiftleft(1L, shift), 1))"
+    return (
+        boxes.groupBy("shift", F.expr("shiftrightunsigned(leaf, shift) AS node"))
+        .agg(
+            *(F.expr(f"{middle}.{axis} AS {axis}") for axis in "xy"),
+            *(F.expr(f"{pick}({axis}{pick}) AS {axis}{pick}") for axis, pick in sides),
         )
+        .select(F.expr(f"int(shift / {fanout_bits}) + 1 AS height"), F.struct("*").dropFields("shift").alias("child"))
+        .groupBy("height", F.shiftrightunsigned("child.node", fanout_bits).alias("node"))
+        .agg(F.collect_list("child").alias("children"))
+    )

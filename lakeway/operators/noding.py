@@ -95,12 +95,21 @@ def _plan_tiles(legs: DataFrame, legs_per_tile: int) -> Saved:
 
 
 def _divide_tiles(legs: DataFrame) -> DataFrame:
+    """Cut each leg's box into columns, and each column down to the heights at which the leg runs through it.
+
+    So a long diagonal is copied only to the tiles that it crosses. One unit of margin covers the rounding.
+    """
+    heights = ", ".join(f"a.y + try_divide(double(b.y - a.y) * ({x} - a.x), b.x - a.x)" for x in ("xmin", "xmax"))
     return (
         legs.withColumn("i", F.expr("explode(sequence((xmin - x0) DIV step, (xmax - x0) DIV step))"))
+        .withColumn("xmin", F.expr("greatest(xmin, x0 + i * step)"))
+        .withColumn("xmax", F.expr("least(xmax, x0 + (i + 1) * step)"))
+        .withColumn("ymin", F.expr(f"greatest(ymin, floor(least({heights})) - 1)"))
+        .withColumn("ymax", F.expr(f"least(ymax, ceil(greatest({heights})) + 1)"))
+        .where("ymin <= ymax")
         .withColumn("j", F.expr("explode(sequence((ymin - y0) DIV step, (ymax - y0) DIV step))"))
         .selectExpr(
-            "leg", "a", "b", "keys", "xxhash64(tile, i, j) AS tile",
-            "greatest(xmin, x0 + i * step) AS xmin", "least(xmax, x0 + (i + 1) * step) AS xmax",
+            "leg", "a", "b", "keys", "xxhash64(tile, i, j) AS tile", "xmin", "xmax",
             "greatest(ymin, y0 + j * step) AS ymin", "least(ymax, y0 + (j + 1) * step) AS ymax",
         )
     )

@@ -38,6 +38,10 @@ class RoadNetwork:
             "edge_id AS edge", "source_vertex_id AS source", "target_vertex_id AS target", "cost", "reverse_cost"
         )
 
+    def positions(self) -> DataFrame:
+        """Each ``vertex`` with its ``x`` and ``y``."""
+        return self.vertices.selectExpr("vertex_id AS vertex", "geometry.x", "geometry.y")
+
     def without_classes(self, classes: Sequence[str]) -> RoadNetwork:
         """The network with the edges of ``classes`` closed. All vertices stay."""
         return replace(self, edges=self.edges.where(~F.col("class").isin(*classes)))
@@ -105,7 +109,8 @@ def attach_vertices(pieces: DataFrame, vertices: DataFrame) -> DataFrame:
 
 def derive_network(segments: DataFrame) -> RoadNetwork:
     """The network of raw ``segments``, for use within this application. See ``build`` for storing one."""
-    roads = usable_roads(segments)
+    # Saved, so that the geometry is decoded once for both tables.
+    roads = checkpoint(usable_roads(segments.select(*road_rules.SEGMENT_COLUMNS))).frame
     numbered_pieces = cost_pieces(split(roads)).withColumn("edge_id", F.monotonically_increasing_id() + 1)
     vertices, pieces = concurrently(
         segments.sparkSession, [lambda: make_vertices(roads), lambda: checkpoint(numbered_pieces)]

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from lakeway.functions import geojson
 from lakeway.functions.geometry import make_point
 from lakeway.operators.graph.cells import CELL_EDGES, CellGraph, divide
+from lakeway.operators.graph.guidance import guide
 from lakeway.operators.graph.paths import path_costs, shortest_paths
-from lakeway.operators.graph.search import MAX_PASSES, least_costs
+from lakeway.operators.graph.search import MAX_PASSES, SearchOptions, least_costs
 from lakeway.operators.nearest import SiteIndex
 from lakeway.operators.roads.network import RoadNetwork
 from lakeway.parallel import concurrently, task_count
@@ -29,7 +30,7 @@ _GENEROUS_SECONDS = """300 + 20000 * hypot(
 
 def vertex_index(vertices: DataFrame) -> SiteIndex:
     """An index that snaps points to ``vertex_id`` and ``connector_id``; ties go to the least connector."""
-    return SiteIndex(vertices, "vertex_id", "connector_id")
+    return SiteIndex.build(vertices, "vertex_id", "connector_id")
 
 
 def trip_ends(trips: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -48,32 +49,36 @@ class Router:
     have a unique ``id`` and a point ``geometry``. Points snap to the nearest vertex, however far. A trip
     has no route if an end is off the globe, both ends snap to one vertex, or no path exists. A search
     that needs more than ``max_passes`` raises ``UnfinishedSearchError`` instead of answering.
+
+    A ``guided`` router first measures the network from a few landmarks, after which a trip's search heads
+    for its destination. ``prepared.open_router`` gives one whose preparation is stored.
     """
 
-    def __init__(self, network: RoadNetwork, cell_edges: int = CELL_EDGES, max_passes: int = MAX_PASSES):
+    def __init__(
+        self, network: RoadNetwork, cell_edges: int = CELL_EDGES, max_passes: int = MAX_PASSES, guided: bool = False
+    ):
         self.network = network
         self._spark = network.edges.sparkSession
         self._cell_edges = cell_edges
         self._max_passes = max_passes
+        self._guided = guided
 
     @cached_property
-    def _index(self) -> SiteIndex:
+    def index(self) -> SiteIndex:
+        """The tree that points are snapped by."""
         return vertex_index(self.network.vertices)
 
     @cached_property
-    def _graph(self) -> CellGraph:
-        return divide(self.network.graph_edges(), self._cell_edges)
-
-    @cached_property
-    def _mirrored_graph(self) -> CellGraph:
-        mirrored = self.network.graph_edges().toDF("edge", "target", "source", "cost", "reverse_cost")
-        return divide(mirrored, self._cell_edges)
+    def graph(self) -> CellGraph:
+        """The cells that are searched."""
+        graph = divide(self.network.graph_edges(), self._cell_edges)
+        return guide(graph, self.network.positions(), self._max_passes) if self._guided else graph
 
     def _snap_trips(self, trips: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """Each trip's ``source`` and ``target`` vertex, with its connector and point. Prepares the graph meanwhile."""
 
         def snap() -> DataFrame:
-            ends = self._index.nearest(trip_ends(trips, carry), ["trip_id", *carry, "trip_end"])
+            ends = self.index.nearest(trip_ends(trips, carry), ["trip_id", *carry, "trip_end"])
             columns = [
                 F.expr(f"max({column}) FILTER (WHERE trip_end = '{end}') AS {role}{suffix}")
                 for end, role in (("origin", "source"), ("destination", "target"))
@@ -82,11 +87,11 @@ class Router:
             by_trip = ends.groupBy("trip_id", *carry).agg(*columns)
             return checkpoint(by_trip.withColumn("guess", F.expr(_GENEROUS_SECONDS))).frame
 
-        return concurrently(self._spark, [snap, lambda: self._graph])[0]
+        return concurrently(self._spark, [snap, lambda: self.graph])[0]
 
     def _snap_places(self, *tables: DataFrame) -> list[Saved]:
         """For each table of places, their ``id`` and ``vertex``."""
-        index = self._index
+        index = self.index
 
         def snap(places: DataFrame) -> Saved:
             return checkpoint(index.nearest(places, ["id"]).selectExpr("id", "vertex_id AS vertex").dropna())
@@ -99,7 +104,7 @@ class Router:
         ``slack`` allows times up to ``1 + slack`` times the least, in return for a smaller search.
         """
         snapped = self._snap_trips(trips)
-        costs = path_costs(self._graph, snapped, slack, self._max_passes)
+        costs = path_costs(self.graph, snapped, SearchOptions(slack, self._max_passes))
         return snapped.join(costs, ["source", "target"], "left").selectExpr(
             "trip_id", "source_connector", "target_connector", "source_point", "target_point", "cost AS seconds"
         )
@@ -109,19 +114,19 @@ class Router:
         if not margin_degrees >= 0:
             raise ValueError("The margin must not be negative.")
         snapped = self._snap_trips(trips)
-        positions = checkpoint(self.network.vertices.selectExpr("vertex_id AS vertex", "geometry.x", "geometry.y"))
+        positions = checkpoint(self.network.positions())
         boxed = snapped.drop("guess")
         for axis in "xy":
             ends = f"source_point.{axis}", f"target_point.{axis}"
             sides = {f"{axis}min": F.least(*ends) - margin_degrees, f"{axis}max": F.greatest(*ends) + margin_degrees}
             boxed = boxed.withColumns(sides)
-        costs = path_costs(self._graph.annotated(positions.lookup).saved(), boxed, max_passes=self._max_passes)
+        costs = path_costs(self.graph.annotated(positions.lookup), boxed, SearchOptions(max_passes=self._max_passes))
         return snapped.join(costs, ["source", "target"], "left").selectExpr("trip_id", "cost AS seconds")
 
     def _steps(self, snapped: DataFrame) -> DataFrame:
         """One row per distinct pair of ends and step of its path."""
         return (
-            shortest_paths(self._graph, snapped, self._max_passes)
+            shortest_paths(self.graph, snapped, self._max_passes)
             .selectExpr("source", "target", "cost AS route_cost", "posexplode(steps) AS (position, step)")
             .selectExpr("source", "target", "route_cost", "position + 1 AS path_seq", "step.*")
         )
@@ -180,7 +185,7 @@ class Router:
         crossings = """transform(slice(steps, 2, size(steps)), (next, before) ->
             struct(steps[before].edge AS edge_id, steps[before].vertex < next.vertex AS upward))"""
         load = (
-            shortest_paths(self._graph, snapped, self._max_passes)
+            shortest_paths(self.graph, snapped, self._max_passes)
             .join(demand, ["source", "target"])
             .selectExpr("trips", f"inline({crossings})")
             .groupBy("edge_id")
@@ -198,7 +203,7 @@ class Router:
         Pairs come out of one search per origin vertex, so those without a path are never formed.
         """
         (starts, ends), graph = concurrently(
-            self._spark, [lambda: self._snap_places(origins, destinations), lambda: self._graph]
+            self._spark, [lambda: self._snap_places(origins, destinations), lambda: self.graph]
         )
         return (
             least_costs(graph, _one_search_each(starts.frame), ends.frame, max_passes=self._max_passes)
@@ -211,7 +216,7 @@ class Router:
 
     def service_areas(self, places: DataFrame, max_seconds: float) -> DataFrame:
         """``place_id``, ``connector_id`` and ``seconds`` for each vertex within a drive from each place."""
-        (starts,), graph = concurrently(self._spark, [lambda: self._snap_places(places), lambda: self._graph])
+        (starts,), graph = concurrently(self._spark, [lambda: self._snap_places(places), lambda: self.graph])
         return (
             least_costs(graph, _one_search_each(starts.frame), max_cost=max_seconds, max_passes=self._max_passes)
             .join(self.network.vertices.selectExpr("vertex_id AS vertex", "connector_id"), "vertex")
@@ -224,10 +229,10 @@ class Router:
 
         This is a single search against the direction of travel, starting from all places at once.
         """
-        (ends,), graph = concurrently(self._spark, [lambda: self._snap_places(places), lambda: self._mirrored_graph])
+        (ends,), graph = concurrently(self._spark, [lambda: self._snap_places(places), lambda: self.graph])
         facilities = checkpoint(ends.frame.groupBy("vertex").agg(F.min("id")))
         seeds = facilities.frame.selectExpr("0L AS search", "vertex", "0D AS cost", "vertex AS origin")
-        reached = least_costs(graph, seeds, max_passes=self._max_passes).join(
+        reached = least_costs(graph.mirrored(), seeds, max_passes=self._max_passes).join(
             facilities.lookup.toDF("origin", "place_id"), "origin"
         )
         return (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakeway.functions import road_rules
 from lakeway.functions.geometry import locate
 from lakeway.operators.features import decode_lines
+from lakeway.workspace import checkpoint
 
 
 def _attribute_columns() -> list[str]:
@@ -33,12 +34,23 @@ def usable(segments: DataFrame) -> DataFrame:
 
 def unusable(segments: DataFrame) -> DataFrame:
     """The other raw segments, whole and unchanged, each with its ``reason``."""
-    return (
-        decode_lines(segments.withColumn("_raw", F.col("geometry")))
-        .withColumns({"reason": F.expr(road_rules.fault()), "geometry": F.col("_raw")})
-        .where("reason IS NOT NULL")
-        .drop("_raw", "status")
-    )
+    return _set_aside(_judged(segments))
+
+
+def triage(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both the ``usable`` and the ``unusable`` segments, from one saved pass that decodes their geometry."""
+    judged = checkpoint(_judged(segments)).frame
+    return judged.where("reason IS NULL").drop("_raw", "reason"), _set_aside(judged)
+
+
+def _judged(segments: DataFrame) -> DataFrame:
+    decoded = decode_lines(segments.withColumn("_raw", F.col("geometry"))).drop("status")
+    judged = decoded.withColumn("reason", F.expr(road_rules.fault()))
+    return judged.withColumn("_raw", F.expr("if(reason IS NULL, NULL, _raw)"))
+
+
+def _set_aside(judged: DataFrame) -> DataFrame:
+    return judged.where("reason IS NOT NULL").withColumn("geometry", F.col("_raw")).drop("_raw")
 
 
 def split(usable_segments: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

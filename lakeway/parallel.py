@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
-FEW_FILES = 4
-TASKS_PER_FILE = 16
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
@@ -30,10 +28,11 @@ def task_count(spark: SparkSession, units: int, fewest: int, most: int) -> int:
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Share the scan of a few files among idle cores, ahead of heavy work per row.
+    """Share a small scan among idle cores, ahead of heavy work per row. ``key`` should be unique.
 
-    A table of more files scans in parallel by itself and is not shuffled. ``key`` should be unique.
+    A scan with a file for every core, or with more tasks than cores, is left as it is. So this never lowers
+    its parallelism.
     """
-    files = len(frame.inputFiles())
-    tasks = min(frame.sparkSession.sparkContext.defaultParallelism, files * TASKS_PER_FILE)
-    return frame.repartition(tasks, key) if files <= FEW_FILES and files < tasks else frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    leaves_cores_idle = 0 < len(frame.inputFiles()) < cores and frame.rdd.getNumPartitions() <= cores
+    return frame.repartition(cores, key) if leaves_cores_idle else frame

@@ -21,6 +21,7 @@ from lakeway.parallel import concurrently, spread
 from lakeway.sources.catalog import create_namespace, replace_table, scratch_namespace
 from lakeway.sources.layout import by_range
 from lakeway.sources.tables import MAP_TABLES, read_table
+from lakeway.workspace import write_scratch
 
 # Diagonals of the default extent, the city of Victoria in Canada, and of the whole globe.
 CITY = "LINESTRING(-123.45466 48.39195,-123.28350 48.52226)"
@@ -44,7 +45,8 @@ def ingest_map(spark: SparkSession, data_dir: str, namespace: str | None = None)
     def ingest(name: str) -> DataFrame:
         is_lines = name == "map_segments"
         decode = features.decode_lines if is_lines else features.decode_points
-        decoded = decode(read_table(spark, data_dir, name))
+        # Saved, so that the geometry is decoded once for both the table and the report.
+        decoded = write_scratch(decode(read_table(spark, data_dir, name))).frame
         replace_table(features.only_valid(decoded), f"{namespace}.{name}")
         points = "geometry.points" if is_lines else "if(geometry IS NULL, NULL, array(geometry))"
         return decoded.withColumn("points", F.expr(points)).selectExpr(

@@ -10,7 +10,8 @@ from lakeway.functions.geodesy import length_metres
 from lakeway.functions.geometry import planar_length
 from lakeway.functions.registry import register_road_rules, register_splitter
 from lakeway.operators.features import decode_lines, decode_points
-from lakeway.operators.graph.components import connected_components, name_components
+from lakeway.operators.graph.cells import CELL_EDGES
+from lakeway.operators.graph.components import LINKS_PER_TASK, connected_components, name_components
 from lakeway.operators.graph.strong import strong_components
 from lakeway.operators.profile import stack
 from lakeway.operators.roads import network, segments
@@ -222,14 +223,15 @@ def stranded_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def islands(spark: SparkSession, data_dir: str) -> DataFrame:
+def islands(spark: SparkSession, data_dir: str, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each vertex's connected component. No route can exist between two of them."""
     roads = network.derive_network(_raw(spark, data_dir))
-    labels = connected_components(checkpoint(roads.graph_edges().select("source", "target")))
+    labels = connected_components(checkpoint(roads.graph_edges().select("source", "target")), links_per_task)
     return name_components(roads.vertices, labels.lookup, "vertex_id", "connector_id")
 
 
-def mutually_reachable_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def mutually_reachable_groups(spark: SparkSession, data_dir: str, cell_edges: int = CELL_EDGES) -> DataFrame:
     """Each vertex's strongly connected component. Small ones within a large island are one-way traps."""
     roads = network.derive_network(_raw(spark, data_dir))
-    return name_components(roads.vertices, strong_components(roads.graph_edges()), "vertex_id", "connector_id")
+    labels = strong_components(roads.graph_edges(), cell_edges)
+    return name_components(roads.vertices, labels, "vertex_id", "connector_id")

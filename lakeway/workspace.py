@@ -108,6 +108,17 @@ def write_scratch(frame: DataFrame, **metrics: Column) -> Scratch:
     return Scratch(saved, values.pop("rows"), values.pop("size_bytes") or 0, values, folder)
 
 
+def read_together(tables: Sequence[Scratch]) -> DataFrame:
+    """The rows of one or more scratch tables with the same columns, as a single scan."""
+    first = tables[0].frame
+    return first.sparkSession.read.schema(first.schema).parquet(*(table._folder for table in tables))
+
+
+def measure(frame: DataFrame) -> Saved:
+    """A table that is stored already, with its size."""
+    return Saved(frame, *(value or 0 for value in frame.agg(*_measures(frame, {})).first()), {})
+
+
 def observed_values(observation: Observation, written: DataFrame, measures: Sequence[Column]) -> dict[str, Any]:
     """What ``observation`` measured during a finished write.
 

@@ -10,7 +10,7 @@ import pytest
 from lakeway.functions import geojson, geometry, wkt
 from lakeway.functions.curve import curve_position
 from lakeway.functions.geodesy import length_metres
-from lakeway.operators import features
+from lakeway.operators import features, noding
 from lakeway.operators.features import Extent
 from lakeway.operators.nearest import SiteIndex
 from lakeway.operators.noding import node_lines
@@ -153,15 +153,20 @@ def test_only_boxes_wholly_inside_pass_and_the_scan_knows(spark, tmp_path, capsy
     assert "GreaterThanOrEqual(bbox.xmin" in capsys.readouterr().out
 
 
-def test_nearest_site_is_exact_with_piles_ties_and_far_points(spark):
+def test_nearest_site_is_exact_with_piles_ties_and_far_points(spark, monkeypatch):
     rng = random.Random(3)
     sites = {f"grid {x} {y}": (x, y) for x in range(8) for y in range(8)}
     sites |= {f"dense {number}": (rng.gauss(3, 1e-7), rng.gauss(3, 1e-7)) for number in range(100)}
     sites |= {f"pile {rng.random()}": (20, 20) for _ in range(100)}
     points = {f"near {number}": (rng.uniform(-2, 22), rng.uniform(-2, 22)) for number in range(100)}
     points |= {"tie": (4.5, 4.5), "far": (-179, -89), "on pile": (20, 20), "in crowd": (3, 3 + 1e-8), "none": None}
+    points |= {f"depot {number}": (1.2, 6.7) for number in range(50)} | {"also none": None}
     numbered = number_along_curve(point_table(spark, sites).withColumnRenamed("id", "site"), ["site"], "number")
-    found = SiteIndex(numbered.frame, "number", "site", fanout_bits=2).nearest(point_table(spark, points), ["id"])
+    looked_up, descend = [], SiteIndex._descend
+    monkeypatch.setattr(SiteIndex, "_descend", lambda index, rows: looked_up.append(rows) or descend(index, rows))
+    index = SiteIndex.build(numbered.frame, "number", "site", fanout_bits=2)
+    found = index.nearest(point_table(spark, points), ["id"])
+    assert looked_up[0].count() == len(set(points.values()) - {None})
     expected = [
         (name, *(min((math.dist(point, at), site) for site, at in sites.items()) if point else (None, None)))
         for name, point in points.items()
@@ -173,8 +178,8 @@ def test_nearest_is_by_degrees_and_null_without_sites(spark):
     sites = point_table(spark, {"east": (1.5, 60), "north": (0, 61)})
     sites = sites.selectExpr("id AS site", "geometry", "xxhash64(id) AS n")
     point = point_table(spark, {"p": (0, 60)})
-    assert SiteIndex(sites, "n", "site").nearest(point, ["id"]).first().site == "north"
-    assert_rows(SiteIndex(sites.where("n = 0"), "n", "site").nearest(point, ["id"]), [("p", None, None, None, None)])
+    assert SiteIndex.build(sites, "n", "site").nearest(point, ["id"]).first().site == "north"
+    assert_rows(SiteIndex.build(sites.where("n = 0"), "n", "site").nearest(point, ["id"]), [("p", None, None, None, None)])
 
 
 def test_union_holds_each_line_once(spark):
@@ -188,6 +193,13 @@ def test_union_holds_each_line_once(spark):
     }
 
 
+def test_the_union_of_a_very_common_name_is_whole_and_merges_copies_first(spark):
+    line = "array(named_struct('x', id % 3000 / 100, 'y', 0D), named_struct('x', 0D, 'y', 1D))"
+    lines = spark.range(60_000).selectExpr("'Main' AS street", f"named_struct('srid', 4326, 'points', {line}) AS geometry")
+    (street,) = union_lines(lines, ["street"]).collect()
+    assert (street.line_count, len(json.loads(street.geojson)["coordinates"])) == (60_000, 3000)
+
+
 def noded(spark, lines, **options):
     table = line_table(spark, lines).selectExpr("nullif(left(id, 1), 'n') AS street", "*")
     return {(row.id, row.part_no): row.geometry.points for row in node_lines(table, ["street"], **options).collect()}
@@ -231,3 +243,12 @@ def test_noding_covers_the_same_ground_whatever_the_tiling(spark):
     insides = [{step[0] for step in walk[1:]} for walk in walks]
     ends = {end for walk in walks for end in (walk[0][0], walk[-1][1])}
     assert not any(inside & ends for inside in insides) and not any(a & b for a, b in combinations(insides, 2))
+
+
+def test_a_long_diagonal_is_copied_only_to_the_tiles_that_it_crosses(spark, monkeypatch):
+    tiled, tile = [], noding._tiles
+    monkeypatch.setattr(noding, "_tiles", lambda *arguments: tiled.append(tile(*arguments)) or tiled[0])
+    ticks = {f"a{step:03}": [(step / 4 - 0.01, step / 4), (step / 4 + 0.01, step / 4)] for step in range(1, 300)}
+    parts = noded(spark, {"a": [(0, 0), (75, 75)], **ticks})
+    assert [parts["a", number][-1] for number in range(1, 301)] == [(step / 4, step / 4) for step in range(1, 301)]
+    assert len(parts) == 300 + 2 * len(ticks) and tiled[0].count() < 2000

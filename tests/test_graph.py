@@ -2,17 +2,20 @@
 
 import random
 from itertools import pairwise, product
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
-from lakeway.operators.graph import cells, relaxation, search
+from lakeway.operators.graph import cells, relaxation, search, sweeps
 from lakeway.operators.graph.cells import divide
 from lakeway.operators.graph.components import connected_components
+from lakeway.operators.graph.guidance import guide
 from lakeway.operators.graph.paths import path_costs, shortest_paths
-from lakeway.operators.graph.search import UnfinishedSearchError, least_costs
+from lakeway.operators.graph.search import SearchOptions, UnfinishedSearchError, least_costs
 from lakeway.operators.graph.strong import strong_components
-from lakeway.workspace import checkpoint
+from lakeway.workspace import checkpoint, write_scratch
 from tests import brute_force as brute
 from tests.builders import edge_table
 from tests.helpers import assert_rows
@@ -52,20 +55,28 @@ def true_costs(links, pairs):
     return {pair: float(cost) for pair, cost in costs.items() if cost is not None}
 
 
-@pytest.fixture(scope="module", params=[(1, 10_000), (2, 40), (3, 70)], ids=["whole", "five cells", "three cells"])
+def guided(graph, side):
+    return guide(graph, graph.members.selectExpr("vertex", f"vertex DIV {side} AS x", f"vertex % {side} AS y").distinct())
+
+
+TOWNS = {"whole": (1, 10_000, False), "five cells": (2, 40, False), "three cells, guided": (3, 70, True)}
+
+
+@pytest.fixture(scope="module", params=TOWNS)
 def town(request, spark):
-    seed, cell_edges = request.param
+    seed, cell_edges, is_guided = TOWNS[request.param]
     links = awkward_town(seed)
     vertices = [*vertices_of(links), 999, None]
     pairs = list(product([*vertices[::4], 500, 2**62], vertices))
-    return links, divide(edge_table(spark, links), cell_edges), pairs, cell_edges
+    graph = divide(edge_table(spark, links), cell_edges)
+    return links, guided(graph, 9) if is_guided else graph, pairs, cell_edges
 
 
 def test_no_cell_is_overfull(town):
     _, graph, _, cell_edges = town
     sizes = graph.arcs.select("cell", "edge").distinct().groupBy("cell").count().collect()
     assert max(row["count"] for row in sizes) <= cell_edges * (1 + cells.FRINGE_SHARE)
-    assert graph.has_cuts == (cell_edges < 100)
+    assert graph.members.where("shared").isEmpty() == (cell_edges > 100)
 
 
 def test_costs_equal_dijkstra(spark, town):
@@ -94,7 +105,7 @@ def test_slack_bounds_the_excess(spark, town):
     links, graph, pairs, _ = town
     pairs = random.Random(0).sample(pairs, 60)
     least = true_costs(links, pairs)
-    found = {row[:2]: row.cost for row in path_costs(graph, pair_table(spark, pairs), slack=0.5).collect()}
+    found = {row[:2]: row.cost for row in path_costs(graph, pair_table(spark, pairs), SearchOptions(slack=0.5)).collect()}
     assert found.keys() == least.keys()
     assert all(least[pair] <= cost <= 1.5 * least[pair] for pair, cost in found.items())
 
@@ -132,7 +143,7 @@ def test_fringes_hide_no_label_from_the_neighbouring_cells(spark):
 
 
 def test_a_busy_cell_is_searched_in_batches_and_chunks(spark, monkeypatch):
-    monkeypatch.setattr(search, "SEARCHES_PER_BATCH", 7)
+    monkeypatch.setattr(sweeps, "SEARCHES_PER_BATCH", 7)
     monkeypatch.setattr(relaxation, "CHUNK_ARCS", 1000)
     links = awkward_town(4)
     pairs = list(product(vertices_of(links), [0, 40, 77]))
@@ -157,14 +168,42 @@ def long_road(spark):
 
 def test_an_unfinished_search_fails(spark, long_road):
     with pytest.raises(UnfinishedSearchError):
-        path_costs(long_road, pair_table(spark, [(2, 80)]), max_passes=2)
+        path_costs(long_road, pair_table(spark, [(2, 80)]), SearchOptions(max_passes=2))
 
 
 def test_short_trips_and_dead_ends_do_not_flood_the_component(spark, long_road):
-    costs = path_costs(long_road, pair_table(spark, [(40, 46), (40, 1), (1, 4)]), max_passes=3)
+    costs = path_costs(long_road, pair_table(spark, [(40, 46), (40, 1), (1, 4)]), SearchOptions(max_passes=3))
     assert_rows(costs, [(40, 46, 6.0), (1, 4, 2.0)])
 
 
+def test_a_pass_logs_only_what_changed_and_no_log_is_left(spark, long_road, monkeypatch):
+    written = []
+    monkeypatch.setattr(search, "LOG_PARTS", 4)
+    monkeypatch.setattr(search, "write_scratch", lambda *a, **k: written.append(write_scratch(*a, **k)) or written[-1])
+    assert_rows(path_costs(long_road, pair_table(spark, [(2, 28)])), [(2, 28, 26.0)])
+    # Six passes of one new label each, and a compaction after the fourth.
+    assert [part.rows for part in written if "pass_no" in part.frame.columns] == [1, 1, 1, 1, 4, 1, 1]
+    assert not any(Path(urlsplit(path).path).exists() for part in written for path in part.frame.inputFiles())
+
+
+def test_landmarks_the_overlay_and_slack_each_shrink_the_search_of_a_grid(spark):
+    rng, side = random.Random(7), 60
+    corners = list(product(range(side), repeat=2))
+    streets = [(x * side + y, x * side + y + 1, x % 10) for x, y in corners if y + 1 < side]
+    streets += [(x * side + y, (x + 1) * side + y, y % 10) for x, y in corners if x + 1 < side]
+    links = [(*ends, cost, cost) for *ends, minor in streets for cost in [rng.uniform(8, 12) * (1 if minor else 0.5)]]
+    pairs = [(source, rng.randrange(side * side)) for source in rng.sample(range(side * side), 100)]
+    plain, least = divide(edge_table(spark, links), cell_edges=2400), true_costs(links, pairs)
+    steered, efforts = guided(plain, side), []
+    for graph, slack in ((plain, 0.0), (steered, 0.0), (steered, 0.1)):
+        options = SearchOptions(slack, effort=spark.sparkContext.accumulator(0))
+        found = {row[:2]: row.cost for row in path_costs(graph, pair_table(spark, pairs), options).collect()}
+        assert all(cost - 1e-9 <= found[pair] <= cost * (1 + slack) + 1e-9 for pair, cost in least.items())
+        efforts.append(options.effort.value)
+    assert efforts[1] < 0.7 * efforts[0] and efforts[2] < 0.8 * efforts[1], efforts
+    assert steered.overlay.count() < 0.5 * steered.arcs.count()
+
+
 def test_empty_graph(spark):
     graph = divide(edge_table(spark, []))
     assert shortest_paths(graph, pair_table(spark, [(1, 2)])).isEmpty()

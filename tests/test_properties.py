@@ -41,17 +41,18 @@ def test_a_cell_finds_the_paths_that_dijkstra_finds(links, data):
     present = st.sampled_from(sorted({vertex for link in links for vertex in link[:2]}))
     pairs = data.draw(st.lists(st.tuples(present, present), min_size=1, max_size=12))
     cell = [
-        {"edge": edge, "tail": tail, "head": head, "cost": cost, "shared": False, "foreign": False}
+        {"edge": edge, "tail": tail, "head": head, "cost": cost, "shared": False, "copied": False}
         for edge, (tail, head, cost) in enumerate(links)
     ]
     work = [
-        {"cell": 0, "search": source, "origin": source, "vertex": vertex, "cost": cost}
+        {"cell": 0, "search": source, "origin": source, "vertex": vertex, "cost": cost, "legs": []}
         for source, target in pairs
         for vertex, cost in ((source, 0.0), (target, None))
     ]
 
     def solve(work, cell):
-        return relax_cell(pa.Table.from_pylist(work), pa.Table.from_pylist(cell), slack=0.0, trace=True).to_pylist()
+        chunks = relax_cell(pa.Table.from_pylist(work), pa.Table.from_pylist(cell), slack=0.0)
+        return [label for chunk in chunks for label in chunk.labels().to_pylist()]
 
     labels = solve(work, cell)
     least = brute.trip_costs({pair: pair for pair in pairs}, [(*link, -1) for link in links])

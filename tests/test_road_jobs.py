@@ -90,6 +90,13 @@ def test_stored_city_network(spark, data_dir):
     assert spark.table(f"{namespace}.segments").dtypes == source.dtypes
 
 
+def test_reported_row_counts_are_those_of_the_map(spark, data_dir):
+    world = brute.map_inside(data_dir, GLOBE_BOX)
+    counts = [(stage, len(getattr(world, stage))) for stage in ("segments", "pieces", "vertices", "edges")]
+    set_aside = ("quarantine", len(world.segments) - len(world.usable))
+    assert_rows(roads.world_build_report(spark, data_dir), [*counts, set_aside])
+
+
 def test_rebuild_leaves_nothing_over(spark, data_dir):
     city, world = brute.map_inside(data_dir, CITY_BOX), brute.map_inside(data_dir, GLOBE_BOX)
     stages = ("segments", "pieces", "vertices", "edges")
@@ -166,11 +173,12 @@ def test_stranded_vertices(spark, data_dir, expected):
 def test_islands(spark, data_dir, expected):
     groups = brute.mutual_groups(expected.vertices, [(*link[:2], 1, 1) for link in expected.links()])
     names = {group: (min(group), len(group)) for group in set(groups.values())}
-    assert_rows(roads.islands(spark, data_dir), [(vertex, *names[group]) for vertex, group in groups.items()])
+    result = roads.islands(spark, data_dir, links_per_task=500)
+    assert_rows(result, [(vertex, *names[group]) for vertex, group in groups.items()])
 
 
 def test_mutually_reachable_groups(spark, data_dir, expected):
     groups = brute.mutual_groups(expected.vertices, expected.links())
     names = {group: (min(group), len(group)) for group in set(groups.values())}
-    result = roads.mutually_reachable_groups(spark, data_dir)
+    result = roads.mutually_reachable_groups(spark, data_dir, cell_edges=12)
     assert_rows(result, [(vertex, *names[group]) for vertex, group in groups.items()])
