@@ -1,4 +1,4 @@
-"""The command line: list the ready-made queries, run one, or run SQL over a data folder."""
+"""The command line: list the ready-made queries, run one, or run SQL over a data folder or a namespace."""
 
 from __future__ import annotations
 
@@ -18,7 +18,8 @@ from lakeway.functions.registry import register_road_rules
 from lakeway.session import build_session
 from lakeway.sources.catalog import side_session
 from lakeway.sources.datasets import publish_parquet
-from lakeway.sources.files import list_files
+from lakeway.sources.files import data_files
+from lakeway.sources.statements import read_statements, run_statements
 from lakeway.sources.tables import MAP_TABLES, table_pattern, trade_patterns
 from lakeway.workspace import scratch_root, unique_name
 
@@ -41,7 +42,7 @@ def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     patterns = trade_patterns(data_dir) | {
         name: table_pattern(data_dir, name) for name in (*MAP_TABLES, "trip_requests")
     }
-    present = {name: pattern for name, pattern in patterns.items() if list_files(spark, pattern).inputFiles()}
+    present = {name: pattern for name, pattern in patterns.items() if data_files(spark, pattern).inputFiles()}
     namespace = unique_name("lake")
     publish_parquet(spark, namespace, present, scratch_root(spark))
     session = side_session(spark, namespace)
@@ -71,6 +72,10 @@ def _parser(query_names: Sequence[str]) -> argparse.ArgumentParser:
     )
     sql = commands.add_parser("sql", help="run one Spark SQL statement from a file")
     sql.add_argument("file", type=Path)
+    store = commands.add_parser("store", help="run SQL files on an existing namespace and store each result")
+    store.add_argument("namespace", help="where unqualified table names resolve")
+    store.add_argument("results", help="the namespace that gets one table per file")
+    store.add_argument("files", nargs="+", help="files or wildcard patterns")
     for command in (run, sql):
         command.add_argument("data_dir", help="the folder of source tables")
         command.add_argument("--output", help="a new folder for the result as Parquet; without it, rows are shown")
@@ -89,6 +94,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lakeway").setLevel(logging.INFO)
     spark = build_session()
+    if arguments.command == "store":
+        statements = read_statements(spark, *arguments.files)
+        for name, rows in run_statements(spark, arguments.namespace, statements, arguments.results).items():
+            print(f"{arguments.results}.{name}: {rows} rows")
+        return
     if arguments.command == "run":
         result = queries[arguments.query](spark, arguments.data_dir, **dict(arguments.set))
     else:

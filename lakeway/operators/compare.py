@@ -7,32 +7,60 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeway.functions.nested import row_json
+from lakeway.operators.numbering import number_rows
 from lakeway.operators.profile import stack
+from lakeway.parallel import concurrently
+from lakeway.workspace import checkpoint
 
+RELATIVE_TOLERANCE = 1e-9
+_SIDES = ("left", "right")
 
-def compare_results(left: Mapping[str, DataFrame], right: Mapping[str, DataFrame]) -> DataFrame:
+
+def compare_results(
+    left: Mapping[str, DataFrame], right: Mapping[str, DataFrame], tolerance: float = RELATIVE_TOLERANCE
+) -> DataFrame:
     """Per result ``name``: ``left_rows``, ``right_rows`` and ``same_rows``.
 
-    ``same_rows`` says whether both hold exactly the same rows equally often, with null equal to null.
-    Rows are compared as JSON, so that results of all shapes share one shuffle.
+    ``same_rows`` says whether both hold the same rows equally often, with null equal to null and double columns
+    equal within a relative ``tolerance``. Equal rows cancel out in one shuffle for results of all shapes. What is
+    left of each side is then sorted and compared row by row.
     """
-
-    def tally(results: Mapping[str, DataFrame], side: str) -> DataFrame:
-        rows = {name: result.select(row_json().alias("row")) for name, result in results.items()}
-        return stack(rows, "name").withColumn(side, F.lit(1))
-
-    tallies = tally(left, "in_left").unionByName(tally(right, "in_right"), allowMissingColumns=True)
+    rows = _rows(left, "in_left").unionByName(_rows(right, "in_right"), allowMissingColumns=True)
     # One row of no weight per name keeps a result that is empty on both sides in the report.
-    names = tallies.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit([*left, *right])).alias("name"))
-    return (
-        tallies.unionByName(names, allowMissingColumns=True)
-        .groupBy("name", "row")
+    names = rows.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit([*left, *right])).alias("name"))
+    tallies = checkpoint(
+        rows.unionByName(names, allowMissingColumns=True)
+        .groupBy("name", "exact", "doubles")
         .agg(F.count("in_left").alias("in_left"), F.count("in_right").alias("in_right"))
-        .groupBy("name")
-        .agg(
-            F.sum("in_left").alias("left_rows"),
-            F.sum("in_right").alias("right_rows"),
-            F.expr("every(in_left = in_right) AS same_rows"),
-        )
+    ).frame
+    totals = checkpoint(tallies.groupBy("name").agg(*(F.sum(f"in_{side}").alias(f"{side}_rows") for side in _SIDES)))
+    equally_long = tallies.join(totals.lookup.where("left_rows = right_rows"), "name", "left_semi")
+    differing = _beyond_tolerance(equally_long, tolerance).withColumn("differs", F.lit(True))
+    return totals.frame.join(differing, "name", "left").selectExpr(
+        "name", "left_rows", "right_rows", "left_rows = right_rows AND differs IS NULL AS same_rows"
     )
+
+
+def _rows(results: Mapping[str, DataFrame], side: str) -> DataFrame:
+    """Each row as an array of its ``doubles`` and the JSON text of its ``exact`` columns."""
+
+    def split(result: DataFrame) -> DataFrame:
+        doubles = [result[place] for place, (_, kind) in enumerate(result.dtypes) if kind == "double"]
+        others = [result[place] for place, (_, kind) in enumerate(result.dtypes) if kind != "double"]
+        exact = F.to_json(F.struct(F.lit(0), *others), {"ignoreNullFields": "false"})
+        return result.select(exact.alias("exact"), F.array(*doubles).cast("array<double>").alias("doubles"))
+
+    return stack({name: split(result) for name, result in results.items()}, "name").withColumn(side, F.lit(1))
+
+
+def _beyond_tolerance(tallies: DataFrame, tolerance: float) -> DataFrame:
+    """The names whose surplus rows do not pair up. Both sides have equally many of each name, so their numbers align."""
+
+    def surplus(side: str, other: str) -> DataFrame:
+        repeated = tallies.where(f"in_{side} > in_{other}").selectExpr("*", f"explode(sequence(1, in_{side} - in_{other}))")
+        return number_rows(repeated, ["name", "exact", "doubles"], "place").frame.alias(side)
+
+    left, right = concurrently(tallies.sparkSession, [lambda: surplus(*_SIDES), lambda: surplus(*_SIDES[::-1])])
+    close = f"(a, b) -> a <=> b OR (abs(a - b) <= {tolerance} * least(abs(a), abs(b))) IS TRUE"
+    paired = f"left.exact = right.exact AND forall(zip_with(left.doubles, right.doubles, {close}), is_close -> is_close)"
+    return left.join(right, "place").where(f"NOT ({paired})").select("left.name").distinct()

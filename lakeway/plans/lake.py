@@ -17,7 +17,7 @@ from lakeway.operators.profile import audit_key, fingerprint, stack
 from lakeway.parallel import concurrently
 from lakeway.plans.geo import CITY, GLOBE
 from lakeway.sources import catalog, datasets
-from lakeway.sources.files import list_files, total_bytes
+from lakeway.sources.files import data_files, total_bytes
 from lakeway.sources.layout import by_key, by_location, by_range, portions_for
 from lakeway.sources.tables import MAP_TABLES, TradeTables, read_table, table_path, table_pattern, trade_patterns
 from lakeway.workspace import scratch_root, unique_name
@@ -60,7 +60,7 @@ def cache_trade_tables(spark: SparkSession, data_dir: str, namespace: str | None
     namespace, parent_folder = _destination(spark, namespace, "cached")
     datasets.publish_parquet(spark, namespace, patterns, parent_folder)
     catalog.cache_on_disk(spark, [f"{namespace}.{name}" for name in patterns])
-    listing = stack({name: list_files(spark, pattern) for name, pattern in patterns.items()}, "table_name")
+    listing = stack({name: data_files(spark, pattern) for name, pattern in patterns.items()}, "table_name")
     return (
         listing.groupBy("table_name")
         .agg(F.count("*").alias("file_count"), F.sum("size_bytes").alias("byte_count"))
@@ -91,8 +91,9 @@ def preview_map_tables(spark: SparkSession, data_dir: str, limit: int = 1, offse
     datasets.publish_parquet(spark, namespace, patterns, scratch_root(spark))
 
     def page(table: DataFrame) -> DataFrame:
-        rows = table.orderBy("id").offset(offset).limit(limit)
-        return rows.select("id", row_json(pretty=True).alias("row_json"))
+        # Only the ids are sorted. The filter on them then reaches the scan of the whole rows.
+        ids = [row.id for row in table.select("id").orderBy("id").offset(offset).limit(limit).collect()]
+        return table.where(F.col("id").isin(ids)).select("id", row_json(pretty=True).alias("row_json"))
 
     return stack({name: page(spark.table(f"{namespace}.{name}")) for name in MAP_TABLES}, "table_name")
 
@@ -176,6 +177,32 @@ def revenue_from_keyed_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+YEARS_FROM_LOADED_COPY_SQL = """
+    SELECT year(o_orderdate)::INT AS order_year, year(l_shipdate)::INT AS ship_year,
+           count(DISTINCT o_orderkey) AS order_count, count(*) AS line_count,
+           sum(l_extendedprice::DECIMAL(30,2) * (1 - l_discount)) AS revenue
+    FROM lake_orders JOIN lake_lineitem ON l_orderkey = o_orderkey
+    GROUP BY ALL"""
+
+
+def years_from_loaded_copy(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Load the trade tables, then join orders to their lines without a shuffle and total them by both years."""
+    namespace, parent_folder = _destination(spark, namespace, "loaded")
+    datasets.load_trade_tables(spark, namespace, trade_patterns(data_dir), parent_folder)
+    return (
+        spark.table(f"{namespace}.lineitem")
+        .groupBy("l_orderkey", F.year("l_shipdate").alias("ship_year"))
+        .agg(F.count("*").alias("lines"), total_revenue().alias("revenue"))
+        .join(spark.table(f"{namespace}.orders"), F.expr("l_orderkey = o_orderkey"))
+        .groupBy(F.year("o_orderdate").alias("order_year"), "ship_year")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.sum("lines").alias("line_count"),
+            exact_sum("revenue", 4).alias("revenue"),
+        )
+    )
+
+
 MONTHS_FROM_SORTED_COPY_SQL = """
     SELECT date_trunc('month', l_shipdate)::DATE AS ship_month, count(*) AS line_count,
            count(*) FILTER (l_discount BETWEEN 0.05 AND 0.07 AND l_quantity < 24) AS band_lines,

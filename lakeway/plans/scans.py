@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from lakeway.functions.geometry import planar_length
 from lakeway.functions.money import exact_sum
-from lakeway.operators.features import parse_lines
+from lakeway.functions.wkt import parse_line
 from lakeway.operators.profile import stack
 from lakeway.parallel import concurrently
-from lakeway.sources.files import list_files, read_parquet
+from lakeway.sources.catalog import quote_name
+from lakeway.sources.datasets import publish_parquet
+from lakeway.sources.files import PINNED_OPTIONS, list_files, pin_files, read_parquet
 from lakeway.sources.iceberg import read_iceberg
+from lakeway.workspace import new_folder
 
 
 def feature_coverage(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
@@ -37,12 +40,10 @@ def order_history(spark: SparkSession, metadata_paths: Sequence[str]) -> DataFra
 def folder_totals(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     """Files, bytes and rows per subfolder of ``root``, for the Parquet files that match a relative ``pattern``."""
     listing = list_files(spark, f"{root}/{pattern}")
-    if listing.inputFiles():
-        # Counting needs no column, so the files may have any schemas.
-        scanned = spark.read.schema("_absent int").option("recursiveFileLookup", "true").parquet(f"{root}/{pattern}")
-        rows = scanned.groupBy(F.col("_metadata.file_path").alias("path")).count()
-    else:
-        rows = listing.groupBy("path").count()
+    # Counting needs no column, so the files may have any schemas.
+    reader = spark.read.schema("_absent int").options(**PINNED_OPTIONS)
+    scanned = reader.parquet(pin_files(listing, new_folder(spark, "pinned")))
+    rows = scanned.groupBy(F.col("_metadata.file_path").alias("path")).count()
     folder = F.element_at(F.split("path", "/"), -1 - pattern.count("/"))
     unescaped = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
     return (
@@ -59,11 +60,28 @@ def folder_totals(spark: SparkSession, root: str, pattern: str) -> DataFrame:
 
 def parsed_lines(features: DataFrame) -> DataFrame:
     """For each ``id`` whose ``geometry`` is well-known text: whether it is a line, and its start and size."""
-    return parse_lines(features).selectExpr(
+    # Catalyst does not inline a generator, so each text is parsed once however often it is used.
+    parsed = features.selectExpr("id", f"explode(array({parse_line('geometry')})) AS points")
+    return parsed.selectExpr(
         "id",
-        "status = 'valid' AS parsed",
-        "array_size(geometry.points) AS point_count",
-        "geometry.points[0].x AS first_x",
-        "geometry.points[0].y AS first_y",
-        f"{planar_length('geometry.points')} AS planar_length",
+        "points IS NOT NULL AS parsed",
+        "array_size(points) AS point_count",
+        "points[0].x AS first_x",
+        "points[0].y AS first_y",
+        f"{planar_length('points')} AS planar_length",
     )
+
+
+def registered_features(
+    spark: SparkSession, namespace: str, patterns: Mapping[str, str], parent_folder: str | None = None
+) -> DataFrame:
+    """Publish map tables over ``theme=`` and ``type=`` folders, and list every feature by SQL on their names."""
+    publish_parquet(spark, namespace, patterns, parent_folder)
+
+    def features(table: str) -> DataFrame:
+        return spark.sql(f"""
+            SELECT id, theme, type, {len(spark.table(table).columns)} AS column_count, version, bbox.xmin,
+                   length(geometry) AS geometry_bytes
+            FROM {quote_name(table)}""")
+
+    return stack({name: features(f"{namespace}.{name}") for name in patterns}, "table_name")

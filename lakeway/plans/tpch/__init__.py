@@ -5,10 +5,11 @@ namespace. Its keyword arguments default to the benchmark's validation parameter
 largest value, and top-k reports break ties by key, so that they are repeatable.
 
 Where a join and a grouping share their key, rows are aggregated first, which reduces a hot part,
-supplier, customer or order to one row per task before any shuffle. The other joins carry no hints:
+supplier, customer or order to one row per task before any shuffle. Only a selective filter on parts
+comes before that, as a semi join with their measured keys. The other joins carry no hints:
 Spark broadcasts the sides that it finds small and splits the skewed partitions of the rest.
 
-Beside the code, ``<query name>.sql`` states each result in portable SQL, for cross-checking.
+Beside the code, ``<query name>.sql`` states each result in SQL that both Spark and DuckDB run.
 """
 
 from importlib.resources import files

@@ -1,5 +1,5 @@
 WITH ordinary AS (
-    SELECT o_custkey FROM lake_orders WHERE NOT regexp_matches(o_comment, 'special.*requests', 's')
+    SELECT o_custkey FROM lake_orders WHERE o_comment NOT LIKE '%special%requests%'
 ), counted AS (
     SELECT (SELECT count(*) FROM ordinary WHERE o_custkey = c_custkey) AS c_count FROM lake_customer
 )

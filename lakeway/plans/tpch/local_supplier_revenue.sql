@@ -1,4 +1,4 @@
-SELECT n_name, sum(l_extendedprice::DECIMAL(30,2) * (1 - l_discount)) AS revenue
+SELECT n_name, sum(l_extendedprice::DECIMAL(19,2) * (1 - l_discount)) AS revenue
 FROM lake_lineitem
 JOIN lake_orders ON o_orderkey = l_orderkey AND year(o_orderdate) = 1994
 JOIN lake_customer ON c_custkey = o_custkey

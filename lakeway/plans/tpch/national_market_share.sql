@@ -1,6 +1,6 @@
 WITH market AS (
     SELECT year(o_orderdate)::INT AS o_year, seller.n_name = 'BRAZIL' AS own,
-           l_extendedprice::DECIMAL(30,2) * (1 - l_discount) AS net
+           l_extendedprice::DECIMAL(19,2) * (1 - l_discount) AS net
     FROM lake_lineitem
     JOIN lake_part ON p_partkey = l_partkey AND p_type = 'ECONOMY ANODIZED STEEL'
     JOIN lake_orders ON o_orderkey = l_orderkey AND year(o_orderdate) IN (1995, 1996)
@@ -10,7 +10,7 @@ WITH market AS (
     JOIN lake_supplier ON s_suppkey = l_suppkey
     JOIN lake_nation seller ON seller.n_nationkey = s_nationkey
 )
-SELECT o_year, coalesce(sum(net) FILTER (own), 0)::DOUBLE / nullif(sum(net), 0)::DOUBLE AS mkt_share
+SELECT o_year, coalesce(sum(net) FILTER (WHERE own), 0)::DOUBLE / nullif(sum(net), 0)::DOUBLE AS mkt_share
 FROM market
 GROUP BY ALL
 ORDER BY ALL

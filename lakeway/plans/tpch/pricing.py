@@ -16,6 +16,7 @@ from lakeway.functions.money import exact_sum, ratio, total_revenue
 from lakeway.functions.periods import Period, months, years
 from lakeway.operators.pricing import PRICING_CUTOFF, summarise_pricing, totals_per_rate
 from lakeway.sources.tables import TradeTables
+from lakeway.workspace import checkpoint
 
 
 def pricing_summary(
@@ -80,10 +81,9 @@ def small_quantity_revenue(
     return (
         tables["lineitem"]
         .where("l_quantity IS NOT NULL")
+        .join(checkpoint(parts.select("p_partkey")).lookup, F.expr("l_partkey = p_partkey"), "left_semi")
         .groupBy("l_partkey", "l_quantity")
         .agg(F.count("*").alias("lines"), F.sum("l_extendedprice").alias("price"))
-        # Catalyst moves the semi join below the aggregate when the parts are few enough to broadcast.
-        .join(parts, F.expr("l_partkey = p_partkey"), "left_semi")
         .withColumn("part_lines", F.sum("lines").over(same_part))
         .withColumn("part_quantity", F.expr("sum(l_quantity * lines)").over(same_part))
         .where(F.expr("l_quantity * part_lines") < F.col("part_quantity") * share_of_mean)

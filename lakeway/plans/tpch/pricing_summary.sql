@@ -1,5 +1,5 @@
 WITH shipped AS (
-    SELECT *, l_extendedprice::DECIMAL(30,2) * (1 - l_discount) AS net
+    SELECT *, l_extendedprice::DECIMAL(19,2) * (1 - l_discount) AS net
     FROM lake_lineitem
     WHERE l_shipdate <= DATE '1998-09-02'
 )

@@ -1,5 +1,5 @@
 SELECT n_name AS nation, year(o_orderdate)::INT AS o_year,
-       sum(l_extendedprice::DECIMAL(30,2) * (1 - l_discount) - ps_supplycost::DECIMAL(30,2) * l_quantity)
+       sum(l_extendedprice::DECIMAL(19,2) * (1 - l_discount) - ps_supplycost::DECIMAL(19,2) * l_quantity)
            AS sum_profit
 FROM lake_lineitem
 JOIN lake_part ON p_partkey = l_partkey AND contains(p_name, 'green')

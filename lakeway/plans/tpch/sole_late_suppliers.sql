@@ -1,20 +1,19 @@
 WITH deliveries AS (
-    SELECT l_orderkey, l_suppkey, count(*) FILTER (l_receiptdate > l_commitdate) AS late_lines
+    SELECT l_orderkey, l_suppkey, count(*) FILTER (WHERE l_receiptdate > l_commitdate) AS late_lines
     FROM lake_lineitem
     WHERE l_suppkey IS NOT NULL
     GROUP BY ALL
-), alone AS (
-    SELECT * FROM deliveries
+), compared AS (
+    SELECT *, count(*) OVER same_order AS suppliers, count_if(late_lines > 0) OVER same_order AS late_suppliers
+    FROM deliveries
     WINDOW same_order AS (PARTITION BY l_orderkey)
-    QUALIFY late_lines > 0
-        AND count(*) OVER same_order > 1
-        AND count(*) FILTER (late_lines > 0) OVER same_order = 1
 )
 SELECT s_name, sum(late_lines)::BIGINT AS numwait
-FROM alone
+FROM compared
 JOIN lake_orders ON o_orderkey = l_orderkey AND o_orderstatus = 'F'
 JOIN lake_supplier ON s_suppkey = l_suppkey
 JOIN lake_nation ON n_nationkey = s_nationkey AND n_name = 'SAUDI ARABIA'
+WHERE late_lines > 0 AND suppliers > 1 AND late_suppliers = 1
 GROUP BY ALL
 ORDER BY numwait DESC, s_name NULLS LAST
 LIMIT 100

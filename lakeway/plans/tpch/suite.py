@@ -52,10 +52,7 @@ def run_suite(spark: SparkSession, namespace: str) -> dict[str, DataFrame]:
 
 
 def compare_namespaces(spark: SparkSession, left: str, right: str) -> DataFrame:
-    """Per query ``name``: ``left_rows``, ``right_rows`` and ``same_rows`` on two copies of the tables.
-
-    The comparison is exact, since every double in a result is derived from exact sums.
-    """
+    """Per query ``name``: ``left_rows``, ``right_rows`` and ``same_rows`` on two copies of the tables."""
     return adopt(spark, compare_results(run_suite(spark, left), run_suite(spark, right)))
 
 

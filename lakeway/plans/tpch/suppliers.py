@@ -12,6 +12,7 @@ from lakeway.functions.money import exact_sum, total_revenue
 from lakeway.functions.periods import Period, quarter, years
 from lakeway.plans.tpch.geography import nations_named, nations_of_region, suppliers_in
 from lakeway.sources.tables import TradeTables
+from lakeway.workspace import checkpoint
 
 
 def cheapest_suppliers(
@@ -121,13 +122,13 @@ def overstocked_suppliers(
 ) -> DataFrame:
     """A nation's suppliers whose stock of some part exceeds half of what they shipped of it."""
     tables = TradeTables(spark, data_dir)
-    parts = tables["part"].where(F.col("p_name").startswith(name_prefix))
+    parts = checkpoint(tables["part"].where(F.col("p_name").startswith(name_prefix)).select("p_partkey")).lookup
     shipments = (
         tables["lineitem"]
         .where(shipped.contains("l_shipdate"))
+        .join(parts, F.expr("l_partkey = p_partkey"), "left_semi")
         .groupBy("l_partkey", "l_suppkey")
         .agg(F.sum("l_quantity").alias("shipped"))
-        .join(parts, F.expr("l_partkey = p_partkey"), "left_semi")
     )
     overstocked = (
         tables["partsupp"]

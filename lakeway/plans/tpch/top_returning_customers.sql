@@ -1,4 +1,4 @@
-SELECT c_custkey, c_name, sum(l_extendedprice::DECIMAL(30,2) * (1 - l_discount)) AS revenue,
+SELECT c_custkey, c_name, sum(l_extendedprice::DECIMAL(19,2) * (1 - l_discount)) AS revenue,
        c_acctbal, n_name, c_address, c_phone, c_comment
 FROM lake_lineitem
 JOIN lake_orders ON o_orderkey = l_orderkey AND year(o_orderdate) = 1993 AND quarter(o_orderdate) = 4

@@ -1,4 +1,4 @@
-SELECT l_orderkey, sum(l_extendedprice::DECIMAL(30,2) * (1 - l_discount)) AS revenue,
+SELECT l_orderkey, sum(l_extendedprice::DECIMAL(19,2) * (1 - l_discount)) AS revenue,
        o_orderdate, o_shippriority
 FROM lake_lineitem
 JOIN lake_orders ON o_orderkey = l_orderkey AND o_orderdate < DATE '1995-03-15'

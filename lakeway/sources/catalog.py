@@ -6,10 +6,8 @@ that were registered in place are never touched.
 
 from __future__ import annotations
 
-import os.path
 from collections.abc import Iterable
 from functools import partial
-from urllib.parse import urlsplit
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from lakeway.parallel import concurrently
 from lakeway.sources.layout import AS_IS, Layout
-from lakeway.workspace import scratch_root, unique_name
+from lakeway.workspace import hadoop_path, observed_values, scratch_root, unique_name
 
 
 def quote_name(name: str) -> str:
@@ -31,9 +29,9 @@ def quote_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def absolute(path: str) -> str:
-    """Anchor a relative path at the working folder. The catalog would anchor it at the namespace's."""
-    return path if urlsplit(path).scheme else os.path.abspath(path)
+def absolute(spark: SparkSession, path: str) -> str:
+    """Anchor a path where Spark's readers do, in the default file system. The catalog would use the namespace's folder."""
+    return hadoop_path(spark, path)[1].toString()
 
 
 def create_namespace(spark: SparkSession, namespace: str, parent_folder: str | None = None) -> None:
@@ -42,7 +40,7 @@ def create_namespace(spark: SparkSession, namespace: str, parent_folder: str | N
     The folder is always new, so dropping the namespace can never take anyone else's files with it.
     """
     parent = str(parent_folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
-    location = quote_text(absolute(f"{parent}/{unique_name(namespace)}.db"))
+    location = quote_text(absolute(spark, f"{parent}/{unique_name(namespace)}.db"))
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(namespace)} LOCATION {location}")
 
 
@@ -73,8 +71,9 @@ def side_session(spark: SparkSession, namespace: str | None = None) -> SparkSess
 
 
 def adopt(spark: SparkSession, frame: DataFrame) -> DataFrame:
-    """A query of a ``side_session`` as a DataFrame of ``spark``, so that views made from it show there."""
-    return spark.createDataFrame([], frame.schema).limit(0).union(frame)
+    """A query or stream of another session as one of ``spark``, with its settings and for its temporary views."""
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(spark._jsparkSession, frame._jdf.queryExecution().analyzed()), spark)
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
@@ -96,20 +95,28 @@ def append(frame: DataFrame, table: str, layout: Layout = AS_IS) -> int:
     columns = frame.sparkSession.table(table).columns
     if sorted(columns) != sorted(frame.columns):
         raise ValueError(f"{table} has the columns {columns}, not {frame.columns}.")
-    written = Observation()
+    written, count = Observation(), F.count("*").alias("rows")
     rows = layout.arrange(frame).select(*(f"`{name}`" for name in columns))
-    rows.observe(written, F.count("*").alias("rows")).write.insertInto(table)
-    return written.get["rows"]
+    rows.observe(written, count).write.insertInto(table)
+    return observed_values(written, frame, [count])["rows"]
 
 
 def replace_table(frame: DataFrame, table: str, layout: Layout = AS_IS, file_format: str = "parquet") -> int:
     """Store ``frame`` in place of the last run's table, and return the rows written.
 
-    The table is registered before any file is written, so a write that is cut short leaves nothing
-    that the next run cannot drop.
+    The rows are written under a staging name, which takes the table's name only when all are there. A failed
+    write therefore keeps the old rows, and ``frame`` may read the table that it replaces.
     """
-    create_table(frame.sparkSession, table, frame.schema, layout, file_format)
-    return append(frame, table, layout)
+    spark, staging = frame.sparkSession, unique_name(f"{table}_staging")
+    create_table(spark, staging, frame.schema, layout, file_format)
+    try:
+        written = append(frame, staging, layout)
+    except BaseException:
+        drop_table(spark, staging)
+        raise
+    drop_table(spark, table)
+    spark.sql(f"ALTER TABLE {quote_name(staging)} RENAME TO {quote_name(table)}")
+    return written
 
 
 def cache_on_disk(spark: SparkSession, tables: Iterable[str]) -> None:

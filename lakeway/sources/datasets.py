@@ -33,12 +33,15 @@ def publish_iceberg(
 ) -> None:
     """Publish one table per Iceberg metadata file, pinned to it, and make the namespace current.
 
-    All metadata is read first, so a table that is refused leaves the old namespace as it was.
+    All tables are checked first, so one that is refused or lacks a data file leaves the old namespace as it was.
     """
-    states = concurrently(spark, [partial(iceberg.read_state, spark, path) for path in metadata_paths.values()])
+
+    def checked(path: str) -> iceberg.TableState:
+        return iceberg.verify(iceberg.read_state(spark, path))
+
+    states = zip(metadata_paths, concurrently(spark, [partial(checked, path) for path in metadata_paths.values()]))
     replace_namespace(spark, namespace, parent_folder)
-    for name, state in zip(metadata_paths, states):
-        iceberg.register_iceberg(spark, f"{namespace}.{name}", state)
+    concurrently(spark, [partial(iceberg.register_iceberg, spark, namespace, *named) for named in states])
     spark.catalog.setCurrentDatabase(namespace)
 
 
@@ -65,12 +68,15 @@ def load_tables(
 def load_trade_tables(
     spark: SparkSession, namespace: str, patterns: Mapping[str, str], parent_folder: str | None = None
 ) -> dict[str, int]:
-    """Load the eight trade tables, laid out for their usual joins and date filters."""
+    """Load the eight trade tables, laid out for their usual joins and date filters.
+
+    Orders and their lines lie in matching buckets, and within each file in order of date.
+    """
     line_buckets = portions_for(total_bytes(spark, patterns["lineitem"]))
     offer_buckets = portions_for(total_bytes(spark, patterns["partsupp"]))
     layouts = {
-        "lineitem": by_key("l_orderkey", buckets=line_buckets),
-        "orders": by_range("o_orderdate", "o_orderkey"),
+        "lineitem": by_key("l_orderkey", buckets=line_buckets, sorted_by=["l_shipdate"]),
+        "orders": by_key("o_orderkey", buckets=line_buckets, sorted_by=["o_orderdate"]),
         "part": by_key("p_partkey", buckets=offer_buckets),
         "partsupp": by_key("ps_partkey", buckets=offer_buckets),
         "customer": by_range("c_nationkey", "c_custkey"),

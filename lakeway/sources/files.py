@@ -2,45 +2,53 @@
 
 from __future__ import annotations
 
-import os.path
 import re
 import uuid
-from collections.abc import Sequence
 from itertools import takewhile
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeway.sources.catalog import absolute, drop_table
+from lakeway.sources.catalog import absolute, drop_table, side_session
+from lakeway.workspace import hadoop_path
 
+# The reader options for a folder that ``pin_files`` wrote. Its files lie elsewhere, and their paths are no columns.
+PINNED_OPTIONS = {"recursiveFileLookup": "true"}
+
+# The fields that an entry of a commit log has beside a file's path and size.
+_LOG_ENTRY_CONSTANTS = {"isDir": False, "modificationTime": 0, "blockReplication": 1, "blockSize": 0, "action": "add"}
 _WILDCARD = re.compile(r"[*?\[\]{}\\]")
 
 
 def escape_wildcards(path: str) -> str:
-    """A pattern that matches exactly ``path``, also as one of several alternatives in braces."""
-    return _WILDCARD.sub(r"\\\g<0>", path).replace(",", r"\,")
+    """A pattern that matches exactly ``path``."""
+    return _WILDCARD.sub(r"\\\g<0>", path)
 
 
-def pattern_for(paths: Sequence[str]) -> str:
-    """One pattern that matches exactly ``paths``, which must lie on the same file system."""
-    folder = os.path.commonprefix(paths).rpartition("/")[0]
-    names = ",".join(escape_wildcards(path[len(folder) + 1 :]) for path in paths)
-    if "/" in names:
-        # Hadoop expands such braces before it matches, which uses up one level of escapes.
-        names = names.replace("\\", "\\\\\\")
-    return f"{escape_wildcards(folder)}/{{{names}}}"
+def list_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """``path`` and ``size_bytes`` of every file that matches ``pattern``, empty and hidden ones too.
 
+    A star never crosses a slash, and a matching folder is not a file. No file is opened.
+    """
+    system, located = hadoop_path(spark, pattern)
+    matches = [status for status in system.globStatus(located) or [] if status.isFile()]
+    paths = pa.array([status.getPath().toString() for status in matches], pa.string())
+    sizes = pa.array([status.getLen() for status in matches], pa.int64())
+    return spark.createDataFrame(pa.table({"path": paths, "size_bytes": sizes}))
 
-def list_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """``path`` and ``size_bytes`` of each data file that matches ``pattern``; no file is opened.
 
-    A star never crosses a slash. As for Spark's readers, a matching folder stands for the files in it,
-    and empty files and those whose name starts with ``_`` or ``.`` are not data.
+def data_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """``path`` and ``size_bytes`` of the files that a scan of ``pattern`` reads, listed in parallel.
+
+    A matching folder stands for the files below it. Empty files and those whose name starts with ``_`` or ``.``
+    are not data.
     """
     try:
-        return spark.read.format("binaryFile").load(pattern).selectExpr("path", "length AS size_bytes")
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(pattern)
+        return listing.selectExpr("path", "length AS size_bytes")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -49,7 +57,30 @@ def list_files(spark: SparkSession, pattern: str) -> DataFrame:
 
 def total_bytes(spark: SparkSession, pattern: str) -> int:
     """The size of all data files that match ``pattern``."""
-    return list_files(spark, pattern).agg(F.sum("size_bytes")).first()[0] or 0
+    return data_files(spark, pattern).agg(F.sum("size_bytes")).first()[0] or 0
+
+
+def pin_files(listing: DataFrame, folder: str) -> str:
+    """Make the new ``folder`` stand for exactly the files of a listing, and return it.
+
+    The listing is written as the commit log that Spark's streaming file sink keeps beside its output. A reader with
+    ``PINNED_OPTIONS`` takes its files from there, so it lists no folder and never opens any other file.
+    """
+    uri = F.url_encode("path")
+    for escaped, plain in (("+", "%20"), ("%2F", "/"), ("%3A", ":"), ("%40", "@")):
+        uri = F.replace(uri, F.lit(escaped), F.lit(plain))
+    constants = (F.lit(value).alias(name) for name, value in _LOG_ENTRY_CONSTANTS.items())
+    entry = F.struct(uri.alias("path"), F.col("size_bytes").alias("size"), *constants)
+    header = listing.sparkSession.range(0, 1, numPartitions=1).select(F.lit("v1").alias("line"))
+    # The header sorts before every JSON object.
+    lines = header.union(listing.select(F.to_json(entry))).repartition(1).sortWithinPartitions("line")
+    lines.write.text(f"{folder}/_spark_metadata", compression="none")
+
+    system, first_batch = hadoop_path(listing.sparkSession, f"{folder}/_spark_metadata/0")
+    for status in system.listStatus(first_batch.getParent()):
+        if status.getPath().getName().startswith("part-") and not system.rename(status.getPath(), first_batch):
+            raise OSError(f"Could not finish the file list in {folder}.")
+    return folder
 
 
 def _partition_options(pattern: str) -> dict[str, str]:
@@ -71,12 +102,17 @@ def register(
     """Publish files, uncopied, in place of any table of that name. Without a ``schema``, it is inferred."""
     drop_table(spark, table)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.catalog.createTable(table, absolute(pattern), file_format, schema, **options)
+    session = side_session(spark, spark.catalog.currentDatabase())
+    # A catalog can track only partitions right below one location. Those of a pattern are found when it is read.
+    session.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
+    pattern = absolute(spark, pattern)
+    session.catalog.createTable(table, pattern, file_format, schema, **_partition_options(pattern), **options)
+    return spark.table(table)
 
 
 def register_parquet(spark: SparkSession, table: str, pattern: str) -> DataFrame:
-    """Publish Parquet files as a table with the columns that the files hold."""
-    return register(spark, table, pattern, "parquet", None, recursiveFileLookup="true")
+    """Publish Parquet files as a table with their own columns, followed by those of ``key=value`` folders."""
+    return register(spark, table, pattern, "parquet", None)
 
 
 def register_json(
@@ -87,13 +123,17 @@ def register_json(
 
 
 def register_csv(
-    spark: SparkSession, table: str, pattern: str, schema: StructType | str | None = None, line_end: str = "\n"
+    spark: SparkSession, table: str, pattern: str, schema: StructType | str | None = None, line_end: str | None = None
 ) -> DataFrame:
     """Publish CSV files with header lines and doubled quotes as a table. A malformed record fails the query.
 
     An empty field is null, while ``""`` is the empty string. Quoted text keeps its line breaks, which
-    makes a file unsplittable, so a large table should come as many files. ``line_end`` ends a record.
+    makes a file unsplittable, so a large table should come as many files. ``line_end`` ends a record, and
+    is by default what ends the first header line.
     """
+    if line_end is None:
+        header = spark.read.text(pattern, lineSep="\n").first()
+        line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
     return register(
         spark, table, pattern, "csv", schema,
         header="true", enforceSchema="false", inferSchema=str(schema is None).lower(),

@@ -1,7 +1,7 @@
 """Reading the state of an Iceberg table that one metadata file names, with Spark's built-in sources.
 
-The manifests are read as DataFrames, and only the paths of the live data files are collected, as any
-file scan does. Features that would make a plain Parquet scan wrong are refused, never ignored.
+The manifests are read and checked as DataFrames, and the live data files are handed to Spark's Parquet reader
+as a pinned list. Features that would make a plain Parquet scan wrong are refused, never ignored.
 """
 
 from __future__ import annotations
@@ -10,12 +10,14 @@ import gzip
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeway.sources import files
-from lakeway.sources.catalog import create_table
+from lakeway.workspace import checkpoint, new_folder, unique_name
 
 # Spark ships this reader, but registers the short name "avro" only with an optional package.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -29,6 +31,7 @@ _PRIMITIVES = {
 # The status of a manifest entry whose file has left the table.
 _DELETED = 2
 _GZIP_MAGIC = b"\x1f\x8b"
+_SCAN_OPTIONS = files.PINNED_OPTIONS | {"ignoreMissingFiles": "false", "ignoreCorruptFiles": "false"}
 
 
 class UnsupportedIcebergTable(ValueError):
@@ -37,10 +40,10 @@ class UnsupportedIcebergTable(ValueError):
 
 @dataclass(frozen=True)
 class TableState:
-    """The schema and the live data files of one snapshot."""
+    """The schema of one snapshot, and the ``path`` and ``size_bytes`` of its live data files."""
 
     schema: StructType
-    data_files: list[str]
+    data_files: DataFrame
 
 
 def read_state(spark: SparkSession, metadata_path: str) -> TableState:
@@ -54,20 +57,27 @@ def read_state(spark: SparkSession, metadata_path: str) -> TableState:
 
 
 def read_iceberg(spark: SparkSession, metadata_path: str) -> DataFrame:
-    """The rows of the table state that ``metadata_path`` names."""
-    state = read_state(spark, metadata_path)
-    return spark.read.schema(state.schema).parquet(*map(files.escape_wildcards, state.data_files))
+    """The rows of the table state that ``metadata_path`` names. A missing data file fails the query."""
+    return _scan(read_state(spark, metadata_path))
 
 
-def register_iceberg(spark: SparkSession, table: str, state: TableState) -> None:
-    """Publish a table state under a name, without copying its files."""
-    if not state.data_files:
-        create_table(spark, table, state.schema)
-        return
-    # A catalog table has one location, so the files are spelled out as the alternatives of a pattern.
-    published = files.register(spark, table, files.pattern_for(state.data_files), "parquet", state.schema)
-    if absent := len(state.data_files) - len(published.inputFiles()):
-        raise FileNotFoundError(f"{absent} data files of {table} are missing.")
+def verify(state: TableState) -> TableState:
+    """Return ``state`` if all its data files can be opened. Only their footers are read, in parallel."""
+    _scan(state).count()
+    return state
+
+
+def register_iceberg(spark: SparkSession, namespace: str, name: str, state: TableState) -> None:
+    """Publish a table state, uncopied. The catalog names one folder of the namespace, which holds the file list."""
+    folder = f"{unquote(spark.catalog.getDatabase(namespace).locationUri)}/{unique_name(name)}"
+    pinned = files.pin_files(state.data_files, folder)
+    files.register(spark, f"{namespace}.{name}", pinned, "parquet", state.schema, **_SCAN_OPTIONS)
+
+
+def _scan(state: TableState) -> DataFrame:
+    spark = state.data_files.sparkSession
+    pinned = files.pin_files(state.data_files, new_folder(spark, "pinned"))
+    return spark.read.schema(state.schema).options(**_SCAN_OPTIONS).parquet(pinned)
 
 
 def _current_schema(metadata: dict) -> dict:
@@ -126,17 +136,18 @@ def _manifests(spark: SparkSession, metadata: dict) -> list[str]:
     return [row.manifest_path for row in manifest_list.collect()]
 
 
-def _live_files(spark: SparkSession, manifests: list[str]) -> list[str]:
-    if not manifests:
-        return []
-    columns = "status int, data_file struct<content: int, file_path: string, file_format: string>"
-    live = _read_avro(spark, manifests, columns).where(f"status <> {_DELETED}").select("data_file.*").collect()
-    for entry in live:
-        if entry.content:
-            raise UnsupportedIcebergTable(f"Delete files such as {entry.file_path} are not supported.")
-        if entry.file_format.upper() != "PARQUET":
-            raise UnsupportedIcebergTable(f"Data files in {entry.file_format} format are not supported.")
-    return sorted({entry.file_path for entry in live})
+def _live_files(spark: SparkSession, manifests: list[str]) -> DataFrame:
+    data_file = "struct<content: int, file_path: string, file_format: string, file_size_in_bytes: bigint>"
+    entries = _read_avro(spark, manifests, f"status int, data_file {data_file}").where(f"status <> {_DELETED}")
+    refusal = """CASE
+        WHEN content <> 0 THEN concat('Delete files such as ', file_path)
+        WHEN upper(file_format) <> 'PARQUET' THEN concat('Data files in ', file_format, ' format')
+        WHEN NOT coalesce(file_size_in_bytes > 0, false) THEN concat('Data files without a size, such as ', file_path)
+    END"""
+    live = checkpoint(entries.select("data_file.*").distinct(), refused=F.max(F.expr(refusal)))
+    if live.metrics["refused"]:
+        raise UnsupportedIcebergTable(f"{live.metrics['refused']} are not supported.")
+    return live.frame.selectExpr("file_path AS path", "file_size_in_bytes AS size_bytes")
 
 
 def _read_avro(spark: SparkSession, paths: list[str], columns: str) -> DataFrame:

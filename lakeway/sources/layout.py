@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,16 +31,16 @@ def portions_for(size_bytes: int) -> int:
     return max(MIN_PORTIONS, 1 << max(0, math.ceil(size_bytes / TARGET_FILE_BYTES) - 1).bit_length())
 
 
-def by_key(*columns: str, buckets: int) -> Layout:
-    """Sorted hash buckets: a key lookup reads one, and equally bucketed tables join without a shuffle."""
+def by_key(*columns: str, buckets: int, sorted_by: Sequence[str] = ()) -> Layout:
+    """Sorted hash buckets: a key lookup reads one, and equally bucketed tables join without a shuffle.
 
-    def arrange(frame: DataFrame) -> DataFrame:
-        # Rebalancing sends a bucket to one task and so one file, but splits a bucket that holds a hot key.
-        bucket = F.pmod(F.hash(*columns), F.lit(buckets))
-        return frame.withColumn("_bucket", bucket).hint("rebalance", buckets, "_bucket").drop("_bucket")
-
-    names = ", ".join(f"`{name}`" for name in columns)
-    return Layout(arrange, f"CLUSTERED BY ({names}) SORTED BY ({names}) INTO {buckets} BUCKETS")
+    Buckets are sorted by the key or, if given, by ``sorted_by``. A range filter on those columns then skips the
+    other row groups and pages of every file.
+    """
+    names, order = (", ".join(f"`{name}`" for name in listed) for listed in (columns, sorted_by or columns))
+    clause = f"CLUSTERED BY ({names}) SORTED BY ({order}) INTO {buckets} BUCKETS"
+    # Rebalancing hashes as bucketing does. So a bucket is one task and one file, unless a hot key makes Spark split it.
+    return Layout(lambda frame: frame.hint("rebalance", buckets, *columns), clause)
 
 
 def by_range(*columns: str, files: int | None = None) -> Layout:

@@ -2,11 +2,16 @@
 
 import gzip
 import json
+import os
+import shutil
+from datetime import date
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from lakeway.plans.scans import order_history
 from lakeway.sources.catalog import side_session
 from lakeway.sources.datasets import publish_iceberg
 from lakeway.sources.iceberg import AVRO, UnsupportedIcebergTable, read_iceberg
@@ -24,6 +29,10 @@ def schema(number, *fields):
 KEY_ONLY = schema(0, (1, "key", "int"))
 
 
+def size(path):
+    return os.path.getsize(path) if os.path.exists(path) else 100
+
+
 class Table:
     def __init__(self, spark, folder):
         self.spark, self.folder = spark, folder
@@ -40,8 +49,8 @@ class Table:
         return str(next(folder.glob("*.avro")))
 
     def snapshot(self, statuses, content=0, file_format="PARQUET"):
-        entries = [(status, 7, (content, path, file_format, 1)) for path, status in statuses.items()]
-        data_file = "struct<content: int, file_path: string, file_format: string, record_count: bigint>"
+        entries = [(status, 7, (content, path, file_format, size(path))) for path, status in statuses.items()]
+        data_file = "struct<content: int, file_path: string, file_format: string, file_size_in_bytes: bigint>"
         manifest = self.avro(entries, f"status int, snapshot_id bigint, data_file {data_file}")
         manifest_list = self.avro([(manifest, content)], "manifest_path string, content int")
         return {"snapshot-id": 7, "manifest-list": manifest_list}
@@ -95,8 +104,8 @@ def test_added_and_widened_columns(spark, table):
 
 
 def test_compressed_metadata_of_the_first_format(spark, table):
-    entry = (ADDED, (table.data("a.parquet", 5), "parquet"))
-    manifest = table.avro([entry], "status int, data_file struct<file_path: string, file_format: string>")
+    data, fields = table.data("a.parquet", 5), "file_path: string, file_format: string, file_size_in_bytes: bigint"
+    manifest = table.avro([(ADDED, (f"file://{data}", "parquet", size(data)))], f"status int, data_file struct<{fields}>")
     snapshots = [{"snapshot-id": 1, "manifests": [manifest]}]
     document = {"format-version": 1, "schema": KEY_ONLY, "current-snapshot-id": 1, "snapshots": snapshots}
     path = table.folder / "v1.gz.metadata.json"
@@ -122,7 +131,33 @@ def test_what_a_plain_scan_would_get_wrong_is_refused(spark, table):
 def test_a_missing_data_file_is_an_error(spark, table):
     files = {table.data("a.parquet", 1): ADDED, f"{table.folder}/data/lost.parquet": ADDED}
     path = table.metadata(table.snapshot(files))
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        read_iceberg(spark, path)
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(Exception, match="FILE_NOT_EXIST.*lost.parquet"):
+        read_iceberg(spark, path).collect()
+    with pytest.raises(Exception, match="FILE_NOT_EXIST.*lost.parquet"):
         published(spark, table, t=path)
+
+
+def test_the_catalog_entry_does_not_grow_with_the_files(spark, table):
+    first = table.data("0.parquet", 1)
+    many = [shutil.copy(first, f"{table.folder}/data/{number}.parquet") for number in range(1, 2001)]
+    # A stray that is deliberately not Parquet, so opening it would fail the query.
+    (table.folder / "data" / "stray.parquet").write_text("half written")
+    one, all_files = (table.metadata(table.snapshot(dict.fromkeys(paths, ADDED))) for paths in ([first], many))
+    session = published(spark, table, small=one, large=all_files)
+    entries = [session.sql(f"SHOW CREATE TABLE {name}").first()[0] for name in ("small", "large")]
+    assert len(entries[0]) == len(entries[1]) and len(session.table("large").inputFiles()) == 2000
+    assert_rows(session.sql("SELECT sum(key) FROM large"), [(2000,)])
+
+
+def test_order_history_totals_each_state(spark, table):
+    def orders(name, *rows):
+        days, prices = zip(*rows)
+        columns = {"o_orderdate": pa.array(days, pa.date32()), "o_totalprice": pa.array(prices, pa.decimal128(15, 2))}
+        pq.write_table(pa.table(columns), table.folder / name)
+        return str(table.folder / name)
+
+    old = orders("old.parquet", (date(1992, 1, 1), Decimal("1.25")), (date(1992, 12, 31), Decimal(2)))
+    new = orders("new.parquet", (date(1997, 1, 1), None), (None, Decimal(4)))
+    columns = [schema(0, (1, "o_orderdate", "date"), (2, "o_totalprice", "decimal(15, 2)"))]
+    states = [table.metadata(table.snapshot(files), columns) for files in ({old: ADDED}, {old: DELETED, new: ADDED})]
+    assert_rows(order_history(spark, states), [(1, 1992, 2, Decimal("3.25")), (2, 1997, 1, None), (2, None, 1, 4)])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeway import workspace
 from lakeway.operators.compare import compare_results
 from lakeway.operators.numbering import number_rows
-from lakeway.operators.profile import audit_key, fingerprint
+from lakeway.operators.profile import audit_key, column_profile, fingerprint
 from lakeway.operators.relational import first_per_key, not_in_per_group
 from lakeway.sources.catalog import side_session
 from tests.helpers import assert_rows, plan_of
@@ -54,6 +54,28 @@ def test_comparison_counts_copies_and_equates_nulls(spark):
     assert_rows(compare_results(left, right), expected)
 
 
+def test_comparison_lets_only_doubles_differ_and_only_a_little(spark):
+    def table(*rows):
+        return spark.createDataFrame(rows, "key string, value double")
+
+    cases = {
+        "rounded": (table(("a", 0.3), ("a", 2.0), ("b", None)), table(("a", 2.0), ("a", 0.1 + 0.2), ("b", None)), True),
+        "too far": (table(("a", 1.0)), table(("a", 1.00000001)), False),
+        "other key": (table(("a", 0.3)), table(("b", 0.1 + 0.2)), False),
+        "null": (table(("a", 0.0)), table(("a", None)), False),
+        "infinite": (table(("a", 1.0)), table(("a", float("inf"))), False),
+    }
+    left, right, expected = ({name: case[side] for name, case in cases.items()} for side in range(3))
+    assert_rows(compare_results(left, right).select("name", "same_rows"), expected.items())
+
+
+def test_column_profile(spark):
+    table = spark.sql("VALUES (1.5, 'é', DATE '2020-01-02', true), (2, 'z', NULL, NULL) AS t(n, `a.b`, day, flag)")
+    expected = [("n", 2, 0, 3.5, None, None), ("a.b", 2, 0, None, "z", "é"), ("flag", 2, 1, None, None, None)]
+    assert_rows(column_profile(table), [*expected, ("day", 2, 1, None, "2020-01-02", "2020-01-02")])
+    assert_rows(column_profile(table.select("n").limit(0)), [("n", 0, 0, None, None, None)])
+
+
 def test_fingerprint_and_key_audit(spark):
     big = 2**63 - 1
     child = spark.createDataFrame([(big, 1), (big, 1), (1, None), (2, 2), (2, 2), (2, 3)], "a bigint, b int")

@@ -10,13 +10,16 @@ from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from lakeway.plans import lake, scans
+from lakeway.plans.reports.map_content import summarise_places
 from lakeway.plans.tpch import portable_sql
 from lakeway.plans.tpch.suite import SUITE, compare_lake_with_loaded
 from lakeway.sources import catalog, datasets, files, schemas
 from lakeway.sources.layout import by_key, by_location, by_range, portions_for
+from lakeway.sources.statements import StatementError, read_statements, run_statements
+from lakeway.sources.tables import read_table
 from lakeway.workspace import unique_name
 from tests import brute_force as brute
-from tests.helpers import CITY_BOX, GLOBE_BOX, assert_rows, duckdb_over, plan_of
+from tests.helpers import CITY_BOX, GLOBE_BOX, assert_matches_sql, assert_rows, duckdb_over, plan_of
 
 
 @pytest.fixture
@@ -44,7 +47,7 @@ def test_csv_keeps_awkward_text(spark, namespace, tmp_path):
 
 def test_csv_with_windows_line_ends_and_an_inferred_schema(spark, namespace, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'id,text\r\n1,plain\r\n2,"two\r\nlines\nhere"\r\n3,\r\n')
-    table = files.register_csv(spark, f"{namespace}.t", str(tmp_path), line_end="\r\n")
+    table = files.register_csv(spark, f"{namespace}.t", str(tmp_path))
     assert table.dtypes == [("id", "int"), ("text", "string")]
     assert_rows(table, [(1, "plain"), (2, "two\r\nlines\nhere"), (3, None)])
 
@@ -69,6 +72,23 @@ def test_a_malformed_record_is_an_error(spark, namespace, tmp_path, register, co
         table.select("id").collect()
 
 
+def test_places_are_flattened_from_nested_json(spark, data_dir, namespace, tmp_path):
+    (tmp_path / "places.json").write_text(
+        '{"id": "a", "names": {"primary": "Inn"}, "categories": {"primary": "bar", "alternate": ["x", null]},'
+        ' "addresses": [{"locality": "Here"}, {"locality": "There"}], "confidence": 0.5}\n{"id": "b", "addresses": []}\n'
+    )
+    schema = read_table(spark, data_dir, "map_places").drop("geometry").schema
+    places = summarise_places(files.register_json(spark, f"{namespace}.t", str(tmp_path), schema))
+    assert_rows(places, [("a", "Inn", "bar", 2, "Here", 0.5), ("b", None, None, None, None, None)])
+
+
+def test_any_text_of_two_points_is_parsed_even_off_the_globe(spark):
+    texts = ["LINESTRING(200 1,203 5)", " linestring ( 0 1e0 , 0 1 , 0 3 ) ", "LINESTRING(1 2)", "LINESTRING(1 2,", None]
+    report = scans.parsed_lines(spark.createDataFrame(list(enumerate(texts)), "id int, geometry string"))
+    unparsed = [(number, False, None, None, None, None) for number in (2, 3, 4)]
+    assert_rows(report, [(0, True, 2, 200.0, 1.0, 5.0), (1, True, 3, 0.0, 1.0, 2.0), *unparsed])
+
+
 def test_wildcards_keep_folder_values_and_skip_other_files(spark, tmp_path):
     box = "named_struct('xmin', x, 'xmax', x, 'ymin', x, 'ymax', x) AS bbox"
     rows = [("a", "one", 1.0), ("a", "one", float("nan")), ("a", "two", None), ("b", "one", 5.0)]
@@ -84,8 +104,13 @@ def test_listing(spark, tmp_path):
         spark.range(count).coalesce(1).write.mode("append").parquet(str(tmp_path / folder))
     sizes = {path.parts[-3]: path.stat().st_size for path in tmp_path.glob("*/data/*.parquet")}
     (tmp_path / "d/data/empty.parquet").touch()
+    (tmp_path / "d/data/_hidden.parquet").touch()
+    (tmp_path / "d/data/folder.parquet").mkdir()
+    (tmp_path / "d/data/folder.parquet/inner.txt").write_text("not data")
+    expected = [(f"file:{path}", path.stat().st_size) for path in tmp_path.glob("*/data/*.parquet") if path.is_file()]
+    assert_rows(files.list_files(spark, f"{tmp_path}/*/data/*.parquet"), expected)
     totals = scans.folder_totals(spark, str(tmp_path), "*/data/*.parquet")
-    assert_rows(totals, [("a b+c", 1, sizes["a b+c"], 3), ("d", 1, sizes["d"], 0)])
+    assert_rows(totals, [("a b+c", 1, sizes["a b+c"], 3), ("d", 3, sizes["d"], 0)])
     nothing = files.list_files(spark, f"{tmp_path}/*/none/*")
     assert nothing.dtypes == [("path", "string"), ("size_bytes", "bigint")] and nothing.isEmpty()
     assert scans.folder_totals(spark, str(tmp_path), "*/none/*").isEmpty()
@@ -101,6 +126,69 @@ def test_replacing_and_appending_report_their_rows(spark, namespace):
         catalog.append(spark.range(1), table)
 
 
+def test_a_failed_replacement_keeps_the_old_rows_and_a_table_can_replace_itself(spark, namespace):
+    table = f"{namespace}.t"
+    catalog.replace_table(spark.range(5), table)
+    with pytest.raises(Exception, match="planned failure"):
+        catalog.replace_table(spark.range(9).selectExpr("if(id < 8, id, raise_error('planned failure')) AS id"), table)
+    assert spark.table(table).count() == 5
+    assert catalog.replace_table(spark.table(table).where("id > 2"), table) == 2
+    assert_rows(spark.table(table), [(3,), (4,)])
+    assert [row.tableName for row in spark.sql(f"SHOW TABLES IN {namespace}").where("NOT isTemporary").collect()] == ["t"]
+
+
+def test_storing_the_monthly_sales_again_replaces_them(spark, data_dir, namespace):
+    for _ in range(2):
+        stored = lake.stored_monthly_sales(spark, data_dir, f"{namespace}.sales")
+        assert_matches_sql(stored, lake.STORED_MONTHLY_SALES_SQL, data_dir)
+
+
+def test_published_cached_and_loaded_tables_keep_their_folder_columns(spark, tmp_path):
+    rows = [(1, "places", "place"), (2, "places", "unsorted"), (3, "roads", "segment")]
+    source = spark.createDataFrame(rows, "id int, theme string, type string")
+    source.write.partitionBy("theme", "type").parquet(f"{tmp_path}/tree")
+    patterns = {
+        "whole": f"{tmp_path}/{{tree}}",
+        "places": f"{tmp_path}/tree/theme=places/type=*/*.parquet",
+        "segments": f"{tmp_path}/tree/theme=roads/type=segment/*.parquet",
+    }
+    published, loaded = unique_name("test"), unique_name("test")
+
+    def assert_complete(namespace):
+        for name, expected in zip(patterns, (rows, rows[:2], rows[2:])):
+            assert spark.table(f"{namespace}.{name}").dtypes == source.dtypes
+            assert_rows(spark.table(f"{namespace}.{name}"), expected)
+
+    for _ in range(2):
+        datasets.publish_parquet(spark, published, patterns, str(tmp_path))
+    assert_complete(published)
+    datasets.load_tables(spark, loaded, patterns, {}, str(tmp_path))
+    assert_complete(loaded)
+    catalog.cache_on_disk(spark, [f"{published}.{name}" for name in patterns])
+    assert_complete(published)
+    spark.catalog.clearCache()
+
+    # Deliberately corrupted, to show that a filter on a folder column does not read the other folders.
+    for path in tmp_path.glob("tree/theme=places/type=unsorted/*.parquet"):
+        path.write_bytes(bytes(path.stat().st_size))
+    assert_rows(spark.sql(f"SELECT * FROM {published}.places WHERE type = 'place'"), rows[:1])
+
+
+def test_statements_run_on_the_chosen_namespace_and_replace_their_results(spark, namespace, tmp_path):
+    other, results = catalog.scratch_namespace(spark, "test"), catalog.scratch_namespace(spark, "test")
+    (tmp_path / "large.sql").write_text("-- Braces {and} comments stay.\nSELECT id FROM orders WHERE id > 1;\n")
+    statements = read_statements(spark, f"{tmp_path}/*.sql")
+    for copy, count in ((namespace, 5), (other, 3)):
+        catalog.replace_table(spark.range(count), f"{copy}.orders")
+        assert run_statements(spark, copy, statements, results) == {"large": count - 2}
+        assert spark.table(f"{results}.large").count() == count - 2
+    with pytest.raises(StatementError, match="statement large failed"):
+        run_statements(spark, namespace, {"large": "SELECT 1 / (id - 4) AS id FROM orders"}, results)
+    with pytest.raises(LookupError, match="absent"):
+        run_statements(spark, "absent", statements, results)
+    assert_rows(spark.table(f"{results}.large"), [(2,)])
+
+
 def test_replacing_a_namespace_leaves_other_files_alone(spark, tmp_path):
     namespace, source = unique_name("test"), tmp_path / "source"
     spark.range(4).write.parquet(str(source))
@@ -124,6 +212,30 @@ def test_bucketed_tables_join_without_a_shuffle(spark, namespace):
     assert len(session.table("a").inputFiles()) == 4
 
 
+def test_each_bucket_is_written_by_a_task_of_its_own(spark):
+    session = catalog.side_session(spark)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    arranged = by_key("id", buckets=8).arrange(session.range(1000))
+    assert arranged.where("spark_partition_id() <> pmod(hash(id), 8)").isEmpty()
+
+
+def test_a_date_filter_skips_most_of_a_bucket_that_is_sorted_by_date(spark, namespace):
+    rows = spark.range(400_000).selectExpr("id", "date_add(DATE '1992-01-01', pmod(hash(-id), 2500)) AS day")
+    catalog.replace_table(rows, f"{namespace}.t", by_key("id", buckets=2, sorted_by=["day"]))
+    month = spark.table(f"{namespace}.t").where("day BETWEEN DATE '1995-03-01' AND DATE '1995-03-31'")
+    assert len(month.collect()) > 4000
+    scan = month._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
+
+
+def test_the_loaded_copy_joins_orders_to_lines_without_a_shuffle(spark, data_dir):
+    session = catalog.side_session(spark)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    years = lake.years_from_loaded_copy(session, data_dir)
+    assert "SortMergeJoin" in plan_of(years) and "Exchange" not in plan_of(years).partition("SortMergeJoin")[2]
+    assert_matches_sql(years, lake.YEARS_FROM_LOADED_COPY_SQL, data_dir)
+
+
 def test_ranges_do_not_overlap_and_a_hot_value_is_split(spark, namespace):
     mostly_one_value = "CASE id % 9 WHEN 0 THEN NULL WHEN 1 THEN id ELSE 4000 END AS v"
     rows = spark.range(0, 9000, numPartitions=8).selectExpr(mostly_one_value)
@@ -168,10 +280,14 @@ def test_caching_serves_later_reads_from_disk(spark, data_dir):
     spark.catalog.clearCache()
 
 
-def test_the_suite_agrees_on_both_copies(spark, data_dir):
+def test_the_suite_agrees_on_both_copies_of_partitioned_sources(spark, data_dir, tmp_path):
+    folders = {"orders": "o_orderstatus", "lineitem": "l_returnflag"}
+    for name in schemas.TRADE:
+        table = read_table(spark, data_dir, f"lake_{name}")
+        table.write.parquet(f"{tmp_path}/lake_{name}.parquet", partitionBy=folders.get(name))
     results = {name: duckdb_over(data_dir).sql(portable_sql(SUITE[name].__name__)).fetchall() for name in SUITE}
     expected = [(name, len(rows), len(rows), True) for name, rows in results.items()]
-    assert_rows(compare_lake_with_loaded(spark, data_dir), expected)
+    assert_rows(compare_lake_with_loaded(spark, str(tmp_path)), expected)
 
 
 def test_foreign_key_audit(spark, data_dir):

@@ -1,8 +1,10 @@
+import re
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
+from lakeway import workspace
 from lakeway.functions.periods import Period, months, quarter, years
 from lakeway.plans.tpch import customers, portable_sql, pricing, shipping, suppliers
 from lakeway.plans.tpch.suite import SUITE
@@ -37,6 +39,16 @@ def test_sole_late_suppliers_scans_the_lines_once(spark, data_dir):
     assert plan.count("FileScan parquet [l_orderkey") == 1
 
 
+@pytest.mark.parametrize("query", [pricing.small_quantity_revenue, suppliers.overstocked_suppliers])
+@pytest.mark.parametrize("broadcast_bytes", [0, workspace.BROADCAST_LIMIT_BYTES])
+def test_lines_are_filtered_by_part_before_they_are_aggregated(spark, data_dir, monkeypatch, query, broadcast_bytes):
+    monkeypatch.setattr(workspace, "BROADCAST_LIMIT_BYTES", broadcast_bytes)
+    session = side_session(spark)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    above_the_scan = plan_of(query(session, data_dir)).partition("FileScan parquet [l_partkey")[0]
+    assert re.search(r"Join \[l_partkey#\w+\], \[p_partkey#\w+\], LeftSemi", above_the_scan.rpartition("Aggregate")[2])
+
+
 def test_periods_are_half_open():
     assert months(1995, 12) == Period(date(1995, 12, 1), date(1996, 1, 1))
     assert quarter(1993, 4) == Period(date(1993, 10, 1), date(1994, 1, 1))
