@@ -10,16 +10,13 @@ from lakeway.operators.roads.build import stored_network
 from lakeway.operators.roads.network import derive_network, make_vertices, usable_roads
 from lakeway.operators.roads.router import Router
 from lakeway.sources import schemas
-from lakeway.sources.files import total_bytes
-from lakeway.sources.layout import portions_for
-from lakeway.sources.tables import read_table, table_path, table_pattern
+from lakeway.sources.tables import read_table, table_pattern
 from lakeway.streaming import order_lines, road_network, trips
 from lakeway.streaming.runtime import Store, arriving_files
 
 
 def _stream_and_store(spark: SparkSession, data_dir: str, table: str, schema: str) -> tuple[DataFrame, Store]:
-    store = Store.scratch(spark, "stream", portions_for(total_bytes(spark, table_path(data_dir, table))))
-    return arriving_files(spark, table_pattern(data_dir, table), schema), store
+    return arriving_files(spark, table_pattern(data_dir, table), schema), Store.scratch(spark, "stream")
 
 
 LOADED_LINES_BY_YEAR_SQL = """

@@ -7,30 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeway.operators.pricing import summarise_pricing, totals_per_rate
-from lakeway.sources.catalog import append
-from lakeway.sources.layout import by_key
+from lakeway.sources.catalog import adopt, side_session
+from lakeway.streaming.keyed import KeyedTable
 from lakeway.streaming.runtime import Store
 from lakeway.workspace import checkpoint
 
-LINE_KEY = ["l_orderkey", "l_linenumber"]
+LINE_KEY = ("l_orderkey", "l_linenumber")
+ORDER_KEYS_PER_PARTITION = 1_000_000
 STATE_PARTITIONS = 8
 
 
-def load_lines(lines: DataFrame, store: Store) -> StreamingQuery:
-    """Insert into the store's table ``lineitem`` each line whose key is not there yet.
+def load_lines(lines: DataFrame, store: Store, keys_per_partition: int = ORDER_KEYS_PER_PARTITION) -> StreamingQuery:
+    """Insert into the store's ``lineitem`` each line whose key is not there yet.
 
-    The table is bucketed and sorted by that key. A batch therefore reads only the stored keys within its
-    own range of orders and shuffles none of them, and no state is kept beside the table.
+    Lines are stored by ranges of order keys, and a batch reads only the ranges that it has lines for. A late line
+    thus costs one range. No state is kept beside the table.
     """
-    layout = by_key(*LINE_KEY, buckets=store.buckets)
-    table = store.open_table(lines.sparkSession, "lineitem", lines.schema, layout.clause)
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        first, last = batch.agg(F.min("l_orderkey"), F.max("l_orderkey")).first()
-        stored = batch.sparkSession.table(table).where(F.col("l_orderkey").between(first, last))
-        append(batch.dropDuplicates(LINE_KEY).join(stored, LINE_KEY, "left_anti"), table, layout)
-
-    return store.start(lines, merge)
+    columns = lines.schema.toNullable().toDDL()
+    table = KeyedTable(lines.sparkSession, store, "lineitem", columns, LINE_KEY, keys_per_partition)
+    return store.start(lines, lambda batch, _batch_id: table.append(table.unseen(batch)))
 
 
 def maintain_pricing_summary(lines: DataFrame, store: Store) -> StreamingQuery:
@@ -41,13 +36,9 @@ def maintain_pricing_summary(lines: DataFrame, store: Store) -> StreamingQuery:
     def publish(current_totals: DataFrame, _batch_id: int) -> None:
         # Computed first, so that the old summary stays readable until the new one is ready to write.
         checkpoint(summarise_pricing(current_totals)).frame.write.insertInto(table, overwrite=True)
+        lines.sparkSession.catalog.refreshTable(table)
 
-    # A stream copies this setting when it starts. The state is a few hundred rows whatever the input,
-    # and every partition of it costs a file in every batch.
-    conf = lines.sparkSession.conf
-    usual_partitions = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
-    try:
-        return store.start(totals, publish, "complete")
-    finally:
-        conf.set("spark.sql.shuffle.partitions", usual_partitions)
+    # The state is a few hundred rows whatever the input, and every partition of it costs a file in every batch.
+    session = side_session(lines.sparkSession)
+    session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+    return store.start(adopt(session, totals), publish, "complete")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -10,13 +10,14 @@ from pyspark.sql.types import StructType
 from lakeway.functions.geometry import LINE_TYPE, POINT_TYPE
 from lakeway.operators.numbering import number_along_curve, number_rows
 from lakeway.operators.roads import network
-from lakeway.operators.roads.segments import split, unusable
+from lakeway.operators.roads.segments import drivable, split, triage
 from lakeway.parallel import concurrently
-from lakeway.sources.catalog import quote_name
-from lakeway.sources.layout import by_key
+from lakeway.sources.catalog import append, quote_name
 from lakeway.streaming.runtime import Store
 from lakeway.workspace import checkpoint
 
+PREFIX_CHARS = 3
+
 _VERSION_COLUMNS = f"vertex_id bigint, connector_id string, geometry {POINT_TYPE}, segment_id string, `at` double"
 _EDGE_COLUMNS = f"""
     id string, piece_no int, edge_id bigint, source_vertex_id bigint, target_vertex_id bigint,
@@ -25,29 +26,31 @@ _EDGE_COLUMNS = f"""
     geometry {LINE_TYPE}"""
 
 
-def grow_network(segments: DataFrame, store: Store) -> StreamingQuery:
+def grow_network(segments: DataFrame, store: Store, prefix_chars: int = PREFIX_CHARS) -> StreamingQuery:
     """Keep the store's ``vertices``, ``edges`` and ``quarantine`` equal to those of all segments seen.
 
     ``roads.build.stored_network`` opens the namespace for routing. A segment id must arrive only once.
 
     Vertices are upserted by merge on read: a batch adds to ``vertex_versions`` only the vertices that are
-    new or that move, and the view ``vertices`` shows the latest version. So no batch rewrites earlier
-    files. Each writes its own partition of every table and reads only earlier ones, which makes a replay
-    repeat it exactly.
+    new or that move, and the view ``vertices`` shows the latest version. So no batch rewrites earlier files.
+    Versions are stored by the first ``prefix_chars`` of the connector id, which nearby features share, and a batch
+    reads only its own prefixes. Its first free numbers come from the row that the batch before left in ``counters``.
+
+    A batch reads only what earlier ones wrote, so a replay repeats it exactly. It then overwrites its partitions
+    of the other tables, and its versions are equal to any that it had added before.
     """
-    spark = segments.sparkSession
-    by_connector = by_key("connector_id", buckets=store.buckets)
+    spark, prefix = segments.sparkSession, f"connector_prefix_{prefix_chars}"
 
-    def open_table(name: str, columns: str, clause: str = "") -> str:
-        schema = StructType.fromDDL(f"{columns}, batch_id bigint")
-        return store.open_table(spark, name, schema, f"PARTITIONED BY (batch_id) {clause}")
+    def open_table(name: str, columns: str, partition: str = "batch_id") -> str:
+        return store.open_table(spark, name, StructType.fromDDL(f"{columns}, batch_id bigint"), partition)
 
-    quarantine, versions, edges = concurrently(
+    quarantine, versions, edges, counters = concurrently(
         spark,
         [
             lambda: open_table("quarantine", f"{segments.schema.toDDL()}, reason string"),
-            lambda: open_table("vertex_versions", _VERSION_COLUMNS, by_connector.clause),
+            lambda: open_table("vertex_versions", f"{_VERSION_COLUMNS}, {prefix} string", prefix),
             lambda: open_table("edges", _EDGE_COLUMNS),
+            lambda: open_table("counters", "next_vertex bigint, next_edge bigint"),
         ],
     )
     spark.sql(f"""
@@ -58,44 +61,47 @@ def grow_network(segments: DataFrame, store: Store) -> StreamingQuery:
 
     def add(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        next_vertex, next_edge, *_ = session.table(counters).where(F.col("batch_id") == batch_id - 1).first() or (1, 1)
         # A batch is often a single file, which one core would otherwise cut and measure alone.
-        roads = network.usable_roads(batch.repartition(session.sparkContext.defaultParallelism, "id"))
-        vertices, pieces, first_edge, _ = concurrently(
+        usable, unusable = triage(batch.repartition(session.sparkContext.defaultParallelism, "id"))
+        roads = drivable(usable)
+        # In hexadecimal, since a folder name can be neither empty nor told from another by case alone.
+        own_prefix = F.concat(F.lit("x"), F.hex(F.substring("connector_id", 1, prefix_chars)))
+        placed, pieces, _ = concurrently(
             session,
             [
-                lambda: _upsert(network.place_connectors(roads), _before(session, versions, batch_id)),
+                lambda: checkpoint(network.place_connectors(roads), prefixes=F.collect_set(own_prefix)),
                 lambda: checkpoint(network.cost_pieces(split(roads))).frame,
-                lambda: _next_number(_before(session, edges, batch_id), "edge_id"),
-                lambda: _write_batch(unusable(batch), quarantine, batch_id),
+                lambda: _write_batch(unusable, quarantine, batch_id),
             ],
         )
-        _write_batch(by_connector.arrange(vertices.where("changed")), versions, batch_id)
+        touched = F.col(prefix).isin(*placed.metrics["prefixes"]) & (F.col("batch_id") < batch_id)
+        vertices, added = _upsert(placed.frame, session.table(versions).where(touched), next_vertex)
+        changes = vertices.where("changed").drop("changed").withColumns({"batch_id": F.lit(batch_id), prefix: own_prefix})
+        append(changes.hint("rebalance", prefix), versions)
+
         linked = network.attach_vertices(pieces, vertices)
-        numbered = number_rows(linked, ["source_vertex_id", "id", "piece_no"], "edge_id", first_edge)
+        numbered = number_rows(linked, ["source_vertex_id", "id", "piece_no"], "edge_id", next_edge)
         _write_batch(numbered.frame, edges, batch_id)
+        free = f"{next_vertex + added}L AS next_vertex", f"{next_edge + numbered.rows}L AS next_edge"
+        _write_batch(session.range(0, 1, numPartitions=1).selectExpr(*free), counters, batch_id)
 
     return store.start(segments, add)
 
 
-def _upsert(placed: DataFrame, versions: DataFrame) -> DataFrame:
-    """A batch's connectors with their old or a new ``vertex_id``, and whether the vertex has ``changed``."""
-    stored = versions.groupBy("connector_id", "vertex_id").agg(F.expr("min(struct(segment_id, `at`)) AS placed_by"))
+def _upsert(placed: DataFrame, versions: DataFrame, next_vertex: int) -> tuple[DataFrame, int]:
+    """A batch's connectors with their ``vertex_id`` and whether the vertex has ``changed``, and how many are new."""
+    stored = versions.groupBy("connector_id").agg(
+        F.min("vertex_id").alias("vertex_id"), F.expr("min(struct(segment_id, `at`)) AS placed_by")
+    )
     matched = checkpoint(
         placed.join(stored, "connector_id", "left")
         .withColumn("changed", F.expr("placed_by IS NULL OR struct(segment_id, `at`) < placed_by"))
         .drop("placed_by")
     ).frame
     unseen = matched.where("vertex_id IS NULL").drop("vertex_id")
-    added = number_along_curve(unseen, ["connector_id"], "vertex_id", _next_number(versions, "vertex_id"))
-    return matched.where("vertex_id IS NOT NULL").unionByName(added.frame)
-
-
-def _before(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
-    return spark.table(table).where(F.col("batch_id") < batch_id)
-
-
-def _next_number(rows: DataFrame, column: str) -> int:
-    return (rows.agg(F.max(column)).first()[0] or 0) + 1
+    added = number_along_curve(unseen, ["connector_id"], "vertex_id", next_vertex)
+    return matched.where("vertex_id IS NOT NULL").unionByName(added.frame), added.rows
 
 
 def _write_batch(rows: DataFrame, table: str, batch_id: int) -> None:

@@ -15,10 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lakeway.sources.catalog import absolute, create_namespace, quote_name, quote_text
-from lakeway.workspace import new_folder, unique_name
-
-DEFAULT_BUCKETS = 8
+from lakeway.sources.catalog import create_namespace, quote_name, quote_text
+from lakeway.workspace import hadoop_path, new_folder, unique_name
 
 
 def arriving_files(
@@ -36,36 +34,40 @@ def arriving_files(
 class Store:
     """Where a job keeps its state, and the ``namespace`` under which its tables can be queried.
 
-    ``buckets`` is fixed for the life of the folder; choose about one per 256 MB of the largest table.
     With an ``interval`` such as "1 minute" the job keeps running; without, it stops when it has caught up.
     """
 
     folder: str
     namespace: str
-    buckets: int = DEFAULT_BUCKETS
     interval: str | None = None
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str, buckets: int = DEFAULT_BUCKETS) -> Store:
+    def scratch(cls, spark: SparkSession, label: str) -> Store:
         """A new, empty store in the shared folder."""
-        return cls(new_folder(spark, label), unique_name(label), buckets)
+        return cls(new_folder(spark, label), unique_name(label))
 
     def table(self, name: str) -> str:
         """The qualified name of one of the job's tables."""
         return f"{self.namespace}.{name}"
 
-    def open_table(self, spark: SparkSession, name: str, schema: StructType | str, clause: str = "") -> str:
-        """Register the table in its subfolder, with whatever an earlier application stored there."""
+    def open_table(self, spark: SparkSession, name: str, schema: StructType | str, partition: str | None = None) -> str:
+        """Register the table in its subfolder, with whatever an earlier application stored there.
+
+        It is an error if that was stored under another ``partition`` column, as its rows would go unseen.
+        """
         create_namespace(spark, self.namespace, f"{self.folder}/namespaces")
         columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-        table, folder = self.table(name), absolute(f"{self.folder}/{name}")
+        table, (system, folder) = self.table(name), hadoop_path(spark, f"{self.folder}/{name}")
+        system.mkdirs(folder)
+        stored = (status.getPath().getName() for status in system.listStatus(folder))
+        if (column := next((entry.partition("=")[0] for entry in stored if "=" in entry), partition)) != partition:
+            raise ValueError(f"{folder} is partitioned by {column}, not by {partition}.")
         if not spark.catalog.tableExists(table):
-            # A partitioned write of no rows creates the folder, if it is missing, and no data file.
-            spark.range(0).selectExpr("id", "id AS part").write.parquet(folder, "ignore", partitionBy="part")
+            clause = f"PARTITIONED BY ({partition})" if partition else ""
             spark.sql(f"""
                 CREATE TABLE {quote_name(table)} ({columns}) USING parquet {clause}
-                LOCATION {quote_text(folder)}""")
-            if "PARTITIONED BY" in clause:
+                LOCATION {quote_text(folder.toString())}""")
+            if partition:
                 spark.catalog.recoverPartitions(table)
         return table
 

@@ -9,26 +9,31 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeway.functions.geometry import make_point
 from lakeway.operators.roads.router import Router, vertex_index
 from lakeway.sources.catalog import append
-from lakeway.sources.layout import by_key
+from lakeway.streaming.keyed import KeyedTable
 from lakeway.streaming.runtime import Store
 from lakeway.workspace import checkpoint
 
+TRIP_IDS_PER_PARTITION = 100_000
+
 ANSWER_COLUMNS = "trip_id bigint, requested_at timestamp_ntz, seconds double, geojson string"
 START_COLUMNS = "trip_id bigint, hour_start timestamp_ntz, connector_id string, day date"
 DEMAND_COLUMNS = "hour_start timestamp_ntz, connector_id string, trips bigint, day date"
 
 
-def answer_requests(requests: DataFrame, router: Router, store: Store) -> StreamingQuery:
-    """Route each new trip into the store's table ``answers``. A retry is not routed or stored again."""
-    layout = by_key("trip_id", buckets=store.buckets)
-    table = store.open_table(requests.sparkSession, "answers", ANSWER_COLUMNS, layout.clause)
+def answer_requests(
+    requests: DataFrame, router: Router, store: Store, keys_per_partition: int = TRIP_IDS_PER_PARTITION
+) -> StreamingQuery:
+    """Route each new trip into the store's ``answers``. A retry is not routed or stored again.
+
+    Answers are stored by ranges of trip ids, and a batch reads only the ranges that it has requests for.
+    """
+    answers = KeyedTable(requests.sparkSession, store, "answers", ANSWER_COLUMNS, ["trip_id"], keys_per_partition)
 
     def answer(batch: DataFrame, _batch_id: int) -> None:
-        answered = batch.sparkSession.table(table)
-        unanswered = checkpoint(batch.dropDuplicates(["trip_id"]).join(answered, "trip_id", "left_anti"))
+        unanswered = checkpoint(answers.unseen(batch))
         if unanswered.rows:
             routes = router.routes(unanswered.frame, carry=["requested_at"])
-            append(routes.select(*answered.columns), table, layout)
+            answers.append(routes.drop("source_connector", "target_connector"))
 
     return store.start(requests, answer)
 
@@ -40,8 +45,8 @@ def count_demand(requests: DataFrame, vertices: DataFrame, store: Store) -> Stre
     are counted again from it. A retry has its original's time, so no other day is read or written.
     """
     spark = requests.sparkSession
-    starts = store.open_table(spark, "starts", START_COLUMNS, "PARTITIONED BY (day)")
-    demand = store.open_table(spark, "demand", DEMAND_COLUMNS, "PARTITIONED BY (day)")
+    starts = store.open_table(spark, "starts", START_COLUMNS, partition="day")
+    demand = store.open_table(spark, "demand", DEMAND_COLUMNS, partition="day")
     index = vertex_index(vertices)
     # date_trunc would pass through the session's time zone, where some hours do not exist.
     hour = "timestampadd(HOUR, hour(requested_at), CAST(date(requested_at) AS timestamp_ntz))"
