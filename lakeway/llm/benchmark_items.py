@@ -93,7 +93,7 @@ class Items:
     def evidence(self, passage: int, text: np.ndarray, start: int, end: int, idf: np.ndarray) -> Evidence:
         """Check the item of a passage that was found in ``text[start:end]`` against the words around that place."""
         item, (first, last) = self.owners[passage], self.passages[passage]
-        before, after = min(first - self.bounds[item], _CONTEXT_WORDS), min(self.bounds[item + 1] - last, _CONTEXT_WORDS)
+        before, after = np.minimum([first - self.bounds[item], self.bounds[item + 1] - last], _CONTEXT_WORDS)
         excerpt = self.terms[first - before : last + after]
         answer = self.answer_terms[self.answer_bounds[item] : self.answer_bounds[item + 1]]
         if not len(answer):

@@ -125,7 +125,8 @@ def _search_block(texts: DataFrame, items: Items, rules: LeakRules, schema: Stru
 
     readable = texts.withColumn("text", F.make_valid_utf8("text"))
     corpus = write_scratch(readable.mapInArrow(number, "doc_id bigint, text_hash bigint, terms binary"))
-    space = fit_latent_space(corpus.frame, items.passage_counts(), len(items.vocabulary) + 1, _PASSAGE_WORDS, rules.rank)
+    n_terms = len(items.vocabulary) + 1
+    space = fit_latent_space(corpus.frame, items.passage_counts(), n_terms, _PASSAGE_WORDS, rules.rank)
     searcher, arrow_schema = _Searcher(items, space, rules), to_arrow_schema(schema)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,9 @@ _BLOCKS = _HEADINGS | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never shown as running text.
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # The open elements that a start tag closes without an end tag, besides a paragraph.
 _CLOSES = {
     "li": ("li",),
@@ -139,7 +141,8 @@ class _LineReader(HTMLParser):
 
 def _hidden(attributes: dict[str, str | None]) -> bool:
     style = attributes.get("style")
-    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(style and _HIDDEN_STYLE.search(style))
+    by_style = style is not None and _HIDDEN_STYLE.search(style) is not None
+    return by_style or "hidden" in attributes or attributes.get("aria-hidden") == "true"
 
 
 def _named_as_furniture(attributes: dict[str, str | None]) -> bool:

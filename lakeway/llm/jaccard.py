@@ -89,27 +89,60 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     Repeated rows link like any copies, and a null id names no component. Other columns are ignored, and no rows
     give no rows.
     """
-    return _grouped(docs, similarity).selectExpr("doc_id", "n_shingles", "head.doc_id AS component_id", "component_size")
+    groups = _grouped(docs, similarity)
+    return groups.selectExpr("doc_id", "n_shingles", "head.doc_id AS component_id", "component_size")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs``, unchanged, that head their group in ``near_duplicate_groups``.
 
-    Rows that are equal in both ``doc_id`` and text are one document, and stay or go together.
+    Of rows that are equal in both ``doc_id`` and text, any one stays.
     """
-    copies = _grouped(docs, similarity).where("NOT (doc_id <=> head.doc_id AND text_hash = head.text_hash)")
-    return without(docs, write_scratch(copies.select(*ROW_KEY)))
+    is_head = F.expr("bool_and(doc_id <=> head.doc_id AND text_hash = head.text_hash) AS is_head")
+    linked = _grouped(docs, similarity).where("component_size > 1")
+    keys = linked.groupBy(*ROW_KEY).agg(is_head, F.count("*").alias("n"))
+    surplus = write_scratch(keys.where("n > 1 OR NOT is_head").drop("n"), repeated_heads=F.count_if("is_head"))
+    kept = without(docs, surplus)
+    if not surplus.metrics["repeated_heads"]:
+        return kept
+    found, key = join_findings(docs, surplus, "inner")
+    return kept.union(found.where(f"{key}.is_head").dropDuplicates([key]).drop(key))
+
+
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and which documents have each set. Odd rows are as for the groups.
+
+    The first table has ``doc_id`` and ``other_id``, the least ids with two linked sets, and their ``jaccard`` index.
+    The second has each row's ``doc_id`` and that least id of its set, its ``representative``. A family of near copies
+    has links by the square of its size, so use ``near_duplicate_groups`` unless the links themselves are needed.
+    """
+    rows, sets = _distinct_sets(docs, similarity)
+    members = _buckets(sets.frame, similarity)
+    pairs = _proposed(members.frame.withColumn("pivot", F.lit(True)), similarity)
+    links = write_scratch(_verified(pairs, sets.frame, similarity))
+    for table in (members, sets):
+        table.release()
+    names = write_scratch(rows.frame.groupBy("vertex").agg(F.min("doc_id").alias("representative"))).lookup
+    named = links.frame.join(names.toDF("source", "a"), "source").join(names.toDF("target", "b"), "target")
+    return (
+        named.selectExpr("if(b < a, b, a) AS doc_id", "if(b < a, a, b) AS other_id", "jaccard"),
+        rows.frame.join(names, "vertex").select("doc_id", "representative"),
+    )
 
 
-def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's key and ``n_shingles``, with the key of its group's ``head`` and the ``component_size``."""
+def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[Scratch, Scratch]:
+    """Each row with the ``vertex`` of its set, and the whole sets of the vertices that pass the first filter."""
     texts = keyed_texts(docs)
     sketches = write_scratch(_sketches(texts, similarity).withColumn("row", F.monotonically_increasing_id()))
     rows = _merge_equal_sets(sketches.frame)
     suspects = _screen(sketches.frame, rows.frame)
     sketches.release()
+    return rows, write_scratch(_whole_sets(texts, suspects, similarity))
 
-    sets = write_scratch(_whole_sets(texts, suspects, similarity))
+
+def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's key and ``n_shingles``, with the key of its group's ``head`` and the ``component_size``."""
+    rows, sets = _distinct_sets(docs, similarity)
     groups = _link(_buckets(sets.frame, similarity), sets.frame, similarity)
     sets.release()
 
@@ -153,7 +186,8 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _merge_equal_sets(sketches: DataFrame) -> Scratch:
     """Give each row a ``vertex``: the first ``row`` with its set."""
-    firsts = sketches.dropna(subset="digest").groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    same_set = sketches.dropna(subset="digest").groupBy("digest")
+    firsts = same_set.agg(F.min("row").alias("first"), F.count("*").alias("n"))
     copied = write_scratch(firsts.where("n > 1").drop("n"))
     merged = sketches.join(copied.lookup, "digest", "left")
     return write_scratch(merged.selectExpr(*ROW_KEY, "n_shingles", "row", "coalesce(first, row) AS vertex"))
@@ -182,7 +216,8 @@ def _whole_sets(texts: DataFrame, suspects: Saved, similarity: Similarity) -> Da
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
             sets = similarity.sets(chunk["text"])
-            bitmaps = [np.packbits(np.bincount(shingles % bits, minlength=bits) & 1).view(np.int64) for shingles in sets]
+            parities = (np.bincount(shingles % bits, minlength=bits) & 1 for shingles in sets)
+            bitmaps = [np.packbits(odd).view(np.int64) for odd in parities]
             sizes = [len(shingles) for shingles in sets]
             yield pa.record_batch(
                 {"vertex": chunk["vertex"], "size": sizes, "shingles": _lists(sets), "bitmap": _lists(bitmaps)}
@@ -236,9 +271,11 @@ def _link(stored: Scratch, sets: DataFrame, similarity: Similarity) -> Saved:
         if not unsettled.rows:
             stored.release()
             return groups
-        marked = write_scratch(members.join(unsettled.lookup, "bucket").select(*columns, _is_pivot(step).alias("pivot")))
+        pivot = _is_pivot(step).alias("pivot")
+        marked = write_scratch(members.join(unsettled.lookup, "bucket").select(*columns, pivot))
         stored.release()
-        links = write_scratch(_verified(_proposed(marked.frame, similarity), sets, similarity))
+        verified = _verified(_proposed(marked.frame, similarity), sets, similarity)
+        links = write_scratch(verified.select("source", "target").distinct())
         stored, members = marked, marked.frame.where("NOT pivot")
         if links.rows:
             merges = connected_components(links)
@@ -258,7 +295,10 @@ def _unsettled(members: DataFrame) -> DataFrame:
         F.expr("max(struct(members, leader, component))").alias("largest"), F.sum("members").alias("members")
     )
     return buckets.where("members > largest.members").selectExpr(
-        "bucket", "largest.component AS main", "largest.leader.vertex AS leader", "members - largest.members AS outsiders"
+        "bucket",
+        "largest.component AS main",
+        "largest.leader.vertex AS leader",
+        "members - largest.members AS outsiders",
     )
 
 
@@ -285,7 +325,7 @@ def _proposed(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``source`` and ``target`` groups of the pairs that pass the filters of both hash orders and really link."""
+    """The groups and the ``jaccard`` index of the pairs that pass the filters of both hash orders and really link."""
     both = pairs.join(sets.selectExpr("vertex AS member", "shingles AS b"), "member").join(
         sets.selectExpr("vertex AS pivot", "shingles AS a"), "pivot"
     )
@@ -295,7 +335,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
         f"arrays_overlap(slice(a, -{a}, {a}), slice(b, -{b}, {b}))",
         similarity.linked_sql("size(array_intersect(a, b))", "size(a)", "size(b)"),
     )
-    return both.where(" AND ".join(conditions)).select("source", "target").distinct()
+    jaccard = "size(array_intersect(a, b)) / size(array_union(a, b)) AS jaccard"
+    return both.where(" AND ".join(conditions)).selectExpr("source", "target", jaccard)
 
 
 def _relabelled(frame: DataFrame, merges: Saved) -> DataFrame:

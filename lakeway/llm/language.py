@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import chain
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from lakeway.llm.arrays import bounds_of, flatten, rows_of
 from lakeway.llm.byte_network import PADDING, ByteNetwork, Training, train_network
 from lakeway.llm.corpus import annotate, per_text, whole_text
+from lakeway.llm.words import byte_set
 from lakeway.workspace import unique_name
 
 UNDETERMINED = "und"
@@ -22,8 +24,8 @@ WINDOW_BYTES = 128
 MAX_TRAINING_WINDOWS = 40_000
 MAX_LANGUAGES = 1_000
 
-# A window's vote counts by its ASCII letters and its bytes beyond ASCII.
-_MAY_BE_LETTER = np.array([0x80 <= symbol < PADDING or symbol < 0x80 and chr(symbol).isalpha() for symbol in range(257)])
+# A window's vote counts by its ASCII letters and its bytes beyond ASCII. The last entry is for padding.
+_MAY_BE_LETTER = np.append(byte_set(string.ascii_letters.encode() + bytes(range(0x80, 0x100))), False)
 _DRAWS = 1 << 40
 
 
@@ -41,7 +43,8 @@ class LanguageModel:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
         windows, owners = _windows(texts, self.window_bytes)
         votes = np.zeros((len(texts), len(self.languages)))
-        np.add.at(votes, owners, self.network.probabilities(windows) * _MAY_BE_LETTER.take(windows).sum(axis=1)[:, None])
+        weights = _MAY_BE_LETTER.take(windows).sum(axis=1, keepdims=True)
+        np.add.at(votes, owners, self.network.probabilities(windows) * weights)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         return {
             "lang_pred": np.where(has_letter, np.array(self.languages, object)[votes.argmax(axis=1)], UNDETERMINED),

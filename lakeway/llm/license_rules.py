@@ -25,7 +25,7 @@ _GRANT = (
     r"(?:(?<!not )\b(?:licensed|released|distributed|published|provided|available|modify it) under"
     r"|subject to the terms of|governed by|spdx license identifier|^license)\b.{0,80}?\b"
 )
-_VERSION = r"(?: license| gpl| lgpl| agpl)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
+_VERSION = r"(?: license| [al]?gpl)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
 
 # Licences that are granted by name: SPDX identifier, category, and how the name is written.
 _NAMED = (
@@ -69,7 +69,7 @@ _CLAUSES = {
     "bsd_binary": "redistributions in binary form must reproduce",
     "bsd_advertising": "all advertising materials mentioning features or use of this software must display",
     "bsd_endorsement": "be used to endorse or promote products derived from this software",
-    "isc_permission": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without",
+    "isc_permission": "to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
     "zlib_permission": "permission is granted to anyone to use this software for any purpose including commercial",
     "zlib_origin": "the origin of this software must not be misrepresented",
     "unlicense_release": "free and unencumbered software released into the public domain",
@@ -121,7 +121,8 @@ def _catalogue() -> tuple[dict[str, str], tuple[Rule, ...]]:
 
     # These qualify a grant in the same sentence, so they are listed after all grants.
     sentences["or_later"] = r"\d (?:or later|(?:of the license )?or (?:at your option )?any later version)"
-    sentences |= {f"cc_{version}": rf"\b(?:cc|creative commons) [a-z ]+ {_number(version)}" for version in _COMMONS_VERSIONS}
+    for version in _COMMONS_VERSIONS:
+        sentences[f"cc_{version}"] = rf"\b(?:cc|creative commons) [a-z ]+ {_number(version)}"
     return sentences | _CLAUSES, tuple(rules)
 
 

@@ -173,7 +173,8 @@ def _with_texts(suspects: DataFrame, texts: DataFrame, match: LineMatch) -> Data
     )
     found, findings = join_findings(texts, write_scratch(per_row), "inner")
     split = found.select(f"{findings}.wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
-    picked = split.selectExpr("inline(transform(wanted, line -> struct(line, binary(lines[line.place.line_no]) AS raw)))")
+    with_raw_text = "struct(line, binary(lines[line.place.line_no]) AS raw)"
+    picked = split.selectExpr(f"inline(transform(wanted, line -> {with_raw_text}))")
     described = picked.select("line.*", F.arrow_udf(trimmed, "text string, parts array<bigint>")("raw").alias("own"))
     groups = "flatten(transform(keys, key -> transform(own.parts, part -> xxhash64(key, part))))"
     return described.selectExpr(*_CONTENT, "place", "own.text", f"{groups} AS groups")
@@ -190,9 +191,11 @@ def _tiles(suspects: DataFrame, tile_lines: int) -> DataFrame:
     )
     distinct = sizes.where("members > 1").groupBy("membership", "members").agg(F.min("group").alias("group"))
     groups = write_scratch(distinct.selectExpr("group", f"int(ceil(members / {tile_lines})) AS blocks"))
-    joined = postings.join(groups.lookup, "group").groupBy("line").agg(F.collect_set(F.struct("group", "blocks")).alias("met"))
+    met = F.collect_set(F.struct("group", "blocks")).alias("met")
+    joined = postings.join(groups.lookup, "group").groupBy("line").agg(met)
     members = suspects.drop("groups").join(joined, "line").selectExpr(*_CONTENT, "place", "text", "inline(met)")
-    dealt = members.selectExpr("*", "int(pmod(line_check, blocks)) AS block", "explode(sequence(0, blocks - 1)) AS other")
+    own_block, every_block = "int(pmod(line_check, blocks)) AS block", "explode(sequence(0, blocks - 1)) AS other"
+    dealt = members.selectExpr("*", own_block, every_block)
     tile = "struct(group, least(block, other) AS low, greatest(block, other) AS high) AS tile"
     return dealt.selectExpr(tile, "block", "other", *_CONTENT, "place", "text")
 
@@ -206,7 +209,8 @@ def _compare_in_tiles(tiles: DataFrame, match: LineMatch) -> DataFrame:
             return
         fields = [*map(first.field, _CONTENT), first.field("place").with_name("first"), ("distance", pa.int32())]
         rows = chain.from_iterable(chunk.to_pylist() for chunk in chunks(chain([first], batches), "text"))
-        found = chain.from_iterable(_first_matches(tile, match.max_edits) for _, tile in groupby(rows, itemgetter("tile")))
+        by_tile = groupby(rows, itemgetter("tile"))
+        found = chain.from_iterable(_first_matches(tile, match.max_edits) for _, tile in by_tile)
         for some in batched(found, 4096):
             yield pa.RecordBatch.from_pylist(list(some), pa.schema(fields))
 

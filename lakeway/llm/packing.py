@@ -78,7 +78,7 @@ def pack(docs: DataFrame, tokenizer: DocumentTokenizer, sequence_length: int = S
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Join the pieces of ``pack`` into rows of ``sequence_id``, padded ``input_ids``, ``n_tokens`` and ``boundaries``."""
+    """Join pieces into rows of ``sequence_id``, padded ``input_ids``, ``n_tokens`` and ``boundaries``."""
 
     def padded(parts: pa.Array) -> pa.Array:
         ids, bounds = flatten(pc.binary_join(parts, pa.scalar(b"", parts.type.value_type)), ID_TYPE)

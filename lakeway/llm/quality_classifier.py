@@ -151,7 +151,8 @@ def train_quality_model(
     mean label, so no group of copies outweighs the rest or overfills a shard. Without examples, all scores are 0.5.
     """
     rows = labelled.select(whole_text().alias("text"), F.col(label).cast("double").alias("label")).dropna()
-    distinct = rows.groupBy(F.md5("text").alias("digest")).agg(F.min("text").alias("text"), F.avg("label").alias("label"))
+    same_text = rows.groupBy(F.md5("text").alias("digest"))
+    distinct = same_text.agg(F.min("text").alias("text"), F.avg("label").alias("label"))
     examples = write_scratch(distinct)
     shards = max(1, math.ceil(examples.size_bytes / shard_bytes))
     learned = (

@@ -171,7 +171,8 @@ def write_token_files(
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest of a folder that ``write_token_files`` has finished."""
-    return spark.read.schema(f"{_SHARD_COLUMNS}, first_token bigint, first_sequence bigint").parquet(f"{folder}/manifest")
+    columns = f"{_SHARD_COLUMNS}, first_token bigint, first_sequence bigint"
+    return spark.read.schema(columns).parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

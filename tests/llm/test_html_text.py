@@ -57,7 +57,7 @@ def test_smoothing_and_clustering():
     assert cluster_threshold(np.array([5.0, 4, 6])) == 4
 
 
-fragments = st.sampled_from(["<p>", "</p>", "<article>", "</div>", "<nav>", "<![x", "<!--", "<a href>", "x", "&#0;", "<"])
+fragments = st.sampled_from("<p>|</p>|<article>|</div>|<nav>|<![x|<!--|<a href>|x|&#0;|<".split("|"))
 
 
 @settings(derandomize=True, database=None, deadline=None, max_examples=300)
@@ -72,7 +72,8 @@ def test_odd_pages_and_none(spark):
     tied = f'<div class="a">{FIRST}</div><div class="b">{FIRST[::-1]}</div>'
     pages = [None, "", "<nav>menu</nav>", "plain 😀", BODY, BODY, tied, long_page]
     expected = ["", "", "", "plain 😀", TEXT, TEXT, FIRST, LONG_TEXT.replace("\n", " ")]
-    table = spark.createDataFrame([(None, page, "x", "y") for page in pages], "id int, html string, text string, n_chars string")
+    columns = "page_id int, html string, text string, n_chars string"
+    table = spark.createDataFrame([(None, page, "x", "y") for page in pages], columns)
     assert [row[2:] for row in extract_main_text(table).collect()] == [(text, len(text)) for text in expected]
     assert extract_main_text(table.limit(0)).isEmpty()
 

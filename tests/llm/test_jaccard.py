@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 
 from lakeway.llm import jaccard, queries
-from lakeway.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups
+from lakeway.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests import brute_force as brute
 from tests.helpers import assert_rows
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, corpus, prose, reworded, with_clashes
@@ -51,6 +51,17 @@ def test_small_sets_with_many_pairs_exactly_on_the_threshold(spark):
     assert_rows(near_duplicate_groups(corpus(spark, texts), Similarity(1, 0.6)), true_groups(texts, 1, "0.6"))
 
 
+def test_no_link_between_different_sets_is_lost(spark):
+    rng = random.Random(4)
+    sets = {doc_id: frozenset(rng.sample("abcdefghijkl", rng.randint(1, 8))) for doc_id in range(200)}
+    first = {members: doc_id for doc_id, members in reversed(sets.items())}
+    indexes = ((*sorted((first[a], first[b])), len(a & b) / len(a | b)) for a, b in combinations(first, 2))
+    texts = {doc_id: " ".join(members) for doc_id, members in sets.items()}
+    links, membership = similar_pairs(corpus(spark, texts), Similarity(1, 0.75))
+    assert_rows(links, [link for link in indexes if link[2] >= 0.75])
+    assert_rows(membership, [(doc_id, first[members]) for doc_id, members in sets.items()])
+
+
 def test_a_large_family_is_linked_without_forming_its_pairs(spark, monkeypatch):
     proposed, verify = [], jaccard._verified
 
@@ -71,7 +82,7 @@ def test_odd_rows(spark):
     assert_rows(near_duplicate_groups(docs).select("doc_id", "component_id"), [*expected, (2**62, 8), (8, 8), (9, 9)])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter(rows) - Counter(row[:2] for row in kept.collect()) == Counter([ODD_ROWS[7], ODD_ROWS[-1]])
+    assert Counter(rows) - Counter(row[:2] for row in kept.collect()) == Counter(ODD_ROWS[at] for at in (3, 7, -1))
 
 
 def test_no_rows_and_bad_parameters(spark):

@@ -108,7 +108,8 @@ def test_the_documents_keep_exactly_their_first_and_unmatched_lines(spark, data_
             words = frozenset(line.split())
             near = (other for size in range(len(line) - 2, len(line) + 3) for other in by_length.get(size, ()))
             # An edit changes at most two words.
-            if not any(len(words - others) <= 4 and banded_distance(line, other, 2) is not None for other, others in near):
+            alike = (other for other, other_words in near if len(words - other_words) <= 4)
+            if all(banded_distance(line, other, 2) is None for other in alike):
                 kept.append(raw)
             if len(line) >= 20:
                 by_length.setdefault(len(line), set()).add((line, words))

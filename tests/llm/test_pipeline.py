@@ -61,5 +61,7 @@ def test_a_stage_takes_odd_rows_and_none(spark, folder, name, stage):
         assert Counter(row.doc_id for row in result.where("start = 0").collect()) == Counter(row[0] for row in ODD_ROWS)
     else:
         expected = [row for row in docs.collect() if name != "language_id" or (row.text or "").strip()]
+        if name == "near_duplicates":
+            expected = set(expected)
         assert result.columns == docs.columns and Counter(result.collect()) == Counter(expected)
     assert stage(spark, docs.limit(0), folder).isEmpty()

@@ -92,7 +92,8 @@ def test_sequences_are_the_documents_end_to_end(scattered):
 
 def test_packing_odd_rows(scattered):
     documents = []
-    for piece in pack(odd_corpus(scattered), queries.packing_tokenizer(scattered)).sort("sequence_id", "offset").collect():
+    pieces = pack(odd_corpus(scattered), queries.packing_tokenizer(scattered))
+    for piece in pieces.orderBy("sequence_id", "offset").collect():
         if piece.start == 0:
             documents.append((piece.doc_id, []))
         documents[-1][1].extend(unpacked(piece.ids))
