@@ -3,7 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on everything that the
 stage before it kept. All but the last return the columns of ``docs``. Null and empty texts go in the first stage.
 Rows with a null id are treated like any other, extra columns are passed on, and no rows give no rows. Rows that
-are equal in both id and text are one document, and stay or go together.
+are equal in both id and text are one document, and the third stage keeps one of them.
 """
 
 from __future__ import annotations
