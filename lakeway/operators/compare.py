@@ -54,13 +54,14 @@ def _rows(results: Mapping[str, DataFrame], side: str) -> DataFrame:
 
 
 def _beyond_tolerance(tallies: DataFrame, tolerance: float) -> DataFrame:
-    """The names whose surplus rows do not pair up. Both sides have equally many of each name, so their numbers align."""
+    """The names whose surplus rows do not pair up. Both sides have equally many per name, so their places align."""
 
     def surplus(side: str, other: str) -> DataFrame:
-        repeated = tallies.where(f"in_{side} > in_{other}").selectExpr("*", f"explode(sequence(1, in_{side} - in_{other}))")
+        copies = f"explode(sequence(1, in_{side} - in_{other}))"
+        repeated = tallies.where(f"in_{side} > in_{other}").selectExpr("*", copies)
         return number_rows(repeated, ["name", "exact", "doubles"], "place").frame.alias(side)
 
     left, right = concurrently(tallies.sparkSession, [lambda: surplus(*_SIDES), lambda: surplus(*_SIDES[::-1])])
     close = f"(a, b) -> a <=> b OR (abs(a - b) <= {tolerance} * least(abs(a), abs(b))) IS TRUE"
-    paired = f"left.exact = right.exact AND forall(zip_with(left.doubles, right.doubles, {close}), is_close -> is_close)"
+    paired = f"left.exact = right.exact AND forall(zip_with(left.doubles, right.doubles, {close}), near -> near)"
     return left.join(right, "place").where(f"NOT ({paired})").select("left.name").distinct()

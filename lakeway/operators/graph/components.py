@@ -53,10 +53,8 @@ def connected_components(links: Saved, links_per_task: int = LINKS_PER_TASK) ->
     while True:
         groups = _local_groups(links, len(levels), links_per_task)
         # A vertex has at most one group per task.
-        level = checkpoint(
-            groups.groupBy("vertex").agg(F.min("component").alias("component"), F.collect_set("component").alias("met")),
-            widest=F.max(F.array_size("met")),
-        )
+        met = groups.groupBy("vertex").agg(F.collect_set("component").alias("met"))
+        level = checkpoint(met.withColumn("component", F.array_min("met")), widest=F.max(F.array_size("met")))
         levels.append(level)
         if (level.metrics["widest"] or 1) == 1:
             break

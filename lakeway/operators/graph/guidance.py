@@ -35,7 +35,8 @@ def guide(graph: CellGraph, positions: DataFrame, max_passes: int = MAX_PASSES)
         positions.sparkSession, [lambda: _marks(graph, positions, max_passes), lambda: checkpoint(crossing_arcs(graph))]
     )
     marked = graph.annotated(marks.lookup)
-    overlay = marked.arcs.join(crossing.lookup, ["cell", "edge", "tail"], "left_semi").withColumn("cell", F.expr("~cell"))
+    crossed = marked.arcs.join(crossing.lookup, ["cell", "edge", "tail"], "left_semi")
+    overlay = crossed.withColumn("cell", F.expr("~cell"))
     return replace(marked, marks=marks.lookup, overlay=checkpoint(overlay).frame)
 
 

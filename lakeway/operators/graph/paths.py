@@ -51,7 +51,7 @@ def _arrivals(graph: CellGraph, pairs: DataFrame, options: SearchOptions, *carri
         pairs.where("source <> target")
         .groupBy("source", "target", *box)
         .agg(F.coalesce(F.max(guess), F.lit(math.inf)).alias("guess"))
-        .withColumn("search", F.monotonically_increasing_id() if box else F.col("source"))
+        .withColumn("search", F.xxhash64("source", "target") if box else F.col("source"))
     )
     homes = distinct.join(graph.members.selectExpr("vertex AS target", "component", "cell"), "target").join(
         graph.members.selectExpr("vertex AS source", "component"), ["source", "component"], "left_semi"

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
@@ -152,7 +151,10 @@ def _progress(searches: DataFrame, labels: DataFrame, waits: Column, targets: Da
     With ``targets``, also their ``target_count``, and the cost of the dearest as the ``limit``, null without any.
     """
     facts = labels.join(searches.select("search", "served"), "search").select(
-        "search", F.when(waits, F.col("estimate")).alias("estimate"), F.expr("if(wanted, vertex, NULL) AS vertex"), "cost"
+        "search",
+        F.when(waits, F.col("estimate")).alias("estimate"),
+        F.expr("if(wanted, vertex, NULL) AS vertex"),
+        "cost",
     )
     nearest = F.min("estimate").alias("estimate")
     if targets is None:
@@ -163,7 +165,7 @@ def _progress(searches: DataFrame, labels: DataFrame, waits: Column, targets: Da
         .groupBy("search", "vertex")
         .agg(nearest, F.min("cost").alias("cost"), F.bool_or("is_target").alias("is_target"))
         .groupBy("search")
-        .agg(nearest, F.expr("max(cost) FILTER (WHERE is_target) AS `limit`"), F.count("is_target").alias("target_count"))
+        .agg(nearest, F.expr("max(if(is_target, cost, NULL)) AS `limit`"), F.count("is_target").alias("target_count"))
         .join(searches.drop("limit", "target_count"), "search")
     )
 

@@ -61,7 +61,8 @@ def _cycles(arcs: Saved, cell_edges: int) -> DataFrame:
         graph = divide(free, cell_edges)
         cells = graph.arcs.where("NOT copied").groupBy("cell")
         local = checkpoint(
-            cells.applyInArrow(_settle_cell, "vertex bigint, component bigint"), unsettled=F.count_if(F.isnull("component"))
+            cells.applyInArrow(_settle_cell, "vertex bigint, component bigint"),
+            unsettled=F.count_if(F.isnull("component")),
         )
         found.append(local.frame.dropna())
         if not local.metrics["unsettled"]:
@@ -78,7 +79,7 @@ def _cycles(arcs: Saved, cell_edges: int) -> DataFrame:
 
 
 def _colours(graph: CellGraph, vertices: DataFrame, seed: int) -> DataFrame:
-    """For each of ``vertices``, the first of them in a random order that it is ``reached_by`` and that it ``reaches``."""
+    """For each of ``vertices``, the first of them in a random order that it is ``reached_by`` and ``reaches``."""
     ranked = number_rows(vertices, [F.xxhash64("vertex", F.lit(seed)), "vertex"], "priority").frame
     seeds = ranked.selectExpr("0L AS search", "vertex", "double(priority) AS cost", "vertex AS origin")
     downstream, upstream = concurrently(

@@ -66,7 +66,7 @@ def sweep(
 
 
 def crossing_arcs(graph: CellGraph) -> DataFrame:
-    """The ``cell``, ``edge`` and ``tail`` of arcs that give a least-cost path between any two shared vertices of a cell."""
+    """The ``cell``, ``edge`` and ``tail`` of the arcs on least-cost paths between a cell's shared vertices."""
     borders = graph.members.where("shared")
     seeds = borders.selectExpr("cell", "vertex AS search", "vertex", "0D AS cost", "vertex AS origin")
     columns = "cell bigint, edge bigint, tail bigint"

@@ -43,7 +43,7 @@ class SiteIndex:
 
     @classmethod
     def build(cls, sites: DataFrame, number: str, label: str, fanout_bits: int = FANOUT_BITS) -> SiteIndex:
-        """Index ``sites``, which need a point ``geometry``, a unique ``label`` that breaks ties and a unique ``number``.
+        """Index ``sites`` that have a point ``geometry``, a unique ``label`` to break ties and a unique ``number``.
 
         Any bigint numbering gives right answers; one from ``number_along_curve`` gives them fast.
         """
@@ -96,7 +96,8 @@ class SiteIndex:
                 .join(nodes, "node")
             )
         ranked = f"struct({_SQUARED_DISTANCE} AS gap, child.label, child.number, child.x, child.y)"
-        return walkers.groupBy("_x", "_y").agg(F.expr(f"min(array_min(transform(children, child -> {ranked}))) AS best"))
+        best_of_leaf = F.expr(f"array_min(transform(children, child -> {ranked}))")
+        return walkers.groupBy("_x", "_y").agg(F.min(best_of_leaf).alias("best"))
 
 
 def _branches(leaves: DataFrame, depth: int, fanout_bits: int) -> DataFrame:

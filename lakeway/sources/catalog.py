@@ -30,7 +30,7 @@ def quote_text(text: str) -> str:
 
 
 def absolute(spark: SparkSession, path: str) -> str:
-    """Anchor a path where Spark's readers do, in the default file system. The catalog would use the namespace's folder."""
+    """Anchor a path as Spark's readers do, in the default file system. The catalog would use the namespace."""
     return hadoop_path(spark, path)[1].toString()
 
 

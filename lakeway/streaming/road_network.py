@@ -77,7 +77,8 @@ def grow_network(segments: DataFrame, store: Store, prefix_chars: int = PREFIX_C
         )
         touched = F.col(prefix).isin(*placed.metrics["prefixes"]) & (F.col("batch_id") < batch_id)
         vertices, added = _upsert(placed.frame, session.table(versions).where(touched), next_vertex)
-        changes = vertices.where("changed").drop("changed").withColumns({"batch_id": F.lit(batch_id), prefix: own_prefix})
+        changes = vertices.where("changed").drop("changed").withColumn("batch_id", F.lit(batch_id))
+        changes = changes.withColumn(prefix, own_prefix)
         append(changes.hint("rebalance", prefix), versions)
 
         linked = network.attach_vertices(pieces, vertices)

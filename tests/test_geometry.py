@@ -179,7 +179,8 @@ def test_nearest_is_by_degrees_and_null_without_sites(spark):
     sites = sites.selectExpr("id AS site", "geometry", "xxhash64(id) AS n")
     point = point_table(spark, {"p": (0, 60)})
     assert SiteIndex.build(sites, "n", "site").nearest(point, ["id"]).first().site == "north"
-    assert_rows(SiteIndex.build(sites.where("n = 0"), "n", "site").nearest(point, ["id"]), [("p", None, None, None, None)])
+    without_sites = SiteIndex.build(sites.where("n = 0"), "n", "site")
+    assert_rows(without_sites.nearest(point, ["id"]), [("p", None, None, None, None)])
 
 
 def test_union_holds_each_line_once(spark):
@@ -195,7 +196,8 @@ def test_union_holds_each_line_once(spark):
 
 def test_the_union_of_a_very_common_name_is_whole_and_merges_copies_first(spark):
     line = "array(named_struct('x', id % 3000 / 100, 'y', 0D), named_struct('x', 0D, 'y', 1D))"
-    lines = spark.range(60_000).selectExpr("'Main' AS street", f"named_struct('srid', 4326, 'points', {line}) AS geometry")
+    geometry = f"named_struct('srid', 4326, 'points', {line}) AS geometry"
+    lines = spark.range(60_000).selectExpr("'Main' AS street", geometry)
     (street,) = union_lines(lines, ["street"]).collect()
     assert (street.line_count, len(json.loads(street.geojson)["coordinates"])) == (60_000, 3000)
 

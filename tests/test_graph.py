@@ -56,7 +56,8 @@ def true_costs(links, pairs):
 
 
 def guided(graph, side):
-    return guide(graph, graph.members.selectExpr("vertex", f"vertex DIV {side} AS x", f"vertex % {side} AS y").distinct())
+    positions = graph.members.selectExpr("vertex", f"vertex DIV {side} AS x", f"vertex % {side} AS y")
+    return guide(graph, positions.distinct())
 
 
 TOWNS = {"whole": (1, 10_000, False), "five cells": (2, 40, False), "three cells, guided": (3, 70, True)}
@@ -105,7 +106,8 @@ def test_slack_bounds_the_excess(spark, town):
     links, graph, pairs, _ = town
     pairs = random.Random(0).sample(pairs, 60)
     least = true_costs(links, pairs)
-    found = {row[:2]: row.cost for row in path_costs(graph, pair_table(spark, pairs), SearchOptions(slack=0.5)).collect()}
+    costs = path_costs(graph, pair_table(spark, pairs), SearchOptions(slack=0.5))
+    found = {row[:2]: row.cost for row in costs.collect()}
     assert found.keys() == least.keys()
     assert all(least[pair] <= cost <= 1.5 * least[pair] for pair, cost in found.items())
 

@@ -105,7 +105,8 @@ def test_added_and_widened_columns(spark, table):
 
 def test_compressed_metadata_of_the_first_format(spark, table):
     data, fields = table.data("a.parquet", 5), "file_path: string, file_format: string, file_size_in_bytes: bigint"
-    manifest = table.avro([(ADDED, (f"file://{data}", "parquet", size(data)))], f"status int, data_file struct<{fields}>")
+    entry = (ADDED, (f"file://{data}", "parquet", size(data)))
+    manifest = table.avro([entry], f"status int, data_file struct<{fields}>")
     snapshots = [{"snapshot-id": 1, "manifests": [manifest]}]
     document = {"format-version": 1, "schema": KEY_ONLY, "current-snapshot-id": 1, "snapshots": snapshots}
     path = table.folder / "v1.gz.metadata.json"

@@ -75,7 +75,8 @@ def test_a_malformed_record_is_an_error(spark, namespace, tmp_path, register, co
 def test_places_are_flattened_from_nested_json(spark, data_dir, namespace, tmp_path):
     (tmp_path / "places.json").write_text(
         '{"id": "a", "names": {"primary": "Inn"}, "categories": {"primary": "bar", "alternate": ["x", null]},'
-        ' "addresses": [{"locality": "Here"}, {"locality": "There"}], "confidence": 0.5}\n{"id": "b", "addresses": []}\n'
+        ' "addresses": [{"locality": "Here"}, {"locality": "There"}], "confidence": 0.5}\n'
+        '{"id": "b", "addresses": []}\n'
     )
     schema = read_table(spark, data_dir, "map_places").drop("geometry").schema
     places = summarise_places(files.register_json(spark, f"{namespace}.t", str(tmp_path), schema))
@@ -83,7 +84,8 @@ def test_places_are_flattened_from_nested_json(spark, data_dir, namespace, tmp_p
 
 
 def test_any_text_of_two_points_is_parsed_even_off_the_globe(spark):
-    texts = ["LINESTRING(200 1,203 5)", " linestring ( 0 1e0 , 0 1 , 0 3 ) ", "LINESTRING(1 2)", "LINESTRING(1 2,", None]
+    texts = ["LINESTRING(200 1,203 5)", " linestring ( 0 1e0 , 0 1 , 0 3 ) "]
+    texts += ["LINESTRING(1 2)", "LINESTRING(1 2,", None]
     report = scans.parsed_lines(spark.createDataFrame(list(enumerate(texts)), "id int, geometry string"))
     unparsed = [(number, False, None, None, None, None) for number in (2, 3, 4)]
     assert_rows(report, [(0, True, 2, 200.0, 1.0, 5.0), (1, True, 3, 0.0, 1.0, 2.0), *unparsed])
@@ -134,7 +136,7 @@ def test_a_failed_replacement_keeps_the_old_rows_and_a_table_can_replace_itself(
     assert spark.table(table).count() == 5
     assert catalog.replace_table(spark.table(table).where("id > 2"), table) == 2
     assert_rows(spark.table(table), [(3,), (4,)])
-    assert [row.tableName for row in spark.sql(f"SHOW TABLES IN {namespace}").where("NOT isTemporary").collect()] == ["t"]
+    assert_rows(spark.sql(f"SHOW TABLES IN {namespace}").where("NOT isTemporary").select("tableName"), [("t",)])
 
 
 def test_storing_the_monthly_sales_again_replaces_them(spark, data_dir, namespace):

@@ -42,6 +42,6 @@ def test_a_hot_key_is_split_when_a_lookup_is_too_large_to_broadcast(spark, monke
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.shuffle.partitions", "32")
-    rows = session.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS id", "rand(1) AS value")
+    rows = session.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS id", "rand(1) value")
     joined = rows.join(workspace.write_scratch(session.range(1000)).lookup, "id").selectExpr("count(1)", "sum(value)")
     assert joined.collect()[0][0] == 90_000 and "skew=true" in plan_of(joined)
