@@ -1,4 +1,4 @@
-"""Lake tables, decision-support queries and road routing on PySpark."""
+"""Lake tables, decision-support queries, road routing and training-data preparation on PySpark."""
 
 import sys
 
@@ -6,6 +6,6 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# The few functions that run in Python workers travel with their tasks, so that executors do not
+# The functions that run in Python workers travel with their tasks, so that executors do not
 # need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,30 +1,30 @@
 """An exact nearest-neighbour join of points to sites, by planar distance and without a search radius.
 
 The sites are packed into a tree of bounding boxes (a packed Hilbert R-tree, Kamel and Faloutsos, 1993),
-with one row per node that lists its children. Points descend it by one equi-join per level, and enter only
-the children that could hold something nearer than a site they have seen. Every node has a bounded number of
-children, so a dense city and an empty ocean cost a point about the same.
+with one row per node that lists its children. Points descend it in packs, by one equi-join per level, and
+enter only the children that could hold something nearer than a site they have seen. Every node has a bounded
+number of children, so a dense city and an empty ocean cost a point about the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeway.parallel import task_count
 from lakeway.workspace import Saved, checkpoint
 
-# A node has up to 2^5 children.
-FANOUT_BITS = 5
+# A node has up to 2^8 children.
+FANOUT_BITS = 8
 # The fewest and the most.
-POINTS_PER_TASK = (500, 200_000)
-
-_SQUARED_DISTANCE = "pow(child.x - _x, 2) + pow(child.y - _y, 2)"
-_SQUARED_GAP = """pow(greatest(child.xmin - _x, _x - child.xmax, 0D), 2)
-    + pow(greatest(child.ymin - _y, _y - child.ymax, 0D), 2)"""
+POINTS_PER_PACK = (2_000, 100_000)
+_POINTS_AT_ONCE = 512
+_PACK_COLUMNS = "node bigint, points array<struct<x: double, y: double, reach: double>>"
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,7 @@ class SiteIndex:
         )
         by_leaf = distinct.groupBy(F.shiftrightunsigned("number", fanout_bits).alias("node"))
         leaves = checkpoint(
-            by_leaf.agg(F.expr("sort_array(collect_list(struct(number, label, x, y))) AS children")),
+            by_leaf.agg(F.expr("sort_array(collect_list(struct(label, number, x, y))) AS children")),
             differing_bits=F.expr("min(node) ^ max(node)"),
         )
         depth = max(1, -(-(leaves.metrics["differing_bits"] or 0).bit_length() // fanout_bits))
@@ -68,8 +68,9 @@ class SiteIndex:
         """
         saved = checkpoint(points.selectExpr(*keys, "geometry.x AS _x", "geometry.y AS _y"))
         located, nowhere = saved.frame.where("_x IS NOT NULL"), saved.frame.where("_x IS NULL")
-        tasks = task_count(points.sparkSession, saved.rows, *POINTS_PER_TASK)
-        best = self._descend(located.select("_x", "_y").distinct().repartition(tasks, "_x", "_y"))
+        pack = F.pmod(F.hash("_x", "_y"), F.lit(task_count(points.sparkSession, saved.rows, *POINTS_PER_PACK)))
+        distinct = F.expr("collect_set(struct(_x AS x, _y AS y, double('inf') AS reach)) AS points")
+        best = self._descend(located.groupBy(pack).agg(distinct).select("points"))
         # Saved first, so that the join is a broadcast or a plain shuffle in which a popular point can be split.
         found = located.join(checkpoint(best).lookup, ["_x", "_y"], "left")
         return found.unionByName(nowhere, allowMissingColumns=True).selectExpr(
@@ -80,24 +81,58 @@ class SiteIndex:
             "sqrt(best.gap) AS distance",
         )
 
-    def _descend(self, points: DataFrame) -> DataFrame:
-        """The ``best`` site for each of the distinct ``points``."""
+    def _descend(self, packs: DataFrame) -> DataFrame:
+        """The ``best`` site for each point of ``packs``."""
         # The root has no more children than any other node, so it can travel as one value.
         root = self.branches.frame.where(F.col("height") == self.depth).select("children").scalar()
-        walkers = points.withColumns({"_reach": F.lit(float("inf")), "children": root})
+        packs = packs.withColumn("children", root).dropna(subset="children")
         for height in reversed(range(self.depth)):
             nodes = self.branches.lookup.where(F.col("height") == height) if height else self.leaves.lookup
-            # Catalyst does not inline a generator, so the reach is computed once and not for each child.
-            reach = f"explode(array(least(_reach, array_min(transform(children, child -> {_SQUARED_DISTANCE})))))"
-            entered = f"explode(filter(children, child -> {_SQUARED_GAP} <= _reach).node)"
-            walkers = (
-                walkers.selectExpr("_x", "_y", "children", f"{reach} AS _reach")
-                .selectExpr("_x", "_y", "_reach", f"{entered} AS node")
-                .join(nodes, "node")
-            )
-        ranked = f"struct({_SQUARED_DISTANCE} AS gap, child.label, child.number, child.x, child.y)"
-        best_of_leaf = F.expr(f"array_min(transform(children, child -> {ranked}))")
-        return walkers.groupBy("_x", "_y").agg(F.min(best_of_leaf).alias("best"))
+            packs = packs.mapInArrow(_enter_children, _PACK_COLUMNS).join(nodes, "node").select("points", "children")
+        site = self.leaves.frame.schema["children"].dataType.elementType.simpleString()
+        nearest = packs.mapInArrow(_nearest_in_leaves, f"_x double, _y double, gap double, site {site}")
+        return nearest.groupBy("_x", "_y").agg(F.expr("min(struct(gap, site.*)) AS best"))
+
+
+def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.StructArray]]:
+    """Each pack's points as rows of x, y and squared reach, with the children of the node that it is at."""
+    for batch in batches:
+        for points, children in zip(batch["points"], batch["children"]):
+            yield np.column_stack(points.values.flatten()), children.values
+
+
+def _in_parts(points: np.ndarray) -> Iterator[np.ndarray]:
+    """The x, y and reach of a few points at a time, as columns to set against a row of children."""
+    for start in range(0, len(points), _POINTS_AT_ONCE):
+        yield points[start : start + _POINTS_AT_ONCE].T[:, :, None]
+
+
+def _enter_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Split each pack into one for every child whose box is within reach of some of its points."""
+    for points, children in _packs(batches):
+        child = {name: children.field(name).to_numpy() for name in children.type.names}
+        parts = []
+        for x, y, reach in _in_parts(points):
+            reach = np.minimum(reach, ((child["x"] - x) ** 2 + (child["y"] - y) ** 2).min(axis=1, keepdims=True))
+            gap = (x.clip(child["xmin"], child["xmax"]) - x) ** 2 + (y.clip(child["ymin"], child["ymax"]) - y) ** 2
+            point, entered = np.nonzero(gap <= reach)
+            parts.append((child["node"][entered], x[point, 0], y[point, 0], reach[point, 0]))
+        node, *fields = map(np.concatenate, zip(*parts))
+        order = np.argsort(node)
+        nodes, starts = np.unique(node[order], return_index=True)
+        entries = pa.StructArray.from_arrays([field[order] for field in fields], ["x", "y", "reach"])
+        bounds = pa.array(np.append(starts, len(node)), pa.int32())
+        yield pa.record_batch({"node": nodes, "points": pa.ListArray.from_arrays(bounds, entries)})
+
+
+def _nearest_in_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each point's nearest site in the leaf that its pack is at. Sites are in order of label, so the least wins."""
+    for points, sites in _packs(batches):
+        for x, y, reach in _in_parts(points):
+            gaps = (sites.field("x").to_numpy() - x) ** 2 + (sites.field("y").to_numpy() - y) ** 2
+            gap = gaps.min(axis=1)
+            found = pa.record_batch({"_x": x[:, 0], "_y": y[:, 0], "gap": gap, "site": sites.take(gaps.argmin(axis=1))})
+            yield found.filter(gap <= reach[:, 0])
 
 
 def _branches(leaves: DataFrame, depth: int, fanout_bits: int) -> DataFrame:

@@ -166,7 +166,7 @@ def test_nearest_site_is_exact_with_piles_ties_and_far_points(spark, monkeypatch
     monkeypatch.setattr(SiteIndex, "_descend", lambda index, rows: looked_up.append(rows) or descend(index, rows))
     index = SiteIndex.build(numbered.frame, "number", "site", fanout_bits=2)
     found = index.nearest(point_table(spark, points), ["id"])
-    assert looked_up[0].count() == len(set(points.values()) - {None})
+    assert looked_up[0].selectExpr("explode(points)").count() == len(set(points.values()) - {None})
     expected = [
         (name, *(min((math.dist(point, at), site) for site, at in sites.items()) if point else (None, None)))
         for name, point in points.items()
