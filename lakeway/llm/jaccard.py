@@ -37,6 +37,8 @@ from lakeway.workspace import Saved, Scratch, write_scratch
 _LENGTHENING = 14
 # Shingles are also folded into this many 64-bit words by parity. Two bitmaps differ in no more bits than their sets do.
 _BITMAP_WORDS = 16
+# A larger bucket is split into blocks, and its pivots are copied to each.
+BLOCK_MEMBERS = 1024
 _FIRST_PIVOTS = 2
 _PIVOT_GROWTH = 32
 
@@ -118,7 +120,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     rows, sets = _distinct_sets(docs, similarity)
     members = _buckets(sets.frame, similarity)
-    pairs = _proposed(members.frame.withColumn("pivot", F.lit(True)), similarity)
+    sized = members.frame.join(write_scratch(_unsettled(members.frame)).lookup, "bucket")
+    pairs = _proposed(sized.withColumn("pivot", F.lit(True)), similarity)
     links = write_scratch(_verified(pairs, sets.frame, similarity))
     for table in (members, sets):
         table.release()
@@ -272,11 +275,11 @@ def _link(stored: Scratch, sets: DataFrame, similarity: Similarity) -> Saved:
             stored.release()
             return groups
         pivot = _is_pivot(step).alias("pivot")
-        marked = write_scratch(members.join(unsettled.lookup, "bucket").select(*columns, pivot))
+        marked = write_scratch(members.join(unsettled.lookup, "bucket").select(*columns, "blocks", pivot))
         stored.release()
         verified = _verified(_proposed(marked.frame, similarity), sets, similarity)
         links = write_scratch(verified.select("source", "target").distinct())
-        stored, members = marked, marked.frame.where("NOT pivot")
+        stored, members = marked, marked.frame.where("NOT pivot").select(*columns)
         if links.rows:
             merges = connected_components(links)
             groups = write_scratch(_relabelled(groups.frame, merges).unionByName(merges.frame).distinct())
@@ -299,6 +302,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
         "largest.component AS main",
         "largest.leader.vertex AS leader",
         "members - largest.members AS outsiders",
+        f"int(ceil(members / {BLOCK_MEMBERS})) AS blocks",
     )
 
 
@@ -314,11 +318,13 @@ def _proposed(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of a pivot and a member of another group in its bucket that their sizes and bitmaps do not rule out."""
     differing = " + ".join(f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in range(_BITMAP_WORDS))
     conditions = (
-        "a.bucket = b.bucket AND a.component <> b.component AND (NOT b.pivot OR a.vertex < b.vertex)",
+        "a.bucket = b.bucket AND a.block = pmod(hash(b.vertex), b.blocks)",
+        "a.component <> b.component AND (NOT b.pivot OR a.vertex < b.vertex)",
         similarity.linked_sql("least(a.left, b.left)", "a.size", "b.size"),
         similarity.linked_sql(f"(a.size + b.size - ({differing})) div 2", "a.size", "b.size"),
     )
-    pairs = members.where("pivot").alias("a").join(members.alias("b"), F.expr(" AND ".join(conditions)))
+    pivots = members.where("pivot").selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
+    pairs = pivots.alias("a").join(members.alias("b"), F.expr(" AND ".join(conditions)))
     return pairs.selectExpr(
         "a.vertex AS pivot", "b.vertex AS member", "a.component AS target", "b.component AS source"
     ).distinct()

@@ -45,10 +45,10 @@ class LanguageModel:
         votes = np.zeros((len(texts), len(self.languages)))
         weights = _MAY_BE_LETTER.take(windows).sum(axis=1, keepdims=True)
         np.add.at(votes, owners, self.network.probabilities(windows) * weights)
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        readable = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         return {
-            "lang_pred": np.where(has_letter, np.array(self.languages, object)[votes.argmax(axis=1)], UNDETERMINED),
-            "score": np.divide(votes.max(axis=1), votes.sum(axis=1), out=np.zeros(len(texts)), where=has_letter),
+            "lang_pred": np.where(readable, np.array(self.languages, object)[votes.argmax(axis=1)], UNDETERMINED),
+            "score": np.divide(votes.max(axis=1), votes.sum(axis=1), out=np.zeros(len(texts)), where=readable),
         }
 
 
@@ -64,6 +64,11 @@ def _windows(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return windows, owners
 
 
+def has_letter() -> Column:
+    """Whether ``text`` has a letter of any script."""
+    return whole_text().rlike(r"\p{L}")
+
+
 def train_language_model(
     labelled: DataFrame,
     label: str = "lang",
@@ -78,7 +83,7 @@ def train_language_model(
     """
     rows = (
         labelled.select(F.col(label).cast("string").alias("lang"), whole_text().alias("text"))
-        .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        .where(F.col("lang").isNotNull() & has_letter())
         .withColumn("n_windows", F.ceil(F.octet_length("text") / window_bytes).cast("int"))
     )
     available = dict(rows.groupBy("lang").agg(F.sum("n_windows")).orderBy("lang").limit(MAX_LANGUAGES + 1).collect())

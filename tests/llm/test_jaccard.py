@@ -34,7 +34,8 @@ def shuffled(texts):
     return dict(zip(random.Random(0).sample(range(10 * len(texts)), len(texts)), texts))
 
 
-def test_families_chains_and_shared_passages(spark):
+def test_families_chains_and_shared_passages(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_MEMBERS", 50)
     base, passage = prose(150, "family"), prose(120, "passage")
     texts = [reworded(base, 1 + copy % 5, copy) for copy in range(260)] + [base.upper()] * 80
     texts += [f"{passage} {prose(3 + number % 25, number)}" for number in range(120)]

@@ -65,3 +65,9 @@ def test_a_stage_takes_odd_rows_and_none(spark, folder, name, stage):
             expected = set(expected)
         assert result.columns == docs.columns and Counter(result.collect()) == Counter(expected)
     assert stage(spark, docs.limit(0), folder).isEmpty()
+
+
+def test_without_any_language_label_only_texts_without_letters_go(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("doc_id", "text", "string(NULL) AS lang")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert {row.doc_id for row in kept.collect()} == {*CLEAN, *PLANTED} - GONE["language_id"]
