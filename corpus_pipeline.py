@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeway.llm.decontamination import drop_contaminated
 from lakeway.llm.jaccard import Similarity, drop_near_duplicates
-from lakeway.llm.language import keep_identified, train_language_model
+from lakeway.llm.language import has_letter, keep_identified, train_language_model
 from lakeway.llm.line_dedup import remove_repeated_lines
 from lakeway.llm.packing import pack
 from lakeway.llm.queries import packing_tokenizer
@@ -27,9 +27,10 @@ NEAR_DUPLICATES = Similarity(shingle_words=5, threshold=0.8)
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn languages from the documents' own labels, and drop texts without letters or without a clear language.
 
-    A row with a null label is judged by its text. If no row has a label, no language is known and nothing stays.
+    A row with a null label is judged by its text. If no row has a label, all texts with a letter stay.
     """
-    return keep_identified(docs, train_language_model(docs), MIN_LANGUAGE_SCORE)
+    model = train_language_model(docs)
+    return keep_identified(docs, model, MIN_LANGUAGE_SCORE) if model.languages else docs.where(has_letter())
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
