@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeway.operators.graph.cells import CELL_EDGES
 from lakeway.operators.roads import learning
 from lakeway.operators.roads.network import cost_pieces, derive_network, usable_roads
 from lakeway.operators.roads.router import Router
@@ -54,10 +55,10 @@ def learned_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.predict_speeds(roads, held_out=F.expr("right(id, 1) IN ('0', '1', '2')"))
 
 
-def learned_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_trip_times(spark: SparkSession, data_dir: str, cell_edges: int = CELL_EDGES) -> DataFrame:
     """Each routed trip's true and estimated time. Trips whose id divides by 5 are held out, to measure the error."""
     routed = checkpoint(
-        Router(derive_network(read_table(spark, data_dir, "map_segments")))
+        Router(derive_network(read_table(spark, data_dir, "map_segments")), cell_edges)
         .travel_times(read_table(spark, data_dir, "trip_requests"))
         .where("seconds IS NOT NULL")
         .selectExpr(

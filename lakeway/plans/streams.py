@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeway.functions.money import exact_sum
+from lakeway.operators.graph.cells import CELL_EDGES
 from lakeway.operators.roads.build import stored_network
 from lakeway.operators.roads.network import derive_network, make_vertices, usable_roads
 from lakeway.operators.roads.router import Router
@@ -48,10 +49,10 @@ def running_pricing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(store.table("pricing_summary"))
 
 
-def answered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def answered_requests(spark: SparkSession, data_dir: str, cell_edges: int = CELL_EDGES) -> DataFrame:
     """The route of every requested trip, stored once however often it is retried."""
     requests, store = _stream_and_store(spark, data_dir, "trip_requests", schemas.TRIP_REQUESTS)
-    router = Router(derive_network(read_table(spark, data_dir, "map_segments")))
+    router = Router(derive_network(read_table(spark, data_dir, "map_segments")), cell_edges)
     trips.answer_requests(requests, router, store).awaitTermination()
     return spark.table(store.table("answers"))
 

@@ -50,9 +50,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    """The Hadoop file system that holds ``path``, and the path with its scheme and authority."""
+    """The Hadoop file system that holds ``path``, and the path with its scheme and authority.
+
+    On a cluster, a path relative to this machine's working folder is refused, as no executor could reach it.
+    """
     located = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     system = located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    is_machine_local = not located.isAbsolute() and system.getUri().getScheme() == "file"
+    if is_machine_local and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{path} lies on this machine only. Name a folder that every executor can reach.")
     return system, system.makeQualified(located)
 
 

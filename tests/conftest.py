@@ -1,8 +1,10 @@
 import os
+from collections import Counter
 
 import pytest
 
 from lakeway.session import build_session
+from tests import brute_force as brute
 
 
 @pytest.fixture(scope="session")
@@ -27,3 +29,11 @@ def data_root():
 def data_dir(data_root):
     """The tables that the queries are tested on. TEST_DATA_SET picks another folder of the root."""
     return os.path.join(data_root, os.environ.get("TEST_DATA_SET", "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def small_cells(data_dir):
+    """A number of edges per cell that cuts the map's largest island into three."""
+    roads = brute.whole_map(data_dir)
+    islands = brute.mutual_groups(roads.vertices, [(*link[:2], 1, 1) for link in roads.links()])
+    return max(Counter(islands[link[0]] for link in roads.links()).values()) // 3 + 1

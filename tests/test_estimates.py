@@ -59,10 +59,10 @@ def test_held_out_limits_influence_no_prediction(spark):
     assert predictions(5, held_out="true") == [40] * 10
 
 
-def test_learned_times_beat_the_median_on_held_out_trips(spark, data_dir):
+def test_learned_times_beat_the_median_on_held_out_trips(spark, data_dir, small_cells):
     roads = brute.whole_map(data_dir)
     seconds = brute.trip_costs(roads.snap_trips(brute.table(data_dir, "trip_requests")), roads.links())
-    rows = estimates.learned_trip_times(spark, data_dir).collect()
+    rows = estimates.learned_trip_times(spark, data_dir, small_cells).collect()
     routed = [(trip, trip % 5 == 0, cost) for trip, cost in seconds.items() if cost is not None]
     assert_rows([row[:3] for row in rows], routed)
     assert all(0 <= row.predicted_seconds < math.inf for row in rows)

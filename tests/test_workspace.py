@@ -3,6 +3,7 @@
 from pathlib import Path
 from urllib.parse import urlsplit
 
+import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -19,6 +20,13 @@ def test_releasing_scratch_removes_only_its_own_folder(spark):
     assert not folder.exists() and (kept.frame.count(), kept.rows, kept.metrics) == (3, 3, {"total": 3})
 
 
+def test_a_cluster_refuses_paths_in_the_local_working_folder(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    assert workspace.hadoop_path(spark, "/mounted/lake")[1].toString() == "file:/mounted/lake"
+    with pytest.raises(ValueError, match="this machine only"):
+        workspace.hadoop_path(spark, "lake")
+
+
 def test_metrics_that_are_never_reported_are_measured_again(spark, monkeypatch):
     monkeypatch.setattr(workspace, "OBSERVATION_WAIT_SECONDS", 0.05)
     unreported, measures = Observation(), [F.sum("id").alias("total")]
