@@ -84,3 +84,6 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BY
             end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
             yield batch.slice(start, end - start)
             start = end
+        # Workers outlive their tasks, and would otherwise each hold on to the most that any task ever needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()

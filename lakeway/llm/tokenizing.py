@@ -6,11 +6,12 @@ import json
 import os
 import string
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from itertools import accumulate, batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -81,19 +82,25 @@ class CachingEncoder:
 
     def _entries(self, pieces: pa.Array) -> np.ndarray:
         """The place of each piece in the cache, after adding those that are new."""
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        self._pieces = coded.dictionary
+        coded = pieces.dictionary_encode()
+        # The cache is looked up in the chunk's few distinct pieces, so that it needs no hash table of its own.
+        matches = pc.index_in(self._pieces, coded.dictionary)
+        entries = np.full(len(coded.dictionary), -1)
+        entries[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._pieces) + np.arange(len(new))
+        self._learn(coded.dictionary.take(new))
+        return entries[coded.indices.to_numpy()]
+
+    def _learn(self, pieces: pa.Array) -> None:
         ids, sizes = [self._ids], [np.diff(self._bounds)]
-        for start in range(known, len(self._pieces), _PIECES_PER_CALL):
-            new = self._pieces.slice(start, _PIECES_PER_CALL).to_numpy(zero_copy_only=False)
-            encoded = self._tokenizer.encode(
-                [piece.decode(errors="replace") for piece in new], is_pretokenized=True, add_special_tokens=False
-            )
+        for some in batched(pieces.to_numpy(zero_copy_only=False), _PIECES_PER_CALL):
+            words = [piece.decode(errors="replace") for piece in some]
+            encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoded.ids, ID_TYPE))
-            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(new)))
+            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words)))
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
         self._ids, self._bounds = np.concatenate(ids), bounds_of(np.concatenate(sizes))
-        return coded.indices.to_numpy()[known:]
 
     def _evict(self) -> None:
         """Keep the older half of a full cache, since common words are met first."""
