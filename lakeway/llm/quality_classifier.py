@@ -156,7 +156,9 @@ def train_quality_model(
     examples = write_scratch(distinct)
     shards = max(1, math.ceil(examples.size_bytes / shard_bytes))
     learned = (
-        examples.frame.groupBy(F.pmod(F.xxhash64("digest"), F.lit(shards)))
+        examples.frame.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(shards)).cast("int"))
+        .repartitionById(shards, "shard")
+        .groupBy("shard")
         .applyInArrow(_shard_trainer(space, optimiser), "feature bigint, weight_sum double")
         .groupBy("feature")
         .agg(F.sum("weight_sum").alias("weight_sum"))
