@@ -5,7 +5,9 @@ index with the few substrings that could be such a segment. Only lines with a hi
 verified by banded bit-parallel edit distance. Equal lines take part once, however often they occur.
 
 Lines that begin alike, such as those of a template, meet under one key. Such groups are divided further by a second
-exact filter, and what is still large is compared in tiles of bounded size. Pairs are never written out.
+exact filter, and what is still large is cut into blocks of bounded size. A line is compared with its own block and
+its group's earliest line first, and with the other blocks only if that leaves it unsettled. A family of near copies
+therefore costs work in proportion to its size. Pairs are never written out.
 """
 
 from __future__ import annotations
@@ -25,12 +27,13 @@ from lakeway.llm.arrays import bounds_of, chunks
 from lakeway.llm.corpus import ROW_KEY, join_findings, keyed_texts
 from lakeway.llm.edit_distance import alphabet_keys, banded_distance, bigram_bitmap, probe_keys
 from lakeway.llm.words import WHITE_SPACE
-from lakeway.workspace import unique_name, write_scratch
+from lakeway.workspace import Scratch, unique_name, write_scratch
 
 TILE_LINES = 1024
 
 # A line's content is known by a 128-bit hash in two columns. Its place orders lines, with null ids last.
 _CONTENT = ["line", "line_check"]
+_LINE = [*_CONTENT, "place", "text"]
 _PLACE = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash, line_no)"
 _PLACE_TYPE = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint, line_no: int>"
 
@@ -51,12 +54,16 @@ class LineMatch:
             raise ValueError("max_edits cannot be negative, and min_chars must be more than twice as large.")
 
 
-def find_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch(), tile_lines: int = TILE_LINES) -> DataFrame:
+def find_repeated_lines(
+    docs: DataFrame, match: LineMatch = LineMatch(), tile_lines: int = TILE_LINES, any_match: bool = False
+) -> DataFrame:
     """One row per line that matches an earlier line anywhere in the corpus, its own document included.
 
     The columns are the row key ``doc_id`` and ``text_hash``; ``line_no``, from 0 among the parts between line feeds;
     ``first_doc_id`` and ``first_line_no``, of the earliest matching line; and the ``distance`` to it. Lines are
     ordered by ``doc_id``, with null last and a hash of the text breaking ties, and then by ``line_no``.
+
+    ``any_match`` finds the same lines for less work, but may name another earlier match than the earliest.
     """
     texts = keyed_texts(docs)
     keyed = write_scratch(_keyed_lines(texts, match))
@@ -70,11 +77,13 @@ def find_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch(), tile_li
     notable = write_scratch(contents.join(probed.lookup, "line", "left").where("copies > 1 OR keys IS NOT NULL")).frame
 
     suspects = write_scratch(_with_texts(notable.dropna(subset="keys"), texts, match))
-    near = _compare_in_tiles(_tiles(suspects.frame, tile_lines), match)
+    members = _group_members(suspects.frame, tile_lines)
+    suspects.release()
+    near = _near_matches(members.frame, match, tile_lines, any_match)
     exact = notable.where("copies > 1").selectExpr(*_CONTENT, "place AS first", "0 AS distance")
     earliest = F.min(F.struct("first", "distance")).alias("earliest")
     origins = write_scratch(exact.unionByName(near).groupBy(*_CONTENT).agg(earliest).select(*_CONTENT, "earliest.*"))
-    suspects.release()
+    members.release()
 
     repeats = lines.join(origins.lookup, _CONTENT).where("first < place")
     return repeats.selectExpr(
@@ -94,7 +103,7 @@ def remove_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch(), remov
     lines are compared whole. Rows that are equal in both ``doc_id`` and text are one document and get one result.
     A column named like ``removed`` is replaced and others are kept. No rows give no rows.
     """
-    repeats = find_repeated_lines(docs, match)
+    repeats = find_repeated_lines(docs, match, any_match=True)
     per_row = repeats.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("line_no")).alias("numbers"))
     found, findings = join_findings(docs, write_scratch(per_row), "left")
     numbers, lines = F.col(f"{findings}.numbers"), unique_name("lines")
@@ -180,8 +189,8 @@ def _with_texts(suspects: DataFrame, texts: DataFrame, match: LineMatch) -> Data
     return described.selectExpr(*_CONTENT, "place", "own.text", f"{groups} AS groups")
 
 
-def _tiles(suspects: DataFrame, tile_lines: int) -> DataFrame:
-    """The members of each group of several lines, cut into blocks, with one ``tile`` for every two blocks.
+def _group_members(suspects: DataFrame, tile_lines: int) -> Scratch:
+    """The suspects that have ``met`` others, with each such ``group`` and the ``blocks`` that it is cut into.
 
     Matching lines usually meet in many groups, so groups with the same members are kept once.
     """
@@ -193,11 +202,48 @@ def _tiles(suspects: DataFrame, tile_lines: int) -> DataFrame:
     groups = write_scratch(distinct.selectExpr("group", f"int(ceil(members / {tile_lines})) AS blocks"))
     met = F.collect_set(F.struct("group", "blocks")).alias("met")
     joined = postings.join(groups.lookup, "group").groupBy("line").agg(met)
-    members = suspects.drop("groups").join(joined, "line").selectExpr(*_CONTENT, "place", "text", "inline(met)")
-    own_block, every_block = "int(pmod(line_check, blocks)) AS block", "explode(sequence(0, blocks - 1)) AS other"
-    dealt = members.selectExpr("*", own_block, every_block)
-    tile = "struct(group, least(block, other) AS low, greatest(block, other) AS high) AS tile"
-    return dealt.selectExpr(tile, "block", "other", *_CONTENT, "place", "text")
+    return write_scratch(suspects.join(joined, "line").select(*_LINE, "met"))
+
+
+def _near_matches(members: DataFrame, match: LineMatch, tile_lines: int, any_match: bool) -> DataFrame:
+    """Earlier matches of the lines that have any. The earliest is among them, unless ``any_match`` will do."""
+    dealt = members.selectExpr(*_LINE, "inline(met)").withColumn("block", F.expr("int(pmod(line_check, blocks))"))
+    crowded = dealt.where("blocks > 1")
+    earliest = F.min_by(F.struct(*dealt.columns), "place").alias("leader")
+    leaders = write_scratch(crowded.groupBy("group").agg(earliest).select("leader.*"))
+    at_home = dealt.unionByName(_in_other_blocks(leaders.frame))
+    matches = _compare_in_tiles(_tiled(at_home, "0", asks=True, answers=True), match)
+    if not leaders.rows:
+        return matches
+
+    found = write_scratch(matches).frame
+    best = found.groupBy(*_CONTENT).agg(F.min("first").alias("first"))
+    led = crowded.join(leaders.lookup.selectExpr("group", "place AS leader"), "group").where("place > leader")
+    # Nothing in a group comes before its leader, so a match that early is the best that the group has to offer.
+    could_improve = "first IS NULL" if any_match else "first IS NULL OR first > leader"
+    unsettled = write_scratch(led.join(best, _CONTENT, "left").where(could_improve).select(*dealt.columns))
+    if not unsettled.rows:
+        return found
+    return found.unionByName(_compare_in_tiles(_across_blocks(unsettled.frame, crowded, tile_lines), match))
+
+
+def _across_blocks(unsettled: DataFrame, crowded: DataFrame, tile_lines: int) -> DataFrame:
+    """Tiles in which the ``unsettled`` lines of each group, in batches of bounded size, meet its other blocks."""
+    counts = write_scratch(unsettled.groupBy("group").agg(F.expr(f"int(ceil(count(1) / {tile_lines})) AS batches")))
+    asking = _in_other_blocks(unsettled.join(counts.lookup, "group"))
+    answering = crowded.join(counts.lookup, "group").withColumn("batch", F.expr("explode(sequence(0, batches - 1))"))
+    questions = _tiled(asking, "int(pmod(line, batches))", asks=True, answers=False)
+    return questions.unionByName(_tiled(answering, "batch", asks=False, answers=True))
+
+
+def _in_other_blocks(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("block", F.expr("explode(array_remove(sequence(0, blocks - 1), block))"))
+
+
+def _tiled(lines: DataFrame, batch: str, asks: bool, answers: bool) -> DataFrame:
+    """Each line with its ``tile``, whether it ``asks`` for a match there, and whether it ``answers`` later lines."""
+    tile = f"struct(group, block, {batch} AS batch) AS tile"
+    return lines.selectExpr(tile, f"{asks} AS asks", f"{answers} AS answers", *_LINE)
 
 
 def _compare_in_tiles(tiles: DataFrame, match: LineMatch) -> DataFrame:
@@ -219,14 +265,15 @@ def _compare_in_tiles(tiles: DataFrame, match: LineMatch) -> DataFrame:
 
 
 def _first_matches(tile: Iterator[dict], max_edits: int) -> Iterator[dict]:
-    """Compare each line with the earlier ones of the tile's other block, in order, until one matches."""
-    earlier: dict[int, list[tuple[int, dict]]] = {}
+    """Compare each line that asks with the earlier ones that answer, in order, until one matches."""
+    earlier: list[tuple[int, dict]] = []
     for row in tile:
         bitmap = bigram_bitmap(row["text"])
-        for other_bitmap, other in earlier.get(row["other"], ()):
+        for other_bitmap, other in earlier if row["asks"] else ():
             if (bitmap ^ other_bitmap).bit_count() <= 4 * max_edits:
                 distance = banded_distance(row["text"], other["text"], max_edits)
                 if distance is not None:
                     yield {**row, "first": other["place"], "distance": distance}
                     break
-        earlier.setdefault(row["block"], []).append((bitmap, row))
+        if row["answers"]:
+            earlier.append((bitmap, row))

@@ -1,6 +1,7 @@
 """Line deduplication against the edit distances of all pairs."""
 
 import random
+import string
 from collections import Counter
 
 import duckdb
@@ -9,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakeway.llm import queries
+from lakeway.llm import line_dedup, queries
 from lakeway.llm.edit_distance import alphabet_keys, banded_distance, bigram_bitmap, probe_keys
 from lakeway.llm.line_dedup import LineMatch, find_repeated_lines, remove_repeated_lines
 from tests import brute_force as brute
@@ -81,6 +82,33 @@ def test_edited_and_templated_lines(spark, match, tile_lines):
     assert_rows(found.drop("text_hash"), true_repeats(texts, match))
 
 
+def test_a_family_of_near_copies_costs_work_in_proportion_to_its_size(spark, monkeypatch):
+    dealt, compare = [], line_dedup._compare_in_tiles
+
+    def counting(tiles, match):
+        dealt.append(tiles.count())
+        return compare(tiles, match)
+
+    monkeypatch.setattr(line_dedup, "_compare_in_tiles", counting)
+    rng, original, work = random.Random(2), prose(8, "family"), {}
+    for size in (150, 600):
+        texts = {doc_id: edited(original, 1, rng, string.ascii_letters) for doc_id in range(size)}
+        found = find_repeated_lines(corpus(spark, texts), tile_lines=8)
+        assert_rows(found.drop("text_hash"), true_repeats(texts, LineMatch()))
+        work[size] = sum(dealt) / size
+        dealt.clear()
+    assert work[600] < 1.25 * work[150]
+
+
+def test_any_match_finds_the_same_lines_and_names_real_matches(spark):
+    rng = random.Random(3)
+    texts = {doc_id: f"Posted in the forum as message {rng.randrange(10**5)}" for doc_id in range(400)}
+    found = find_repeated_lines(corpus(spark, texts), tile_lines=8, any_match=True).collect()
+    assert sorted(row.doc_id for row in found) == sorted(row[0] for row in true_repeats(texts, LineMatch()))
+    assert all(row.first_doc_id < row.doc_id for row in found)
+    assert all(levenshtein(texts[row.doc_id], texts[row.first_doc_id]) == row.distance <= 2 for row in found)
+
+
 def test_odd_rows(spark):
     own, one_line = prose(9, "own"), LONG_TEXT[:200_000].replace("\n", " ")
     added = [(6, f"{own}\n\nshort\n{own}é\nshort\n{ODD_ROWS[3][1]}"), (7, one_line), (8, f"x{one_line}y")]
