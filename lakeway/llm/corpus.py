@@ -38,10 +38,12 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 def join_findings(docs: DataFrame, findings: Saved, how: str) -> tuple[DataFrame, str]:
     """Join ``findings`` by row key. They arrive as one struct column, whose unused name is returned too."""
-    name = unique_name("findings")
+    name, text_hash = unique_name("findings"), unique_name("text_hash")
     found = findings.lookup.select(F.struct("*").alias(name))
+    # Hashed ahead of the join, so that a shuffle carries the text only if something after the join reads it.
+    hashed = docs.withColumn(text_hash, F.xxhash64(whole_text()))
     same_id = F.col("doc_id").cast("bigint").eqNullSafe(F.col(f"{name}.doc_id"))
-    return docs.join(found, same_id & (F.xxhash64(whole_text()) == F.col(f"{name}.text_hash")), how), name
+    return hashed.join(found, same_id & (F.col(text_hash) == F.col(f"{name}.text_hash")), how).drop(text_hash), name
 
 
 def without(docs: DataFrame, rejected: Saved) -> DataFrame:
