@@ -105,20 +105,38 @@ def replace_table(frame: DataFrame, table: str, layout: Layout = AS_IS, file_for
     """Store ``frame`` in place of the last run's table, and return the rows written.
 
     The rows are written under a staging name, which takes the table's name only when all are there. A failed
-    write therefore keeps the old rows, and ``frame`` may read the table that it replaces.
+    write or swap therefore keeps the old rows, and ``frame`` may read the table that it replaces.
     """
     spark, staging = frame.sparkSession, unique_name(f"{table}_staging")
     create_table(spark, staging, frame.schema, layout, file_format)
     try:
         written = append(frame, staging, layout)
+        _swap_in(spark, staging, table)
     except BaseException:
         drop_table(spark, staging)
         raise
-    drop_table(spark, table)
-    spark.sql(f"ALTER TABLE {quote_name(staging)} RENAME TO {quote_name(table)}")
     return written
 
 
+def rename_table(spark: SparkSession, table: str, new_name: str) -> None:
+    """Give ``table`` another name in its namespace."""
+    spark.sql(f"ALTER TABLE {quote_name(table)} RENAME TO {quote_name(new_name)}")
+
+
+def _swap_in(spark: SparkSession, staging: str, table: str) -> None:
+    """The old table steps aside and is dropped last, so even an application that dies midway loses no rows."""
+    retired, replaces = unique_name(f"{table}_retired"), spark.catalog.tableExists(quote_name(table))
+    if replaces:
+        rename_table(spark, table, retired)
+    try:
+        rename_table(spark, staging, table)
+    except BaseException:
+        if replaces:
+            rename_table(spark, retired, table)
+        raise
+    drop_table(spark, retired)
+
+
 def cache_on_disk(spark: SparkSession, tables: Iterable[str]) -> None:
     """Copy tables to the executors' local disks and wait for it. Reads by name then use the copies.
 

@@ -139,6 +139,22 @@ def test_a_failed_replacement_keeps_the_old_rows_and_a_table_can_replace_itself(
     assert_rows(spark.sql(f"SHOW TABLES IN {namespace}").where("NOT isTemporary").select("tableName"), [("t",)])
 
 
+def test_a_failed_swap_puts_the_old_table_back(spark, namespace, monkeypatch):
+    table, rename = f"{namespace}.t", catalog.rename_table
+    catalog.replace_table(spark.range(2), table)
+
+    def refusing(session, name, new_name):
+        if "_staging" in name:
+            raise OSError("planned failure")
+        rename(session, name, new_name)
+
+    monkeypatch.setattr(catalog, "rename_table", refusing)
+    with pytest.raises(OSError, match="planned failure"):
+        catalog.replace_table(spark.range(9), table)
+    assert_rows(spark.table(table), [(0,), (1,)])
+    assert_rows(spark.sql(f"SHOW TABLES IN {namespace}").where("NOT isTemporary").select("tableName"), [("t",)])
+
+
 def test_storing_the_monthly_sales_again_replaces_them(spark, data_dir, namespace):
     for _ in range(2):
         stored = lake.stored_monthly_sales(spark, data_dir, f"{namespace}.sales")
