@@ -16,6 +16,8 @@ PADDING = 256
 
 _WINDOWS_AT_ONCE = 48
 _SHORTEST_CROP = 6
+# Trained embeddings and filters are multiples of this. Their sums of products are then exact in any order.
+_WEIGHT_STEP = 2.0**-7
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,8 @@ class ByteNetwork:
         return (embedded @ self.filters).reshape(*patches.shape[:2], -1)
 
     def _classify(self, features: np.ndarray) -> np.ndarray:
-        logits = features @ self.output + self.output_bias
+        # A matrix product would round by the shape of the batch, and so give copies of a text different scores.
+        logits = np.einsum("wf,fc->wc", features, self.output) + self.output_bias
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
@@ -119,4 +122,6 @@ def train_network(windows: np.ndarray, classes: np.ndarray, n_classes: int, trai
             square += 0.01 * (gradient * gradient - square)
             weights -= rate * mean / (np.sqrt(square) + 1e-8)
         network.filters[~within_width] = 0
+    for weights in (network.embedding, network.filters):
+        weights[:] = np.sign(weights) * np.ceil(np.abs(weights) / _WEIGHT_STEP) * _WEIGHT_STEP
     return network

@@ -41,6 +41,12 @@ def test_gradients_equal_finite_differences():
         assert (loss() - before) / 1e-7 == pytest.approx((gradient * direction).sum(), abs=1e-4)
 
 
+def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(model):
+    texts = pa.array([prose(1 + 7 * seed, seed, language) for language in SYLLABLES for seed in range(60)])
+    alone = [model.predict(texts[row : row + 1])["score"][0] for row in range(len(texts))]
+    assert model.predict(texts)["score"].tolist() == alone
+
+
 def test_filters_keep_their_widths(model):
     reach = (model.network.filters != 0).sum(axis=0) // BRIEFLY.embedding_size
     assert sorted(set(reach)) == list(BRIEFLY.widths)
