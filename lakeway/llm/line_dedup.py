@@ -40,10 +40,11 @@ _PLACE_TYPE = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint, line_
 
 @dataclass(frozen=True)
 class LineMatch:
-    """Lines of at least ``min_chars`` match if at most ``max_edits`` insertions, deletions or substitutions part them.
+    """Equal lines match, and so do lines of at least ``min_chars`` that are at most ``max_edits`` edits apart.
 
-    Both are counted in code points, without white space at the ends of a line. Shorter lines are left alone, since
-    they are alike by chance.
+    An edit is an insertion, deletion or substitution. Both are counted in code points, without white space at the
+    ends of a line. Shorter lines must be equal, since a few edits turn them into unrelated ones. Blank lines only
+    part paragraphs, and match nothing.
     """
 
     max_edits: int = 2
@@ -124,21 +125,25 @@ def _trimmed_lines(text: bytes) -> list[bytes]:
 
 
 def _keyed_lines(texts: DataFrame, match: LineMatch) -> DataFrame:
-    """The place and content hash of each line that is long enough. Its first copy in a chunk carries its ``keys``."""
+    """The place and content hash of each line that is not blank.
+
+    If a line is long enough for near matches, its first copy in a chunk carries its probe ``keys``.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
             found = [
-                (row, number, xxhash.xxh3_128_digest(raw), line)
+                (row, number, xxhash.xxh3_128_digest(raw), raw.decode(errors="replace"))
                 for row, text in enumerate(chunk["text"].cast(pa.binary()).to_pylist())
                 for number, raw in enumerate(_trimmed_lines(text))
-                if len(line := raw.decode(errors="replace")) >= match.min_chars
+                if raw
             ]
             if not found:
                 continue
             rows, numbers, digests, lines = zip(*found)
             line, line_check = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
             firsts = np.sort(np.unique(line, return_index=True)[1])
+            firsts = firsts[[len(lines[index]) >= match.min_chars for index in firsts]]
             keys = probe_keys([lines[index] for index in firsts], match.max_edits)
             key_bounds = bounds_of(np.bincount(firsts, minlength=len(lines)) * keys.shape[1])
             yield pa.record_batch(

@@ -60,12 +60,13 @@ def true_repeats(texts, match):
         {"doc_id": doc_id, "line_no": number, "line": line.strip()}
         for doc_id, text in texts.items()
         for number, line in enumerate(text.split("\n"))
-        if len(line.strip()) >= match.min_chars
+        if line.strip()
     ]
     sql = f"""
         SELECT b.doc_id, b.line_no, unnest(min({{'d': a.doc_id, 'l': a.line_no, 'e': levenshtein(a.line, b.line)}}))
         FROM lines a JOIN lines b ON (a.doc_id, a.line_no) < (b.doc_id, b.line_no)
         WHERE levenshtein(a.line, b.line) <= {match.max_edits}
+            AND (a.line = b.line OR least(len(a.line), len(b.line)) >= {match.min_chars})
         GROUP BY b.doc_id, b.line_no"""
     return duckdb.from_arrow(pa.Table.from_pylist(rows)).query("lines", sql).fetchall()
 
@@ -109,6 +110,12 @@ def test_any_match_finds_the_same_lines_and_names_real_matches(spark):
     assert all(levenshtein(texts[row.doc_id], texts[row.first_doc_id]) == row.distance <= 2 for row in found)
 
 
+def test_short_lines_go_when_they_are_equal_and_blank_lines_stay(spark):
+    texts = {1: "Home\n\nYes.\n×\nYes.", 2: " Home\r\n\nYet.\n \n×", 3: "Home\nHome"}
+    expected = [(1, "Home\n\nYes.\n×", [4]), (2, "\nYet.\n ", [0, 4]), (3, "", [0, 1])]
+    assert sorted(map(tuple, remove_repeated_lines(corpus(spark, texts)).collect())) == expected
+
+
 def test_odd_rows(spark):
     own, one_line = prose(9, "own"), LONG_TEXT[:200_000].replace("\n", " ")
     added = [(6, f"{own}\n\nshort\n{own}é\nshort\n{ODD_ROWS[3][1]}"), (7, one_line), (8, f"x{one_line}y")]
@@ -116,7 +123,7 @@ def test_odd_rows(spark):
     result = remove_repeated_lines(docs)
     assert sorted(result.columns) == sorted(docs.columns)
     expected = [(*row, ()) for row in (*ODD_ROWS, added[1])]
-    expected += [(6, f"{own}\n\nshort\nshort", (3, 5)), (8, "", (0,)), (None, "", (0,))]
+    expected += [(6, f"{own}\n\nshort", (3, 4, 5)), (8, "", (0,)), (None, "", (0,))]
     assert Counter((row.doc_id, row.text, tuple(row.removed_lines)) for row in result.collect()) == Counter(expected)
 
 
@@ -128,7 +135,7 @@ def test_no_rows_and_bad_parameters(spark):
 
 def test_the_documents_keep_exactly_their_first_and_unmatched_lines(spark, data_dir):
     texts = dict(sorted((row["doc_id"], row["text"]) for row in brute.table(data_dir, "documents")))
-    by_length, expected = {}, []
+    by_length, seen, expected = {}, set(), []
     for doc_id, text in texts.items():
         kept = []
         for raw in (text or "").split("\n"):
@@ -137,8 +144,11 @@ def test_the_documents_keep_exactly_their_first_and_unmatched_lines(spark, data_
             near = (other for size in range(len(line) - 2, len(line) + 3) for other in by_length.get(size, ()))
             # An edit changes at most two words.
             alike = (other for other, other_words in near if len(words - other_words) <= 4)
-            if all(banded_distance(line, other, 2) is None for other in alike):
+            is_near_copy = len(line) >= 20 and any(banded_distance(line, other, 2) is not None for other in alike)
+            if line not in seen and not is_near_copy:
                 kept.append(raw)
+            if line:
+                seen.add(line)
             if len(line) >= 20:
                 by_length.setdefault(len(line), set()).add((line, words))
         expected.append((doc_id, text and "\n".join(kept)))
