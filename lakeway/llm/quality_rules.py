@@ -3,6 +3,9 @@
 Prose compresses to a ratio that depends mostly on its length. Text far below that band repeats itself, and text
 above it is random, such as keys or encoded files. Chunks of a fixed size are judged too, so that a bad stretch
 cannot hide in a long document whose overall ratio looks fine.
+
+Random text that is short or has a small alphabet, such as hex, compresses as well as prose. It is told by using all
+of its alphabet equally often, which no language does.
 """
 
 from __future__ import annotations
@@ -30,6 +33,11 @@ COMPRESSION_BANDS = (
     (65_536, 0.15, 0.62),
 )
 _SYMBOLS = byte_set(b"#*$%&|<>")
+# The alphabet of a text is made of those of these ranges that it has a byte of.
+_ALPHABET_RANGES = np.array(
+    [byte_set(bytes(range(first, last + 1))) for first, last in (b"09", b"af", b"gz", b"AF", b"GZ", b"\x80\xff")]
+)
+_RANGE_SIZES, _IN_ALPHABET = _ALPHABET_RANGES.sum(axis=1), _ALPHABET_RANGES.any(axis=0)
 _FIELDS = """
     n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
     base_failed boolean, kept boolean, reason string, compression_ratio double,
@@ -39,7 +47,10 @@ _FIELDS = """
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits that a document must meet. ``bands`` hold for ``compression_level`` only."""
+    """The limits that a document must meet. ``bands`` hold for ``compression_level`` only.
+
+    ``min_coincidence`` limits the index of coincidence, which is 1 for random text and about 1.7 or more for prose.
+    """
 
     min_words: int = 10
     repeat_window: int = 5
@@ -47,7 +58,8 @@ class QualityRules:
     compression_level: int = 3
     bands: tuple[tuple[int, float, float], ...] = COMPRESSION_BANDS
     chunk_bytes: int = 2048
-    max_bad_chunk_share: float = 0.3
+    max_bad_chunk_share: float = 0.0
+    min_coincidence: float = 1.4
 
     def band(self, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """The least and greatest ratio for this many bytes. Text shorter than the first band has no limits."""
@@ -63,7 +75,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     * ``n_symbols``, and ``n_dup_lines``: lines with a word that equal an earlier line.
     * ``n_repeat_words``: words in a window of ``repeat_window`` words that the text has more than once.
     * ``base_failed``: whether there are too few words or too many repeated ones.
-    * ``compression_ratio``, and how many of the ``n_chunks`` lie below and above their band.
+    * ``compression_ratio``, and how many of the ``n_chunks`` lie below their band, and above it or are random.
     * ``kept``, or else the first ``reason``: too_short, repeated_words, repetitive or incompressible.
 
     A null text is empty: it has zero counts and no ratio, and is too short. Each row is judged alone, whatever its
@@ -115,6 +127,21 @@ def _repeated_words(words: Words, window: int) -> np.ndarray:
     return row_sums(covered, words.bounds)
 
 
+def _is_random(text: bytes, min_coincidence: float) -> bool:
+    """Whether the letters and digits are spread so evenly that their index of coincidence is clearly below the limit.
+
+    The index is how much more often two of them are equal than two random draws from the text's alphabet.
+    """
+    counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256) * _IN_ALPHABET
+    total, alphabet = int(counts.sum()), int(_RANGE_SIZES @ (_ALPHABET_RANGES @ counts > 0))
+    if total < 2:
+        return False
+    pairs = total * (total - 1)
+    index, standard_error = alphabet * (int(counts @ counts) - total) / pairs, (2 * (alphabet - 1) / pairs) ** 0.5
+    # An index below 1 is chance, and no stronger evidence.
+    return max(index, 1) + 3 * standard_error < min_coincidence
+
+
 def _compression(rules: QualityRules, texts: list[bytes]) -> tuple[dict, np.ndarray, np.ndarray]:
     """The compression measures of each text, and whether they make it repetitive or incompressible."""
     compress = zstandard.ZstdCompressor(rules.compression_level).compress
@@ -129,7 +156,10 @@ def _compression(rules: QualityRules, texts: list[bytes]) -> tuple[dict, np.ndar
     chunk_ratio = np.array([len(compress(texts[row][at : at + step])) for row, at in zip(owners, starts)]) / step
     (low, high), (chunk_low, chunk_high) = rules.band(sizes), rules.band(step)
     below = row_sums(chunk_ratio < chunk_low, bounds_of(n_chunks))
-    above = row_sums(chunk_ratio > chunk_high, bounds_of(n_chunks))
+    is_random = partial(_is_random, min_coincidence=rules.min_coincidence)
+    random_chunks = np.array([is_random(texts[row][at : at + step]) for row, at in zip(owners, starts)], bool)
+    above = row_sums((chunk_ratio > chunk_high) | random_chunks & (chunk_ratio >= chunk_low), bounds_of(n_chunks))
+    noisy = (ratio > high) | np.array([is_random(text) for text in texts], bool)
 
     patchy = below + above > rules.max_bad_chunk_share * n_chunks
     measures = {
@@ -138,4 +168,4 @@ def _compression(rules: QualityRules, texts: list[bytes]) -> tuple[dict, np.ndar
         "n_repetitive_chunks": below,
         "n_incompressible_chunks": above,
     }
-    return measures, (ratio < low) | patchy & (below >= above), (ratio > high) | patchy & (above > below)
+    return measures, (ratio < low) | patchy & (below >= above), noisy | patchy & (above > below)

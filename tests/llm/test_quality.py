@@ -2,6 +2,7 @@
 
 import base64
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,28 @@ def test_each_reason_for_rejection(spark):
     assert 0.2 < rows[-2].compression_ratio < rows[-1].compression_ratio < 0.63
 
 
+def random_words(alphabet, count):
+    """Random strings that look like keys, made up for these tests."""
+    rng = random.Random(count)
+    return " ".join("".join(rng.choices(alphabet, k=9)) for _ in range(count))
+
+
+def test_random_text_goes_even_if_it_is_short_or_has_a_small_alphabet(spark):
+    alphabets = (f"{string.ascii_letters}{string.digits}+/", "0123456789abcdef", string.ascii_lowercase)
+    texts = [random_words(alphabet, count) for alphabet in alphabets for count in (20, 60, 300, 10_000)]
+    rows = apply_quality_rules(corpus(spark, list(enumerate(texts)))).collect()
+    assert [row.reason for row in rows] == ["incompressible"] * len(texts)
+
+
+def test_one_bad_stretch_cannot_hide_in_a_long_document(spark):
+    # Generated log lines, made up for this test.
+    log = " ".join(f"request served without errors {number}" for number in range(150))
+    stretches = {None: "", "incompressible": random_words("0123456789abcdef", 420), "repetitive": log}
+    texts = [f"{prose(5000, 1)} {stretch} {prose(5000, 2)}" for stretch in stretches.values()]
+    rows = apply_quality_rules(corpus(spark, list(enumerate(texts)))).collect()
+    assert [row.reason for row in rows] == list(stretches)
+
+
 def test_rules_on_odd_rows_and_on_none(spark):
     rows = apply_quality_rules(odd_corpus(spark)).collect()
     assert [row[:2] for row in rows] == ODD_ROWS and all(row["a.b"] == row.score == "extra" for row in rows)
