@@ -2,7 +2,7 @@
 
 Each line scores its characters per tag. The scores are smoothed with a Gaussian kernel, so that a short line
 between paragraphs shares their weight, and split into two clusters by a threshold. The lines of the upper cluster
-locate the content. Their region is then widened to the edges of the element that holds them, because a threshold
+locate the content. Their regions are then widened to the edges of the elements that hold them, because a threshold
 alone would cut off the headline and short closing lines.
 """
 
@@ -35,8 +35,8 @@ def extract_main_text(pages: DataFrame, html: str = "html", smoothing: float = S
     The blocks that remain are joined in page order by one space. ``smoothing`` is the kernel's standard deviation.
 
     A null page is empty, and a page without main text gives the empty string. Pages are parsed whole, however long
-    or broken. Of two equally strong regions the earlier wins. Each row is handled alone, so repeated rows get equal
-    results. Columns with these names are replaced and others are kept.
+    or broken. Text that is spread over several containers is kept whole. Each row is handled alone, so repeated rows
+    get equal results. Columns with these names are replaced and others are kept.
     """
     return annotate(pages, per_text(partial(_extract, smoothing), "text string, n_chars bigint", html))
 
@@ -56,7 +56,8 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     chars = np.array([max(len(line.text) - line.link_chars, 1) for line in lines]) * usable
     ratios = np.log1p(chars / np.array([max(line.tags, 1) for line in lines]))
     smoothed = smooth(ratios, smoothing) * usable
-    inside = _region(lines, elements, chars * (smoothed >= cluster_threshold(smoothed)))
+    threshold = cluster_threshold(smoothed)
+    inside = _regions(lines, elements, chars * (smoothed >= threshold), ratios >= threshold)
     return " ".join(line.text for line, use, within in zip(lines, usable, inside) if use and within)
 
 
@@ -105,11 +106,13 @@ def _furniture(elements: list[Element]) -> list[bool]:
     return inside
 
 
-def _region(lines: list[Line], elements: list[Element], content_chars: np.ndarray) -> list[bool]:
-    """Whether each line lies in the region with the most content.
+def _regions(lines: list[Line], elements: list[Element], content_chars: np.ndarray, dense: np.ndarray) -> list[bool]:
+    """Whether each line lies in a region with content.
 
     A region is an article, or else all containers with the same parent, tag and classes. Containers without classes
-    belong together only if each has content. A region that has no headline takes the last headline before it.
+    belong together only if each has content. Loose text that is not ``dense`` itself, such as a label between two
+    sections, owes its score to its neighbours and adds no region. If no region has a headline, the last one before
+    the strongest region is taken.
     """
     holder = [0]
     for number, element in enumerate(elements[1:], 1):
@@ -125,14 +128,27 @@ def _region(lines: list[Line], elements: list[Element], content_chars: np.ndarra
     with_content = {holder[line.element] for line, chars in zip(lines, content_chars) if chars}
     # Markup that declares an article with content is believed, even if something else on the page is longer.
     best = max(strength, key=lambda region: (region[1] == "article" and strength[region] > 0, strength[region]))
-
-    chosen: list[bool] = []
+    regions = {best} | {
+        kind(holder[line.element])
+        for line, chars, is_dense in zip(lines, content_chars, dense)
+        if chars and (is_dense or elements[line.element].tag in _PARTS)
+    }
+    if best[1] == "article":
+        regions = {region for region in regions if region[1] == "article"}
+
+    # A region around the strongest one may be the whole page, so it gives its own lines and is not widened.
+    around, ancestor = {0}, best[0]
+    while ancestor > 0:
+        around.add(ancestor)
+        ancestor = elements[ancestor].parent
+    belongs, widened, strongest = [], [], []
     for number, element in enumerate(elements):
-        belongs = kind(number) == best and (number in with_content or bool(element.classes))
-        chosen.append(belongs or number > 0 and chosen[element.parent])
-    inside = [chosen[line.element] for line in lines]
+        belongs.append(kind(number) in regions and (number in with_content or bool(element.classes)))
+        strongest.append(belongs[-1] and kind(number) == best or number > 0 and strongest[element.parent])
+        widened.append(strongest[-1] or belongs[-1] and number not in around or number > 0 and widened[element.parent])
+    inside = [widened[line.element] or belongs[holder[line.element]] for line in lines]
     headlines = [place for place, line in enumerate(lines) if elements[line.element].tag == "h1"]
-    start = inside.index(True)
+    start = [strongest[line.element] for line in lines].index(True)
     if not any(inside[place] for place in headlines) and (earlier := [place for place in headlines if place < start]):
         inside[earlier[-1]] = True
     return inside

@@ -36,6 +36,13 @@ LAYOUTS = {
     "form around all": f"<form><nav>{LINKS}</nav><article>{BODY}</article></form>",
     "sections": f"""<h1>Title</h1><div class="s"><p>{FIRST}<p>Yes.</div><div class="x">Buy</div>
         <div class="s"><p>{SECOND}<p>End.</div>""",
+    "lead and body": f"""<div class="lead"><h1>Title</h1><p>{FIRST}<p>Yes.</div><div class="x">Buy</div>
+        <div class="body"><p>{SECOND}<p>End.</div><div class="sidebar">{OTHER}</div>""",
+    "different parents": f"""<div class="top"><div class="lead"><h1>Title</h1>{FIRST}</div></div>
+        <div class="crosshead"><h2>Yes.</h2></div><section><div class="body"><p>{SECOND}<p>End.</div></section>""",
+    "lead around body": f'<h1>Title</h1><p>{FIRST}<p>Yes.<div class="x">Buy</div><div><p>{SECOND}<p>End.</div>',
+    "two articles": f"""<article class="one"><h1>Title</h1><p>{FIRST}<p>Yes.</article>
+        <article class="two"><p>{SECOND}<p>End.</article>""",
     "unclosed": f'<nav><a href="/">Home</nav></p></div><article><h1>Title</h1><p><b>{FIRST}<br>Yes.<p>{SECOND}<p>End.',
 }
 
@@ -71,7 +78,7 @@ def test_odd_pages_and_none(spark):
     long_page = "<div>" * 5000 + "".join(f"<p>{line}" for line in LONG_TEXT.split("\n"))
     tied = f'<div class="a">{FIRST}</div><div class="b">{FIRST[::-1]}</div>'
     pages = [None, "", "<nav>menu</nav>", "plain 😀", BODY, BODY, tied, long_page]
-    expected = ["", "", "", "plain 😀", TEXT, TEXT, FIRST, LONG_TEXT.replace("\n", " ")]
+    expected = ["", "", "", "plain 😀", TEXT, TEXT, f"{FIRST} {FIRST[::-1]}", LONG_TEXT.replace("\n", " ")]
     columns = "page_id int, html string, text string, n_chars string"
     table = spark.createDataFrame([(None, page, "x", "y") for page in pages], columns)
     assert [row[2:] for row in extract_main_text(table).collect()] == [(text, len(text)) for text in expected]
