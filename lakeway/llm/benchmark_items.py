@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 
 from lakeway.llm.arrays import bounds_of, counted, ranges, rows_of
 from lakeway.llm.latent import TERM_TYPE, Sparse, term_counts
-from lakeway.llm.words import WHITE_SPACE, Words
+from lakeway.llm.words import WHITE_SPACE, Words, ngrams
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 # No-break space, guillemets, inverted marks, the General Punctuation block, and the ideographic space, comma and stop.
@@ -21,12 +22,23 @@ _OTHER_SEPARATORS = r"[\xA0«»¡¿\x{2000}-\x{206F}\x{3000}-\x{3002}]"
 _CLOSING_WORDS = 4
 # A passage is checked together with up to this many words of its item on each side.
 _CONTEXT_WORDS = 64
+# A character of a script that is written without spaces.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
+# A short item is looked up by up to this many of its first words.
+_OPENING_WORDS = 4
+# Up to this many words, such as "the answer is", may stand between a short item and its answer.
+_LINKING_WORDS = 8
 
 
 def _words(texts: pa.Array) -> Words:
     return Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "), _SEPARATORS)
 
 
+def _fine_words(texts: pa.Array) -> Words:
+    """Like ``_words``, but any punctuation parts words, and each character of a script without spaces is one."""
+    return _words(pc.replace_substring_regex(pc.replace_substring_regex(texts, r"\p{P}", " "), _UNSPACED, r" \1 "))
+
+
 class Evidence(NamedTuple):
     """How much of an item a stretch of text has. Shares are weighted by IDF, so that common words prove little."""
 
@@ -111,6 +123,64 @@ class Items:
         )
 
 
+@dataclass(frozen=True)
+class ShortItems:
+    """The items with too few words for ``Items``, which are matched word for word.
+
+    One that has ``min_words`` when characters of scripts without spaces count as words is a leak wherever it stands.
+    A shorter one must be followed by its answer, if it has one. A single word without an answer must fill a line.
+
+    ``phrases`` has the id and answer of the items with given word hashes. ``lengths`` has how long the items with a
+    given opening are, by the size and then the hash of that opening.
+    """
+
+    phrases: dict[bytes, list[tuple[object, np.ndarray]]]
+    lengths: dict[int, dict[int, set[int]]]
+    min_words: int
+
+    @classmethod
+    def of(cls, table: pa.Table, min_words: int) -> ShortItems:
+        """The rows of ``item_id``, ``text`` and ``answer`` whose text has words, but fewer than ``min_words``."""
+        table = table.filter(_words(table["text"].combine_chunks()).counts < min_words)
+        texts, answers = (_fine_words(table[name].combine_chunks()) for name in ("text", "answer"))
+        hashes = (np.split(words.hashes(), words.bounds[1:-1]) for words in (texts, answers))
+        phrases, lengths = {}, {}
+        for item_id, text, answer in zip(table["item_id"].to_pylist(), *hashes):
+            if size := min(len(text), _OPENING_WORDS):
+                opening = ngrams(text[:size], np.array([0, size]), size)[0].item()
+                lengths.setdefault(size, {}).setdefault(opening, set()).add(len(text))
+                phrases.setdefault(text.tobytes(), []).append((item_id, answer))
+        return cls(phrases, lengths, min_words)
+
+    def copies(self, texts: pa.Array) -> dict[tuple[int, object], Evidence]:
+        """The evidence by the number of each text and the id of each item that it has, but for case and punctuation."""
+        words, found = _fine_words(texts), {}
+        hashes = words.hashes()
+        starts_line = np.zeros(len(hashes) + 1, bool)
+        starts_line[np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))] = True
+        starts_line[words.bounds] = True
+        for row, start, end in self._candidates(hashes, words.bounds):
+            rest, length = hashes[end : words.bounds[row + 1]], end - start
+            for item_id, answer in self.phrases.get(hashes[start:end].tobytes(), ()):
+                has_answer = not len(answer) or _contains(rest[: _LINKING_WORDS + len(answer)], answer)
+                telling = length + len(answer) > 1 or starts_line[start] and starts_line[end]
+                if length >= self.min_words or has_answer and telling:
+                    evidence = Evidence(1.0, 1.0, length, has_answer)
+                    found[row, item_id] = max(found.get((row, item_id), evidence), evidence)
+        return found
+
+    def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The text, start and end of each stretch of words that has the opening and the length of an item."""
+        for size, lengths in self.lengths.items():
+            openings, opening_bounds = ngrams(hashes, bounds, size)
+            hits = np.flatnonzero(pc.is_in(openings, pa.array(np.fromiter(lengths, openings.dtype))))
+            rows = np.searchsorted(opening_bounds, hits, "right") - 1
+            starts = bounds[rows] + hits - opening_bounds[rows]
+            for row, start, opening in zip(rows.tolist(), starts.tolist(), openings[hits].tolist()):
+                ends = (start + length for length in lengths[opening])
+                yield from ((row, start, end) for end in ends if end <= bounds[row + 1])
+
+
 def heaviest_common_subsequence(equal: np.ndarray, weights: np.ndarray) -> float:
     """The greatest total weight of words that two texts have in the same order.
 

@@ -4,7 +4,8 @@ Overlapping windows of every document and passages of every item are mapped to o
 close to a passage by cosine is a candidate. It is then checked word by word: for the longest common subsequence
 with the item, and for the item's answer. The corpus is read once and never shuffled.
 
-The benchmark is handled in blocks of bounded size, each against the whole corpus.
+The benchmark is handled in blocks of bounded size, each against the whole corpus. Items that are too short for
+retrieval are matched word for word, in one more pass for each block that has any.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeway.llm.arrays import binary_rows, chunks, flatten
-from lakeway.llm.benchmark_items import Evidence, Items
+from lakeway.llm.benchmark_items import Evidence, Items, ShortItems
 from lakeway.llm.corpus import ROW_KEY, annotate, join_findings, keyed_texts, whole_text, without
 from lakeway.llm.latent import CHUNK_BYTES, TERM_TYPE, LatentSpace, fit_latent_space, term_counts
 from lakeway.workspace import write_scratch
@@ -42,7 +43,7 @@ class LeakRules:
     """What makes a window a candidate, and a candidate a leak.
 
     A candidate has ``min_cosine`` with a passage in a space of ``rank`` dimensions, and covers ``min_coverage`` of it.
-    Items of fewer than ``min_item_words`` words are not searched for, since ordinary text has them by chance.
+    Items of fewer than ``min_item_words`` words must match exactly, since ordinary text comes close by chance.
     """
 
     rank: int = 128
@@ -71,7 +72,8 @@ def find_leaks(
     """One row per row of ``docs`` and item that it leaks, with the best evidence for that.
 
     ``benchmark`` has ``item_id`` and ``text``, and the column ``answer`` if one is named. The result has the row key
-    ``doc_id`` and ``text_hash``, ``item_id``, ``cosine`` and the fields of ``Evidence``.
+    ``doc_id`` and ``text_hash``, ``item_id``, ``cosine`` and the fields of ``Evidence``. A copy of one of the
+    ``ShortItems`` has a cosine of 1.
     """
     answers = whole_text(answer) if answer else F.lit("")
     items = write_scratch(benchmark.select("item_id", whole_text().alias("text"), answers.alias("answer")).distinct())
@@ -87,6 +89,9 @@ def find_leaks(
         block = Items.of(in_order, _PASSAGE_WORDS, rules.min_item_words)
         if block.ids:
             found.append(_search_block(keyed_texts(docs), block, rules, schema))
+        short = ShortItems.of(in_order, rules.min_item_words)
+        if short.phrases:
+            found.append(_search_short_items(keyed_texts(docs), short, schema))
     items.release()
     return reduce(DataFrame.unionByName, found)
 
@@ -118,6 +123,22 @@ def drop_contaminated(
     return without(docs, write_scratch(find_leaks(docs, benchmark, answer, rules).select(*ROW_KEY)))
 
 
+def _search_short_items(texts: DataFrame, items: ShortItems, schema: StructType) -> DataFrame:
+    arrow_schema = to_arrow_schema(schema)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "text"):
+            leaks = [
+                {name: chunk[name][row].as_py() for name in ROW_KEY}
+                | {"item_id": item_id, "cosine": 1.0, **evidence._asdict()}
+                for (row, item_id), evidence in items.copies(chunk["text"]).items()
+            ]
+            if leaks:
+                yield pa.RecordBatch.from_pylist(leaks, arrow_schema)
+
+    return texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(search, schema)
+
+
 def _search_block(texts: DataFrame, items: Items, rules: LeakRules, schema: StructType) -> DataFrame:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):

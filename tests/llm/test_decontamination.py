@@ -78,6 +78,30 @@ def test_odd_rows_and_odd_items(spark):
     assert drop_contaminated(docs, benchmark(spark, items)).collect() == docs.collect()[: len(ODD_ROWS)]
 
 
+def test_short_items_are_matched_exactly_with_their_answers(spark):
+    # Questions and answers made up for this test.
+    unspaced = "一列火车每小时行驶六十公里，三小时后它走了多远？"
+    items = [(1, "Who built Zorvia?", "Queen Olm"), (2, unspaced, "一百八十公里"), (3, "Name three moons", None)]
+    items += [(4, "ka", None), (5, "?", None), ITEMS[0]]
+    cases = [
+        (hidden("WHO built Zorvia?\nAnswer: queen Olm.", 1), [1]),
+        (hidden("Who built Zorvia? Nobody knows.", 2), []),
+        ("Who built Zorvia?", []),
+        ("Queen Olm", []),
+        (f"请看这道题{unspaced}谢谢", [2]),
+        (unspaced[:9], []),
+        (hidden(f"name three moons {ITEMS[0][1]}", 3), [0, 3]),
+        ("Rename three moons", []),
+        ("lo mi\nKa?\nta", [4]),
+        ("lo ka\nka mi", []),
+        (None, []),
+    ]
+    docs = corpus(spark, [(number, text) for number, (text, _) in enumerate(cases)], partitions=1)
+    marked = mark_contaminated(docs, benchmark(spark, items), "answer").orderBy("doc_id")
+    assert [(row.text, row.item_ids) for row in marked.collect()] == cases
+    assert [row.doc_id for row in find_leaks(docs, benchmark(spark, items[:1]), "answer").collect()] == [0]
+
+
 def test_empty_tables(spark):
     assert mark_contaminated(corpus(spark, []), benchmark(spark)).isEmpty()
     assert mark_contaminated(corpus(spark, {1: ITEMS[0][1]}), benchmark(spark, [])).first()[2:] == (False, [], 0.0)
