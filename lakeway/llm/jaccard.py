@@ -31,14 +31,18 @@ from lakeway.llm.arrays import bounds_of, chunks, run_starts
 from lakeway.llm.corpus import ROW_KEY, join_findings, keyed_texts, without
 from lakeway.llm.words import Words, ngrams
 from lakeway.operators.graph.components import connected_components
+from lakeway.parallel import task_count
 from lakeway.workspace import Saved, Scratch, write_scratch
 
 # The first filter lengthens the prefix by one shingle in this many.
 _LENGTHENING = 14
 # Shingles are also folded into this many 64-bit words by parity. Two bitmaps differ in no more bits than their sets do.
 _BITMAP_WORDS = 16
-# A larger bucket is split into blocks, and its pivots are copied to each.
+# A larger bucket is split into blocks, as are its pivots. Each block of pivots meets each block of members.
 BLOCK_MEMBERS = 1024
+# The fewest and the most.
+_BLOCK_ROWS_PER_TASK = (2_000, 100_000)
+_PIVOTS_AT_ONCE = 32
 _FIRST_PIVOTS = 2
 _PIVOT_GROWTH = 32
 
@@ -122,8 +126,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     members = _buckets(sets.frame, similarity)
     sized = members.frame.join(write_scratch(_unsettled(members.frame)).lookup, "bucket")
     pairs = _proposed(sized.withColumn("pivot", F.lit(True)), similarity)
-    links = write_scratch(_verified(pairs, sets.frame, similarity))
-    for table in (members, sets):
+    links = write_scratch(_verified(pairs.frame, sets.frame, similarity))
+    for table in (members, pairs, sets):
         table.release()
     names = write_scratch(rows.frame.groupBy("vertex").agg(F.min("doc_id").alias("representative"))).lookup
     named = links.frame.join(names.toDF("source", "a"), "source").join(names.toDF("target", "b"), "target")
@@ -236,12 +240,13 @@ def _buckets(sets: DataFrame, similarity: Similarity) -> Scratch:
 
     Near copies share many prefix shingles, so buckets with the same members are kept once. Two sets that first meet
     in a bucket share at most what both have left, and the smaller must have enough left to match a set of its own
-    size (Xiao et al., 2008). A bucket without such a member is dropped.
+    size (Xiao et al., 2008). A bucket without such a member is dropped, and so is a member that has too little left
+    to match even the smallest set of its bucket.
     """
     occurrences = sets.selectExpr("vertex", "explode(shingles) AS shingle")
     shared = write_scratch(occurrences.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
-    ordered = occurrences.join(shared.lookup, "shingle").groupBy("vertex").agg(rarest_first.alias("shared"))
+    ordered = occurrences.join(shared.frame, "shingle").groupBy("vertex").agg(rarest_first.alias("shared"))
     # Shingles that no other set has come first in the order, and use up their part of the prefix.
     in_prefix = f"slice(shared, 1, int(greatest({similarity.prefix_sql('size')} - (size - size(shared)), 0)))"
     postings = write_scratch(
@@ -255,11 +260,14 @@ def _buckets(sets: DataFrame, similarity: Similarity) -> Scratch:
         F.count("*").alias("members"),
         F.expr("struct(bit_xor(xxhash64(vertex)), bit_xor(xxhash64(1, vertex)))").alias("membership"),
         F.sum("left").alias("left"),
+        F.min("size").alias("smallest"),
         F.expr(f"bool_or({similarity.linked_sql('left', 'size', 'size')})").alias("promising"),
     )
-    earliest = summaries.where("members > 1 AND promising").groupBy("membership").agg(F.max_by("bucket", "left"))
-    kept = write_scratch(earliest.drop("membership").toDF("bucket"))
-    members = postings.frame.join(kept.lookup, "bucket").join(sets.select("vertex", "bitmap"), "vertex")
+    alike = summaries.where("members > 1 AND promising").groupBy("membership")
+    earliest = alike.agg(F.max_by("bucket", "left").alias("bucket"), F.min("smallest").alias("smallest"))
+    kept = write_scratch(earliest.drop("membership"))
+    hopeful = postings.frame.join(kept.lookup, "bucket").where(similarity.linked_sql("left", "size", "smallest"))
+    members = hopeful.drop("smallest").join(sets.select("vertex", "bitmap"), "vertex")
     stored = write_scratch(members.withColumn("component", F.col("vertex")))
     postings.release()
     return stored
@@ -277,9 +285,12 @@ def _link(stored: Scratch, sets: DataFrame, similarity: Similarity) -> Saved:
         pivot = _is_pivot(step).alias("pivot")
         marked = write_scratch(members.join(unsettled.lookup, "bucket").select(*columns, "blocks", pivot))
         stored.release()
-        verified = _verified(_proposed(marked.frame, similarity), sets, similarity)
-        links = write_scratch(verified.select("source", "target").distinct())
         stored, members = marked, marked.frame.where("NOT pivot").select(*columns)
+        pairs = _proposed(marked.frame, similarity)
+        if not pairs.rows:
+            continue
+        links = write_scratch(_verified(pairs.frame, sets, similarity).select("source", "target").distinct())
+        pairs.release()
         if links.rows:
             merges = connected_components(links)
             groups = write_scratch(_relabelled(groups.frame, merges).unionByName(merges.frame).distinct())
@@ -314,24 +325,52 @@ def _is_pivot(step: int) -> Column:
     return F.expr("component <> main") & (draw * F.col("outsiders") < float(_FIRST_PIVOTS * _PIVOT_GROWTH**step))
 
 
-def _proposed(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _proposed(members: DataFrame, similarity: Similarity) -> Scratch:
     """Pairs of a pivot and a member of another group in its bucket that their sizes and bitmaps do not rule out."""
-    differing = " + ".join(f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in range(_BITMAP_WORDS))
-    conditions = (
-        "a.bucket = b.bucket AND a.block = pmod(hash(b.vertex), b.blocks)",
-        "a.component <> b.component AND (NOT b.pivot OR a.vertex < b.vertex)",
-        similarity.linked_sql("least(a.left, b.left)", "a.size", "b.size"),
-        similarity.linked_sql(f"(a.size + b.size - ({differing})) div 2", "a.size", "b.size"),
+    counts = members.groupBy("bucket", "blocks").agg(F.count("*").alias("n"), F.count_if("pivot").alias("pivots"))
+    rows = F.expr("sum(n * pivot_blocks + pivots * blocks)")
+    buckets = write_scratch(counts.selectExpr("*", f"int(ceil(pivots / {BLOCK_MEMBERS})) AS pivot_blocks"), work=rows)
+    placed = members.join(buckets.lookup.where("pivots > 0").select("bucket", "pivot_blocks"), "bucket")
+    columns = ("bucket", "vertex", "component", "size", "left", "bitmap", "pivot")
+    as_pivots = placed.where("pivot").selectExpr(
+        *columns, "pmod(hash(vertex), pivot_blocks) AS pivot_block", "explode(sequence(0, blocks - 1)) AS block"
     )
-    pivots = members.where("pivot").selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
-    pairs = pivots.alias("a").join(members.alias("b"), F.expr(" AND ".join(conditions)))
-    return pairs.selectExpr(
-        "a.vertex AS pivot", "b.vertex AS member", "a.component AS target", "b.component AS source"
-    ).distinct()
+    as_members = placed.selectExpr(*columns, "explode(sequence(0, pivot_blocks - 1))", "pmod(hash(vertex), blocks)")
+    dealt = as_pivots.withColumn("asks", F.lit(True)).union(as_members.withColumn("asks", F.lit(False)))
+
+    def compare(block: pa.Table) -> pa.Table:
+        return _propose_in_block(block, similarity)
+
+    # Blocks are small in bytes but not in work, so their tasks must not be coalesced by size.
+    tasks = task_count(members.sparkSession, buckets.metrics["work"] or 0, *_BLOCK_ROWS_PER_TASK)
+    key = ("bucket", "pivot_block", "block")
+    schema = "pivot bigint, member bigint, target bigint, source bigint"
+    return write_scratch(dealt.repartition(tasks, *key).groupBy(*key).applyInArrow(compare, schema).distinct())
+
+
+def _propose_in_block(block: pa.Table, similarity: Similarity) -> pa.Table:
+    """Set each row that ``asks`` against the other rows. Bitmaps are read only for pairs that their sizes allow."""
+    above, below = similarity.ratio
+    names = ("vertex", "component", "size", "left", "pivot", "asks")
+    vertex, component, size, left, pivot, asks = (block[name].to_numpy() for name in names)
+    bitmaps = pc.list_flatten(block["bitmap"]).to_numpy().view(np.uint64).reshape(-1, _BITMAP_WORDS)
+    largest_partner = left * (above + below) // above - size
+    pivots, members, found = np.flatnonzero(asks), np.flatnonzero(~asks), [np.empty((2, 0), int)]
+    for start in range(0, len(pivots), _PIVOTS_AT_ONCE):
+        a, b = pivots[start : start + _PIVOTS_AT_ONCE, None], members
+        due = (component[a] != component[b]) & (~pivot[b] | (vertex[a] < vertex[b]))
+        row, column = np.nonzero(due & (size[a] <= largest_partner[b]) & (size[b] <= largest_partner[a]))
+        a, b = a[row, 0], b[column]
+        sizes, differing = size[a] + size[b], np.bitwise_count(bitmaps[a] ^ bitmaps[b]).sum(axis=1, dtype=np.int64)
+        found.append(np.stack([a, b])[:, (sizes - differing) // 2 * (above + below) >= sizes * above])
+    a, b = np.concatenate(found, axis=1)
+    return pa.table({"pivot": vertex[a], "member": vertex[b], "target": component[a], "source": component[b]})
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The groups and the ``jaccard`` index of the pairs that pass the filters of both hash orders and really link."""
+    named = write_scratch(pairs.selectExpr("explode(array(pivot, member)) AS vertex").distinct())
+    sets = sets.join(named.lookup, "vertex", "left_semi")
     both = pairs.join(sets.selectExpr("vertex AS member", "shingles AS b"), "member").join(
         sets.selectExpr("vertex AS pivot", "shingles AS a"), "pivot"
     )

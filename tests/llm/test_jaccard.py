@@ -76,6 +76,31 @@ def test_a_large_family_is_linked_without_forming_its_pairs(spark, monkeypatch):
     assert sum(proposed) < 4 * len(texts)
 
 
+def test_copies_that_differ_too_much_to_link_enter_no_bucket(spark):
+    similarity, shared = Similarity(1, 0.85), " ".join(f"shared{number}" for number in range(89))
+    texts = {copy: " ".join([shared, *(f"own{copy}.{number}" for number in range(11))]) for copy in range(300)}
+    ending = " ".join(f"ending{number}" for number in range(10))
+    texts |= {copy: f"{shared} {ending} own{copy}" for copy in range(300, 310)}
+    # These make the ending the most frequent part, so the close copies meet in the buckets of the distant ones.
+    texts |= {copy: f"{ending} own{copy}" for copy in range(310, 620)}
+    _, sets = jaccard._distinct_sets(corpus(spark, texts), similarity)
+    members = jaccard._buckets(sets.frame, similarity).frame
+    assert members.where("size = 100").select("vertex").distinct().count() == 10
+
+
+def test_blocks_of_pivots_and_members_are_bounded_and_lose_no_link(spark, monkeypatch):
+    propose = jaccard._propose_in_block
+
+    def bounded(block, similarity):
+        assert len(block) <= 80
+        return propose(block, similarity)
+
+    monkeypatch.setattr(jaccard, "BLOCK_MEMBERS", 20)
+    monkeypatch.setattr(jaccard, "_propose_in_block", bounded)
+    links, _ = similar_pairs(corpus(spark, {copy: f"{prose(100, 'blocks')} own{copy}" for copy in range(120)}))
+    assert_rows(links.select("doc_id", "other_id"), list(combinations(range(120), 2)))
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (8, f"{LONG_TEXT} tail"), (9, prose(35, "no id").upper())]
     docs = with_clashes(corpus(spark, rows))
