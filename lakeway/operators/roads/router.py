@@ -12,6 +12,7 @@ from lakeway.functions import geojson
 from lakeway.functions.geometry import make_point
 from lakeway.operators.graph.cells import CELL_EDGES, CellGraph, divide
 from lakeway.operators.graph.guidance import guide
+from lakeway.operators.graph.hierarchy import Hierarchy, contract, cost_table
 from lakeway.operators.graph.paths import path_costs, shortest_paths
 from lakeway.operators.graph.search import MAX_PASSES, SearchOptions, least_costs
 from lakeway.operators.nearest import SiteIndex
@@ -74,6 +75,11 @@ class Router:
         graph = divide(self.network.graph_edges(), self._cell_edges)
         return guide(graph, self.network.positions(), self._max_passes) if self._guided else graph
 
+    @cached_property
+    def hierarchy(self) -> Hierarchy:
+        """The shortcuts by which long drives are found without searching the roads between their ends."""
+        return contract(self.network.graph_edges(), self._cell_edges)
+
     def _snap_trips(self, trips: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """Each trip's ``source`` and ``target`` vertex, with its connector and point. Prepares the graph meanwhile."""
 
@@ -200,17 +206,17 @@ class Router:
     def cost_matrix(self, origins: DataFrame, destinations: DataFrame) -> DataFrame:
         """``origin_id``, ``destination_id`` and ``seconds`` for the pairs of places with a path.
 
-        Pairs come out of one search per origin vertex, so those without a path are never formed.
+        Pairs arise where the searches from their two vertices meet, so those without a path are never formed.
         """
-        (starts, ends), graph = concurrently(
-            self._spark, [lambda: self._snap_places(origins, destinations), lambda: self.graph]
+        (starts, ends), hierarchy = concurrently(
+            self._spark, [lambda: self._snap_places(origins, destinations), lambda: self.hierarchy]
         )
         return (
-            least_costs(graph, _one_search_each(starts.frame), ends.frame, max_passes=self._max_passes)
-            .join(starts.lookup.toDF("origin_id", "search"), "search")
+            cost_table(hierarchy, starts.frame.select("vertex"), ends.frame.select("vertex"), self._max_passes)
+            .join(starts.lookup.toDF("origin_id", "source"), "source")
             # Many origins and many destinations may share two vertices; their pairs must not form in one task.
             .repartition(task_count(self._spark, starts.rows, *ORIGINS_PER_TASK), "origin_id")
-            .join(ends.lookup.toDF("destination_id", "vertex"), "vertex")
+            .join(ends.lookup.toDF("destination_id", "target"), "target")
             .selectExpr("origin_id", "destination_id", "cost AS seconds")
         )
 
