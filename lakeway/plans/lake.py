@@ -18,7 +18,7 @@ from lakeway.parallel import concurrently
 from lakeway.plans.geo import CITY, GLOBE
 from lakeway.sources import catalog, datasets
 from lakeway.sources.files import data_files, total_bytes
-from lakeway.sources.layout import by_key, by_location, by_range, portions_for
+from lakeway.sources.layout import buckets_for, by_key, by_location, by_range, portions_for
 from lakeway.sources.tables import MAP_TABLES, TradeTables, read_table, table_path, table_pattern, trade_patterns
 from lakeway.workspace import scratch_root, unique_name
 
@@ -155,7 +155,8 @@ REVENUE_FROM_KEYED_COPY_SQL = """
 
 def revenue_from_keyed_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store orders and lines in matching buckets by order key, then join them without a shuffle."""
-    namespace, buckets = catalog.scratch_namespace(spark, "keyed"), _portions(spark, data_dir, "lake_lineitem")
+    namespace = catalog.scratch_namespace(spark, "keyed")
+    buckets = buckets_for(total_bytes(spark, table_path(data_dir, "lake_lineitem")))
 
     def store(name: str, key: str) -> DataFrame:
         catalog.replace_table(read_table(spark, data_dir, name), f"{namespace}.{name}", by_key(key, buckets=buckets))

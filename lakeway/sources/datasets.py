@@ -15,7 +15,7 @@ from lakeway.parallel import concurrently
 from lakeway.sources import iceberg
 from lakeway.sources.catalog import replace_namespace, replace_table
 from lakeway.sources.files import read_parquet, register_parquet, total_bytes
-from lakeway.sources.layout import AS_IS, Layout, by_key, by_range, portions_for
+from lakeway.sources.layout import AS_IS, Layout, buckets_for, by_key, by_range
 
 
 def publish_parquet(
@@ -72,8 +72,8 @@ def load_trade_tables(
 
     Orders and their lines lie in matching buckets, and within each file in order of date.
     """
-    line_buckets = portions_for(total_bytes(spark, patterns["lineitem"]))
-    offer_buckets = portions_for(total_bytes(spark, patterns["partsupp"]))
+    line_buckets = buckets_for(total_bytes(spark, patterns["lineitem"]))
+    offer_buckets = buckets_for(total_bytes(spark, patterns["partsupp"]))
     layouts = {
         "lineitem": by_key("l_orderkey", buckets=line_buckets, sorted_by=["l_shipdate"]),
         "orders": by_key("o_orderkey", buckets=line_buckets, sorted_by=["o_orderdate"]),

@@ -13,6 +13,10 @@ from lakeway.functions.curve import curve_position
 
 TARGET_FILE_BYTES = 256 << 20
 MIN_PORTIONS = 8
+# One task sorts and aggregates a whole bucket, which takes over ten times its Parquet size in memory.
+TARGET_BUCKET_BYTES = 16 << 20
+# The greatest power of two that Spark accepts by default.
+MAX_BUCKETS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -26,9 +30,14 @@ class Layout:
 AS_IS = Layout(lambda frame: frame)
 
 
-def portions_for(size_bytes: int) -> int:
-    """A number of buckets or files for so much data. Powers of two let unequal tables' buckets line up."""
-    return max(MIN_PORTIONS, 1 << max(0, math.ceil(size_bytes / TARGET_FILE_BYTES) - 1).bit_length())
+def portions_for(size_bytes: int, portion_bytes: int = TARGET_FILE_BYTES) -> int:
+    """A number of files for so much data, as a power of two."""
+    return max(MIN_PORTIONS, 1 << max(0, math.ceil(size_bytes / portion_bytes) - 1).bit_length())
+
+
+def buckets_for(size_bytes: int) -> int:
+    """A number of buckets that each fit a task's memory. Powers of two let unequal tables' buckets line up."""
+    return min(MAX_BUCKETS, portions_for(size_bytes, TARGET_BUCKET_BYTES))
 
 
 def by_key(*columns: str, buckets: int, sorted_by: Sequence[str] = ()) -> Layout:

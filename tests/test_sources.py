@@ -16,7 +16,7 @@ from lakeway.plans.tpch.suite import SUITE, compare_lake_with_loaded
 from lakeway.sources import catalog, datasets, files, schemas
 from lakeway.sources.layout import by_key, by_location, by_range, portions_for
 from lakeway.sources.statements import StatementError, read_statements, run_statements
-from lakeway.sources.tables import read_table
+from lakeway.sources.tables import read_table, trade_patterns
 from lakeway.workspace import unique_name
 from tests import brute_force as brute
 from tests.helpers import CITY_BOX, GLOBE_BOX, assert_matches_sql, assert_rows, duckdb_over, plan_of
@@ -277,6 +277,15 @@ def test_portions_grow_with_the_data():
     assert [portions_for(size) for size in (0, 2 << 30, (2 << 30) + 1, 1 << 40)] == [8, 8, 16, 4096]
 
 
+@pytest.mark.parametrize(("size", "buckets"), [(1 << 20, 8), (1 << 29, 32), (2 << 30, 128), (1 << 44, 65536)])
+def test_larger_trade_tables_get_more_buckets_instead_of_larger_ones(monkeypatch, size, buckets):
+    monkeypatch.setattr(datasets, "total_bytes", lambda spark, pattern: size)
+    monkeypatch.setattr(datasets, "load_tables", lambda spark, namespace, patterns, layouts, folder: layouts)
+    layouts = datasets.load_trade_tables(None, "copy", trade_patterns("tables"))
+    for table in ("lineitem", "orders", "part", "partsupp"):
+        assert layouts[table].clause.endswith(f"INTO {buckets} BUCKETS")
+
+
 def test_loading_and_publishing_the_trade_tables(spark, data_dir):
     namespace, expected = unique_name("test"), list(expected_fingerprints(data_dir))
     spark.range(1).createOrReplaceTempView("orders")
