@@ -1,13 +1,17 @@
 """The hierarchy of shortcuts on made-up graphs, against a plain Dijkstra search."""
 
+from itertools import pairwise, product
+
 import pytest
 
-from lakeway.operators.graph import hierarchy
+from lakeway.operators.graph import hierarchy, shortcuts
 from lakeway.operators.graph.hierarchy import contract, cost_table
+from lakeway.operators.graph.search import UnfinishedSearchError
+from lakeway.operators.graph.shortcuts import pair_costs, pair_paths
 from tests import brute_force as brute
 from tests.builders import edge_table
 from tests.helpers import assert_rows
-from tests.test_graph import awkward_town, vertices_of
+from tests.test_graph import awkward_town, pair_table, true_costs, vertices_of
 
 
 @pytest.fixture(scope="module")
@@ -16,6 +20,34 @@ def town(spark):
     return links, contract(edge_table(spark, links), cell_edges=64)
 
 
+def test_paths_are_real_simple_and_cheapest(spark, town, monkeypatch):
+    monkeypatch.setattr(hierarchy, "SEARCHES_PER_BATCH", 40)
+    monkeypatch.setattr(shortcuts, "PARTS_PER_BATCH", 3000)
+    links, contracted = town
+    pairs = list(product([*vertices_of(links), 999, None], repeat=2))
+    paths = pair_paths(contracted, pair_table(spark, pairs + pairs[:50])).collect()
+    assert_rows([path[:3] for path in paths], [(*pair, cost) for pair, cost in true_costs(links, pairs).items()])
+    for path in paths:
+        assert len({step.vertex for step in path.steps}) == len(path.steps)
+        assert (path.steps[0].vertex, path.steps[0].agg_cost) == (path.source, 0)
+        assert path.steps[-1] == (path.target, None, 0, path.cost)
+        for step, following in pairwise(path.steps):
+            assert (following.vertex, step.cost) in brute.adjacency([links[step.edge]])[step.vertex]
+            assert following.agg_cost == step.agg_cost + step.cost
+
+
+def test_a_long_drive_takes_one_pass_per_level_and_fails_with_fewer(spark):
+    road = contract(edge_table(spark, [(vertex, vertex + 1, 1, -1) for vertex in range(500)]), cell_edges=64)
+    pairs = pair_table(spark, [(0, 500), (500, 0)])
+    assert_rows(pair_costs(road, pairs, max_passes=3), [(0, 500, 500.0)])
+    with pytest.raises(UnfinishedSearchError):
+        pair_costs(road, pairs, max_passes=2)
+
+
+def test_empty_graph(spark):
+    assert pair_paths(contract(edge_table(spark, [])), pair_table(spark, [(1, 2)])).isEmpty()
+
+
 def test_the_cost_table_has_every_reachable_pair(spark, town, monkeypatch):
     monkeypatch.setattr(hierarchy, "SOURCES_PER_BLOCK", 7)
     links, contracted = town
