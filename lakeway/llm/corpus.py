@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +21,20 @@ from lakeway.workspace import Saved, unique_name
 
 ROW_KEY = ("doc_id", "text_hash")
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Well under a power of two, since a batch ends only after the row that passes this, and Arrow's buffers double.
+BATCH_BYTES = 3 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send rows to Python ``BATCH_BYTES`` at a time, unless the session has a limit of its own.
+
+    By default a batch of texts takes up to 64 MB. Each task holds several copies of it outside the JVM's heap, and
+    executors keep much of that memory afterwards. The setting stays in the session, as results may be computed later.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def whole_text(column: str = "text") -> Column:
     """The text, with null read as empty."""
@@ -28,7 +42,8 @@ def whole_text(column: str = "text") -> Column:
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash`` and a ``text`` that is never null."""
+    """``doc_id``, ``text_hash`` and a ``text`` that is never null, for tasks to read in small batches."""
+    limit_batches(docs.sparkSession)
     return docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.xxhash64(whole_text()).alias("text_hash"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeway.llm.arrays import bounds_of, flatten, rows_of
 from lakeway.llm.byte_network import PADDING, ByteNetwork, Training, train_network
-from lakeway.llm.corpus import annotate, per_text, whole_text
+from lakeway.llm.corpus import annotate, limit_batches, per_text, whole_text
 from lakeway.llm.words import byte_set
 from lakeway.workspace import unique_name
 
@@ -116,6 +116,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Of tied languages the first in the alphabet wins. Each row is judged alone, whatever its length or id, so
     repeated rows get equal results. Columns with these names are replaced and others are kept.
     """
+    limit_batches(docs.sparkSession)
     return annotate(docs, _prediction(model))
 
 
@@ -123,6 +124,7 @@ def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float, languages: Collection[str] | None = None
 ) -> DataFrame:
     """The rows, unchanged, whose text is one of ``languages`` (by default any learned) with at least ``min_score``."""
+    limit_batches(docs.sparkSession)
     name = unique_name("prediction")
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     accepted = F.col(f"{name}.lang_pred").isin(sorted(wanted)) & (F.col(f"{name}.score") >= min_score)

@@ -24,8 +24,9 @@ from lakeway.llm.words import byte_set
 ID_TYPE = np.dtype("<u4")
 
 CACHE_BYTES = 16 << 20
-_CHUNK_BYTES = 4 << 20
 _PIECES_PER_CALL = 512
+# A cached piece has a 32-bit bound for its bytes and a 64-bit one for its ids.
+_BOUND_BYTES = 12
 
 _LETTER = byte_set(string.ascii_letters.encode())
 _VISIBLE = byte_set(bytes(range(0x21, 0x7F)))
@@ -103,10 +104,10 @@ class CachingEncoder:
         self._ids, self._bounds = np.concatenate(ids), bounds_of(np.concatenate(sizes))
 
     def _evict(self) -> None:
-        """Keep the older half of a full cache, since common words are met first."""
-        piece_bounds = flatten(self._pieces)[1]
-        if piece_bounds[-1] > self._cache_bytes:
-            kept = int(np.searchsorted(piece_bounds, self._cache_bytes // 2, "right")) - 1
+        """Keep the older half of a full cache, since common words are met first. Ids and bounds count as well."""
+        if self._pieces.nbytes + self._ids.nbytes + self._bounds.nbytes > self._cache_bytes:
+            sizes = np.diff(flatten(self._pieces)[1] + self._bounds * ID_TYPE.itemsize) + _BOUND_BYTES
+            kept = int(np.searchsorted(bounds_of(sizes), self._cache_bytes // 2, "right")) - 1
             self._pieces, self._bounds = self._pieces.slice(0, kept), self._bounds[: kept + 1]
             self._ids = self._ids[: self._bounds[-1]]
 
@@ -129,7 +130,7 @@ class DocumentTokenizer:
         state = self._shared.value
         if "encoder" not in state:
             state["encoder"] = CachingEncoder(state["definition"])
-        for chunk in chunks(batches, "text", _CHUNK_BYTES):
+        for chunk in chunks(batches, "text"):
             ids, bounds = state["encoder"].encode(chunk["text"])
             yield chunk, np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 

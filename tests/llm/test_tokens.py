@@ -70,6 +70,14 @@ def test_cached_words_give_the_ids_of_whole_texts(name, texts):
     assert [(*ids[start:end], 0) for start, end in pairwise(bounds)] == [true_ids(name, text, 0) for text in texts]
 
 
+def test_the_cache_limit_covers_ids_and_bounds_too():
+    encoder = CachingEncoder(library(BYTES).to_str(), cache_bytes=20_000)
+    for seed in range(30):
+        text = prose(200, seed)
+        assert (*encoder.encode(pa.array([text]))[0], 0) == true_ids(BYTES, text, 0)
+        assert 0 < sum(getattr(held, "nbytes", 0) for held in vars(encoder).values()) <= 20_000
+
+
 def test_a_tokenizer_that_cannot_take_single_words_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTES))
     tokenizer.normalizer = normalizers.Prepend("#")
