stream_road_network: leave large batches unshuffled

Symptom: Every batch of raw segments was shuffled whole into one task per core, however large it was.
Evidence: On 25 MB of segments that shuffle wrote 66 MB, and it scattered neighbouring segments, so few connectors merged before the next one.
Fix: Share out a batch only when it has fewer tasks than there are cores. Larger batches keep the tasks of their scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1014 -> 916 s, shuffle 3.47 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.37 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 185 -> 201 MB; at 6 GB of input CPU 3182 -> 2752 s, shuffle 21.21 -> 10.26 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.20 GB, longest task 52 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1053 -> 901 s, shuffle 3.48 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.37 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 185 -> 201 MB.

@@ -62,8 +62,7 @@ def grow_network(segments: DataFrame, store: Store, prefix_chars: int = PREFIX_C
     def add(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         next_vertex, next_edge, *_ = session.table(counters).where(F.col("batch_id") == batch_id - 1).first() or (1, 1)
-        # A batch is often a single file, which one core would otherwise cut and measure alone.
-        usable, unusable = triage(batch.repartition(session.sparkContext.defaultParallelism, "id"))
+        usable, unusable = triage(_on_all_cores(batch))
         roads = drivable(usable)
         # In hexadecimal, since a folder name can be neither empty nor told from another by case alone.
         own_prefix = F.concat(F.lit("x"), F.hex(F.substring("connector_id", 1, prefix_chars)))
@@ -90,6 +89,15 @@ def grow_network(segments: DataFrame, store: Store, prefix_chars: int = PREFIX_C
     return store.start(segments, add)
 
 
+def _on_all_cores(batch: DataFrame) -> DataFrame:
+    """Share out a small batch, often a single file, which one core would otherwise cut and measure alone.
+
+    A batch with a task for every core is not shuffled, and keeps a number of tasks that grows with its size.
+    """
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch.repartition(cores, "id") if batch.rdd.getNumPartitions() < cores else batch
+
+
 def _upsert(placed: DataFrame, versions: DataFrame, next_vertex: int) -> tuple[DataFrame, int]:
     """A batch's connectors with their ``vertex_id`` and whether the vertex has ``changed``, and how many are new."""
     stored = versions.groupBy("connector_id").agg(
