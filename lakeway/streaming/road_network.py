stream_road_network: shuffle edge geometry only once

Symptom: Each piece went through both vertex joins and the numbering sort with its geometry, attributes and costs.
Evidence: On 25 MB of segments those three shuffles wrote most of the job's 240 MB, and sampling for the sort read one of them twice.
Fix: Join and number only the pieces' keys, bring the numbers back in one join, and add costs after it. Edges keep their numbers, but their files are no longer in that order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1014 -> 916 s, shuffle 3.47 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.37 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 185 -> 201 MB; at 6 GB of input CPU 3182 -> 2752 s, shuffle 21.21 -> 10.26 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.20 GB, longest task 52 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1053 -> 901 s, shuffle 3.48 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.37 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 185 -> 201 MB.

@@ -70,7 +70,7 @@ def grow_network(segments: DataFrame, store: Store, prefix_chars: int = PREFIX_C
             session,
             [
                 lambda: checkpoint(network.place_connectors(roads), prefixes=F.collect_set(own_prefix)),
-                lambda: checkpoint(network.cost_pieces(split(roads))).frame,
+                lambda: checkpoint(split(roads).withColumn("_piece", F.monotonically_increasing_id())).frame,
                 lambda: _write_batch(unusable, quarantine, batch_id),
             ],
         )
@@ -80,10 +80,9 @@ def grow_network(segments: DataFrame, store: Store, prefix_chars: int = PREFIX_C
         changes = changes.withColumn(prefix, own_prefix)
         append(changes.hint("rebalance", prefix), versions)
 
-        linked = network.attach_vertices(pieces, vertices)
-        numbered = number_rows(linked, ["source_vertex_id", "id", "piece_no"], "edge_id", next_edge)
-        _write_batch(numbered.frame, edges, batch_id)
-        free = f"{next_vertex + added}L AS next_vertex", f"{next_edge + numbered.rows}L AS next_edge"
+        new_edges, edge_count = _make_edges(pieces, vertices, next_edge)
+        _write_batch(new_edges, edges, batch_id)
+        free = f"{next_vertex + added}L AS next_vertex", f"{next_edge + edge_count}L AS next_edge"
         _write_batch(session.range(0, 1, numPartitions=1).selectExpr(*free), counters, batch_id)
 
     return store.start(segments, add)
@@ -113,6 +112,18 @@ def _upsert(placed: DataFrame, versions: DataFrame, next_vertex: int) -> tuple[D
     return matched.where("vertex_id IS NOT NULL").unionByName(added.frame), added.rows
 
 
+def _make_edges(pieces: DataFrame, vertices: DataFrame, next_edge: int) -> tuple[DataFrame, int]:
+    """The numbered edges of saved ``pieces``, each of which has a ``_piece`` key of its own, and how many there are.
+
+    Only keys pass through the vertex joins and the sort. Geometry and attributes are shuffled once, to meet the
+    finished numbers, and costs are added after that.
+    """
+    ends = pieces.select("_piece", "id", "piece_no", "connector_source", "connector_target")
+    linked = network.attach_vertices(ends, vertices).drop("connector_source", "connector_target")
+    numbered = number_rows(linked, ["source_vertex_id", "id", "piece_no"], "edge_id", next_edge)
+    return network.cost_pieces(pieces.join(numbered.frame.drop("id", "piece_no"), "_piece")), numbered.rows
+
+
 def _write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     spark = rows.sparkSession
     columns = spark.table(table).drop("batch_id").columns
