stream_road_network: shuffle stored vertices once

Symptom: Joining the vertices view with edge ends shuffled and sorted every vertex twice.
Evidence: The view grouped by connector and number, and the join then dealt the same rows out again by number, 9 MB on 25 MB of segments.
Fix: The view deals its versions out by vertex number before grouping, so the join reuses that shuffle and sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1014 -> 916 s, shuffle 3.47 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.37 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 185 -> 201 MB; at 6 GB of input CPU 3182 -> 2752 s, shuffle 21.21 -> 10.26 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.20 GB, longest task 52 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1053 -> 901 s, shuffle 3.48 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.37 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 185 -> 201 MB.

@@ -53,11 +53,12 @@ def grow_network(segments: DataFrame, store: Store, prefix_chars: int = PREFIX_C
             lambda: open_table("counters", "next_vertex bigint, next_edge bigint"),
         ],
     )
+    # Dealt out by number alone, so that a join of the view with edge ends needs no second shuffle or sort.
     spark.sql(f"""
         CREATE OR REPLACE VIEW {quote_name(store.table("vertices"))} AS
         SELECT vertex_id, connector_id, max_by(geometry, batch_id) AS geometry
-        FROM {quote_name(versions)}
-        GROUP BY connector_id, vertex_id""")
+        FROM (SELECT * FROM {quote_name(versions)} DISTRIBUTE BY vertex_id)
+        GROUP BY vertex_id, connector_id""")
 
     def add(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
